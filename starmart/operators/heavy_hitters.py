@@ -1,0 +1,49 @@
+"""Weighted frequent items from summaries of fixed size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows that a task gathers before it folds them into its summary.
+FOLD_ROWS = 500_000
+
+
+def _fold(frames: list[pd.DataFrame], counters: int) -> pd.DataFrame:
+    """Add up weights, then lower each group's by the largest one that doesn't fit its counters."""
+    sums = pd.concat(frames).groupby(["group", "item"], as_index=False, sort=False).weight.sum()
+    rank = sums.groupby("group").weight.rank(method="first", ascending=False)
+    sums["weight"] -= sums.weight.where(rank > counters, 0).groupby(sums.group).transform("max")
+    return sums[sums.weight > 0]
+
+
+def estimate_weights(
+    rows: DataFrame, group: str, item: str, weight: str, counters: int
+) -> DataFrame:
+    """Each group's heavier items with an `estimate` of their total positive weight.
+
+    Every task keeps a Misra-Gries summary with `counters` items per group, and only those are
+    shuffled. Summaries add up (Agarwal et al., "Mergeable Summaries", 2012): an estimate is never
+    too high, and too low by at most the group's weight / (counters + 1).
+    """
+
+    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, unfolded = [], 0
+        for frame in frames:
+            held.append(frame)
+            unfolded += len(frame)
+            if unfolded >= FOLD_ROWS:
+                held, unfolded = [_fold(held, counters)], 0
+        if held:
+            yield _fold(held, counters)
+
+    weighted = rows.select(group, item, weight).toDF("group", "item", "weight")
+    return (
+        weighted.mapInPandas(summarize, weighted.schema)
+        .groupBy("group", "item")
+        .agg(F.sum("weight"))
+        .toDF(group, item, "estimate")
+    )
