@@ -66,7 +66,7 @@ def allocate_hidden_births(
 
     years = reports.withColumn("received", F.array_repeat(F.lit(0.0), len(codes)))
     for _ in range(iterations):
-        years = _share_out(gaps, broadcast_if_small(years, sized_like=reports), len(codes))
+        years = materialize(_share_out(gaps, broadcast_if_small(years), len(codes)))
     return (
         years.withColumn("codes", F.lit(codes))
         .select("birth_year", F.inline(F.arrays_zip("codes", "reported", "received")))

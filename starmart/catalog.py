@@ -14,7 +14,9 @@ PACKAGES = ("plans", "quality", "analysis", "marts", "models", "streaming")
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def _is_query(function: Callable) -> bool:
+def _is_query(function: object) -> bool:
+    if not inspect.isfunction(function):
+        return False
     parameters = inspect.signature(function).parameters.values()
     required = [one.name for one in parameters if one.default is inspect.Parameter.empty]
     return required == ["spark", "data_dir"]
@@ -27,6 +29,6 @@ def queries() -> dict[str, Query]:
         package = import_module(f"starmart.{name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for function in vars(import_module(entry.name)).values():
-                if inspect.isfunction(function) and _is_query(function):
+                if getattr(function, "__module__", None) == entry.name and _is_query(function):
                     found[function.__name__] = function
     return found

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ class Warehouse(Store):
             .distinct()
             .join(self.read(NAMES).select("first_name").distinct(), "first_name", "left_anti")
         )
-        self.append(NAMES, with_dense_ids(unseen, "first_name", "name_id", self.last_id(NAMES)))
+        taken = max(self.last_id(NAMES), self._highest_name_id_in_facts)
+        self.append(NAMES, with_dense_ids(unseen, "first_name", "name_id", taken))
 
     def laid_out(self, facts: DataFrame) -> DataFrame:
         """Prepare facts for writing: even files per year, sorted by member, and ids where missing."""
@@ -67,6 +70,11 @@ class Warehouse(Store):
         """The facts added since `last_id` gave `fact_id`. Parquet statistics skip the older ones."""
         return self.read(FACTS).where(F.col("fact_id") > fact_id)
 
+    @cached_property
+    def _highest_name_id_in_facts(self) -> int:
+        """A new member must not get an id that orphaned facts point to, or it would inherit them."""
+        return self.exists(FACTS) and self.read(FACTS).agg(F.max("name_id")).first()[0] or 0
+
 
 def initialize(warehouse: Warehouse, state_list: DataFrame) -> DataFrame:
     """Create whichever tables of the star are missing and upsert the static members by id.
