@@ -27,13 +27,9 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
-def broadcast_if_small(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Mark a table that shouldn't grow with the data for broadcast, unless it turns out large.
-
-    A computed table may name a stored one that it is `sized_like`.
-    """
-    small = scanned_bytes(table if sized_like is None else sized_like) <= SMALL_TABLE_BYTES
-    return F.broadcast(table) if small else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table that shouldn't grow with the data for broadcast, unless it turns out large."""
+    return F.broadcast(table) if scanned_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
 def lookup(

@@ -12,7 +12,8 @@ from starmart.functions.rules import usable_name
 from starmart.operators.keys import sparse_id, with_dense_ids
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
-from starmart.seeds import GENDER_DOMAIN
+from starmart.seeds import ANONYMIZED_STATE, GENDER_DOMAIN, US_STATES
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Batch, Store
 from starmart.sources.tables import literal_rows, read_table, table_path
 from starmart.star import Star
@@ -38,6 +39,13 @@ class Warehouse(Store):
             warehouse.adopt(table, table_path(data_dir, table))
         return warehouse
 
+    def adopt_from(self, data_dir: str) -> None:
+        """Take over the tables of the star that a data folder has and this warehouse lacks."""
+        folder = FileSystem(self.spark, data_dir)
+        for table in STAR_TABLES:
+            if folder.exists(table_path(data_dir, table)):
+                self.adopt(table, table_path(data_dir, table))
+
     def star(self) -> Star:
         return Star(*(self.read(table) for table in STAR_TABLES))
 
@@ -76,7 +84,16 @@ class Warehouse(Store):
         return self.exists(FACTS) and self.read(FACTS).agg(F.max("name_id")).first()[0] or 0
 
 
-def initialize(warehouse: Warehouse, state_list: DataFrame) -> DataFrame:
+def _default_states(warehouse: Warehouse) -> DataFrame:
+    """The states that the warehouse has, or the United States if it has none yet."""
+    if not warehouse.read(STATES).isEmpty():
+        return warehouse.read(STATES)
+    states = {ANONYMIZED_STATE: ANONYMIZED_STATE, **US_STATES}
+    members = [(state_id, *state) for state_id, state in enumerate(states.items())]
+    return literal_rows(warehouse.spark, STATES, members)
+
+
+def initialize(warehouse: Warehouse, state_list: DataFrame | None = None) -> DataFrame:
     """Create whichever tables of the star are missing and upsert the static members by id.
 
     No member is deleted, since facts may point to it. Returns every static member with the outcome
@@ -84,6 +101,8 @@ def initialize(warehouse: Warehouse, state_list: DataFrame) -> DataFrame:
     """
     spark = warehouse.spark
     warehouse.create(*STAR_TABLES)
+    if state_list is None:
+        state_list = _default_states(warehouse)
     gender_list = literal_rows(spark, GENDERS, enumerate(GENDER_DOMAIN))
     states = upsert(warehouse.read(STATES), STATES.conform(state_list), "state_id")
     genders = upsert(warehouse.read(GENDERS), gender_list, "gender_id")

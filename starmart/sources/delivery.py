@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import MANIFEST_LINES, SOURCE_FILES, STATE_LIST
-from starmart.seeds import ANONYMIZED_STATE, US_STATES
 from starmart.sources.filesystem import FileSystem
-from starmart.sources.tables import literal_rows, read_table, read_tables, table_path
+from starmart.sources.tables import read_table, read_tables, table_path
 
 MANIFEST_FILE = "hashes.txt"
 
@@ -18,16 +17,13 @@ MANIFEST_FILE = "hashes.txt"
 class Delivery(NamedTuple):
     files: DataFrame
     manifest: DataFrame
-    states: DataFrame
+    states: DataFrame | None
 
 
-def read_state_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's table state_list, or the United States if it has none."""
-    if FileSystem(spark, folder).exists(table_path(folder, STATE_LIST)):
-        return read_table(spark, folder, STATE_LIST)
-    states = {ANONYMIZED_STATE: ANONYMIZED_STATE, **US_STATES}
-    members = [(state_id, *state) for state_id, state in enumerate(states.items())]
-    return literal_rows(spark, STATE_LIST, members)
+def read_state_list(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's table state_list, if it has one."""
+    present = FileSystem(spark, folder).exists(table_path(folder, STATE_LIST))
+    return read_table(spark, folder, STATE_LIST) if present else None
 
 
 def read_delivery(spark: SparkSession, folder: str) -> Delivery:

@@ -1,12 +1,17 @@
-"""Reading tables without Spark, and comparing rows."""
+"""Reading tables without Spark, comparing rows, and stopping jobs halfway."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starmart.sources.store import Store
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -67,3 +72,21 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+class Stopped(Exception):
+    """A job was cut off."""
+
+
+@contextmanager
+def stopping_at(table, occurrence=1):
+    """Fail the given write to a table after its files are written, but before it is published."""
+    publish, writes = Store._publish, count(1)
+
+    def publish_or_stop(store, target, version):
+        if target.name == table.name and version.parts and next(writes) == occurrence:
+            raise Stopped
+        publish(store, target, version)
+
+    with mock.patch.object(Store, "_publish", publish_or_stop):
+        yield
