@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, countable
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.sizing import broadcast_if_small
 
 CELL = ["first_name", "gender", "birth_year"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.analysis.cells import CELL, shared_cells, size_band
 from starmart.functions.rules import countable, decade_start, usable_year
 from starmart.operators.heavy_hitters import estimate_weights
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.sizing import broadcast_if_small
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import STATE_NAMES, STATES, Table
 from starmart.sources.store import Store

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.analysis.cells import CELL, side_by_side, state_codes, sum_sides, with_state_position
 from starmart.concurrency import together
 from starmart.functions.measures import or_zero
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.sizing import broadcast_if_small
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables

@@ -19,7 +19,8 @@ def state_births(star: Star) -> DataFrame:
     return (
         star.dated()
         .located()
-        .view()
+        .checked()
+        .where("resolve")
         .groupBy("state_code", "birth_year", "state_long")
         .agg(F.sum("births").alias("births"))
         .withColumn("year_share", F.try_divide("births", all_states))

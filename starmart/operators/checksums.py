@@ -36,7 +36,11 @@ def verify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
     substrings = F.transform(
         F.sequence(F.lit(1), F.length(line) - width + 1), lambda start: line.substr(start, width)
     )
-    names = F.filter(substrings, lambda name: name.between(F.col("lowest"), F.col("highest")))
+    lowest, highest = F.col("lowest"), F.col("highest")
+    # Most digests belong to a single file, whose name can be looked for directly.
+    names = F.when(
+        lowest != highest, F.filter(substrings, lambda name: name.between(lowest, highest))
+    ).when(line.contains(lowest), F.array(lowest))
     mentions = (
         lookup(lines, name_ranges, "md5_hex")
         .where(F.length(line) >= width)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.sizing import fits_broadcast
+from starmart.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -21,15 +23,31 @@ def bad_primary_keys(rows: DataFrame, key: str) -> DataFrame:
     return counted.where(F.col(key).isNull() | (F.col("row_count") > 1))
 
 
-def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Rows whose foreign key is set but absent from the dimension."""
-    return lookup(rows.where(F.col(key).isNotNull()), dimension.select(key), key, "left_anti")
+def unresolved_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Foreign key values that the dimension lacks, null too, with their `row_count`."""
+    used = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return used.join(dimension.select(key), key, "left_anti")
 
 
-def orphan_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Foreign key values that the dimension lacks, with their `row_count`."""
-    used = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(dimension.select(key), key, "left_anti")
+def with_has_member(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Add `has_member`, whether the dimension with the primary key `key` holds the row's value.
+
+    The values that a large dimension lacks are usually few. Rows are tested against those instead,
+    and so need no shuffle.
+    """
+    if fits_broadcast(dimension):
+        verdicts, otherwise = dimension.select(key, F.lit(True).alias("has_member")), F.lit(False)
+    else:
+        lacking = materialize(unresolved_keys(rows, dimension, key).select(key))
+        verdicts, otherwise = lacking.withColumn("has_member", F.lit(False)), F.isnotnull(key)
+    tested = lookup(rows, verdicts, key, "left")
+    return tested.withColumn("has_member", F.coalesce("has_member", otherwise))
+
+
+def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Rows whose foreign key is set but absent from the dimension."""
+    tested = with_has_member(rows.where(F.isnotnull(key)), dimension, key)
+    return tested.where("NOT has_member").drop("has_member")
 
 
 def too_long(column: str, limit: int) -> Column:

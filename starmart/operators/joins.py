@@ -3,50 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import grand_total
+from starmart.operators.sizing import fits_broadcast, shuffle_partitions
 
-SMALL_TABLE_BYTES = 1 << 20
 # Hot keys are found from this fraction of the rows. It steers the spread, never the result.
 KEY_PROBE_FRACTION = 0.01
 # A key is hot once it would fill this fraction of an average shuffle partition on its own.
 HOT_PARTITION_SHARE = 0.25
 
 
-def scanned_bytes(rows: DataFrame) -> int:
-    """The stored size of all that `rows` is computed from, taken from metadata alone.
-
-    Spark reports a source of unknown size as huge.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table that shouldn't grow with the data for broadcast, unless it turns out large."""
-    return F.broadcast(table) if scanned_bytes(table) <= SMALL_TABLE_BYTES else table
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` that has few rows per key.
 
-    The result is that of `rows.join(table, on, how)` for inner, left, left_semi, left_anti and full.
-    The table is broadcast if it is within the session's broadcast threshold. If neither side is,
-    hot keys are salted. Adaptive execution cannot be left to do that: it splits neither full joins
-    nor joins that read straight from an aggregate.
+    The result is that of `rows.join(table, on, how)` for inner, left, left_semi, left_anti and
+    full. The table is broadcast if it is within the session's broadcast threshold. If neither side
+    is, hot keys are salted. Adaptive execution cannot be left to do that: it splits neither full
+    joins nor joins that read straight from an aggregate.
+
+    Finding the hot keys reads the keys of `rows` once more, so store rows that are dear to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if how != "full" and scanned_bytes(table) <= threshold:
+    if how != "full" and fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if scanned_bytes(rows) <= threshold:
+    if fits_broadcast(rows):
         return rows.join(table, keys, how)
     return salted_join(rows, table, keys, how)
 
@@ -58,7 +43,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], probe_fraction: float) -> Dat
     They are fetched once, so that both sides of a join see the same list.
     """
     spark = rows.sparkSession
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions")) / HOT_PARTITION_SHARE
+    slots = shuffle_partitions(spark) / HOT_PARTITION_SHARE
     seen = rows.select(*keys).sample(probe_fraction, seed=0).groupBy(*keys).count()
     salts = F.ceil(F.col("count") / grand_total(seen, "count") * slots).cast("int")
     hot = seen.select(*keys, salts.alias("_salts")).where("_salts > 1")
@@ -72,31 +57,39 @@ def salted_join(
     how: str,
     probe_fraction: float = KEY_PROBE_FRACTION,
 ) -> DataFrame:
-    """Shuffle join that deals a hot key's rows out to several tasks, each with the key's table rows.
+    """Shuffle join that deals a hot key's rows out to several tasks, each with its table rows.
 
     A row's salt follows from its input partition. That parts even exact copies, and unlike a random
-    number it is the same when a lost task runs again.
+    number it is the same when a lost task runs again. Salts count on from the key's own task
+    instead of being hashed, so no two of them meet again.
     """
-    hot = F.broadcast(hot_keys(rows, keys, probe_fraction))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    # Null keys match nothing, but outer joins still shuffle them, so they are spread as well.
-    hot_names = [f"_hot_{key}" for key in keys]
-    is_hot = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-    dealt = (
-        rows.join(hot.toDF(*hot_names, "_salts"), is_hot, "left")
+    keys = list(keys)
+    hot = hot_keys(rows, keys, probe_fraction)
+    if hot.isEmpty():
+        return rows.join(table, keys, how)
+
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(tasks))
+    task = ((F.pmod(F.xxhash64(*keys), F.lit(tasks)) + F.col("_salt")) % tasks).cast("int")
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_task", task).drop("_salt").repartitionById(tasks, "_task")
+
+    # Null keys match nothing, but outer joins still shuffle them. Structs let them be found as hot.
+    hot_structs = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), "_salts"))
+    dealt = placed(
+        rows.join(hot_structs, F.struct(*keys) == F.col("_hot"), "left")
         .withColumn("_salt", F.spark_partition_id() % salts)
-        .drop(*hot_names, "_salts")
-    )
-    copies = table.join(hot, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        .drop("_hot", "_salts")
     )
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = placed(table.join(F.broadcast(hot), keys, "left").withColumn("_salt", each_salt))
     if how != "full":
-        return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+        return dealt.join(copies, [*keys, "_task"], how).drop("_task", "_salts")
     # A hot key has rows, so copies of its table row that met none of them are not unmatched.
     return (
         dealt.withColumn("_is_row", F.lit(True))
-        .join(copies, [*keys, "_salt"], how)
+        .join(copies, [*keys, "_task"], how)
         .where("_is_row OR _salts IS NULL")
-        .drop("_salt", "_salts", "_is_row")
+        .drop("_task", "_salts", "_is_row")
     )

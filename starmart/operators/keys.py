@@ -1,19 +1,20 @@
-"""Surrogate keys without a global sort."""
+"""Surrogate keys: handing them out without a global sort, and resolving natural keys to them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 1 << 14
+BUCKET_BITS = 14
 
 
 def with_dense_ids(members: DataFrame, natural_key: str, id_column: str, after: int) -> DataFrame:
     """Number members with distinct natural keys from `after + 1`, without gaps.
 
     Members are numbered within hash buckets, and each bucket starts where the one before ends.
-    The same members get the same ids however they are partitioned. Only the KEY_BUCKETS bucket sizes
-    meet in one task.
+    The same members get the same ids however they are partitioned. Only the 2**BUCKET_BITS bucket
+    sizes meet in one task and are broadcast.
     """
-    bucketed = members.withColumn("_bucket", F.pmod(F.xxhash64(natural_key), F.lit(KEY_BUCKETS)))
+    bucket = F.shiftrightunsigned(F.xxhash64(natural_key), 64 - BUCKET_BITS)
+    bucketed = members.withColumn("_bucket", bucket)
     start = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count") + after
     starts = bucketed.groupBy("_bucket").count().select("_bucket", start.alias("_start"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key))
@@ -30,3 +31,9 @@ def sparse_id(after: int) -> Column:
     Each write task takes a block of 2**33 ids, so a bigint lasts for a billion of them.
     """
     return F.monotonically_increasing_id() + (after + 1)
+
+
+def lowest_ids(dimension: DataFrame, natural_key: str, id_column: str) -> DataFrame:
+    """The one id that each natural key resolves to, so that a key held twice doubles no row."""
+    keyed = dimension.where(F.isnotnull(natural_key))
+    return keyed.groupBy(natural_key).agg(F.min(id_column).alias(id_column))

@@ -114,9 +114,9 @@ def load_delivery(spark: SparkSession, folders: Folders, guard: Guard = year_gua
         lambda: refresh_landing(warehouse, landing, delivery.files, delivery.manifest),
         lambda: initialize(warehouse, delivery.states),
     )
-    has_year = F.col("source") != ORIGIN_FILES.source
-    refuse = F.when(fails(usable_name()), "bad_name").when(has_year & fails(usable_year()), "bad_year")
-    files = landing.read(report.where("status != 'bad_archive'"))
+    lacks_year = (F.col("source") != ORIGIN_FILES.source) & fails(usable_year())
+    refuse = F.when(fails(usable_name()), "bad_name").when(lacks_year, "bad_year")
+    files = landing.read_csv(report.where("status != 'bad_archive'"))
     stage_files(warehouse, files, LOAD_LAYOUTS, refuse)
     _load_staged(warehouse, guard, _from_national_source())
     return warehouse
@@ -137,7 +137,7 @@ def facts_per_member(star: Star) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the folder's warehouse from its raw tables, and return all facts with their members."""
+    """Refresh the folder's warehouse from its raw tables, and return all facts with their names."""
     warehouse = Warehouse.starting_from(spark, data_dir)
     refresh(warehouse, RawTables.read(spark, data_dir))
     return lookup(warehouse.read(FACTS), warehouse.read(NAMES), "name_id", "left").select(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.measures import or_zero, total
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.functions.rules import usable_year
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import broadcast_if_small
 from starmart.plans.state_load import CELL, as_facts, loadable, with_first_name
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import FACTS, NAMES, STATE_NAMES
@@ -19,9 +21,9 @@ from starmart.star import Star
 YEARLY_CELL = ["birth_year", "first_name", "gender_id", "state_id"]
 
 
-def _state_facts(star: Star) -> DataFrame:
-    """The facts that a state release speaks for: dated, named, and in a real state."""
-    return star.where(facts=F.col("year_date").isNotNull()).located().named().view()
+def _spoken_for(star: Star) -> Star:
+    """The part of the star that a state release speaks for: dated, named, and in a real state."""
+    return star.where(facts=F.isnotnull("year_date")).located().named()
 
 
 def _old_and_new(facts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -33,13 +35,14 @@ def _old_and_new(facts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def diff_release(rows: DataFrame, star: Star) -> DataFrame:
     """The cells of loaded years that a release has 'added', 'corrected' or 'withdrawn'."""
-    facts = _state_facts(star)
-    loaded_years = F.broadcast(facts.select("birth_year").distinct())
-    release = loadable(rows, star.states, star.genders).join(loaded_years, "birth_year", "left_semi")
+    loaded = _spoken_for(star)
+    # Usable years are 9,000 at most.
+    years = loaded.checked().where("resolve").select("birth_year").distinct().where(usable_year())
+    release = loadable(rows, star.states, star.genders).join(F.broadcast(years), "birth_year")
     is_new, old, new = F.col("is_new"), F.col("old_births"), F.col("new_births")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("corrected")
     return (
-        _old_and_new(facts, release)
+        _old_and_new(loaded.view(), release)
         .groupBy(*YEARLY_CELL)
         .agg(
             F.sum(F.when(~is_new, or_zero("births"))).alias("old_births"),
@@ -48,7 +51,8 @@ def diff_release(rows: DataFrame, star: Star) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .join(broadcast_if_small(star.genders), "gender_id")
         .join(broadcast_if_small(star.states), "state_id")
-        .select("first_name", "birth_year", "gender", "state_code", old, new, kind.alias("change_kind"))
+        .select("first_name", "birth_year", "gender", "state_code", old, new)
+        .withColumn("change_kind", kind)
     )
 
 
@@ -59,9 +63,13 @@ def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     afterwards as 'unchanged', 'updated', 'inserted', or 'kept' if the release lacks their cell.
     """
     star = warehouse.star()
-    facts = with_first_name(star.facts, star.names, "left")
+    facts, _ = together(
+        warehouse.spark,
+        lambda: materialize(with_first_name(star.facts, star.names, "left")),
+        lambda: warehouse.add_names(rows),
+    )
     no_number = F.lit(None).cast("bigint")
-    sums = (
+    cells = materialize(
         loadable(rows, star.states, star.genders)
         .select(*CELL, or_zero("births").alias("births"), no_number.alias("fact_id"))
         .union(facts.select(*CELL, no_number, "fact_id"))
@@ -69,8 +77,6 @@ def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         .agg(F.sum("births").alias("new_births"), F.min("fact_id").alias("oldest_id"))
         .where("new_births IS NOT NULL")
     )
-    cells, _ = together(warehouse.spark, lambda: materialize(sums), lambda: warehouse.add_names(rows))
-
     outcome = (
         F.when(F.col("oldest_id").isNull(), "kept")
         .when(F.col("births") == F.col("new_births"), "unchanged")
@@ -92,20 +98,28 @@ def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def _compare_years(facts: DataFrame, release: DataFrame) -> DataFrame:
-    """Compare facts and rows as multisets, year by year."""
-    is_new = F.col("is_new")
+    """Compare facts and rows as multisets: each year's outcome, and what a reload leaves in it."""
+    is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
+    delivered = F.sum(new) > 0
     outcome = (
-        F.when(F.sum("old") == 0, "new")
-        .when(F.sum("new") == 0, "kept")
-        .when(F.every(F.col("old") == F.col("new")), "unchanged")
+        F.when(F.sum(old) == 0, "new")
+        .when(~delivered, "kept")
+        .when(F.every(old == new), "unchanged")
         .otherwise("replaced")
     )
+    births = F.when(delivered, total("new_births")).otherwise(total("old_births"))
     return (
         _old_and_new(facts, release)
         .groupBy(*YEARLY_CELL, "births")
         .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+        .withColumns({"old_births": old * F.col("births"), "new_births": new * F.col("births")})
         .groupBy("birth_year")
-        .agg(outcome.alias("outcome"), F.sum("old").alias("facts_before"))
+        .agg(
+            outcome.alias("outcome"),
+            F.sum(old).alias("facts_before"),
+            F.when(delivered, F.sum(new)).otherwise(F.sum(old)).alias("facts_after"),
+            births.alias("births_after"),
+        )
     )
 
 
@@ -117,28 +131,23 @@ def reload_changed_years(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     number of its state facts before and after.
     """
     star = warehouse.star()
-    release = loadable(rows, star.states, star.genders).where(F.col("state_id") != ANONYMIZED_STATE_ID)
+    loaded = _spoken_for(star)
+    located = F.col("state_id") != ANONYMIZED_STATE_ID
+    release = loadable(rows, star.states, star.genders).where(located)
     verdicts, _ = together(
         warehouse.spark,
-        lambda: materialize(_compare_years(_state_facts(star), release)),
+        lambda: materialize(_compare_years(loaded.view(), release)),
         lambda: warehouse.add_names(rows),
     )
     # These are years with loadable rows, so there are 9,000 at most.
     stale = verdicts.where("outcome IN ('new', 'replaced')").select("birth_year").collect()
     if stale:
-        in_stale_year = f"year(year_date) IN ({', '.join(str(year) for year, in sorted(stale))})"
-        touched = star.where(facts=F.expr(in_stale_year))
-        staying = touched.facts.join(_state_facts(touched).select("fact_id"), "fact_id", "left_anti")
+        in_stale_year = f"year(year_date) IN ({', '.join(str(year) for (year,) in sorted(stale))})"
+        staying = loaded.where(facts=F.expr(in_stale_year)).checked().where("NOT resolve")
         arriving = as_facts(release.where(in_stale_year), warehouse.read(NAMES))
-        rewritten = staying.unionByName(arriving, allowMissingColumns=True)
+        rewritten = FACTS.conform(staying).unionByName(arriving, allowMissingColumns=True)
         warehouse.replace_where(FACTS, in_stale_year, warehouse.laid_out(rewritten))
-
-    after = (
-        _state_facts(warehouse.star())
-        .groupBy("birth_year")
-        .agg(F.count("*").alias("facts_after"), total("births").alias("births_after"))
-    )
-    return verdicts.join(after, "birth_year")
+    return verdicts
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

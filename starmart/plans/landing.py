@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checksums import verify
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, SOURCE_FILES, Table
 from starmart.sources.archives import offers
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import ORIGIN_FILES
 from starmart.sources.scratch import materialize, new_folder, scratch_scope
 from starmart.sources.store import Store
-from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tables import no_rows, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,23 @@ LANDING_REPORT = Table(
 FAILURES = ("bad_archive", "hash_invalid")
 
 
+def _has_checksum() -> Column:
+    return ~F.col("file_name").startswith(ORIGIN_FILES.prefix)
+
+
+def _valid_copies(folder: LandingFolder, offered: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The report's rows for the offered files whose landed copy the manifest vouches for.
+
+    They are stored before anything is fetched, since fetching changes what the folder would answer.
+    """
+    spark = offered.sparkSession
+    if not FileSystem(spark, folder.location).exists(folder.location):
+        return no_rows(spark, LANDING_REPORT)
+    held = materialize(folder.fingerprints(offered.where(_has_checksum())).dropna())
+    valid = verify(held, manifest).where("is_current").withColumn("status", F.lit("skipped"))
+    return materialize(LANDING_REPORT.conform(valid))
+
+
 def refresh_landing(
     store: Store, folder: LandingFolder, source_files: DataFrame, manifest: DataFrame
 ) -> DataFrame:
@@ -39,25 +57,20 @@ def refresh_landing(
     bad_archive   the archive is unreadable or lacks the file; any earlier copy stays
     """
     offered = offers(source_files)
-    has_checksum = ~F.col("file_name").startswith(ORIGIN_FILES.prefix)
     status = (
         F.when(~F.col("landed"), "bad_archive")
-        .when(has_checksum & ~F.col("is_current"), "hash_invalid")
+        .when(_has_checksum() & ~F.col("is_current"), "hash_invalid")
         .otherwise("fetched")
     )
     with scratch_scope(store.spark):
-        # Stored before anything is fetched, since fetching changes what the folder would answer.
-        held = materialize(folder.fingerprints(offered.where(has_checksum)).dropna())
-        valid = held if held.isEmpty() else materialize(verify(held, manifest).where("is_current"))
-        fetched = materialize(folder.land(offered.join(valid, "file_name", "left_anti")))
-        report = LANDING_REPORT.conform(valid.withColumn("status", F.lit("skipped"))).union(
-            LANDING_REPORT.conform(verify(fetched, manifest).withColumn("status", status))
-        )
-        store.replace(LANDING_REPORT, report)
+        skipped = _valid_copies(folder, offered, manifest)
+        fetched = materialize(folder.land(offered.join(skipped, "file_name", "left_anti")))
+        verified = verify(fetched, manifest).withColumn("status", status)
+        store.replace(LANDING_REPORT, skipped.union(LANDING_REPORT.conform(verified)))
 
     report = store.read(LANDING_REPORT)
     if failures := report.where(F.col("status").isin(*FAILURES)).count():
-        log.warning("%d files did not land validly, see the table %s", failures, LANDING_REPORT.name)
+        log.warning("%d files did not land validly, see %s", failures, LANDING_REPORT.name)
     return report
 
 

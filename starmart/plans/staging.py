@@ -54,10 +54,13 @@ def stage(store: Store, table: Table, rows: DataFrame, prepare: Prepare | None =
 def destinations(parsed: DataFrame, layouts: Sequence[Layout]) -> list[tuple[Table, DataFrame]]:
     """Deal parsed rows out to the layouts' staging tables and the two quarantines."""
     problem = F.col("problem")
+    accepted = parsed.where(problem.isNull())
+    # A file that was read in ranges lacks its columns in each of them.
+    skipped = SKIPPED_FILES.conform(parsed.where(problem == MISSING_COLUMNS)).distinct()
     return [
-        *((one.staging, parsed.where(problem.isNull() & (F.col("source") == one.source))) for one in layouts),
+        *((one.staging, accepted.where(F.col("source") == one.source)) for one in layouts),
         (REJECTED_RECORDS, parsed.where(problem != MISSING_COLUMNS)),
-        (SKIPPED_FILES, parsed.where(problem == MISSING_COLUMNS)),
+        (SKIPPED_FILES, skipped),
     ]
 
 
@@ -82,11 +85,11 @@ def drop_staging(store: Store) -> None:
 def stored_row_counts(store: Store, tables: Sequence[Table]) -> DataFrame:
     """table_name and row_count of those of the tables that exist."""
     counts = [
-        store.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        store.read(table).agg(F.lit(table.name), F.count("*"))
         for table in tables
         if store.exists(table)
     ]
-    return reduce(DataFrame.union, counts)
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def stage_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,13 @@ from starmart.functions.rules import (
     usable_year,
     year_date,
 )
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
+from starmart.operators.keys import lowest_ids
+from starmart.operators.sizing import broadcast_if_small
 from starmart.plans.staging import Prepare, stage
 from starmart.plans.warehouse import Warehouse, member_ids
 from starmart.schemas import FACTS, NAMES, RAW_STATE, STATE_NAMES
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import read_as_stored, read_table
 from starmart.star import Star
 
@@ -33,9 +36,11 @@ Guard = Callable[[DataFrame, Star], DataFrame]
 
 
 def _with_keys(rows: DataFrame, states: DataFrame, genders: DataFrame, how: str) -> DataFrame:
+    state_ids = broadcast_if_small(lowest_ids(states, "state_code", "state_id"))
+    gender_ids = broadcast_if_small(lowest_ids(genders, "gender", "gender_id"))
     return (
-        rows.join(broadcast_if_small(states.select("state_code", "state_id")), "state_code", how)
-        .join(broadcast_if_small(genders), "gender", how)
+        rows.join(state_ids, "state_code", how)
+        .join(gender_ids, "gender", how)
         .withColumn("year_date", year_date())
     )
 
@@ -57,6 +62,7 @@ def screened(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFram
 
 
 def refused(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
+    """The state rows that cannot become facts, with their `problem`."""
     return screened(rows, states, genders).where("problem IS NOT NULL")
 
 
@@ -85,8 +91,8 @@ def year_guard(rows: DataFrame, star: Star) -> DataFrame:
 
 
 def cell_guard(rows: DataFrame, star: Star) -> DataFrame:
-    """Keep the cells that have no fact, which lets late rows in and finishes partly loaded years."""
-    return lookup(rows, _loaded_cells(star), CELL, "left_anti")
+    """Keep the cells that have no fact. That lets late rows in and finishes partly loaded years."""
+    return materialize(lookup(rows, _loaded_cells(star), CELL, "left_anti"))
 
 
 def load_staged_rows(warehouse: Warehouse, rows: DataFrame, guard: Guard = year_guard) -> None:
@@ -95,13 +101,14 @@ def load_staged_rows(warehouse: Warehouse, rows: DataFrame, guard: Guard = year_
     The facts are appended all at once and last, so running it again after a stop is safe.
     """
     star = warehouse.star()
-    together(
-        warehouse.spark,
-        lambda: warehouse.replace(STATE_QUARANTINE, refused(rows, star.states, star.genders)),
-        lambda: warehouse.add_names(rows),
-    )
-    pending = guard(loadable(rows, star.states, star.genders), star)
-    warehouse.append_facts(as_facts(pending, warehouse.read(NAMES)))
+    with scratch_scope(warehouse.spark):
+        pending, *_ = together(
+            warehouse.spark,
+            lambda: guard(loadable(rows, star.states, star.genders), star),
+            lambda: warehouse.replace(STATE_QUARANTINE, refused(rows, star.states, star.genders)),
+            lambda: warehouse.add_names(rows),
+        )
+        warehouse.append_facts(as_facts(pending, warehouse.read(NAMES)))
 
 
 def load_state_rows(

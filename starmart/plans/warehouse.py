@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import usable_name
-from starmart.operators.keys import sparse_id, with_dense_ids
+from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
-from starmart.seeds import ANONYMIZED_STATE, GENDER_DOMAIN, US_STATES
+from starmart.seeds import ANONYMIZED_STATE, ANONYMIZED_STATE_ID, GENDER_DOMAIN, US_STATES
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Batch, Store
 from starmart.sources.tables import literal_rows, read_table, table_path
@@ -21,8 +21,7 @@ from starmart.star import Star
 
 def member_ids(names: DataFrame) -> DataFrame:
     """The name_id that each first_name resolves to: the lowest, where a name is held twice."""
-    named = names.where("first_name IS NOT NULL")
-    return named.groupBy("first_name").agg(F.min("name_id").alias("name_id"))
+    return lowest_ids(names, "first_name", "name_id")
 
 
 class Warehouse(Store):
@@ -61,7 +60,10 @@ class Warehouse(Store):
         self.append(NAMES, with_dense_ids(unseen, "first_name", "name_id", taken))
 
     def laid_out(self, facts: DataFrame) -> DataFrame:
-        """Prepare facts for writing: even files per year, sorted by member, and ids where missing."""
+        """Prepare facts for writing: even files per year, sorted by member, and ids where missing.
+
+        Rebalancing merges small years into one task and splits a large year over many.
+        """
         if "fact_id" not in facts.columns:
             facts = facts.withColumn("fact_id", F.lit(None).cast("bigint"))
         return (
@@ -78,19 +80,36 @@ class Warehouse(Store):
         """The facts added since `last_id` gave `fact_id`. Parquet statistics skip the older ones."""
         return self.read(FACTS).where(F.col("fact_id") > fact_id)
 
+    def compact(self) -> None:
+        """Rewrite names and facts, which many loads leave in many small files. No row changes."""
+        together(
+            self.spark,
+            lambda: self.replace(NAMES, self.read(NAMES).hint("rebalance")),
+            lambda: self.replace(FACTS, self.laid_out(self.read(FACTS))),
+        )
+
     @cached_property
     def _highest_name_id_in_facts(self) -> int:
-        """A new member must not get an id that orphaned facts point to, or it would inherit them."""
-        return self.exists(FACTS) and self.read(FACTS).agg(F.max("name_id")).first()[0] or 0
+        """A new member with an id that orphaned facts point to would inherit those facts."""
+        if not self.part_count(FACTS):
+            return 0
+        return self.read(FACTS).agg(F.max("name_id")).first()[0] or 0
 
 
-def _default_states(warehouse: Warehouse) -> DataFrame:
-    """The states that the warehouse has, or the United States if it has none yet."""
-    if not warehouse.read(STATES).isEmpty():
-        return warehouse.read(STATES)
-    states = {ANONYMIZED_STATE: ANONYMIZED_STATE, **US_STATES}
-    members = [(state_id, *state) for state_id, state in enumerate(states.items())]
-    return literal_rows(warehouse.spark, STATES, members)
+def _incoming_states(warehouse: Warehouse, state_list: DataFrame | None) -> DataFrame:
+    """The states to upsert. A new warehouse always gets the anonymized one, which top-ups need.
+
+    Without a list, a warehouse keeps the states that it has, and a new one gets the United States.
+    """
+    if warehouse.part_count(STATES):
+        return warehouse.read(STATES) if state_list is None else STATES.conform(state_list)
+    members = [(ANONYMIZED_STATE_ID, ANONYMIZED_STATE, ANONYMIZED_STATE)]
+    if state_list is None:
+        members += [(state_id, *state) for state_id, state in enumerate(US_STATES.items(), 1)]
+        return literal_rows(warehouse.spark, STATES, members)
+    listed = STATES.conform(state_list)
+    anonymized = literal_rows(warehouse.spark, STATES, members)
+    return listed.union(anonymized.join(listed, "state_id", "left_anti"))
 
 
 def initialize(warehouse: Warehouse, state_list: DataFrame | None = None) -> DataFrame:
@@ -101,10 +120,8 @@ def initialize(warehouse: Warehouse, state_list: DataFrame | None = None) -> Dat
     """
     spark = warehouse.spark
     warehouse.create(*STAR_TABLES)
-    if state_list is None:
-        state_list = _default_states(warehouse)
     gender_list = literal_rows(spark, GENDERS, enumerate(GENDER_DOMAIN))
-    states = upsert(warehouse.read(STATES), STATES.conform(state_list), "state_id")
+    states = upsert(warehouse.read(STATES), _incoming_states(warehouse, state_list), "state_id")
     genders = upsert(warehouse.read(GENDERS), gender_list, "gender_id")
     together(
         spark,

@@ -11,11 +11,11 @@ from starmart.functions.measures import total
 from starmart.functions.rules import MAX_NAME_LENGTH
 from starmart.operators.constraints import (
     bad_primary_keys,
-    orphan_keys,
     orphans,
     outside_domain,
     repeated_keys,
     too_long,
+    unresolved_keys,
 )
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATES
 from starmart.seeds import GENDER_DOMAIN
@@ -49,7 +49,7 @@ def _offenders(star: Star, table_name: str, rows: DataFrame) -> dict[tuple[str,
         found["gender", "domain"] = each_row.where(outside_domain("gender", GENDER_DOMAIN))
     if table_name == FACTS.name:
         for column, dimension in _foreign_keys(star).items():
-            found[column, "foreign_key"] = orphan_keys(rows, dimension, column)
+            found[column, "foreign_key"] = unresolved_keys(rows, dimension, column).dropna()
     return found
 
 
@@ -74,19 +74,20 @@ def audit_constraints(star: Star) -> DataFrame:
 def find_orphans(star: Star) -> DataFrame:
     """One row per fact and id of it that its dimension lacks. A null id is no orphan."""
     broken = [
-        orphans(star.facts.select("fact_id", column, "births"), dimension, column).select(
-            "fact_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id"), "births"
-        )
+        orphans(star.facts, dimension, column).select("fact_id", F.lit(column), column, "births")
         for column, dimension in _foreign_keys(star).items()
     ]
-    return reduce(DataFrame.union, broken)
+    return reduce(DataFrame.union, broken).toDF("fact_id", "column_name", "missing_id", "births")
 
 
 def require_resolved_ids(star: Star) -> None:
     """Raise `IntegrityError` unless all three ids of every fact are found in their dimensions."""
-    signs = star.facts.select(F.lit(1).alias("sign")).union(star.view().select(F.lit(-1)))
-    if unresolved := signs.agg(total("sign")).first()[0]:
-        raise IntegrityError(f"{unresolved} facts have an id that is null or in no dimension")
+    lacking = [
+        unresolved_keys(star.facts, dimension, column)
+        for column, dimension in _foreign_keys(star).items()
+    ]
+    if unresolved := reduce(DataFrame.union, lacking).agg(total("row_count")).first()[0]:
+        raise IntegrityError(f"{unresolved} ids of facts are null or in no dimension")
 
 
 def find_repeated_cells(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, fails, usable_name, usable_year
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.sizing import broadcast_if_small
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES, Table
 from starmart.seeds import GENDER_DOMAIN
 from starmart.sources.scratch import materialize

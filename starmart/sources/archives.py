@@ -7,13 +7,14 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.file_tasks import blocks_of, map_files
+
 ARCHIVE_SUFFIX = ".zip"
-BLOCK_BYTES = 8 << 20
 
 # Damage shows as any of these, depending on where it lies. Encryption raises RuntimeError.
 _DAMAGE = (
@@ -29,12 +30,11 @@ _DAMAGE = (
 )
 
 
-def member_blocks(archive: bytes, member: str) -> Iterator[bytes]:
+def member_blocks(archive: BinaryIO, member: str) -> Iterator[bytes]:
     """Unpack one member block by block. Raises `BadZipFile` if it is absent or unreadable."""
     try:
-        with zipfile.ZipFile(io.BytesIO(archive)) as opened, opened.open(member) as content:
-            while block := content.read(BLOCK_BYTES):
-                yield block
+        with zipfile.ZipFile(archive) as opened, opened.open(member) as content:
+            yield from blocks_of(content)
     except _DAMAGE as error:
         raise zipfile.BadZipFile(f"cannot unpack {member}") from error
 
@@ -53,25 +53,17 @@ def offers(source_files: DataFrame) -> DataFrame:
     return archives.unionByName(plain)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        unpacked, held = [], 0
-        for offer in batch.to_pylist():
-            if offer["is_archive"]:
-                try:
-                    blocks = member_blocks(offer["file_bytes"], offer["file_name"])
-                    offer = {**offer, "file_bytes": b"".join(blocks)}
-                except zipfile.BadZipFile:
-                    continue
-            unpacked.append(offer)
-            held += len(offer["file_bytes"])
-            if held >= BLOCK_BYTES:
-                yield pa.RecordBatch.from_pylist(unpacked, batch.schema)
-                unpacked, held = [], 0
-        yield pa.RecordBatch.from_pylist(unpacked, batch.schema)
+def _unpack(offered: Iterator[dict]) -> Iterator[dict]:
+    for offer in offered:
+        if offer["is_archive"]:
+            try:
+                blocks = member_blocks(io.BytesIO(offer["file_bytes"]), offer["file_name"])
+                offer["file_bytes"] = b"".join(blocks)
+            except zipfile.BadZipFile:
+                continue
+        yield offer
 
 
 def supplied_files(source_files: DataFrame) -> DataFrame:
     """The offered files with their unpacked bytes. An unusable archive supplies nothing."""
-    offered = offers(source_files)
-    return offered.mapInArrow(_unpack, offered.schema).drop("is_archive")
+    return map_files(offers(source_files), _unpack, source_files.schema)

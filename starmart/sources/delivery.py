@@ -30,8 +30,8 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
     """Read a delivery in either of its forms.
 
     A packed one has the tables source_files and manifest_lines, which suits very many small files.
-    A loose one has `*.csv` and `*.csv.zip` files and the checksum list `hashes.txt`. Without that
-    list no file is ever found valid.
+    A loose one has `*.csv` and `*.csv.zip` files of any size, which are only listed here, and the
+    checksum list `hashes.txt`. Without that list no file is ever found valid.
     """
     filesystem = FileSystem(spark, folder)
     states = read_state_list(spark, folder)
@@ -39,11 +39,7 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
         return Delivery(*read_tables(spark, folder, SOURCE_FILES, MANIFEST_LINES), states)
 
     loose = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}").load(folder)
-    files = loose.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("published_at"),
-    )
+    files = loose.select(F.substring_index("path", "/", -1).alias("file_name"), "path")
     manifest_path = f"{folder}/{MANIFEST_FILE}"
     manifest = spark.read.text([manifest_path] if filesystem.exists(manifest_path) else [])
     return Delivery(files, manifest.toDF("line_text"), states)

@@ -21,6 +21,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if it doesn't exist."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -43,5 +48,9 @@ class FileSystem:
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
+    def remove_if_empty(self, folder: str) -> None:
+        if not self.names_in(folder):
+            self._fs.delete(self._path(folder), False)
+
     def remove_at_exit(self, path: str) -> None:
         self._fs.deleteOnExit(self._path(path))

@@ -1,55 +1,47 @@
 """The landing folder: unpacked files on shared storage, written and read by executors.
 
-Tasks reach files by name, so the folder is never listed and its size doesn't matter.
+Tasks reach files by name, so the folder is never listed, and they go through a file block by block,
+so its size doesn't matter.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
-import pandas as pd
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.archives import BLOCK_BYTES, member_blocks
+from starmart.operators.sizing import spread_out
+from starmart.sources.archives import member_blocks
+from starmart.sources.csv_ranges import read_range, toggles_quoting
+from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_reading
+
+RANGE_BYTES = 8 << 20
 
 
 class _OpenFolder:
     """A task's handle on the folder."""
 
     def __init__(self, location: str):
-        if re.match(r"(?!file:)\w+://", location):
-            self.files, self.path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-        else:
-            self.files = fs.LocalFileSystem()
-            self.path = re.sub("^file:/+", "/", location)
+        self.files, self.path = locate(location)
+        self.files.create_dir(self.path)
 
     def path_of(self, file_name: str) -> str:
         """Names come from the publisher, so they are escaped and cannot leave the folder."""
         escaped = re.sub(r"^\.", "%2E", quote(file_name, safe="")) or "%"
         return f"{self.path}/{escaped}"
 
-    def blocks(self, file_name: str) -> Iterator[bytes]:
-        with self.files.open_input_stream(self.path_of(file_name), compression=None) as stream:
-            while block := stream.read(BLOCK_BYTES):
-                yield block
-
-    def fingerprint(self, file_name: str) -> tuple[str | None, int | None]:
-        digest, size = hashlib.md5(usedforsecurity=False), 0
-        try:
-            for block in self.blocks(file_name):
-                digest.update(block)
-                size += len(block)
-        except FileNotFoundError:
-            return None, None
-        return digest.hexdigest(), size
+    def open(self, file_name: str) -> BinaryIO:
+        return open_for_reading(self.files, self.path_of(file_name))
 
     def write(self, file_name: str, blocks: Iterable[bytes]) -> None:
         """Write under a draft name first, so that a failure leaves any earlier copy in place."""
@@ -65,10 +57,43 @@ class _OpenFolder:
         self.files.move(draft, self.path_of(file_name))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """File names are tiny beside the work they stand for, so Spark must not coalesce them."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("file_name").repartition(tasks, "file_name")
+def _fingerprint(folder: _OpenFolder, file: dict) -> dict:
+    digest, size = hashlib.md5(usedforsecurity=False), 0
+    try:
+        with folder.open(file["file_name"]) as stream:
+            for block in blocks_of(stream):
+                digest.update(block)
+                size += len(block)
+    except FileNotFoundError:
+        return {}
+    return {"md5_hex": digest.hexdigest(), "size_bytes": size}
+
+
+def _fetch(folder: _OpenFolder, offer: dict) -> dict:
+    name = offer["file_name"]
+    if "file_bytes" in offer:
+        source = io.BytesIO(offer["file_bytes"])
+    else:
+        source = open_for_reading(*locate(offer["path"]))
+    with source:
+        blocks = member_blocks(source, name) if offer["is_archive"] else blocks_of(source)
+        try:
+            folder.write(name, blocks)
+            landed = True
+        except zipfile.BadZipFile:
+            landed = False
+    return {"landed": landed, **_fingerprint(folder, offer)}
+
+
+def _scan_before(size: int, folder: _OpenFolder, span: dict) -> dict:
+    with folder.open(span["file_name"]) as stream:
+        stream.seek(span["start"] - size)
+        return {"start": span["start"], "toggles": int(toggles_quoting(stream.read(size)))}
+
+
+def _load_range(size: int, folder: _OpenFolder, span: dict) -> dict:
+    with folder.open(span["file_name"]) as stream:
+        return {"file_bytes": read_range(stream, span["start"], size, span["in_quotes"])}
 
 
 class LandingFolder:
@@ -79,59 +104,59 @@ class LandingFolder:
 
     def fingerprints(self, files: DataFrame) -> DataFrame:
         """md5_hex and size_bytes of each file_name's landed copy, null if there is none."""
-
-        def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            folder = _OpenFolder(self.location)
-            for frame in frames:
-                yield pd.DataFrame([(name, *folder.fingerprint(name)) for name in frame.file_name])
-
-        return _spread(files).mapInPandas(
-            measure, "file_name string, md5_hex string, size_bytes bigint"
-        )
+        names = spread_out(files.select("file_name"), "file_name")
+        return self._for_each(names, _fingerprint, "md5_hex string, size_bytes bigint")
 
     def land(self, offered: DataFrame) -> DataFrame:
         """Unpack offers into the folder when the result is computed. Doing so twice is harmless.
 
-        Gives file_name, whether it `landed`, and the fingerprint of what the folder then holds.
+        An offer has its content in file_bytes, or else at `path`. Gives file_name, whether it
+        `landed`, and the fingerprint of what the folder then holds.
         """
-
-        def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            folder = _OpenFolder(self.location)
-            folder.files.create_dir(folder.path)
-            for frame in frames:
-                outcomes = []
-                for name, content, is_archive in frame.itertuples(index=False):
-                    try:
-                        folder.write(name, member_blocks(content, name) if is_archive else [content])
-                        landed = True
-                    except zipfile.BadZipFile:
-                        landed = False
-                    outcomes.append((name, landed, *folder.fingerprint(name)))
-                yield pd.DataFrame(outcomes)
-
-        return offered.select("file_name", "file_bytes", "is_archive").mapInPandas(
-            unpack, "file_name string, landed boolean, md5_hex string, size_bytes bigint"
-        )
+        if "file_bytes" in offered.columns:
+            offered = offered.select("file_name", "is_archive", "file_bytes")
+        else:
+            offered = spread_out(offered.select("file_name", "is_archive", "path"), "file_name")
+        return self._for_each(offered, _fetch, "landed boolean, md5_hex string, size_bytes bigint")
 
     def restore(self, files: DataFrame) -> None:
         """Write unpacked files, such as a snapshot of a landing folder, into this one."""
         outcomes = self.land(files.withColumn("is_archive", F.lit(False)))
         outcomes.write.format("noop").mode("append").save()
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """file_name and file_bytes of the named files, which must have landed."""
-
-        def load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            folder = _OpenFolder(self.location)
-            for frame in frames:
-                contents, held = [], 0
-                for name in frame.file_name:
-                    if held >= BLOCK_BYTES:
-                        yield pd.DataFrame(contents)
-                        contents, held = [], 0
-                    content = b"".join(folder.blocks(name))
-                    contents.append((name, content))
-                    held += len(content)
-                yield pd.DataFrame(contents)
-
-        return _spread(files).mapInPandas(load, "file_name string, file_bytes binary")
+    def read_csv(self, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """file_name and file_bytes of landed CSV files, given their file_name and size_bytes.
+
+        A large file is read by many tasks and comes as many rows, each with the header and a range
+        of whole records. A first pass over such files finds which ranges start inside quotes.
+        """
+        size = F.lit(range_bytes).cast("bigint")
+        starts = F.explode(F.sequence(size, F.col("size_bytes") - 1, size)).alias("start")
+        later = files.where(F.col("size_bytes") > size).select("file_name", starts)
+        scanned = self._for_each(
+            spread_out(later, "file_name", "start"),
+            partial(_scan_before, range_bytes),
+            "start bigint, toggles int",
+        )
+        toggles = F.sum("toggles").over(Window.partitionBy("file_name").orderBy("start"))
+        ranges = files.selectExpr("file_name", "0L AS start", "false AS in_quotes").union(
+            scanned.select("file_name", "start", toggles % 2 == 1)
+        )
+        return self._for_each(
+            spread_out(ranges, "file_name", "start"),
+            partial(_load_range, range_bytes),
+            "file_bytes binary",
+        )
+
+    def _for_each(
+        self, files: DataFrame, action: Callable[[_OpenFolder, dict], dict], columns: str
+    ) -> DataFrame:
+        """Each row's file_name with the `columns` that `action` gives for it."""
+        location = self.location
+
+        def work(rows: Iterator[dict]) -> Iterator[dict]:
+            folder = _OpenFolder(location)
+            for row in rows:
+                yield {"file_name": row["file_name"], **action(folder, row)}
+
+        return map_files(files, work, f"file_name string, {columns}")

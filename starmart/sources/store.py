@@ -5,7 +5,7 @@ its files behind. So each write goes to a folder of its own, and only then is a
 published that lists the table's folders:
 
     <root>/<table>/part=<random>/...parquet
-    <root>/<table>/_versions/<number>.json
+    <root>/_versions/<table>/<number>.json
 
 A job that stops leaves the previous version whole. A table takes one writer at a time.
 """
@@ -13,6 +13,7 @@ A job that stops leaves the previous version whole. A table takes one writer at
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from starmart.sources.filesystem import FileSystem
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """A stream's micro-batch. A table takes each one once, however often it is replayed."""
@@ -45,7 +48,11 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. No part but the last has a key above `id_floor`."""
+    """What a table consists of; without a schema, that it doesn't exist.
+
+    `batches` has the last batch taken from each stream. No part but the last has a surrogate key
+    above `id_floor`.
+    """
 
     number: int = 0
     schema: str | None = None
@@ -65,7 +72,7 @@ class Store:
         self._latest: dict[str, Version] = defaultdict(Version)
         self._frames: dict[str, DataFrame] = {}
         self._last_ids: dict[str, int] = {}
-        self._own_tables: set[str] = set()
+        self._own_folders: set[str] = set()
         self._own_parts: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
@@ -79,9 +86,6 @@ class Store:
     def part_count(self, table: Table) -> int:
         return len(self._version(table).parts)
 
-    def has_batch(self, table: Table, batch: Batch | None) -> bool:
-        return bool(batch) and self._version(table).batches.get(batch.stream, -1) >= batch.number
-
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't change what the frame returns."""
         if not self.exists(table):
@@ -127,14 +131,12 @@ class Store:
 
     def drop(self, table: Table) -> None:
         """Drop a table if it exists, and remove the data that this store wrote for it."""
-        if table.name in self._own_tables:
-            self._files.remove(self._folder(table))
-            self._own_tables.remove(table.name)
-            self._own_parts.pop(table.name, None)
-            self._remember(table, Version())
-        elif self.exists(table):
-            self._publish(table, Version(self._version(table).number + 1))
-            self.vacuum(table, keep=0)
+        if self.exists(table):
+            self._publish(table, Version(self._latest[table.name].number + 1))
+            log.info("dropped %s", table.name)
+        self.vacuum(table, keep=0)
+        if self._folder(table) in self._own_folders:
+            self._files.remove_if_empty(self._folder(table))
 
     def vacuum(self, table: Table, keep: int = 2) -> None:
         """Remove superseded data that this store wrote, but for `keep` parts that may be in use."""
@@ -144,21 +146,35 @@ class Store:
             self._files.remove(f"{self._folder(table)}/{path}")
             self._own_parts[table.name].remove(path)
 
+    def leftovers(self) -> list[str]:
+        """The data folders that no table uses any more, for the owner's retention policy."""
+        unused = []
+        for name in self._files.names_in(f"{self.root}/_versions"):
+            table = Table(name, {})
+            live = {part.path for part in self._version(table).parts}
+            stored = set(self._files.names_in(self._folder(table)))
+            unused += [f"{self._folder(table)}/{path}" for path in stored - live]
+        return sorted(unused)
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
     def _version_file(self, table: Table, number: int) -> str:
-        return f"{self._folder(table)}/_versions/{number:09d}.json"
+        return f"{self.root}/_versions/{table.name}/{number:09d}.json"
 
     def _version(self, table: Table) -> Version:
-        """The newest published version, including those that other processes wrote."""
-        while True:
-            path = self._version_file(table, self._latest[table.name].number + 1)
-            if not self._files.exists(path):
-                return self._latest[table.name]
-            fields = json.loads(self._files.read_text(path))
+        """The newest published version, found by a doubling search from the last one known."""
+        number, step = self._latest[table.name].number, 1
+        while step:
+            if self._files.exists(self._version_file(table, number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._latest[table.name].number:
+            fields = json.loads(self._files.read_text(self._version_file(table, number)))
             fields["parts"] = tuple(Part(*part) for part in fields["parts"])
             self._remember(table, Version(**fields))
+        return self._latest[table.name]
 
     def _remember(self, table: Table, version: Version) -> None:
         self._latest[table.name] = version
@@ -178,11 +194,9 @@ class Store:
         batch: Batch | None = None,
     ) -> None:
         """Publish a version made of `parts` and, if given, a new part that holds `rows`."""
-        if self.has_batch(table, batch):
-            return
         before = self._version(table)
-        if not self._files.exists(self._folder(table)):
-            self._own_tables.add(table.name)
+        if batch and before.batches.get(batch.stream, -1) >= batch.number:
+            return
         id_floor = self.last_id(table) if table.identity else 0
         if rows is not None:
             parts = (*parts, self._write(table, rows))
@@ -191,13 +205,14 @@ class Store:
             table,
             Version(before.number + 1, table.ddl, dict(table.defaults), parts, batches, id_floor),
         )
+        log.info("published version %d of %s", before.number + 1, table.name)
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
-        path = f"part=p{uuid.uuid4().hex}"
+        folder, path = self._folder(table), f"part=p{uuid.uuid4().hex}"
+        if not self._files.exists(folder):
+            self._own_folders.add(folder)
         self._own_parts[table.name].append(path)
-        table.conform(rows).write.parquet(
-            f"{self._folder(table)}/{path}", partitionBy=table.partition_by
-        )
+        table.conform(rows).write.parquet(f"{folder}/{path}", partitionBy=table.partition_by)
         return Part(path)
 
     def _scan(self, table: Table, parts: tuple[Part, ...]) -> DataFrame:

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero
 from starmart.functions.rules import year_of_date
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.constraints import with_has_member
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import broadcast_if_small
 from starmart.schemas import STAR_TABLES
 from starmart.seeds import ANONYMIZED_STATE_ID
 from starmart.sources.tables import read_tables
 
 
 class Star(NamedTuple):
+    """The four tables, with ways to narrow them and three ways to join them.
+
+    States and genders are static. The name dimension grows with the data, so joining it may shuffle
+    every fact: `view` does so, whereas `summed` and `checked` serve reports that can do with less.
+    """
+
     names: DataFrame
     states: DataFrame
     genders: DataFrame
@@ -37,28 +45,35 @@ class Star(NamedTuple):
         return self._replace(facts=facts)
 
     def located(self) -> Star:
-        """Without the facts of the anonymized state."""
-        return self.where(facts=F.col("state_id") != ANONYMIZED_STATE_ID)
+        """Without the anonymized state."""
+        return self.where(states=F.col("state_id") != ANONYMIZED_STATE_ID)
 
     def named(self) -> Star:
         """Without the members that have no name."""
-        return self.where(names=F.col("first_name").isNotNull())
+        return self.where(names=F.isnotnull("first_name"))
 
     def view(self) -> DataFrame:
         """One flat row, with birth_year, for each fact whose three ids resolve."""
-        return lookup(self._with_static_members(), self.names, "name_id")
+        return lookup(self._with_static_members(self.facts), self.names, "name_id")
 
     def summed(self, *by: str | Column) -> DataFrame:
-        """Births summed per member and `by`, with the member's columns.
+        """Births of the facts whose ids resolve, per member and `by`, with the member's columns.
 
         Summing first leaves even the heaviest member only a few rows in the join.
         """
-        sums = self._with_static_members().groupBy("name_id", *by).agg(F.sum("births").alias("births"))
+        facts = self._with_static_members(self.facts)
+        sums = facts.groupBy("name_id", *by).agg(F.sum("births").alias("births"))
         return sums.join(self.names, "name_id")
 
-    def _with_static_members(self) -> DataFrame:
+    def checked(self) -> DataFrame:
+        """Every fact with its state, gender and birth_year, and whether all its ids `resolve`."""
+        facts = with_has_member(self.facts, self.names, "name_id")
+        resolve = F.expr("has_member AND state_code IS NOT NULL AND gender IS NOT NULL")
+        return self._with_static_members(facts, "left").withColumn("resolve", resolve)
+
+    def _with_static_members(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         return (
-            self.facts.join(broadcast_if_small(self.states), "state_id")
-            .join(broadcast_if_small(self.genders), "gender_id")
+            facts.join(broadcast_if_small(self.states), "state_id", how)
+            .join(broadcast_if_small(self.genders), "gender_id", how)
             .withColumn("birth_year", year_of_date())
         )

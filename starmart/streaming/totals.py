@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.analysis.cells import CELL, births_per, boys_and_girls, side_by_side, sum_sides
 from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import year_of_date
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.sizing import broadcast_if_small
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import FACTS, GENDERS, NATIONAL_NAMES, STATE_NAMES, STATES, Table
 from starmart.sources.store import Batch, Store
