@@ -1,4 +1,4 @@
-"""A star-schema warehouse of first-name counts: landing, loading, checking and analysis on Spark."""
+"""A star-schema warehouse of first-name counts on Spark: landing, loads, checks and analyses."""
 
 import sys
 

@@ -18,14 +18,20 @@ STATE_COUNT = 51
 POPULAR_ABOVE = MIN_PUBLISHED_BIRTHS * STATE_COUNT
 RARE_BELOW = 250
 
-# The most states that an analysis will lay out as columns.
-MAX_STATES = 1_000
-
 
 def size_band() -> Column:
     """'rare', 'between' or 'popular', by national_births."""
     births = F.col("national_births")
-    return F.when(births < RARE_BELOW, "rare").when(births > POPULAR_ABOVE, "popular").otherwise("between")
+    return (
+        F.when(births < RARE_BELOW, "rare")
+        .when(births > POPULAR_ABOVE, "popular")
+        .otherwise("between")
+    )
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """The rows that belong to a cell: those with a name, a gender and a year."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in CELL))
 
 
 def side_by_side(state: DataFrame, national: DataFrame) -> DataFrame:
@@ -43,8 +49,7 @@ def sum_sides(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:
 
 def comparable_rows(state: DataFrame, national: DataFrame) -> DataFrame:
     """Both sources' countable rows that have a gender, side by side."""
-    comparable = countable() & F.col("gender").isNotNull()
-    return side_by_side(state.where(comparable), national.where(comparable))
+    return side_by_side(keyed(state).where(countable()), keyed(national).where(countable()))
 
 
 def shared_cells(state: DataFrame, national: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def shared_cells(state: DataFrame, national: DataFrame) -> DataFrame:
 
 
 def shared_years(rows: DataFrame) -> DataFrame:
-    """The years that comparable rows of both sources cover, with their two totals; 9,000 at most."""
+    """The years that comparable rows or cells of both sources cover, with totals; 9,000 at most."""
     totals = sum_sides(rows, ["birth_year"]).dropna()
     return F.broadcast(totals.toDF("birth_year", "state_total", "national_total"))
 
@@ -69,18 +74,5 @@ def births_per(rows: DataFrame, *by: str | Column) -> DataFrame:
 
 def in_known_states(state: DataFrame, states: DataFrame) -> DataFrame:
     """The countable state rows whose state_code the dimension holds."""
-    return state.where(countable()).join(broadcast_if_small(states), "state_code", "left_semi")
-
-
-def state_codes(states: DataFrame) -> list[str]:
-    """The codes of the static state dimension, in code point order."""
-    codes = states.select("state_code").limit(MAX_STATES + 1).collect()
-    if len(codes) > MAX_STATES:
-        raise ValueError(f"the state dimension has more than {MAX_STATES} members")
-    return sorted({code for (code,) in codes})
-
-
-def with_state_position(rows: DataFrame, codes: list[str]) -> DataFrame:
-    """The rows of the given states, with the `position` of their code in the list."""
-    position = F.array_position(F.lit(codes).cast("array<string>"), F.col("state_code")) - 1
-    return rows.withColumn("position", position.cast("int")).where("position >= 0")
+    located = state.where(countable() & F.isnotnull("state_code"))
+    return located.join(broadcast_if_small(states), "state_code", "left_semi")

@@ -11,12 +11,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL, POPULAR_ABOVE, RARE_BELOW
+from starmart.analysis.cells import CELL, POPULAR_ABOVE, RARE_BELOW, keyed
 from starmart.functions.measures import grand_total, total
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_rows
 from starmart.quality.profile import summarize
-from starmart.sources.tables import both_sources, read_sources
+from starmart.schemas import LANDED_FILES, NATIONAL_NAMES, STATE_NAMES
+from starmart.sources.layouts import NATIONAL_FILES, STATE_FILES, parse_files
+from starmart.sources.scratch import materialize
+from starmart.sources.tables import both_sources, read_sources, read_table
 
 
 class ConsistencyAnalysis:
@@ -33,7 +36,28 @@ class ConsistencyAnalysis:
     def read(cls, spark: SparkSession, data_dir: str) -> ConsistencyAnalysis:
         return cls(*read_sources(spark, data_dir))
 
+    @classmethod
+    def of_files(cls, files: DataFrame) -> ConsistencyAnalysis:
+        """Analyse the well-formed records of state and national CSV files, before any load."""
+        layouts = (STATE_FILES, NATIONAL_FILES)
+        records = parse_files(files, layouts).where("problem IS NULL")
+        records = materialize(records.select("source", *STATE_NAMES.columns))
+        state, national = (records.where(F.col("source") == one.source) for one in layouts)
+        return cls(STATE_NAMES.conform(state), NATIONAL_NAMES.conform(national))
+
+    def outputs(self) -> dict[str, DataFrame]:
+        """Every result of the analysis by name."""
+        return {
+            "profile": self.profile(),
+            "report": self.report(),
+            "chart_points": self.chart_points(),
+            "worst": self.worst(),
+            "worst_popular": self.worst(national_above=POPULAR_ABOVE),
+            "rows_behind_worst": self.rows_behind_worst(),
+        }
+
     def profile(self) -> DataFrame:
+        """Each source's size, year range, number of gender codes and total births."""
         return both_sources(summarize(self.state), summarize(self.national))
 
     def report(self) -> DataFrame:
@@ -91,8 +115,7 @@ class ConsistencyAnalysis:
         return self._compare("inner")
 
     def _compare(self, how: str) -> DataFrame:
-        keyed = self.state.dropna(subset=CELL)
-        state_sums = keyed.groupBy(*CELL).agg(total("births").alias("count_state"))
+        state_sums = keyed(self.state).groupBy(*CELL).agg(total("births").alias("count_state"))
         national = self.national.select(*CELL, F.col("births").alias("count_national"))
         return (
             lookup(national, state_sums, CELL, how)
@@ -100,7 +123,7 @@ class ConsistencyAnalysis:
                 *CELL,
                 "count_state",
                 "count_national",
-                grand_total(keyed, "births").alias("state_total"),
+                grand_total(state_sums, "count_state").alias("state_total"),
                 grand_total(self.national, "births").alias("national_total"),
             )
             .selectExpr(
@@ -118,6 +141,11 @@ def consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ConsistencyAnalysis.read(spark, data_dir).report()
 
 
+def landed_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consistency report for the landed CSV files, to judge a delivery before loading it."""
+    return ConsistencyAnalysis.of_files(read_table(spark, data_dir, LANDED_FILES)).report()
+
+
 def consistency_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the charts of all, popular and rare cells."""
     return ConsistencyAnalysis.read(spark, data_dir).chart_points()

@@ -11,7 +11,7 @@ from starmart.analysis.cells import (
     size_band,
     sum_sides,
 )
-from starmart.functions.measures import grand_total, or_zero, varies
+from starmart.functions.measures import or_zero, varies
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, decade_start
 from starmart.operators.median import exact_median
 from starmart.sources.scratch import materialize
@@ -23,13 +23,12 @@ def agreement_by_year(state: DataFrame, national: DataFrame) -> DataFrame:
 
     share_distance is the total variation distance between the sources' distributions over cells.
     """
-    rows = comparable_rows(state, national)
+    cells = sum_sides(comparable_rows(state, national), CELL)
     in_state, in_national = F.col("state_births").isNotNull(), F.col("national_births").isNotNull()
     state_share = or_zero("state_births") / F.col("state_total")
     national_share = or_zero("national_births") / F.col("national_total")
     return (
-        sum_sides(rows, CELL)
-        .join(shared_years(rows), "birth_year")
+        cells.join(shared_years(cells), "birth_year")
         .groupBy("birth_year")
         .agg(
             F.count_if(in_state & in_national).alias("cells_both"),
@@ -43,35 +42,27 @@ def agreement_by_year(state: DataFrame, national: DataFrame) -> DataFrame:
 
 def agreement_by_size(state: DataFrame, national: DataFrame) -> DataFrame:
     """Per size band, the mean and exact median deviation of shares, and their correlation."""
-    rows = comparable_rows(state, national)
-    cells = materialize(
-        sum_sides(rows, CELL)
-        .dropna()
-        .select(
-            size_band().alias("band"),
-            (F.col("state_births") / grand_total(rows, "state_births")).alias("state_share"),
-            (F.col("national_births") / grand_total(rows, "national_births")).alias("national_share"),
-        )
-    ).withColumn("deviation", F.expr("abs((national_share - state_share) / state_share)"))
+    cells = sum_sides(comparable_rows(state, national), CELL)
+    sides = ("state", "national")
+    totals = cells.agg(F.struct(*(F.sum(f"{side}_births").alias(side) for side in sides))).scalar()
+    shares = ((F.col(f"{side}_births") / totals[side]).alias(f"{side}_share") for side in sides)
+    compared = materialize(cells.dropna().select(size_band().alias("band"), *shares)).withColumn(
+        "deviation", F.expr("abs((national_share - state_share) / state_share)")
+    )
     correlation = F.try_divide(
         F.covar_pop("state_share", "national_share"),
         F.stddev_pop("state_share") * F.stddev_pop("national_share"),
     )
+    both_vary = varies("state_share") & varies("national_share")
     return (
-        cells.groupBy("band")
+        compared.groupBy("band")
         .agg(
             F.count("*").alias("cells"),
             F.avg("deviation").alias("mean_deviation"),
-            F.when(varies("state_share") & varies("national_share"), correlation).alias("correlation"),
-        )
-        .join(exact_median(cells, "band", "deviation"), "band")
-        .selectExpr(
-            "band",
-            "cells",
-            "mean_deviation",
-            "median AS median_deviation",
-            "correlation AS share_correlation",
+            F.when(both_vary, correlation).alias("share_correlation"),
         )
+        .join(exact_median(compared, "band", "deviation").toDF("band", "median_deviation"), "band")
+        .select("band", "cells", "mean_deviation", "median_deviation", "share_correlation")
     )
 
 
@@ -106,12 +97,11 @@ def unexplained_gaps(
 
 
 def fit_coverage(state: DataFrame, national: DataFrame) -> DataFrame:
-    """Per decade, the least-squares line of a cell's coverage, at most 1, on its log national count."""
-    rows = comparable_rows(state, national)
+    """Per decade, the least-squares line of coverage, at most 1, on a cell's log national count."""
+    cells = sum_sides(comparable_rows(state, national), CELL)
     return (
-        sum_sides(rows, CELL)
-        .where("national_births IS NOT NULL")
-        .join(shared_years(rows), "birth_year")
+        cells.where("national_births IS NOT NULL")
+        .join(shared_years(cells), "birth_year")
         .select(
             decade_start().alias("decade_start"),
             F.ln("national_births").alias("x"),

@@ -77,7 +77,7 @@ def heavy_names(state: DataFrame, share: float = 0.001, error: float = 0.0001) -
 
 
 def sample_cells(state: DataFrame, national: DataFrame, size: int = 500) -> DataFrame:
-    """Up to `size` cells of each size band: those with the lowest hash, so the draw is repeatable."""
+    """Up to `size` cells per size band: those with the lowest hash, so the draw is repeatable."""
     cells = shared_cells(state, national).withColumn("band", size_band())
     bands = cells.groupBy("band").agg(F.count("*").alias("band_cells"))
     return (
@@ -87,9 +87,9 @@ def sample_cells(state: DataFrame, national: DataFrame, size: int = 500) -> Data
     )
 
 
-def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch per state and decade, and estimate distinct names from the stored sketches."""
-    store = Store.fresh(spark)
+    store = Store(spark, root)
     store.replace(NAME_SKETCHES, sketch_names(*read_tables(spark, data_dir, STATE_NAMES, STATES)))
     return combine_sketches(store.read(NAME_SKETCHES))
 

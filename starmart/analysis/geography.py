@@ -8,34 +8,50 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import births_per, in_known_states, state_codes, with_state_position
+from starmart.analysis.cells import births_per, in_known_states
 from starmart.functions.measures import grand_total
 from starmart.functions.rules import countable, decade_start
 from starmart.operators.ranking import top_per_group
-from starmart.schemas import STATE_NAMES, STATES
-from starmart.sources.tables import read_tables
+from starmart.schemas import STATE_NAMES, STATES, Table
+from starmart.sources.tables import literal_rows, read_tables
+
+# The state dimension is static. One beyond this size is taken for a mistake, not laid out.
+MAX_STATES = 1_000
+_POSITIONS = Table("state_positions", {"position": "int", "state_code": "string"})
+
+
+def state_codes(states: DataFrame) -> list[str]:
+    """The codes of the state dimension, in code point order."""
+    codes = states.select("state_code").limit(MAX_STATES + 1).collect()
+    if len(codes) > MAX_STATES:
+        raise ValueError(f"the state dimension has more than {MAX_STATES} members")
+    return sorted({code for (code,) in codes})
+
+
+def with_state_position(rows: DataFrame, codes: list[str]) -> DataFrame:
+    """The rows of the given states, with the `position` of their code in the list."""
+    positions = literal_rows(rows.sparkSession, _POSITIONS, enumerate(codes))
+    return rows.join(F.broadcast(positions), "state_code")
 
 
 def signature_names(state: DataFrame, states: DataFrame, places: int = 10) -> DataFrame:
     """The names that each state gives most in excess of what its size suggests."""
-    rows = in_known_states(state, states)
-    state_totals = rows.groupBy("state_code").agg(F.sum("births").alias("state_total"))
+    sums = births_per(in_known_states(state, states), "first_name", "state_code")
+    state_totals = sums.groupBy("state_code").agg(F.sum("births").alias("state_total"))
     state_totals = state_totals.withColumn("all_births", grand_total(state_totals, "state_total"))
 
-    def exact(column: str):
+    def exact(column: str) -> Column:
         return F.col(column).cast("decimal(19, 0)")
 
     # The excess times all births. As a whole number it ranks and ties without rounding error.
     excess = exact("births") * exact("all_births") - exact("name_total") * exact("state_total")
     expected = F.col("name_total").cast("double") * F.col("state_total") / F.col("all_births")
-    scored = (
-        births_per(rows, "first_name", "state_code")
-        .withColumn("name_total", F.sum("births").over(Window.partitionBy("first_name")))
-        .join(F.broadcast(state_totals), "state_code")
-    )
+    # Both the window and the broadcast hold one row per state.
+    name_total = F.sum("births").over(Window.partitionBy("first_name"))
+    scored = sums.withColumn("name_total", name_total).join(F.broadcast(state_totals), "state_code")
     return top_per_group(scored, ["state_code"], [excess.desc(), "first_name"], places).select(
         "state_code",
         "place",
@@ -49,11 +65,12 @@ def signature_names(state: DataFrame, states: DataFrame, places: int = 10) -> Da
 def spread(state: DataFrame, states: DataFrame) -> DataFrame:
     """Where and when each name was first reported, and how many states it reached.
 
-    After the first sum a name has at most one row per year and state, so one shuffle by name serves
-    all that follows.
+    After the first sum a name has at most one row per year and state, so one shuffle by name
+    serves all that follows.
     """
     year, states_in_year = F.col("birth_year"), F.col("states_in_year")
     in_state = Window.partitionBy("first_name", "state_code")
+    first_and_largest = F.struct(year, -F.col("births"), "state_code")
     return (
         births_per(in_known_states(state, states), "first_name", "birth_year", "state_code")
         .repartition("first_name")
@@ -67,7 +84,7 @@ def spread(state: DataFrame, states: DataFrame) -> DataFrame:
         .groupBy("first_name")
         .agg(
             F.min(year).alias("first_year"),
-            F.min_by("state_code", F.struct(year, -F.col("births"), "state_code")).alias("first_state"),
+            F.min_by("state_code", first_and_largest).alias("first_state"),
             F.count_if("enters_state").alias("states_reached"),
             F.max(states_in_year).alias("widest_states"),
             F.min_by(year, F.struct(-states_in_year, year)).alias("widest_year"),
@@ -100,13 +117,13 @@ def _multiply_profiles(codes: list[str], frames: Iterator[pd.DataFrame]) -> Iter
 
 
 def compare_states(state: DataFrame, states: DataFrame) -> DataFrame:
-    """Per decade and two states with rows in it, their shared names and the cosine of their profiles.
+    """Per decade and two states with rows in it, their shared names and their profiles' cosine.
 
-    A name's births become one row with a column per state. Tasks multiply those rows as a matrix and
-    pass on only their sums, so nothing is emitted per name and pair of states.
+    A name's births become one row with a column per state. Tasks multiply those rows as a matrix
+    and pass on only their sums, so nothing is emitted per name and pair of states.
     """
     codes = state_codes(states)
-    columns = [F.expr(f"sum(if(position = {at}, births, 0)) AS in_{at}") for at in range(len(codes))]
+    columns = [F.expr(f"sum(if(position = {at}, births, 0))") for at in range(len(codes))]
     return (
         with_state_position(state.where(countable()), codes)
         .groupBy(decade_start().alias("decade_start"), "first_name")

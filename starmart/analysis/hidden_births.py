@@ -3,35 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL, side_by_side, state_codes, sum_sides, with_state_position
+from starmart.analysis.cells import CELL, keyed, side_by_side, sum_sides
+from starmart.analysis.geography import state_codes, with_state_position
 from starmart.concurrency import together
 from starmart.functions.measures import or_zero
-from starmart.operators.sizing import broadcast_if_small
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import spread_out
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables
 
 
-def _per_state(template: str, states: int, separator: str = ", ") -> str:
-    """SQL that repeats `template` for each state position `{at}`.
+def _reported(state: DataFrame, state_count: int) -> DataFrame:
+    """Each year's `reported` births, and none `hidden` yet, as arrays by state position."""
+    sums = (f"sum(if(position = {at}, births, 0))" for at in range(state_count))
+    return (
+        state.groupBy("birth_year", "position")
+        .agg(F.sum("births").alias("births"))
+        .groupBy("birth_year")
+        .agg(F.expr(f"array({', '.join(sums)})").alias("reported"))
+        .withColumn("hidden", F.array_repeat(F.lit(0.0), state_count))
+    )
+
+
+def _gaps(state: DataFrame, national: DataFrame, state_count: int) -> DataFrame:
+    """The summed `gap` of each year's cells that have the same `silent` state positions.
 
-    Spelled-out terms are compiled, whereas functions over arrays would be interpreted.
+    A cell's reporting states are gathered as a bit set, which combines before the shuffle.
     """
-    return separator.join(template.format(at=at) for at in range(states))
+    words = (
+        f"bit_or(if(position DIV 64 = {word}, shiftleft(1L, position % 64), 0))"
+        for word in range(state_count // 64 + 1)
+    )
+    reporting = F.expr(f"array({', '.join(words)})").alias("reporting")
+    gap = or_zero("national_births") - or_zero("state_births")
+    is_silent = "getbit(reporting[at DIV 64], at % 64) = 0"
+    return (
+        sum_sides(side_by_side(state, national), CELL, reporting)
+        .where(gap > 0)
+        .groupBy("birth_year", "reporting")
+        .agg(F.sum(gap).alias("gap"))
+        .transform(spread_out)
+        .withColumn("silent", F.expr(f"filter(sequence(0, {state_count} - 1), at -> {is_silent})"))
+        .drop("reporting")
+    )
 
 
-def _share_out(gaps: DataFrame, years: DataFrame, states: int) -> DataFrame:
-    """Split every gap among its silent states by weight, and return what each state received."""
-    weight = "(reported[{at}] + received[{at}])"
-    silent_weight = _per_state(f"if(silent[{{at}}], {weight}, 0)", states, " + ")
-    rates = _per_state("sum(if(silent[{at}], rate, 0))", states)
+def _share_out(gaps: DataFrame, years: DataFrame) -> DataFrame:
+    """Split each gap among its silent states by their size; what they receive becomes `hidden`."""
+    silent_size = "aggregate(silent, 0D, (size, at) -> size + reported[at] + hidden[at])"
+    shares = (
+        lookup(gaps, years, "birth_year")
+        .withColumn("rate", F.expr(f"try_divide(gap, {silent_size})"))
+        .withColumn("at", F.explode("silent"))
+        .selectExpr("birth_year", "at", "0 AS reported", "rate * (reported[at] + hidden[at])")
+    )
     return (
-        gaps.join(years, "birth_year")
-        .withColumn("rate", F.expr(f"coalesce(try_divide(gap, {silent_weight}), 0)"))
-        .groupBy("birth_year", "reported", "received")
-        .agg(F.expr(f"array({rates}) AS rates"))
-        .withColumn("received", F.expr("transform(rates, (rate, at) -> rate * (reported[at] + received[at]))"))
-        .drop("rates")
+        years.select("birth_year", F.posexplode("reported"), F.lit(0.0))
+        .union(shares)
+        .toDF("birth_year", "at", "reported", "hidden")
+        .groupBy("birth_year", "at")
+        .agg(F.sum("reported").alias("reported"), F.sum("hidden").alias("hidden"))
+        .groupBy("birth_year")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "reported", "hidden"))).alias("states"))
+        .select("birth_year", "states.reported", "states.hidden")
     )
 
 
@@ -45,31 +80,18 @@ def allocate_hidden_births(
     Cells with the same silent states are split alike, so iterations read one row for all of them.
     """
     codes = state_codes(states)
-    state = with_state_position(state.dropna(subset=CELL).where("births > 0"), codes)
-    national = national.dropna(subset=CELL).where("births > 0")
-
-    reported = _per_state("sum(if(position = {at}, births, 0))", len(codes))
-    reports = state.groupBy("birth_year").agg(F.expr(f"array({reported}) AS reported"))
-    reporting = F.sort_array(F.collect_set("position")).alias("reporting")
-    gap = F.greatest(or_zero("national_births") - or_zero("state_births"), F.lit(0))
-    silent = _per_state("NOT array_contains(reporting, {at})", len(codes))
-    # Cells without a gap stay, as one row per year, so that no year drops out of the iterations.
-    patterns = (
-        sum_sides(side_by_side(state, national), CELL, reporting)
-        .groupBy("birth_year", F.when(gap > 0, F.col("reporting")).alias("reporting"))
-        .agg(F.sum(gap).alias("gap"))
-        .selectExpr("birth_year", "gap", f"array({silent}) AS silent")
-    )
-    reports, gaps = together(
-        state.sparkSession, lambda: materialize(reports), lambda: materialize(patterns)
+    state = with_state_position(keyed(state).where("births > 0"), codes)
+    national = keyed(national).where("births > 0")
+    years, gaps = together(
+        state.sparkSession,
+        lambda: materialize(_reported(state, len(codes))),
+        lambda: materialize(_gaps(state, national, len(codes))),
     )
-
-    years = reports.withColumn("received", F.array_repeat(F.lit(0.0), len(codes)))
     for _ in range(iterations):
-        years = materialize(_share_out(gaps, broadcast_if_small(years), len(codes)))
+        years = materialize(_share_out(gaps, years))
     return (
         years.withColumn("codes", F.lit(codes))
-        .select("birth_year", F.inline(F.arrays_zip("codes", "reported", "received")))
+        .select("birth_year", F.inline(F.arrays_zip("codes", "reported", "hidden")))
         .toDF("birth_year", "state_code", "reported_births", "hidden_births")
         .where("reported_births > 0")
     )
@@ -77,4 +99,5 @@ def allocate_hidden_births(
 
 def hidden_births_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's reported and estimated hidden births per year, to correct the map."""
-    return allocate_hidden_births(*read_tables(spark, data_dir, STATE_NAMES, NATIONAL_NAMES, STATES))
+    sources = read_tables(spark, data_dir, STATE_NAMES, NATIONAL_NAMES, STATES)
+    return allocate_hidden_births(*sources)

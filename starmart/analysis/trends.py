@@ -69,12 +69,13 @@ def life_cycles(national: DataFrame) -> DataFrame:
 
 def turnover(national: DataFrame) -> DataFrame:
     """Per year and gender, the names that are new, continue, come back or have dropped out."""
-    last_used = F.lag("birth_year").over(Window.partitionBy("first_name", "gender").orderBy("birth_year"))
+    history = Window.partitionBy("first_name", "gender").orderBy("birth_year")
+    cohorts = Window.partitionBy("gender").orderBy("birth_year")
+    used_before = just_before("names_used", "birth_year", cohorts)
     pause = F.col("pause")
-    used_before = just_before("names_used", "birth_year", Window.partitionBy("gender").orderBy("birth_year"))
     return (
         births_per(boys_and_girls(national), *CELL)
-        .withColumn("pause", F.col("birth_year") - last_used)
+        .withColumn("pause", F.col("birth_year") - F.lag("birth_year").over(history))
         .groupBy(*COHORT)
         .agg(
             F.count("*").alias("names_used"),
@@ -98,8 +99,8 @@ def turnover(national: DataFrame) -> DataFrame:
 def concentration(national: DataFrame) -> DataFrame:
     """Per year and gender: the top ten's share, the names that make half the births, and entropy.
 
-    Names are not ranked one by one but in tiers of equal births. Different whole numbers that add up
-    to n are fewer than sqrt(2n), so the tiers of a year stay few however many names it has.
+    Names are not ranked one by one but in tiers of equal births. Different whole numbers that add
+    up to n are fewer than sqrt(2n), so the tiers of a year stay few however many names it has.
     """
     cohort = Window.partitionBy(*COHORT)
     larger = cohort.orderBy(F.desc("births")).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,30 +6,35 @@ Two names are linked if their lower-cased forms are equal or one code point edit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import or_zero, total
-from starmart.functions.rules import usable_name
-from starmart.functions.text import one_edit_patterns, plain_form
+from starmart.analysis.cells import births_per
+from starmart.functions.measures import total
+from starmart.functions.rules import countable, usable_name
+from starmart.functions.text import edit_pattern, edit_steps, plain_form
+from starmart.operators.constraints import repeated_keys
 from starmart.operators.graphs import connected_components, nearest_seeds
 from starmart.operators.joins import lookup
+from starmart.operators.sizing import spread_out
 from starmart.schemas import FACTS, NAMES, ORIGIN_NAMES
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import both_sources, read_sources, read_tables
 
 
 def _shared_patterns(spellings: DataFrame) -> DataFrame:
-    """Each distinct first_name with the edit patterns that it shares, and each one's `smallest` name.
+    """Each of the distinct first_names with every edit `pattern` that it may share with another.
 
-    All names of a pattern are linked with each other, so patterns stand in for the pairs.
+    All names of a pattern are linked with each other, so patterns stand in for the pairs. Nearly
+    all fit one name only. Those are weeded out by hash, which is much less to shuffle than text.
     """
-    fits = spellings.select("first_name", F.lower("first_name").alias("form")).select(
-        "first_name", F.explode(one_edit_patterns(F.col("form"))).alias("pattern")
+    form = F.col("form")
+    fits = (
+        spread_out(spellings.select("first_name"))
+        .withColumn("form", F.lower("first_name"))
+        .withColumn("step", F.explode(edit_steps(form)))
+        .select("first_name", edit_pattern(form, F.col("step")).alias("pattern"))
+        .withColumn("hash", F.xxhash64("pattern"))
     )
-    shared = (
-        fits.groupBy("pattern")
-        .agg(F.min("first_name").alias("smallest"), F.count("*").alias("names"))
-        .where("names > 1")
-    )
-    return lookup(fits, materialize(shared), "pattern")
+    shared = materialize(repeated_keys(fits, ["hash"]).select("hash"))
+    return materialize(lookup(fits, shared, "hash", "left_semi").select("first_name", "pattern"))
 
 
 def variant_families(state: DataFrame, national: DataFrame) -> DataFrame:
@@ -44,7 +49,9 @@ def variant_families(state: DataFrame, national: DataFrame) -> DataFrame:
         .groupBy("first_name")
         .agg(total("births", counts).alias("births"))
     )
-    roots = connected_components(_shared_patterns(spellings).select("first_name", "smallest"))
+    fits = _shared_patterns(spellings)
+    smallest = fits.groupBy("pattern").agg(F.min("first_name").alias("smallest"))
+    roots = connected_components(lookup(fits, smallest, "pattern").select("first_name", "smallest"))
     members = spellings.join(roots.toDF("first_name", "root"), "first_name", "left").withColumn(
         "family_name", F.coalesce("root", "first_name")
     )
@@ -56,14 +63,35 @@ def variant_families(state: DataFrame, national: DataFrame) -> DataFrame:
     )
 
 
+def family_births(families: DataFrame, national: DataFrame) -> DataFrame:
+    """Per family and year: national births, spellings in use, and the top spelling with its share.
+
+    A name that seems to fade may only be changing its spelling, which shows here.
+    """
+    family_of = materialize(families.select("first_name", "family_name"))
+    leader = F.min(F.struct(-F.col("births"), "first_name"))["first_name"]
+    return (
+        births_per(national.where(countable()), "first_name", "birth_year")
+        .join(family_of, "first_name")
+        .groupBy("family_name", "birth_year")
+        .agg(
+            F.sum("births").alias("births"),
+            F.count("*").alias("spellings"),
+            leader.alias("top_spelling"),
+            (F.max("births") / F.sum("births")).alias("top_share"),
+        )
+    )
+
+
 def reach_of_list(names: DataFrame, listed: DataFrame) -> DataFrame:
-    """The members that a chain of links connects to a listed name, with the hops to the nearest."""
+    """The members that a chain of links connects to a listed name, and the hops to the nearest."""
     members = names.where(usable_name())
     seeds = listed.where(usable_name()).select("first_name").distinct()
-    spellings = materialize(members.select("first_name").union(seeds).distinct())
-    memberships = _shared_patterns(spellings).select("first_name", "pattern").toDF("node", "clique")
+    spellings = members.select("first_name").union(seeds).distinct()
+    memberships = _shared_patterns(spellings).toDF("node", "clique")
     reached = nearest_seeds(memberships, seeds).toDF("first_name", "listed_name", "hops")
-    return lookup(members, reached, "first_name").select("name_id", "first_name", "hops", "listed_name")
+    found = lookup(members, reached, "first_name")
+    return found.select("name_id", "first_name", "hops", "listed_name")
 
 
 def near_misses(names: DataFrame, listed: DataFrame, facts: DataFrame) -> DataFrame:
@@ -75,11 +103,13 @@ def near_misses(names: DataFrame, listed: DataFrame, facts: DataFrame) -> DataFr
         .agg(F.min("first_name").alias("list_name"), F.count("*").alias("list_spellings"))
     )
     unlisted = lookup(names, spellings, "first_name", "left_anti")
+    unlisted = materialize(unlisted.withColumn("form", plain_form("first_name")))
     births = facts.groupBy("name_id").agg(F.sum("births").alias("births"))
     return (
-        lookup(unlisted.withColumn("form", plain_form("first_name")), forms, "form")
+        lookup(unlisted, forms, "form")
         .join(births, "name_id", "left")
-        .select("name_id", "first_name", "list_name", "list_spellings", or_zero("births").alias("births"))
+        .select("name_id", "first_name", "list_name", "list_spellings", "births")
+        .fillna({"births": 0})
     )
 
 
@@ -88,6 +118,12 @@ def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return variant_families(*read_sources(spark, data_dir))
 
 
+def name_family_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly births per family of spellings."""
+    state, national = read_sources(spark, data_dir)
+    return family_births(variant_families(state, national), national)
+
+
 def origin_variant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that are listed or are spelling variants of a listed name."""
     return reach_of_list(*read_tables(spark, data_dir, NAMES, ORIGIN_NAMES))

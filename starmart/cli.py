@@ -1,14 +1,18 @@
-"""The command line: `python -m starmart --help`."""
+"""The command line: `python -m starmart --help`.
+
+A job that fails, and a check that finds violations, end with a non-zero status for the scheduler.
+"""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.analysis.consistency import ConsistencyAnalysis
 from starmart.catalog import queries
 from starmart.marts.adhoc import run_sql
 from starmart.marts.dashboard import CUBE, EXTRACT, publish_cube, publish_extract
@@ -17,62 +21,109 @@ from starmart.plans.staging import stored_row_counts
 from starmart.plans.state_load import cell_guard, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
 from starmart.quality.audit import audit_constraints
+from starmart.quality.validation import input_validation
 from starmart.schemas import STAR_TABLES
 from starmart.session import build_session
 from starmart.sources.delivery import read_state_list
+from starmart.sources.scratch import materialize
+from starmart.sources.tables import has_table
 
 GUARDS = {"year": year_guard, "cell": cell_guard}
+# The options of `run`, and the parameter of a job that each one sets.
+JOB_OPTIONS = {"warehouse": "root", "landing": "landing", "every": "every"}
+
+
+def _emit(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.show, truncate=40)
+
 
+def _emit_findings(findings: DataFrame, args: argparse.Namespace) -> None:
+    _emit(findings, args)
+    if broken := findings.where("violations > 0").count():
+        raise SystemExit(f"{broken} rules are violated")
 
-def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land, verify, stage and load a publisher's files."""
     folders = Folders(args.delivery, args.landing, args.warehouse)
-    return stored_row_counts(load_delivery(spark, folders, GUARDS[args.guard]), STAR_TABLES)
+    _emit(stored_row_counts(load_delivery(spark, folders, GUARDS[args.guard]), STAR_TABLES), args)
 
 
-def _load_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the raw tables of a data folder."""
+def _load_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the raw tables of a data folder, starting from its star if it has one."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.adopt_from(args.data)
+    for table in STAR_TABLES:
+        if has_table(spark, args.data, table):
+            warehouse.starting_from(args.data, table)
     initialize(warehouse, read_state_list(spark, args.data))
     refresh(warehouse, RawTables.read(spark, args.data), GUARDS[args.guard])
-    return stored_row_counts(warehouse, STAR_TABLES)
+    _emit(stored_row_counts(warehouse, STAR_TABLES), args)
+
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Test the raw tables of a data folder against the warehouse's rules."""
+    _emit_findings(input_validation(spark, args.data), args)
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+def _consistency(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the two sources, with every result of the analysis."""
+    for name, result in ConsistencyAnalysis.read(spark, args.data).outputs().items():
+        print(name)
+        _emit(result, argparse.Namespace(out=args.out and f"{args.out}/{name}", show=args.show))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dashboard's extract and cube."""
     warehouse = Warehouse(spark, args.warehouse)
     publish_extract(warehouse, warehouse.star())
     publish_cube(warehouse, warehouse.star())
-    return stored_row_counts(warehouse, (EXTRACT, CUBE))
+    _emit(stored_row_counts(warehouse, (EXTRACT, CUBE)), args)
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a warehouse's keys, text lengths and gender domain."""
-    return audit_constraints(Warehouse(spark, args.warehouse).star())
+    _emit_findings(materialize(audit_constraints(Warehouse(spark, args.warehouse).star())), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the star's small files, and list the folders that no table uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.compact()
+    print(*warehouse.leftovers(), sep="\n")
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over a warehouse's star."""
-    return run_sql(Warehouse(spark, args.warehouse).star(), args.text)
+    _emit(run_sql(Warehouse(spark, args.warehouse).star(), args.text), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a named query over a data folder."""
-    return queries()[args.name](spark, args.data)
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named job over a data folder."""
+    job = queries()[args.name]
+    settings = {}
+    for option, parameter in JOB_OPTIONS.items():
+        if value := getattr(args, option):
+            if parameter not in inspect.signature(job).parameters:
+                raise SystemExit(f"{args.name} takes no --{option}")
+            settings[parameter] = value
+    _emit(job(spark, args.data, **settings), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named queries.")
+    commands.add_parser("list", help="List the named jobs.")
 
-    def command(name: str, run, *folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__)
+    def command(name: str, run: Callable, *folders: str, emits: bool = True):
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        added.add_argument("--out", metavar="FOLDER", help="write the result to this new folder")
-        added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        if emits:
+            added.add_argument("--out", metavar="FOLDER", help="new folder for the result")
+            added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         added.set_defaults(run=run)
         return added
 
@@ -80,23 +131,27 @@ def _parser() -> argparse.ArgumentParser:
         command("load-files", _load_files, "delivery", "landing", "warehouse"),
         command("load-tables", _load_tables, "data", "warehouse"),
     ):
-        load.add_argument("--guard", choices=GUARDS, default="year", help="skip loaded years or cells")
+        load.add_argument("--guard", choices=GUARDS, default="year", help="what counts as loaded")
+    command("validate", _validate, "data")
+    command("consistency", _consistency, "data")
     command("publish", _publish, "warehouse")
     command("audit", _audit, "warehouse")
+    command("compact", _compact, "warehouse", emits=False)
     command("sql", _sql, "warehouse").add_argument("text")
-    command("query", _query, "data").add_argument("name", choices=sorted(queries()), metavar="name")
+    run = command("run", _run, "data")
+    run.add_argument("name", choices=sorted(queries()), metavar="name")
+    run.add_argument("--warehouse", metavar="FOLDER", help="where the job keeps its tables")
+    run.add_argument("--landing", metavar="FOLDER", help="where the job keeps landed files")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in '1 minute'")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(queries().items()):
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        for name, job in sorted(queries().items()):
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    result = args.run(build_session(), args)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(args.show, truncate=40)
+    logging.getLogger("starmart").setLevel(logging.INFO)
+    args.run(build_session(), args)

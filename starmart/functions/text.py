@@ -31,20 +31,17 @@ def plain_form(name: str) -> Column:
     return F.nullif(F.btrim(F.lower(composed), F.lit(PADDING)), F.lit(""))
 
 
-def one_edit_patterns(text: Column) -> Column:
-    """The array of patterns that `text` fits, each a gap position and the text around the gap.
+def edit_steps(text: Column) -> Column:
+    """The numbers of a text's edit patterns: odd for a code point, even for a place between two."""
+    return F.sequence(F.lit(0), 2 * F.length(text))
+
+
+def edit_pattern(text: Column, step: Column) -> Column:
+    """A gap's position and the text around it, with a code point taken out or room left for one.
 
-    There is one for each code point taken out and one for each place where another could go in.
     Two different texts share a pattern exactly if one insertion, deletion or replacement turns one
     into the other, so grouping by pattern finds all such neighbours without comparing any pair.
     """
-    length = F.length(text)
-
-    def pattern(step: Column) -> Column:
-        gap = F.shiftright(step, 1)
-        resume = gap + 1 + step % 2
-        return F.concat(
-            gap.cast("string"), F.lit(":"), F.left(text, gap), text.substr(resume, length)
-        )
-
-    return F.transform(F.sequence(F.lit(0), 2 * length), pattern)
+    gap = F.shiftright(step, 1)
+    rest = F.substr(text, gap + 1 + step % 2)
+    return F.concat(gap.cast("string"), F.lit(":"), F.left(text, gap), rest)

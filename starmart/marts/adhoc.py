@@ -42,5 +42,5 @@ def run_sql(star: Star, text: str, parameters: Mapping[str, Any] | None = None)
 
 
 def sql_report(spark: SparkSession, data_dir: str, text: str = MEMBERS_BY_ORIGIN) -> DataFrame:
-    """Run SQL over the folder's star; by default, members, states and births by origin and gender."""
+    """Run SQL over the folder's star; by default, a summary by origin and gender."""
     return run_sql(Star.read(spark, data_dir), text)

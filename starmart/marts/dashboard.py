@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.cubes import distinct_cube
 from starmart.schemas import Table
 from starmart.seeds import ANONYMIZED_STATE, LISTED_ORIGIN
 from starmart.sources.store import Store
@@ -96,18 +97,8 @@ def cube_births(star: Star) -> DataFrame:
     `rolled_up` tells which columns are summed over: 8 state, 4 gender, 2 origin, 1 year.
     """
     filters = ["state_code", "gender", "origin", "birth_year"]
-    return (
-        star.dated()
-        .view()
-        .groupBy(*filters, "first_name")
-        .agg(F.sum("births").alias("births"))
-        .cube(*filters)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            F.sum("births").alias("births"),
-            F.countDistinct("first_name").alias("names_used"),
-        )
-    )
+    cube = distinct_cube(star.dated().view(), filters, "first_name", "births")
+    return cube.withColumnRenamed("items", "names_used")
 
 
 def publish_extract(store: Store, star: Star) -> DataFrame:
@@ -122,14 +113,14 @@ def publish_cube(store: Store, star: Star) -> DataFrame:
     return store.read(CUBE)
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the star as one flat table, and return it."""
-    return publish_extract(Store.fresh(spark), Star.read(spark, data_dir))
+    return publish_extract(Store(spark, root), Star.read(spark, data_dir))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the totals for every combination of filters, and return them."""
-    return publish_cube(Store.fresh(spark), Star.read(spark, data_dir))
+    return publish_cube(Store(spark, root), Star.read(spark, data_dir))
 
 
 def star_slice(

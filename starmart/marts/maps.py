@@ -42,15 +42,15 @@ def state_favourites(star: Star, places: int = 3) -> DataFrame:
 
 
 def listed_share(star: Star, listed: DataFrame) -> DataFrame:
-    """Per state and decade, the share of births with a listed name and its lift over the country."""
+    """Per state and decade, the listed names' share of births and its lift over the country."""
     marked = star._replace(names=with_listed_origin(star.names, listed))
     decade = Window.partitionBy("decade_start")
     countrywide = F.try_divide(F.sum("listed_births").over(decade), F.sum("births").over(decade))
     return (
         marked.dated()
         .located()
-        .view()
-        .groupBy("state_code", decade_start().alias("decade_start"))
+        .summed("state_code", decade_start().alias("decade_start"))
+        .groupBy("state_code", "decade_start")
         .agg(
             F.sum("births").alias("births"),
             total("births", F.col("origin") == LISTED_ORIGIN).alias("listed_births"),

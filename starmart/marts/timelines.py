@@ -85,7 +85,7 @@ def gapless_series(star: Star) -> DataFrame:
             "gender",
             "birth_year",
             "births",
-            F.sum("births").over(series.rowsBetween(Window.unboundedPreceding, 0)).alias("running_births"),
+            F.sum("births").over(series).alias("running_births"),
             F.avg("births").over(series.rowsBetween(-4, 0)).alias("mean_5y"),
         )
     )

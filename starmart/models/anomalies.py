@@ -1,79 +1,114 @@
-"""Find counts in the state source that look like typing errors, before they load."""
+"""Find counts in the state source that look like typing errors, before they load.
+
+Everything here is on the log scale, where a slipped digit is the same error at any size.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL
+from starmart.analysis.cells import CELL, keyed, side_by_side
 from starmart.functions.measures import or_zero
-from starmart.functions.rules import MIN_PUBLISHED_BIRTHS
+from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, usable_year
 from starmart.models.regression import Fit, fit_line
 from starmart.operators.joins import lookup
 from starmart.schemas import STATE_NAMES
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_sources
 
-# The groups of other rows that a row is compared with.
-PEERS = {
-    "same_year": CELL,
-    "same_state": ["first_name", "gender", "state_code"],
-    "all_names": ["state_code", "birth_year"],
-}
-# Below this error on the log scale, a model is taken to be overconfident.
+STATE_CELL = [*CELL, "state_code"]
+CONTEXT = ("nation", "other_states", "other_years", "all_names")
+# Below this error, a model is taken to be overconfident.
 MIN_ERROR = 0.2
 
 
-def _with_context(state: DataFrame, national: DataFrame) -> DataFrame:
-    """Add each row's log `level`, the mean level of each group of peers, and its cell's national one.
+def _level(births: Column | str) -> Column:
+    return F.log1p(F.greatest(births, F.lit(0)))
+
+
+def _mean_of_others(*shared: str) -> Column:
+    """The mean level of a cell's peers. It is left out itself, so an error cannot vouch for it."""
+    peers = Window.partitionBy("first_name", "gender", *shared)
+    others = F.count("level").over(peers) - F.isnotnull("level").cast("int")
+    return F.try_divide(F.sum("level").over(peers) - or_zero("level"), others)
+
 
-    A row is left out of its own peers, so an error cannot vouch for itself. Levels below what the
-    source would publish are no evidence for others.
+def _cells_in_context(state: DataFrame, national: DataFrame) -> DataFrame:
+    """Each state cell's mean `level`, its `lowest` and `highest` count, and its CONTEXT.
+
+    That is the name's level nationally, in other states that year and in other years of that state,
+    and the level of all names in that state and year. Counts below what the source would publish
+    are no evidence. Rows are summed up first, so a name has one row per state and year.
     """
-    level = F.log1p(F.greatest("births", F.lit(0)))
-    rows = state.where("births IS NOT NULL").withColumns(
-        {"level": level, "evidence": F.when(F.col("births") >= MIN_PUBLISHED_BIRTHS, level)}
+    births = F.col("state_births")
+    nation = F.max("nation").over(Window.partitionBy(*CELL))
+    cells = materialize(
+        side_by_side(state, national)
+        .groupBy(*STATE_CELL)
+        .agg(
+            F.avg(F.when(births >= MIN_PUBLISHED_BIRTHS, _level(births))).alias("level"),
+            F.min(births).alias("lowest"),
+            F.max(births).alias("highest"),
+            F.log1p(F.sum("national_births")).alias("nation"),
+        )
+        .repartition("first_name", "gender")
+        .withColumns(
+            {
+                "nation": nation,
+                "other_states": _mean_of_others("birth_year"),
+                "other_years": _mean_of_others("state_code"),
+            }
+        )
+        .where("state_code IS NOT NULL")
     )
-    nation = national.where("births > 0").groupBy(*CELL).agg(F.log1p(F.sum("births")).alias("nation"))
-    described = lookup(rows, nation, CELL, "left")
-    for name, keys in PEERS.items():
-        peers = rows.groupBy(*keys).agg(F.sum("evidence").alias("sum"), F.count("evidence").alias("size"))
-        others = F.col("size") - F.col("evidence").isNotNull().cast("int")
-        mean = F.try_divide(F.col("sum") - or_zero("evidence"), others)
-        described = lookup(described, peers, keys, "left").withColumn(name, mean).drop("sum", "size")
-    return described
+    usual = cells.groupBy("state_code", "birth_year").agg(F.avg("level").alias("all_names"))
+    return lookup(cells, materialize(usual), ["state_code", "birth_year"])
 
 
 def _features() -> list[Column]:
-    """Each piece of context, whether it is missing, and its interplay with the state's usual level."""
+    """Each piece of context, whether it is missing, and its interplay with the state's level."""
     features = []
-    for name in ("nation", *PEERS):
-        features += [or_zero(name), F.col(name).isNull(), or_zero(name) * or_zero("all_names")]
+    for name in CONTEXT:
+        features += [or_zero(name), F.isnull(name), or_zero(name) * or_zero("all_names")]
     return features
 
 
+def _ranked(suspects: DataFrame) -> DataFrame:
+    """Scores are logarithms in hundredths, so a few thousand of them rank any number of rows."""
+    ahead = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
+    places = suspects.groupBy("anomaly_score").count().withColumn("place", ahead + 1)
+    return suspects.join(F.broadcast(places), "anomaly_score").select("place", *suspects.columns)
+
+
 def rank_suspects(state: DataFrame, national: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The state rows whose count is at least `threshold` standard errors from the expected one.
 
-    A regression on the log scale learns the expected count from the national count and from the
-    row's peers. `place` ranks by anomaly_score from 1; equal scores share a place. A threshold of 0
-    ranks every row that has a count.
+    A regression learns the expected count from the context of the row's cell. `place` ranks by
+    anomaly_score from 1; equal scores share a place. A threshold of 0 ranks every row that has a
+    name, gender, state, usable year and count.
     """
-    described = materialize(_with_context(state, national))
-    level = F.col("level")
-    fit = fit_line(described.where("evidence IS NOT NULL"), _features(), level)
-    expected, error = fit or Fit(F.coalesce(*PEERS, level), MIN_ERROR)
-    suspects = described.select(
-        *STATE_NAMES.columns,
-        F.expm1(expected).alias("expected_births"),
-        F.when(level > expected, "too_high").otherwise("too_low").alias("direction"),
-        F.round(F.abs(level - expected) / max(error, MIN_ERROR), 2).alias("anomaly_score"),
-    ).where(F.col("anomaly_score") >= threshold)
+    state = keyed(state).where(usable_year()).dropna(subset=["state_code", "births"])
+    cells = _cells_in_context(state, keyed(national).where(usable_year() & (F.col("births") > 0)))
+    fit = fit_line(cells.where("level IS NOT NULL"), _features(), F.col("level"))
+    expected, error = fit or Fit(F.coalesce(*CONTEXT[1:], _level("lowest")), MIN_ERROR)
 
-    # Scores are logarithms in hundredths, so a few thousand different ones rank any number of rows.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
-    places = suspects.groupBy("anomaly_score").count().select("anomaly_score", (ahead + 1).alias("place"))
-    return suspects.join(F.broadcast(places), "anomaly_score").select("place", *suspects.columns)
+    def score(births: str) -> Column:
+        return F.round(F.abs(_level(births) - F.col("expected")) / max(error, MIN_ERROR), 2)
+
+    doubtful = materialize(
+        cells.withColumn("expected", expected)
+        .where(F.greatest(score("lowest"), score("highest")) >= threshold)
+        .select(*STATE_CELL, "expected")
+    )
+    direction = F.when(_level("births") > F.col("expected"), "too_high").otherwise("too_low")
+    scored = lookup(state, doubtful, STATE_CELL).select(
+        *STATE_NAMES.columns,
+        F.expm1("expected").alias("expected_births"),
+        direction.alias("direction"),
+        score("births").alias("anomaly_score"),
+    )
+    return _ranked(materialize(scored.where(F.col("anomaly_score") >= threshold)))
 
 
 def count_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Compare names by when they were given: generations, and each name's closest matches."""
+"""Compare names by when they were given: generations, and each name's closest matches.
 
-from pyspark.sql import DataFrame, SparkSession
+Births are summed per period first, so even the heaviest name gathers one entry per usable year.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analysis.cells import births_per, boys_and_girls
@@ -28,12 +31,13 @@ def generations(national: DataFrame, clusters: int = 8) -> DataFrame:
         )
     )
     # Usable years span 900 decades at most.
-    decades = sorted(row[0] for row in names.select(F.explode("history.decade")).distinct().collect())
+    used = names.select(F.explode("history.decade")).distinct()
+    decades = sorted(decade for (decade,) in used.collect())
 
-    def axis(decade):
+    def axis(decade: Column) -> Column:
         return (F.array_position(F.lit(decades).cast("array<bigint>"), decade) - 1).cast("int")
 
-    def entry(past):
+    def entry(past: Column) -> Column:
         share = past["births"] / F.col("total_births")
         return F.struct(axis(past["decade"]).alias("axis"), share.alias("value"))
 
@@ -49,11 +53,12 @@ def closest_curves(national: DataFrame, count: int = 5, tolerance: float = 0.02)
     For every name and place, the similarity is within `tolerance` of the best possible.
     """
     births = F.col("births").cast("double")
+    point = F.struct(F.col("birth_year").cast("int").alias("year"), "births")
     curves = (
         births_per(boys_and_girls(national), "first_name", "birth_year")
         .groupBy("first_name")
         .agg(
-            F.collect_list(F.struct(F.col("birth_year").cast("int").alias("year"), "births")).alias("curve"),
+            F.sort_array(F.collect_list(point)).alias("curve"),
             F.sqrt(F.sum(births * births)).alias("length"),
         )
         .selectExpr(

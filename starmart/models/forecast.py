@@ -34,7 +34,7 @@ def _histories(national: DataFrame) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """Recent levels on a log scale, and signs that a name is new, patchy or about to be withheld."""
+    """Recent log levels, and signs that a name is new, patchy or about to be withheld."""
     level, age = F.log1p("births"), F.log("years_given")
     is_debut = (F.col("years_given") == 1).cast("double")
     was_absent = [(F.col(f"births_{lag}_before") == 0).cast("double") for lag in LAGS]
@@ -56,12 +56,14 @@ def forecast_births(national: DataFrame, target_year: int) -> DataFrame:
     """Forecast the target year for each name and gender given in the year before.
 
     One regression over all names learns the yearly change in log births from the years before the
-    target; with too little history the forecast is no change. actual_births is there to judge it by.
+    target. With too little history the forecast is no change. actual_births shows how it did.
     """
     year = F.col("birth_year")
-    histories = materialize(_histories(national.where(year <= target_year)).where(year < target_year))
+    histories = _histories(national.where(year <= target_year))
+    histories = materialize(histories.where(year < target_year))
     level = F.log1p("births")
-    fit = fit_line(histories.where(year < target_year - 1), _features(), F.log1p("next_births") - level)
+    training = histories.where(year < target_year - 1)
+    fit = fit_line(training, _features(), F.log1p("next_births") - level)
     predicted = F.expm1(F.greatest(level + (fit.prediction if fit else 0), F.lit(0.0)))
     return histories.where(year == target_year - 1).select(
         "first_name",

@@ -24,10 +24,11 @@ class Fit(NamedTuple):
 
 def fit_line(training: DataFrame, features: Sequence[Column], target: Column) -> Fit | None:
     """Fit `target` on non-null `features`. Gives None if there are too few rows to learn from."""
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    features = [feature.cast("double") for feature in features]
+    vector = array_to_vector(F.array(*features))
     examples = training.select(vector.alias("features"), target.alias("label"))
     if training.count() < MIN_ROWS_PER_FEATURE * len(features):
         return None
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return Fit(sum(terms, F.lit(model.intercept)), model.summary.rootMeanSquaredError)

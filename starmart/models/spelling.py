@@ -70,8 +70,9 @@ def suggest_origins(national: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def guess_genders(national: DataFrame) -> DataFrame:
-    """Each national name's usual gender, null on a tie, and the gender that its spelling suggests."""
-    female, male = (total("births", (F.col("gender") == code) & (F.col("births") > 0)) for code in "FM")
+    """Each national name's usual gender, null on a tie, and the one that its spelling suggests."""
+    positive = F.col("births") > 0
+    female, male = (total("births", positive & (F.col("gender") == code)) for code in "FM")
     names = (
         national.where("first_name IS NOT NULL")
         .groupBy("first_name")

@@ -50,13 +50,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each `node` that a seed reaches, with its `hops` to the nearest `seed`, the smallest on a tie.
+    """Each `node` that a seed reaches, with its `hops` to the nearest `seed`, the lowest on a tie.
 
     `memberships` has rows of node and clique, and nodes of one clique are one hop apart. The search
-    goes breadth first through the cliques, so their pairs are never written out. `seeds` has distinct
-    values in its one column.
+    goes breadth first through the cliques, so their pairs are never written out. It reads
+    `memberships` for every hop, so that should be stored. `seeds` has one column of distinct nodes.
     """
-    memberships = materialize(memberships)
     frontier = materialize(seeds.toDF("node").selectExpr("node", "node AS seed", "0L AS hops"))
     previous, levels = frontier, [frontier]
     while not frontier.isEmpty():

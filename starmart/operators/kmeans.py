@@ -65,8 +65,8 @@ def refine_clusters(
     """Run Lloyd's iterations from the labels `start`, and return the expression for the final ones.
 
     It stops once at most `unsettled_share` of the points are nearer to another cluster's mean than
-    to their own. Each iteration is one pass that fetches clusters * axes sums, so `points` should be
-    stored.
+    to their own. Each iteration is one pass that fetches clusters * axes sums, so `points` should
+    be stored.
     """
     shape = (clusters, axes)
     sums, sizes, _ = _measure(points, start, start, shape)

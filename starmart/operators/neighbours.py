@@ -1,95 +1,39 @@
 """Nearest neighbours by cosine, within a guaranteed tolerance and without comparing all pairs.
 
 Vectors are sorted into cells around pivots and first searched within their own block of their cell.
-That gives each a similarity to beat. A vector then visits only those other cells that, by their
-distance, could beat it by more than the tolerance. The denser the data, the fewer need to.
+That gives each a similarity to beat. A vector then visits only those cells that, by their distance,
+could beat it by more than the tolerance. The denser the data, the fewer need to.
 Large cells, and cells with many visitors, are cut into tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
+from starmart.operators.sizing import spread_out
+from starmart.operators.vector_blocks import (
+    Matrix,
+    better_matches,
+    matches_within,
+    with_cells,
+    with_promising_cells,
+)
 from starmart.sources.scratch import materialize
 
+# More vectors make cells larger beyond this, which costs time but no match.
 MAX_PIVOTS = 16_384
 TILE_ROWS = 1_024
 
-_VECTOR = "id string, axes array<int>, weights array<double>"
-_MATCHES = "neighbours array<string>, similarities array<double>"
-
-
-def _dense(vectors: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
-    """The vectors' coordinates on the given sorted axes."""
-    row = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["axes"]).to_numpy())
-    axis = pc.list_flatten(vectors["axes"]).to_numpy()
-    weight = pc.list_flatten(vectors["weights"]).to_numpy()
-    known = np.isin(axis, axes)
-    matrix = np.zeros((len(vectors), len(axes)))
-    matrix[row[known], np.searchsorted(axes, axis[known])] = weight[known]
-    return matrix
-
-
-def _own_axes(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The axes that the vectors use, and their coordinates on them. Others add nothing to a product."""
-    axes = np.unique(pc.list_flatten(vectors["axes"]).to_numpy())
-    return axes, _dense(vectors, axes)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few enough rows at a time that their products with all pivots stay small."""
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).to_batches(max_chunksize=256)
-
-
-def _assign(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    axes, centres = pivots.value
-    for batch in _slices(batches):
-        cell = (_dense(batch, axes) @ centres.T).argmax(axis=1)
-        yield batch.append_column("cell", pa.array(cell, pa.int32()))
-
-
-def _best_matches(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """Add the ids and similarities of each query's best members. A table searches itself for others."""
-    axes, coordinates = _own_axes(members)
-    similarity = _dense(queries, axes) @ coordinates.T
-    if queries is members:
-        np.fill_diagonal(similarity, -np.inf)
-    count = min(count, len(members) - (queries is members))
-    best = np.argpartition(-similarity, max(count - 1, 0), axis=1)[:, :count]
-    offsets = pa.array(np.arange(len(queries) + 1) * count, pa.int32())
-    ids = members["id"].combine_chunks().take(best.ravel())
-    values = pa.array(np.take_along_axis(similarity, best, axis=1).ravel())
-    return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, ids)).append_column(
-        "similarities", pa.ListArray.from_arrays(offsets, values)
-    )
-
-
-def _cells_to_visit(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each vector for every cell, its own too, that may hold a similarity above its `to_beat`.
-
-    Another cell lies beyond the plane halfway between the two pivots. If the vector is at distance d
-    from that plane, nothing beyond it has a cosine above sqrt(1 - d * d).
-    """
-    axes, centres = pivots.value
-    for batch in _slices(batches):
-        home = batch["home"].to_numpy()
-        closeness = _dense(batch, axes) @ centres.T
-        lead = closeness[np.arange(len(batch)), home][:, None] - closeness
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 1e-12))
-        ceiling = np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2)
-        row, cell = np.nonzero(ceiling > batch["to_beat"].to_numpy()[:, None])
-        yield batch.take(row).append_column("cell", pa.array(cell, pa.int32()))
+VECTOR = ["id", "axes", "weights"]
+_VECTOR_DDL = "id string, axes array<int>, weights array<double>"
+_MATCHES_DDL = "neighbours array<string>, similarities array<double>"
 
 
 def _tile_counts(rows: DataFrame, name: str, tile_rows: int) -> DataFrame:
@@ -98,73 +42,92 @@ def _tile_counts(rows: DataFrame, name: str, tile_rows: int) -> DataFrame:
     return F.broadcast(rows.groupBy("cell").agg(tiles.alias(name)))
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int, tolerance: float, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Each vector's `count` most similar others: id, place, neighbour and their true similarity.
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(tiles)), tiles).cast("int")
 
-    `vectors` has a unique string id and a sparse unit vector in `axes` and `weights`. At every place,
-    the similarity is at most `tolerance` below that of the exact answer.
-    """
-    vectors = materialize(vectors.select("id", "axes", "weights"))
-    pivot_count = min(math.isqrt(vectors.count()), MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit("pivot"))).limit(pivot_count).toArrow()
-    pivots = vectors.sparkSession.sparkContext.broadcast(_own_axes(drawn))
 
-    def share_of(tiles: str):
-        return F.pmod(F.xxhash64("id", F.lit(tiles)), tiles).cast("int")
+def _each_of(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
-    def each_of(tiles: str):
-        return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
-    placed = materialize(vectors.mapInArrow(partial(_assign, pivots), f"{_VECTOR}, cell int"))
-    members = materialize(
+def _search_at_home(vectors: DataFrame, pivots: Broadcast, count: int, tile_rows: int) -> DataFrame:
+    """Each vector with its `cell`, its `block` of the cell's `blocks`, and its matches in there."""
+    placed = materialize(
+        vectors.mapInArrow(
+            lambda batches: with_cells(Matrix(*pivots.value), batches), f"{_VECTOR_DDL}, cell int"
+        )
+    )
+    return (
         placed.join(_tile_counts(placed, "blocks", tile_rows), "cell")
-        .select(*placed.columns, share_of("blocks").alias("block"))
+        .select(*VECTOR, "cell", "blocks", _one_of("blocks").alias("block"))
+        .transform(spread_out, "cell", "block")
         .groupBy("cell", "block")
         .applyInArrow(
-            lambda block: _best_matches(block, block, count),
-            f"{_VECTOR}, cell int, block int, {_MATCHES}",
+            lambda block: matches_within(block, count),
+            f"{_VECTOR_DDL}, cell int, blocks int, block int, {_MATCHES_DDL}",
         )
     )
 
+
+def _reach(members: DataFrame, pivots: Matrix) -> np.ndarray:
+    """For each cell and axis of the pivots, a coordinate that none of its members exceeds."""
+    highest = (
+        members.select("cell", F.inline(F.arrays_zip("axes", "weights")))
+        .where(F.col("axes").isin(pivots.axes.tolist()))
+        .groupBy("cell", "axes")
+        .agg(F.greatest(F.max("weights"), F.lit(0.0)))
+    )
+    cell, axis, weight = (column.to_numpy() for column in highest.toArrow().columns)
+    reach = np.zeros_like(pivots.rows)
+    reach[cell, np.searchsorted(pivots.axes, axis)] = weight
+    return reach
+
+
+def _visits(members: DataFrame, pivots: Broadcast, count: int, tolerance: float) -> DataFrame:
+    """A row for each vector and `cell` that may improve its matches by more than the tolerance."""
+    reach = members.sparkSession.sparkContext.broadcast(_reach(members, Matrix(*pivots.value)))
     weakest = F.when(F.size("similarities") == count, F.array_min("similarities"))
     unsettled = members.select(
-        *vectors.columns,
+        *VECTOR,
+        F.coalesce(weakest + tolerance, F.lit(-math.inf)).alias("to_beat"),
         F.col("cell").alias("home"),
         F.col("block").alias("home_block"),
-        F.coalesce(weakest + tolerance, F.lit(-1.0)).alias("to_beat"),
     ).where("to_beat < 1")
-    visits = materialize(
-        unsettled.mapInArrow(
-            partial(_cells_to_visit, pivots),
-            f"{_VECTOR}, home int, home_block int, to_beat double, cell int",
-        )
+    return unsettled.mapInArrow(
+        lambda batches: with_promising_cells(Matrix(*pivots.value), reach.value, batches),
+        f"{_VECTOR_DDL}, to_beat double, home int, home_block int, cell int",
     )
 
+
+def _search_abroad(members: DataFrame, visits: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """The better matches that visitors find. A tile is one shard of visitors and one block."""
     shards = _tile_counts(visits, "shards", tile_rows)
-    tile = ["cell", "block", "shard"]
     visitors = (
         visits.join(shards, "cell")
-        .join(_tile_counts(placed, "blocks", tile_rows), "cell")
-        .withColumn("block", each_of("blocks"))
+        .join(F.broadcast(members.select("cell", "blocks").distinct()), "cell")
+        .withColumn("block", _each_of("blocks"))
         .where("cell != home OR block != home_block")
-        .select(*vectors.columns, "cell", "block", share_of("shards").alias("shard"))
+        .select(*VECTOR, "to_beat", "cell", "block", _one_of("shards").alias("shard"))
     )
     hosts = members.join(shards, "cell").select(
-        *vectors.columns, "cell", "block", each_of("shards").alias("shard")
+        *VECTOR, "cell", "block", _each_of("shards").alias("shard")
     )
-    found = (
-        visitors.groupBy(*tile)
-        .cogroup(hosts.groupBy(*tile))
-        .applyInArrow(
-            lambda guests, block: _best_matches(guests, block, count).select(
-                ["id", "neighbours", "similarities"]
-            ),
-            f"id string, {_MATCHES}",
-        )
+    tile = ["cell", "block", "shard"]
+    visitors, hosts = (spread_out(side, *tile).groupBy(*tile) for side in (visitors, hosts))
+    return visitors.cogroup(hosts).applyInArrow(
+        lambda guests, block: better_matches(guests, block, count), f"id string, {_MATCHES_DDL}"
     )
 
+
+def _search(vectors: DataFrame, count: int, tolerance: float, tile_rows: int) -> DataFrame:
+    pivot_count = min(math.isqrt(vectors.count()), MAX_PIVOTS)
+    drawn = vectors.orderBy(F.xxhash64("id", F.lit("pivot"))).limit(pivot_count).toArrow()
+    # As a plain tuple, the broadcast can be read where the library isn't installed.
+    pivots = vectors.sparkSession.sparkContext.broadcast(tuple(Matrix.of(drawn)))
+
+    members = materialize(_search_at_home(vectors, pivots, count, tile_rows))
+    visits = materialize(_visits(members, pivots, count, tolerance))
+    found = _search_abroad(members, visits, count, tile_rows)
     matches = (
         found.union(members.select(*found.columns))
         .select("id", F.inline(F.arrays_zip("neighbours", "similarities")))
@@ -172,3 +135,24 @@ def nearest_neighbours(
     )
     best = top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], count)
     return best.select("id", "place", "neighbour", "similarity")
+
+
+def nearest_neighbours(
+    vectors: DataFrame, count: int, tolerance: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Each vector's `count` most similar others: id, place, neighbour and their true similarity.
+
+    `vectors` has a unique string id and a sparse unit vector in sorted `axes` and their `weights`.
+    At every place, the similarity is at most `tolerance` below that of the exact answer.
+
+    Of equal vectors, count + 1 can serve as anybody's neighbours. Only those are searched, and the
+    other copies get them as perfect matches, so a large group of copies costs no comparisons.
+    """
+    shape = F.struct(F.xxhash64("axes", "weights").alias("hash"), "axes", "weights")
+    shaped = materialize(vectors.select(*VECTOR)).withColumn("shape", shape)
+    originals = materialize(top_per_group(shaped, ["shape.hash", "shape"], ["id"], count + 1))
+
+    twins = originals.where(F.col("place") <= count).selectExpr("shape", "place", "id AS twin")
+    copies = lookup(shaped.join(originals, "id", "left_anti"), twins, "shape")
+    searched = _search(originals.select(*VECTOR), count, tolerance, tile_rows)
+    return searched.union(copies.select("id", "place", "twin", F.lit(1.0)))

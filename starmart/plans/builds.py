@@ -57,11 +57,14 @@ class RawTables(NamedTuple):
 
 
 class Folders(NamedTuple):
-    """Where the publisher's delivery is, where its files land, and where the tables are stored."""
+    """Where the publisher's delivery is, where its files land, and where the tables are stored.
+
+    The last two default to new working folders.
+    """
 
     delivery: str
-    landing: str
-    warehouse: str
+    landing: str | None = None
+    warehouse: str | None = None
 
 
 def _stage_tables(warehouse: Warehouse, raw: RawTables) -> None:
@@ -107,7 +110,7 @@ def load_delivery(spark: SparkSession, folders: Folders, guard: Guard = year_gua
     table landing_report. Records without a usable name or year go to quarantine_records.
     """
     delivery = read_delivery(spark, folders.delivery)
-    landing = LandingFolder(folders.landing)
+    landing = LandingFolder(folders.landing or new_folder(spark, "landing"))
     warehouse = Warehouse(spark, folders.warehouse)
     report, _ = together(
         spark,
@@ -136,24 +139,25 @@ def facts_per_member(star: Star) -> DataFrame:
     return members.select("first_name", "name_id", "origin", *measures)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the folder's warehouse from its raw tables, and return all facts with their names."""
-    warehouse = Warehouse.starting_from(spark, data_dir)
+    warehouse = Warehouse(spark, root).starting_from(data_dir)
     refresh(warehouse, RawTables.read(spark, data_dir))
     return lookup(warehouse.read(FACTS), warehouse.read(NAMES), "name_id", "left").select(
         "fact_id", "first_name", "origin", "year_date", "gender_id", "state_id", "births"
     )
 
 
-def warehouse_first_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_first_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build a new warehouse from the raw tables, and show what each member received."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, root)
     build(warehouse, RawTables.read(spark, data_dir), read_table(spark, data_dir, STATE_LIST))
     return facts_per_member(warehouse.star())
 
 
-def files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new warehouse from the publisher's files, and return its facts as flat rows."""
-    folders = Folders(data_dir, new_folder(spark, "landing"), new_folder(spark, "warehouse"))
-    star = load_delivery(spark, folders).star()
-    return star.view().select("first_name", "origin", "birth_year", "gender", "state_code", "births")
+def files_to_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Build a warehouse from the publisher's files, and return its facts as flat rows."""
+    facts = load_delivery(spark, Folders(data_dir, landing, root)).star().view()
+    return facts.select("first_name", "origin", "birth_year", "gender", "state_code", "births")

@@ -155,13 +155,13 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_release(read_table(spark, data_dir, STATE_NAMES), Star.read(spark, data_dir))
 
 
-def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_correction_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the state source into the fact table, and return each fact with its outcome."""
     rows = read_table(spark, data_dir, STATE_NAMES)
-    return merge_release(Warehouse.starting_from(spark, data_dir), rows)
+    return merge_release(Warehouse(spark, root).starting_from(data_dir), rows)
 
 
-def changed_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_year_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reload the years in which the state source differs, and return each year's outcome."""
     rows = read_table(spark, data_dir, STATE_NAMES)
-    return reload_changed_years(Warehouse.starting_from(spark, data_dir), rows)
+    return reload_changed_years(Warehouse(spark, root).starting_from(data_dir), rows)

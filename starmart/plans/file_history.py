@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, total
 from starmart.operators.checksums import fingerprinted
+from starmart.operators.ranking import top_per_group
 from starmart.schemas import LANDED_FILES, SOURCE_FILES, Table
 from starmart.sources.archives import supplied_files
 from starmart.sources.csv_files import split_lines
-from starmart.sources.scratch import materialize, scratch_scope
+from starmart.sources.landing_folder import LandingFolder
+from starmart.sources.scratch import materialize, new_folder, scratch_scope
 from starmart.sources.store import Store
 from starmart.sources.tables import read_tables
 
@@ -54,7 +58,10 @@ def compare_lines(source_files: DataFrame, landed: DataFrame) -> DataFrame:
         .groupBy("file_name", "line")
         .agg(F.sum("sign").alias("surplus"))
         .groupBy("file_name")
-        .agg(total("surplus", surplus > 0).alias("more"), total("surplus", surplus < 0).alias("fewer"))
+        .agg(
+            total("surplus", surplus > 0).alias("more"),
+            total("surplus", surplus < 0).alias("fewer"),
+        )
     )
     return differing.join(counts, "file_name", "left").select(
         "file_name",
@@ -100,12 +107,37 @@ def archive_versions(store: Store, source_files: DataFrame, landed: DataFrame) -
     return store.read(ARCHIVED_VERSIONS)
 
 
+def restore_versions(
+    store: Store, folder: LandingFolder, as_of: datetime | None = None
+) -> DataFrame:
+    """Write archived files back to a folder, and return their fingerprints as read from there.
+
+    Each file comes in its latest version, or in the newest one that had been seen by `as_of`.
+    """
+    versions = store.read(ARCHIVED_VERSIONS)
+    if as_of is None:
+        chosen = versions.where("is_latest")
+    else:
+        known = versions.where(F.col("first_seen") <= F.to_timestamp_ntz(F.lit(as_of.isoformat())))
+        chosen = top_per_group(known, ["file_name"], [F.desc("first_seen"), "md5_hex"], 1)
+    return folder.fill(store.read(ARCHIVED_BYTES).join(chosen, VERSION, "left_semi"))
+
+
 def file_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that need staging again, with the number of lines added and removed."""
     return compare_lines(*read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES))
 
 
-def file_version_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_version_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the offered and the landed files, and list the versions."""
     files = read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES)
-    return archive_versions(Store.fresh(spark), *files)
+    return archive_versions(Store(spark, root), *files)
+
+
+def file_version_restore(
+    spark: SparkSession, data_dir: str, root: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Prove the backup: update the archive, then rebuild a landing folder from it alone."""
+    store = Store(spark, root)
+    archive_versions(store, *read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES))
+    return restore_versions(store, LandingFolder(landing or new_folder(spark, "landing")))

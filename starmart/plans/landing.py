@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checksums import verify
-from starmart.schemas import LANDED_FILES, MANIFEST_LINES, SOURCE_FILES, Table
+from starmart.schemas import LANDED_FILES, Table
 from starmart.sources.archives import offers
+from starmart.sources.delivery import read_delivery
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import ORIGIN_FILES
 from starmart.sources.scratch import materialize, new_folder, scratch_scope
 from starmart.sources.store import Store
-from starmart.sources.tables import no_rows, read_table, read_tables
+from starmart.sources.tables import no_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +75,15 @@ def refresh_landing(
     return report
 
 
-def landing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the landing folder that landed_files describes, and bring it up to date."""
-    folder = LandingFolder(new_folder(spark, "landing"))
-    folder.restore(read_table(spark, data_dir, LANDED_FILES))
-    delivered = read_tables(spark, data_dir, SOURCE_FILES, MANIFEST_LINES)
-    return refresh_landing(Store.fresh(spark), folder, *delivered)
+def landing_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Bring a landing folder up to date with a delivery, and return each offered file's status.
+
+    Without `landing`, it works on a new folder that is first filled from the table landed_files.
+    """
+    folder = LandingFolder(landing or new_folder(spark, "landing"))
+    if not landing:
+        folder.fill(read_table(spark, data_dir, LANDED_FILES))
+    delivery = read_delivery(spark, data_dir)
+    return refresh_landing(Store(spark, root), folder, delivery.files, delivery.manifest)

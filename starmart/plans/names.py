@@ -20,7 +20,8 @@ REFUSED_NAMES = Table("quarantine_names", {"first_name": "string", "row_count":
 
 def load_names(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the rows' unseen names as members, and set null and overlong ones aside."""
-    refused = rows.where(fails(usable_name())).groupBy("first_name").agg(F.count("*").alias("row_count"))
+    unusable = rows.where(fails(usable_name()))
+    refused = unusable.groupBy("first_name").agg(F.count("*").alias("row_count"))
     together(
         warehouse.spark,
         lambda: warehouse.add_names(rows),
@@ -33,8 +34,8 @@ def choose_survivors(names: DataFrame) -> DataFrame:
 
     A member without a plain form survives itself.
     """
-    itself = F.struct(F.col("name_id").alias("survivor_id"), F.col("first_name").alias("survivor_name"))
-    forms = materialize(names.select("name_id", "first_name", plain_form("first_name").alias("form")))
+    itself = F.expr("struct(name_id AS survivor_id, first_name AS survivor_name)")
+    forms = materialize(names.drop("origin").withColumn("form", plain_form("first_name")))
     oldest = forms.groupBy("form").agg(F.min(itself).alias("oldest"))
     return (
         lookup(forms, oldest, "form", "left")
@@ -52,7 +53,7 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     names, facts = warehouse.read(NAMES), warehouse.read(FACTS)
     survivors = choose_survivors(names)
     merged = F.col("name_id") != F.col("survivor_id")
-    moves = survivors.where(merged).select("name_id", "survivor_id")
+    moves = materialize(survivors.where(merged).select("name_id", "survivor_id"))
 
     repointed = lookup(facts, moves, "name_id", "left").withColumn(
         "name_id", F.coalesce("survivor_id", "name_id")
@@ -73,14 +74,14 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def name_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_dimension_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Grow the name dimension from the state source, and return it with the new members marked."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES)
     last_old_id = warehouse.last_id(NAMES)
     load_names(warehouse, read_table(spark, data_dir, STATE_NAMES))
     return warehouse.read(NAMES).withColumn("is_new", F.col("name_id") > last_old_id)
 
 
-def name_member_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_member_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the folder's duplicate name members, and show where each member's facts went."""
-    return merge_members(Warehouse.starting_from(spark, data_dir, NAMES, FACTS))
+    return merge_members(Warehouse(spark, root).starting_from(data_dir, NAMES, FACTS))

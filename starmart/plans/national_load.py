@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import together
-from starmart.functions.measures import or_zero, total
+from starmart.functions.measures import total
 from starmart.functions.rules import fails, national_gender_id, usable_year, year_date
 from starmart.operators.joins import lookup
 from starmart.plans.staging import Prepare, stage
@@ -20,12 +20,15 @@ NATIONAL_QUARANTINE = RAW_NATIONAL.derive("quarantine_national_rows", problem="s
 CELL = ["name_id", "year_date", "gender_id"]
 
 
-def _keyed(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The national rows of members in usable years, with the keys of their cell."""
+def _national_sums(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The births of members in usable years, per cell; null where all of them are null."""
     dated = rows.where(usable_year()).select(
-        "first_name", year_date().alias("year_date"), national_gender_id().alias("gender_id"), "births"
+        "first_name",
+        year_date().alias("year_date"),
+        national_gender_id().alias("gender_id"),
+        "births",
     )
-    return lookup(dated, members, "first_name")
+    return lookup(dated, members, "first_name").groupBy(*CELL).agg(F.sum("births").alias("births"))
 
 
 def _anonymized(cells: DataFrame) -> DataFrame:
@@ -34,9 +37,9 @@ def _anonymized(cells: DataFrame) -> DataFrame:
 
 
 def _refused(rows: DataFrame, members: DataFrame) -> DataFrame:
-    undated = rows.where(fails(usable_year())).withColumn("problem", F.lit("bad_year"))
-    unknown = lookup(rows.where(usable_year()), members, "first_name", "left_anti")
-    return undated.unionByName(unknown.withColumn("problem", F.lit("no_member")))
+    problem = F.when(fails(usable_year()), "bad_year").when(F.isnull("name_id"), "no_member")
+    screened = lookup(rows, members, "first_name", "left").withColumn("problem", problem)
+    return screened.where("problem IS NOT NULL")
 
 
 def top_up(
@@ -44,20 +47,15 @@ def top_up(
 ) -> None:
     """Append the national sum of each cell of `names` that has neither a count nor a top-up.
 
-    Earlier top-ups are the facts that meet `is_top_up`, by default all of the anonymized state, so a
-    second run appends nothing. No member is added; rows without one are quarantined, like those
+    Earlier top-ups are the facts that meet `is_top_up`, by default all of the anonymized state, so
+    a second run appends nothing. No member is added; rows without one are quarantined, like those
     with an unusable year.
     """
     if is_top_up is None:
         is_top_up = F.col("state_id") == ANONYMIZED_STATE_ID
     members = member_ids(names)
-    covered = warehouse.read(FACTS).where(F.col("births").isNotNull() | is_top_up)
-    missing = (
-        _keyed(rows, members)
-        .groupBy(*CELL)
-        .agg(F.sum("births").alias("births"))
-        .join(covered.select(*CELL).distinct(), CELL, "left_anti")
-    )
+    covered = warehouse.read(FACTS).where(F.isnotnull("births") | is_top_up)
+    missing = _national_sums(rows, members).join(covered.select(CELL).distinct(), CELL, "left_anti")
     together(
         warehouse.spark,
         lambda: warehouse.replace(NATIONAL_QUARANTINE, _refused(rows, members)),
@@ -74,41 +72,79 @@ def load_national_rows(
     return warehouse.facts_after(last_old_id).select(*CELL, "state_id", "births", "fact_id")
 
 
-def load_residuals(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append, for each cell, the national births beyond what its facts add up to.
+def _balances(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Each national cell's national_births, its loaded_births, and the topup_births among those.
 
-    Unlike a top-up, this also recovers the births hidden in withheld state cells. Facts of all
-    members with a name count for it. Returns the appended facts with the two sums behind them.
+    Facts of all members with a name count for it. Few names are held twice, so facts are matched
+    against just those.
     """
     names = warehouse.read(NAMES)
     members = member_ids(names)
-    resolved = lookup(names, members.withColumnRenamed("name_id", "lowest_id"), "first_name")
+    doubles = materialize(
+        lookup(names, members.withColumnRenamed("name_id", "lowest_id"), "first_name")
+        .where("name_id != lowest_id")
+        .select("name_id", "lowest_id")
+    )
     loaded = (
-        lookup(warehouse.read(FACTS), resolved.select("name_id", "lowest_id"), "name_id")
-        .groupBy(F.col("lowest_id").alias("name_id"), "year_date", "gender_id")
-        .agg(F.sum("births").alias("loaded_births"))
+        lookup(warehouse.read(FACTS), doubles, "name_id", "left")
+        .groupBy(F.coalesce("lowest_id", "name_id").alias("name_id"), "year_date", "gender_id")
+        .agg(
+            total("births").alias("loaded_births"),
+            total("births", F.col("state_id") == ANONYMIZED_STATE_ID).alias("topup_births"),
+        )
     )
-    residuals = materialize(
-        _keyed(rows, members)
-        .groupBy(*CELL)
-        .agg(total("births").alias("national_births"))
+    return (
+        _national_sums(rows, members)
+        .withColumnRenamed("births", "national_births")
         .join(loaded, CELL, "left")
-        .withColumn("loaded_births", or_zero("loaded_births"))
-        .withColumn("births", F.col("national_births") - F.col("loaded_births"))
-        .where("births > 0")
-        .transform(_anonymized)
+        .fillna(0, ["national_births", "loaded_births", "topup_births"])
     )
-    warehouse.append_facts(residuals)
-    return residuals.select(*CELL, "state_id", "national_births", "loaded_births", "births")
 
 
-def national_topup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def _append_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    entries = materialize(_anonymized(entries))
+    warehouse.append_facts(entries)
+    return entries.select(*CELL, "state_id", "national_births", "loaded_births", "births")
+
+
+def load_residuals(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Append, for each cell, the national births beyond what its facts add up to.
+
+    Unlike a top-up, this also recovers the births hidden in withheld state cells. Returns the
+    appended facts with the two sums behind them.
+    """
+    residual = F.expr("national_births - loaded_births")
+    entries = _balances(warehouse, rows).withColumn("births", residual).where("births > 0")
+    return _append_entries(warehouse, entries)
+
+
+def reverse_top_ups(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Take top-ups back, with negative facts, as far as a cell exceeds its national count.
+
+    A top-up holds a cell's whole national count. If state rows for the cell load later, or the
+    count is revised down, the cell has too many births. State facts are never reversed. Returns the
+    appended facts with the two sums behind them.
+    """
+    reversal = F.expr("greatest(national_births - loaded_births, -topup_births)")
+    entries = _balances(warehouse, rows).withColumn("births", reversal).where("births < 0")
+    return _append_entries(warehouse, entries)
+
+
+def national_topup_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load national counts for the cells that have none, and return the new facts."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES, FACTS)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES, FACTS)
     return load_national_rows(warehouse, read_as_stored(spark, data_dir, NATIONAL_NAMES))
 
 
-def national_residual_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_residual_load(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the national births that the facts don't account for, and return the new facts."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES, FACTS)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES, FACTS)
     return load_residuals(warehouse, read_table(spark, data_dir, NATIONAL_NAMES))
+
+
+def topup_reversal_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reverse the top-ups that put a cell above its national count, and return the new facts."""
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES, FACTS)
+    return reverse_top_ups(warehouse, read_table(spark, data_dir, NATIONAL_NAMES))

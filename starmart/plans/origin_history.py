@@ -118,9 +118,9 @@ def births_by_origin_then(facts: DataFrame, names: DataFrame, updates: DataFrame
     )
 
 
-def origin_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the history of origins from the feed: one row per name and period."""
-    return merge_into_history(Store.fresh(spark), read_table(spark, data_dir, ORIGIN_UPDATES))
+    return merge_into_history(Store(spark, root), read_table(spark, data_dir, ORIGIN_UPDATES))
 
 
 def births_by_origin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_as_stored, read_tables
 
 
-def with_listed_origin(names: DataFrame, listed: DataFrame, label: str = LISTED_ORIGIN) -> DataFrame:
+def with_listed_origin(
+    names: DataFrame, listed: DataFrame, label: str = LISTED_ORIGIN
+) -> DataFrame:
     """Give members on the list the origin `label`; `changed` tells whether that is news.
 
     All others keep their origin, even one that an earlier list gave them.
@@ -80,13 +82,15 @@ def apply_claims(warehouse: Warehouse, listed: DataFrame, updates: DataFrame) ->
     return weighed
 
 
-def origin_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_enrichment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Mark the members that stand on the origin list, and return the dimension."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES)
     return load_origin_list(warehouse, read_as_stored(spark, data_dir, ORIGIN_NAMES))
 
 
-def multi_origin_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_origin_enrichment(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Enrich the dimension from the origin list and the feed, and show where they disagree."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES)
     return apply_claims(warehouse, *read_tables(spark, data_dir, ORIGIN_NAMES, ORIGIN_UPDATES))

@@ -46,7 +46,7 @@ Prepare = Callable[[DataFrame], DataFrame]
 
 
 def stage(store: Store, table: Table, rows: DataFrame, prepare: Prepare | None = None) -> DataFrame:
-    """Replace a staging table with `rows` and return it. A missing column or failed write raises."""
+    """Replace a staging table and return it. A missing column or a failed write raises."""
     store.replace(table, prepare(rows) if prepare else rows)
     return store.read(table)
 
@@ -92,17 +92,17 @@ def stored_row_counts(store: Store, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
-def stage_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_count_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the landed state and national files, and return the accepted records."""
-    store = Store.fresh(spark)
+    store = Store(spark, root)
     stage_files(store, read_table(spark, data_dir, LANDED_FILES), (STATE_FILES, NATIONAL_FILES))
     staged = both_sources(store.read(RAW_STATE), store.read(RAW_NATIONAL))
     return staged.select("source", "file_name", *STATE_NAMES.columns)
 
 
-def stage_origin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_origin_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the landed origin lists, and return the accepted records."""
-    store = Store.fresh(spark)
+    store = Store(spark, root)
     stage_files(store, read_table(spark, data_dir, LANDED_FILES), (ORIGIN_FILES,))
     return store.read(RAW_ORIGINS).select("file_name", *ORIGIN_NAMES.columns)
 
@@ -112,7 +112,7 @@ def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each table's rows before and after the clean-up; the latter is null for a dropped table.
     """
-    store = Store.fresh(spark)
+    store = Store(spark)
 
     def replace_all(tables: Sequence[Table], inputs: Sequence[Table]) -> None:
         pairs = zip(tables, read_tables(spark, data_dir, *inputs))

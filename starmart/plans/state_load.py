@@ -142,16 +142,16 @@ def account_for_rows(rows: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def state_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the years of the state source that the warehouse lacks, and return the new facts."""
     rows = read_as_stored(spark, data_dir, STATE_NAMES)
-    return load_state_rows(Warehouse.starting_from(spark, data_dir), rows, year_guard)
+    return load_state_rows(Warehouse(spark, root).starting_from(data_dir), rows, year_guard)
 
 
-def state_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_fact_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the cells of the state source that the warehouse lacks, and return the new facts."""
     rows = read_as_stored(spark, data_dir, STATE_NAMES)
-    return load_state_rows(Warehouse.starting_from(spark, data_dir), rows, cell_guard)
+    return load_state_rows(Warehouse(spark, root).starting_from(data_dir), rows, cell_guard)
 
 
 def state_load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
 from starmart.seeds import ANONYMIZED_STATE, ANONYMIZED_STATE_ID, GENDER_DOMAIN, US_STATES
-from starmart.sources.filesystem import FileSystem
 from starmart.sources.store import Batch, Store
 from starmart.sources.tables import literal_rows, read_table, table_path
 from starmart.star import Star
@@ -27,23 +26,14 @@ def member_ids(names: DataFrame) -> DataFrame:
 class Warehouse(Store):
     """A store that holds the star, beside staging tables, quarantines and marts."""
 
-    @classmethod
-    def starting_from(cls, spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-        """A warehouse in a new working folder that starts as a data folder's star, or part of it.
+    def starting_from(self, data_dir: str, *tables: Table) -> Warehouse:
+        """Take over a data folder's star, or the given tables of it, unless they exist here.
 
-        The data folder is neither copied nor changed.
+        The data folder is neither copied nor changed. Returns the warehouse itself.
         """
-        warehouse = cls.fresh(spark)
         for table in tables or STAR_TABLES:
-            warehouse.adopt(table, table_path(data_dir, table))
-        return warehouse
-
-    def adopt_from(self, data_dir: str) -> None:
-        """Take over the tables of the star that a data folder has and this warehouse lacks."""
-        folder = FileSystem(self.spark, data_dir)
-        for table in STAR_TABLES:
-            if folder.exists(table_path(data_dir, table)):
-                self.adopt(table, table_path(data_dir, table))
+            self.adopt(table, table_path(data_dir, table))
+        return self
 
     def star(self) -> Star:
         return Star(*(self.read(table) for table in STAR_TABLES))
@@ -77,7 +67,7 @@ class Warehouse(Store):
         self.append(FACTS, self.laid_out(facts), batch)
 
     def facts_after(self, fact_id: int) -> DataFrame:
-        """The facts added since `last_id` gave `fact_id`. Parquet statistics skip the older ones."""
+        """The facts added since `last_id` gave `fact_id`. Parquet statistics skip older ones."""
         return self.read(FACTS).where(F.col("fact_id") > fact_id)
 
     def compact(self) -> None:
@@ -135,7 +125,7 @@ def initialize(warehouse: Warehouse, state_list: DataFrame | None = None) -> Dat
     )
 
 
-def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_init(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set up a warehouse from the folder's static dimensions and bring them up to date."""
-    warehouse = Warehouse.starting_from(spark, data_dir, STATES, GENDERS)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, STATES, GENDERS)
     return initialize(warehouse, read_table(spark, data_dir, STATE_LIST))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import total
+from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import MAX_NAME_LENGTH
 from starmart.operators.constraints import (
     bad_primary_keys,
@@ -17,8 +17,9 @@ from starmart.operators.constraints import (
     too_long,
     unresolved_keys,
 )
-from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATES
-from starmart.seeds import GENDER_DOMAIN
+from starmart.operators.joins import lookup
+from starmart.schemas import FACTS, GENDERS, NAMES, ORIGIN_NAMES, STAR_TABLES, STATES
+from starmart.seeds import GENDER_DOMAIN, LISTED_ORIGIN
 from starmart.sources.tables import read_table
 from starmart.star import Star
 
@@ -101,6 +102,24 @@ def find_repeated_cells(facts: DataFrame) -> DataFrame:
     ).withColumnRenamed("row_count", "facts")
 
 
+def find_stale_labels(star: Star, listed: DataFrame, label: str = LISTED_ORIGIN) -> DataFrame:
+    """Members whose origin disagrees with the list, with the births that are reported under it.
+
+    `finding` is 'not_marked' for a listed name without the label, which the next enrichment mends,
+    and 'not_listed' for a label that the list no longer backs, which no load ever takes away.
+    """
+    on_list = listed.select("first_name").distinct().withColumn("listed", F.lit(True))
+    is_listed = F.isnotnull("listed")
+    finding = F.when(is_listed, "not_marked").otherwise("not_listed")
+    births = star.facts.groupBy("name_id").agg(F.sum("births").alias("births"))
+    return (
+        lookup(star.names, on_list, "first_name", "left")
+        .where(is_listed != F.col("origin").eqNullSafe(label))
+        .join(births, "name_id", "left")
+        .select(*NAMES.columns, finding.alias("finding"), or_zero("births").alias("births"))
+    )
+
+
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the star's primary keys, foreign keys, text lengths and gender domain."""
     return audit_constraints(Star.read(spark, data_dir))
@@ -114,3 +133,8 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_fact_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the fact table holds more than once."""
     return find_repeated_cells(read_table(spark, data_dir, FACTS))
+
+
+def origin_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whose origin disagrees with the present origin list."""
+    return find_stale_labels(Star.read(spark, data_dir), read_table(spark, data_dir, ORIGIN_NAMES))

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import national_gender_id, usable_name, usable_year, year_of_date
+from starmart.operators.constraints import repeated_keys
+from starmart.operators.joins import lookup
 from starmart.schemas import FACTS, NAMES, NATIONAL_NAMES, STATE_NAMES
 from starmart.seeds import ANONYMIZED_STATE_ID
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import both_sources, read_sources, read_tables
 
 
 def find_resends(rows: DataFrame) -> DataFrame:
-    """Row numbers delivered more than once: their copies, distinct versions and surplus births."""
+    """Row numbers delivered more than once: their copies, distinct versions and surplus births.
+
+    The numbers alone are counted first, so that whole rows are shuffled only if they are repeated.
+    """
+    repeated = materialize(repeated_keys(rows, ["row_id"]).select("row_id"))
     copies = F.col("count")
     return (
-        rows.where("row_id IS NOT NULL")
+        lookup(rows, repeated, "row_id", "left_semi")
         .groupBy(*rows.columns)
         .count()
         .groupBy("row_id")
@@ -23,7 +30,6 @@ def find_resends(rows: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.sum((copies - 1) * or_zero("births")).alias("surplus_births"),
         )
-        .where("copies > 1")
     )
 
 

@@ -12,14 +12,14 @@ from starmart.sources.tables import read_table, read_tables
 
 
 def check_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each file's md5_hex, the number of manifest lines that match it, and whether it is current."""
+    """Each file's md5_hex, its number of matching manifest lines, and whether it is current."""
     return verify(materialize(fingerprinted(files).select("file_name", "md5_hex")), manifest)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each CSV file's missing columns and ragged records, which show schema drift and cut-offs."""
-    bodies = open_files(files, ALL_LAYOUTS).select(
-        "file_name", "missing_columns", F.size("header").cast("bigint").alias("header_fields"), "text"
+    bodies = open_files(files, ALL_LAYOUTS).selectExpr(
+        "file_name", "missing_columns", "bigint(size(header)) AS header_fields", "text"
     )
     return (
         split_records(bodies)

@@ -1,6 +1,6 @@
 """A first look at the two raw sources. No row is filtered out, however dirty."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, total
@@ -37,9 +37,9 @@ def count_genders(rows: DataFrame) -> DataFrame:
 
 
 def compare_yearly_totals(state: DataFrame, national: DataFrame) -> DataFrame:
-    """Both sources' births per year and the gap between them; null where a source lacks the year."""
+    """Both sources' births per year and their gap; null where a source lacks the year."""
 
-    def births_of(source: str):
+    def births_of(source: str) -> Column:
         return F.sum(F.when(F.col("source") == source, or_zero("births"))).alias(f"{source}_births")
 
     return (

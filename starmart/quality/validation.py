@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, fails, usable_name, usable_year
+from starmart.operators.keys import lowest_ids
 from starmart.operators.sizing import broadcast_if_small
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES, Table
 from starmart.seeds import GENDER_DOMAIN
@@ -41,7 +42,8 @@ def _tested(rows: DataFrame, states: DataFrame) -> tuple[DataFrame, list[str]]:
         "births": F.col("births") >= MIN_PUBLISHED_BIRTHS,
     }
     if "state_code" in rows.columns:
-        rows = rows.join(broadcast_if_small(states), "state_code", "left")
+        state_ids = broadcast_if_small(lowest_ids(states, "state_code", "state_id"))
+        rows = rows.join(state_ids, "state_code", "left")
     else:
         del rules["state"]
     flags = {f"breaks_{name}": fails(rule) for name, rule in rules.items()}
@@ -81,7 +83,9 @@ def validate_sources(state: DataFrame, national: DataFrame, states: DataFrame) -
     return Validation(findings.where("NOT passed").isEmpty(), findings)
 
 
-def split_sources(store: Store, state: DataFrame, national: DataFrame, states: DataFrame) -> DataFrame:
+def split_sources(
+    store: Store, state: DataFrame, national: DataFrame, states: DataFrame
+) -> DataFrame:
     """Store each source's good rows, and all others in a quarantine, which is returned."""
     state, national = with_reasons(state, states), with_reasons(national, states)
     good = F.col("reasons") == ""
@@ -103,7 +107,7 @@ def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).findings
 
 
-def input_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sources into accepted and refused rows, and return the latter with their reasons."""
+def input_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Split the sources into accepted and refused rows, and return the latter with reasons."""
     states = read_table(spark, data_dir, STATES)
-    return split_sources(Store.fresh(spark), *read_sources(spark, data_dir), states)
+    return split_sources(Store(spark, root), *read_sources(spark, data_dir), states)

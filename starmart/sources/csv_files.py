@@ -52,7 +52,7 @@ def _spread(texts: DataFrame, unit: str, piece_units: int) -> DataFrame:
 
 
 def has_broken_quoting(record: Column) -> Column:
-    """Whether a field opens a quote that doesn't close at its end, as in a file that was cut off."""
+    """Whether a field opens a quote that doesn't close at its end, as in a cut-off file."""
     return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 

@@ -36,10 +36,12 @@ def read_range(stream: BinaryIO, start: int, size: int, in_quotes: bool) -> byte
 
     A range leaves the record that it starts in to the one before, and reads on past its own end.
     """
-    header = _header(stream) if start else b""
+    header = _header(stream)
+    body_start = stream.tell()
     stream.seek(start)
     block = stream.read(size)
-    left = _rest_of_record(io.BytesIO(block), in_quotes) if start else b""
-    if start and (not left.endswith(b"\n") or in_quotes != toggles_quoting(left)):
+    skipped = _rest_of_record(io.BytesIO(block), in_quotes)
+    if not skipped.endswith(b"\n") or in_quotes != toggles_quoting(skipped):
         return header
-    return header + block[len(left) :] + _rest_of_record(stream, in_quotes ^ toggles_quoting(block))
+    content = block + _rest_of_record(stream, in_quotes ^ toggles_quoting(block))
+    return header + content[max(len(skipped), body_start - start) :]

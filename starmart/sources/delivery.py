@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import MANIFEST_LINES, SOURCE_FILES, STATE_LIST
 from starmart.sources.filesystem import FileSystem
-from starmart.sources.tables import read_table, read_tables, table_path
+from starmart.sources.tables import has_table, read_table, read_tables
 
 MANIFEST_FILE = "hashes.txt"
 
@@ -22,8 +22,7 @@ class Delivery(NamedTuple):
 
 def read_state_list(spark: SparkSession, folder: str) -> DataFrame | None:
     """The folder's table state_list, if it has one."""
-    present = FileSystem(spark, folder).exists(table_path(folder, STATE_LIST))
-    return read_table(spark, folder, STATE_LIST) if present else None
+    return read_table(spark, folder, STATE_LIST) if has_table(spark, folder, STATE_LIST) else None
 
 
 def read_delivery(spark: SparkSession, folder: str) -> Delivery:
@@ -33,13 +32,13 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
     A loose one has `*.csv` and `*.csv.zip` files of any size, which are only listed here, and the
     checksum list `hashes.txt`. Without that list no file is ever found valid.
     """
-    filesystem = FileSystem(spark, folder)
     states = read_state_list(spark, folder)
-    if filesystem.exists(table_path(folder, SOURCE_FILES)):
+    if has_table(spark, folder, SOURCE_FILES):
         return Delivery(*read_tables(spark, folder, SOURCE_FILES, MANIFEST_LINES), states)
 
     loose = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}").load(folder)
     files = loose.select(F.substring_index("path", "/", -1).alias("file_name"), "path")
     manifest_path = f"{folder}/{MANIFEST_FILE}"
-    manifest = spark.read.text([manifest_path] if filesystem.exists(manifest_path) else [])
+    has_manifest = FileSystem(spark, folder).exists(manifest_path)
+    manifest = spark.read.text([manifest_path] if has_manifest else [])
     return Delivery(files, manifest.toDF("line_text"), states)

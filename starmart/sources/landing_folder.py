@@ -24,6 +24,7 @@ from starmart.operators.sizing import spread_out
 from starmart.sources.archives import member_blocks
 from starmart.sources.csv_ranges import read_range, toggles_quoting
 from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_reading
+from starmart.sources.scratch import materialize
 
 RANGE_BYTES = 8 << 20
 
@@ -119,10 +120,9 @@ class LandingFolder:
             offered = spread_out(offered.select("file_name", "is_archive", "path"), "file_name")
         return self._for_each(offered, _fetch, "landed boolean, md5_hex string, size_bytes bigint")
 
-    def restore(self, files: DataFrame) -> None:
-        """Write unpacked files, such as a snapshot of a landing folder, into this one."""
-        outcomes = self.land(files.withColumn("is_archive", F.lit(False)))
-        outcomes.write.format("noop").mode("append").save()
+    def fill(self, files: DataFrame) -> DataFrame:
+        """Write unpacked files into the folder now, and return their fingerprints as read back."""
+        return materialize(self.land(files.withColumn("is_archive", F.lit(False))).drop("landed"))
 
     def read_csv(self, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
         """file_name and file_bytes of landed CSV files, given their file_name and size_bytes.

@@ -80,8 +80,8 @@ def parse_files(
     """Read files of several layouts in one pass, finding columns by their header names.
 
     Each record gives a row with file_name, source and the layouts' typed columns. A rejected one
-    also has its `record` text and a `problem`: 'broken_quoting', 'field_count', 'not_an_integer', or
-    whatever `refuse`, an expression over the typed columns, says other than null.
+    also has its `record` text and a `problem`: 'broken_quoting', 'field_count', 'not_an_integer',
+    or whatever `refuse`, an expression over the typed columns, says other than null.
     A file that lacks needed columns gives just one row, whose problem is 'missing_columns'.
     """
     kinds = {

@@ -63,11 +63,11 @@ class Version:
 
 
 class Store:
-    """The tables under one root folder. It removes only folders that it wrote itself."""
+    """The tables under `root`, or in a new working folder. It removes only what it wrote itself."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
         self._files = FileSystem(spark, self.root)
         self._latest: dict[str, Version] = defaultdict(Version)
         self._frames: dict[str, DataFrame] = {}
@@ -75,11 +75,6 @@ class Store:
         self._own_folders: set[str] = set()
         self._own_parts: dict[str, list[str]] = defaultdict(list)
 
-    @classmethod
-    def fresh(cls, spark: SparkSession):
-        """An empty store in a new working folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
     def exists(self, table: Table) -> bool:
         return self._version(table).schema is not None
 

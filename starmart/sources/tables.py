@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, Table
+from starmart.sources.filesystem import FileSystem
 
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return FileSystem(spark, data_dir).exists(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
@@ -47,6 +52,8 @@ def stream_table(
 def literal_rows(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
     """A few rows written in code, as a frame that the optimizer knows to be small."""
     records = [dict(zip(table.columns, row)) for row in rows]
+    if not records:
+        return no_rows(spark, table)
     return table.conform(spark.createDataFrame(pa.Table.from_pylist(records)))
 
 

@@ -60,10 +60,11 @@ def follow_state_files(store: Store, files: DataFrame, every: str | None = None)
                 total("births").alias("births"),
             )
         )
+        targets = destinations(parsed, [STATE_FILES])
         together(
             store.spark,
             partial(add_up, store, INGESTED_TOTALS, keys, sums, batch),
-            *(partial(store.append, *target, batch) for target in destinations(parsed, [STATE_FILES])),
+            *(partial(store.append, table, rows, batch) for table, rows in targets),
         )
 
     return start(store, "state_files", parse_files(files, [STATE_FILES]), handle, every=every)
@@ -92,16 +93,21 @@ def follow_checksums(
     return start(store, "checksums", fingerprinted(files).drop("file_bytes"), handle, every=every)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the files that have landed into staging, and return the totals per state and year."""
-    store = Store.fresh(spark)
-    follow_state_files(store, stream_table(spark, data_dir, LANDED_FILES)).awaitTermination()
+    store = Store(spark, root)
+    follow_state_files(store, stream_table(spark, data_dir, LANDED_FILES), every).awaitTermination()
     return store.read(INGESTED_TOTALS)
 
 
-def stream_file_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_verification(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the files that have landed past the manifest, and return the daily tally."""
-    store = Store.fresh(spark)
+    store = Store(spark, root)
     manifest = read_table(spark, data_dir, MANIFEST_LINES)
-    follow_checksums(store, stream_table(spark, data_dir, LANDED_FILES), manifest).awaitTermination()
+    files = stream_table(spark, data_dir, LANDED_FILES)
+    follow_checksums(store, files, manifest, every).awaitTermination()
     return store.read(DAILY_ARRIVALS)

@@ -38,8 +38,9 @@ WINNING_STATEMENTS = ChangeLog(
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. Needs the output mode update.
 
-    `dropDuplicates` would shuffle all copies of a row to one task; an aggregate combines them first.
-    A batch has one timestamp, also when replayed, so a row is new while it has only been seen at one.
+    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregate combines
+    them first. A batch has one timestamp, also when replayed, so a row is new for as long as it has
+    only been seen at one.
     """
     return (
         stream.withColumn("seen_at", F.current_timestamp())
@@ -50,7 +51,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def follow_state_rows(warehouse: Warehouse, state: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_state_rows(
+    warehouse: Warehouse, state: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Load a stream of state rows as facts, each batch's new members first. Resends load once."""
     warehouse.create(NAMES, FACTS, STREAM_QUARANTINE)
 
@@ -112,20 +115,26 @@ def follow_origin_statements(
     return start(warehouse, "origin_statements", updates, handle, every=every)
 
 
-def stream_state_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_fact_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the state rows that have arrived into an empty fact table, and return its facts."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES, STATES, GENDERS)
-    follow_state_rows(warehouse, stream_table(spark, data_dir, STATE_NAMES)).awaitTermination()
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES, STATES, GENDERS)
+    rows = stream_table(spark, data_dir, STATE_NAMES)
+    follow_state_rows(warehouse, rows, every).awaitTermination()
     return lookup(warehouse.read(FACTS), warehouse.read(NAMES), "name_id").select(
         "row_id", *NAMES.columns, "year_date", "gender_id", "state_id", "births"
     )
 
 
-def stream_origin_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_origin_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the statements that have arrived, and return each member with its winning one."""
-    warehouse = Warehouse.starting_from(spark, data_dir, NAMES)
+    warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES)
     is_new = F.col("name_id") > warehouse.last_id(NAMES)
     updates = stream_table(spark, data_dir, ORIGIN_UPDATES)
-    follow_origin_statements(warehouse, updates).awaitTermination()
-    members = lookup(warehouse.read(NAMES), WINNING_STATEMENTS.read(warehouse), "first_name", "left")
+    follow_origin_statements(warehouse, updates, every).awaitTermination()
+    winners = WINNING_STATEMENTS.read(warehouse)
+    members = lookup(warehouse.read(NAMES), winners, "first_name", "left")
     return members.select(*NAMES.columns, "update_id", "valid_from", is_new.alias("is_new"))

@@ -56,5 +56,5 @@ class ChangeLog:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        return newest.select(*rows.columns)
+        newest = (F.max_by(column, "batch").alias(column) for column in values)
+        return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.analysis.cells import CELL, births_per, boys_and_girls, side_by_side, sum_sides
+from starmart.analysis.cells import CELL, births_per, boys_and_girls, keyed, side_by_side, sum_sides
 from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import year_of_date
 from starmart.operators.sizing import broadcast_if_small
@@ -104,11 +104,11 @@ def follow_source_gaps(
 ) -> StreamingQuery:
     """Keep each cell's sums in two streams, their gap and their status current.
 
-    The streams are stacked and summed rather than joined. That keeps one row of state per cell, however
-    far apart its two sides arrive.
+    The streams are stacked and summed rather than joined. That keeps one row of state per cell,
+    however far apart its two sides arrive.
     """
     store.create(SOURCE_GAPS.stored)
-    sides = (rows.dropna(subset=CELL).withColumn("births", or_zero("births")) for rows in (state, national))
+    sides = (keyed(rows).withColumn("births", or_zero("births")) for rows in (state, national))
     gap = F.col("national_births") - F.col("state_births")
     status = (
         F.when(F.col("national_births").isNull(), "state_only")
@@ -124,24 +124,32 @@ def follow_source_gaps(
     return start(store, "source_gaps", cells, handle, "update", every)
 
 
-def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_totals(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the facts that have arrived, and return the totals per state, year and gender."""
-    store = Store.fresh(spark)
-    dimensions = read_tables(spark, data_dir, STATES, GENDERS)
-    follow_state_totals(store, stream_table(spark, data_dir, FACTS), *dimensions).awaitTermination()
+    store = Store(spark, root)
+    states, genders = read_tables(spark, data_dir, STATES, GENDERS)
+    facts = stream_table(spark, data_dir, FACTS)
+    follow_state_totals(store, facts, states, genders, every).awaitTermination()
     return store.read(STATE_TOTALS)
 
 
-def stream_top_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_names(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the state rows that have arrived, and return each year's top ten per gender."""
-    store = Store.fresh(spark)
-    follow_top_names(store, stream_table(spark, data_dir, STATE_NAMES)).awaitTermination()
+    store = Store(spark, root)
+    rows = stream_table(spark, data_dir, STATE_NAMES)
+    follow_top_names(store, rows, every=every).awaitTermination()
     return store.read(TOP_NAMES)
 
 
-def stream_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_gaps(
+    spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream both sources' rows that have arrived, and return the comparison of their cells."""
-    store = Store.fresh(spark)
+    store = Store(spark, root)
     streams = (stream_table(spark, data_dir, table) for table in (STATE_NAMES, NATIONAL_NAMES))
-    follow_source_gaps(store, *streams).awaitTermination()
+    follow_source_gaps(store, *streams, every).awaitTermination()
     return SOURCE_GAPS.read(store)

@@ -106,7 +106,10 @@ def _file_tables():
     ]
 
     def stamped(files, hours):
-        return [(*file, MOMENT + timedelta(hours=hours * at % 50)) for at, file in enumerate(files.items())]
+        return [
+            (*file, MOMENT + timedelta(hours=hours * at % 50))
+            for at, file in enumerate(files.items())
+        ]
 
     return [
         (schemas.SOURCE_FILES, stamped(offered, 7)),
@@ -137,7 +140,8 @@ def _row_tables():
     name_ids = [name[0] for name in names] + [id_of["Unnamed"]] * 10 + [None, 2, names[-1][0] + 1]
     dates = [date(year, 1, 1) for year in (1975, 1979, 1980, 1981, 1985)] * 3
     dates += [None, date(1980, 7, 1), date(1982, 7, 1)]
-    facts = drawn(700, name_ids, dates, [0, 1] * 4 + [2, 9, None], [0, 1, 2, 3, 1, 2, 3, 9, None], BIRTHS)
+    gender_ids, state_ids = [0, 1] * 4 + [2, 9, None], [0, 1, 2, 3, 1, 2, 3, 9, None]
+    facts = drawn(700, name_ids, dates, gender_ids, state_ids, BIRTHS)
     facts += [(id_of["Bo"], date(1960, 1, 1), 0, 1, births) for births in (9, None)]
     facts += [(id_of["Bo"], date(1955, 1, 1), 0, state_id, 3 - 2 * state_id) for state_id in (1, 2)]
 
@@ -146,13 +150,14 @@ def _row_tables():
     said = drawn(250, [*WEIGHTED_NAMES, "Newcomer"], origins, starts)
     updates = [(at, *row, MOMENT) for at, row in enumerate(said)]
 
-    states = [(0, "anonymized", "anonymized"), (1, "AF", "Aven"), (2, "OG", "O" * 32), (3, "LW", "Lorn")]
-    states += [(4, "JF", "Jorn"), (6, "GG", "Glim")]
-    listed = ["Ada", "Ada", "zo\N{LATIN SMALL LETTER E WITH ACUTE}", "MARA", " mara", "Quill", " ", None]
+    states = [(0, "anonymized", "anonymized"), (1, "AF", "Aven"), (2, "OG", "O" * 32)]
+    states += [(3, "LW", "Lorn"), (4, "JF", "Jorn"), (6, "GG", "Glim")]
+    listed = ["Ada", "Ada", "zo\N{LATIN SMALL LETTER E WITH ACUTE}", "MARA", " mara", "Quill"]
+    listed += [" ", None, TOO_LONG, "Nobody"]
     return [
         (schemas.STATE_NAMES, state),
         (schemas.NATIONAL_NAMES, national),
-        (schemas.ORIGIN_NAMES, [(name, "a meaning") for name in [*listed, TOO_LONG, "Nobody"]]),
+        (schemas.ORIGIN_NAMES, [(name, "a meaning") for name in listed]),
         (schemas.ORIGIN_UPDATES, updates + updates[::9]),
         (schemas.NAMES, names),
         (schemas.FACTS, [(2 * at + 5, *fact) for at, fact in enumerate(facts)]),
@@ -174,3 +179,10 @@ def write_table(folder, table, rows, files=1):
 def write_awkward_tables(folder):
     for table, rows in _row_tables() + _file_tables():
         write_table(folder, table, rows, files=3)
+
+
+def write_empty_tables(folder):
+    """Only the static dimensions have rows."""
+    static = (schemas.STATES, schemas.STATE_LIST, schemas.GENDERS)
+    for table, rows in _row_tables() + _file_tables():
+        write_table(folder, table, rows if table in static else [])

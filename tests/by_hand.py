@@ -7,8 +7,13 @@ import zipfile
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
+
+from starmart.analysis.consistency import consistency_report
+from starmart.expected_sql import expected_sql
+from starmart.schemas import STATE_NAMES
 from tests.awkward import md5
-from tests.helpers import table_rows
+from tests.helpers import arrow_table, table_rows
 
 MISSING = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan"}
 NEEDED = {
@@ -23,7 +28,7 @@ def landed(data_dir):
 
 
 def offered(data_dir):
-    """Each offered file's unpacked bytes, None for an unusable archive, and when it was published."""
+    """Each offered file's unpacked bytes, None for an unusable archive, and its published_at."""
     rows = table_rows(data_dir, "source_files")
     files = {name: (content, at) for name, content, at in rows if not name.endswith(".zip")}
     for name, content, at in rows:
@@ -36,7 +41,8 @@ def offered(data_dir):
 
 
 def supplied(data_dir):
-    return {name: content for name, (content, _) in offered(data_dir).items() if content is not None}
+    files = offered(data_dir)
+    return {name: content for name, (content, _) in files.items() if content is not None}
 
 
 def csv_records(content):
@@ -59,9 +65,10 @@ def accepted_records(files, prefix, needed):
 
 
 def stage_count_files(data_dir):
+    headings = NEEDED["StateNames"]
     return [
-        (source, name, row["Id"], row["Name"], row["Year"], row["Gender"], row.get(state), row["Count"])
-        for source, prefix, state in (("state", "StateNames", "State"), ("national", "NationalNames", None))
+        (source, name, *(row[key] if key in NEEDED[prefix] else None for key in headings))
+        for source, prefix in (("state", "StateNames"), ("national", "NationalNames"))
         for name, row in accepted_records(landed(data_dir), prefix, NEEDED[prefix])
     ]
 
@@ -88,7 +95,8 @@ def landed_file_audit(data_dir):
             header, *records = csv_records(content) or [[]]
             missing = ",".join(column for column in NEEDED[prefix] if column not in header)
             ragged = sum(len(record) != len(header) for record in records)
-            findings.append((name, missing, len(header), len(records), ragged, not (missing or ragged)))
+            is_sound = not (missing or ragged)
+            findings.append((name, missing, len(header), len(records), ragged, is_sound))
     return findings
 
 
@@ -141,6 +149,20 @@ def file_version_archive(data_dir):
     ]
 
 
+def file_version_restore(data_dir):
+    latest = landed(data_dir) | supplied(data_dir)
+    return [(name, md5(content), len(content)) for name, content in latest.items()]
+
+
+def landed_consistency_report(data_dir):
+    staged = stage_count_files(data_dir)
+    with duckdb.connect() as connection:
+        for source in ("state", "national"):
+            rows = [row[2:] for row in staged if row[0] == source]
+            connection.register(f"{source}_names", arrow_table(STATE_NAMES.columns, rows))
+        return connection.sql(expected_sql(consistency_report)).to_arrow_table()
+
+
 def files_to_warehouse(data_dir):
     def records(prefix):
         needed = [column for column in NEEDED[prefix] if column != "Id"]
@@ -241,6 +263,19 @@ def spelling_variant_groups(data_dir):
     ]
 
 
+def name_family_trends(data_dir):
+    family_of = {name: family for name, family, *_ in spelling_variant_groups(data_dir)}
+    groups = defaultdict(Counter)
+    for _, name, year, _, births in table_rows(data_dir, "national_names"):
+        if name in family_of and 1000 <= (year or 0) <= 9999 and (births or 0) > 0:
+            groups[family_of[name], year][name] += births
+    trends = []
+    for key, births in groups.items():
+        top = max(sorted(births), key=births.get)
+        trends.append((*key, births.total(), len(births), top, births[top] / births.total()))
+    return trends
+
+
 def origin_variant_reach(data_dir):
     members = table_rows(data_dir, "d_names")
     listed = {name for name, _ in table_rows(data_dir, "origin_names")}

@@ -5,7 +5,7 @@ import pytest
 
 from starmart.plans.warehouse import Warehouse
 from starmart.session import build_session
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +52,20 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, shuffling_spark, sample_dir, awkward_dir):
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, shuffling_spark, sample_dir, awkward_dir, empty_dir):
     """Sessions and folders to run queries with. Between them they take both kinds of join."""
-    return {"sample": (spark, sample_dir), "awkward": (shuffling_spark, awkward_dir)}
+    return {
+        "sample": (spark, sample_dir),
+        "awkward": (shuffling_spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
 
 @pytest.fixture(params=["sample", "awkward"])

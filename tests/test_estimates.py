@@ -82,7 +82,8 @@ def test_sample_is_fair_and_independent_of_row_order(dataset):
         for column in (0, 2, 4):
             some, every = (sorted(cell[column] for cell in group) for group in (drawn, population))
             for cut in set(every):
-                assert abs(bisect_left(some, cut) / len(some) - bisect_left(every, cut) / len(every)) <= 0.1
+                below = [bisect_left(values, cut) / len(values) for values in (some, every)]
+                assert abs(below[0] - below[1]) <= 0.1
 
     reordered = (rows.repartition(5, "births") for rows in read_sources(*dataset))
     assert_same_rows(estimates.sample_cells(*reordered), sample)

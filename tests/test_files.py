@@ -7,9 +7,9 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.cli import main
-from starmart.plans.file_history import ARCHIVED_BYTES, archive_versions
+from starmart.plans.file_history import ARCHIVED_BYTES, archive_versions, restore_versions
 from starmart.plans.landing import refresh_landing
 from starmart.plans.staging import REJECTED_RECORDS, SKIPPED_FILES, stage_files
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, RAW_STATE, SOURCE_FILES
@@ -19,19 +19,23 @@ from starmart.sources.layouts import STATE_FILES
 from starmart.sources.store import Store
 from starmart.sources.tables import read_tables
 from tests import by_hand
-from tests.awkward import STATE_HEADER, md5, zipped
+from tests.awkward import STATE_HEADER, md5
 from tests.helpers import assert_same_rows, frame, tuples
 
 
-@pytest.mark.parametrize("piece_records", [1, 3, 5000])
-def test_written_csv_is_read_back_exactly(spark, piece_records):
-    draw = random.Random(piece_records)
-    tokens = ["a", ",", '"', "\n", "\r\n", " ", "\\", "\N{GOTHIC LETTER AHSA}", "\N{LINE SEPARATOR}"]
+def written_csv(seed):
+    """Files of random records, and each record with its file's name and header."""
+    draw = random.Random(seed)
+    tokens = ["a", ",", '"', "\n", "\r\n", " ", "\\"]
+    tokens += ["\N{GOTHIC LETTER AHSA}", "\N{LINE SEPARATOR}"]
+
+    def field():
+        return "".join(draw.choices(tokens, k=draw.randrange(4)))
+
     files, expected = [], []
     for number in range(60):
         header, *records = [
-            ["".join(draw.choices(tokens, k=draw.randrange(4))) for _ in range(draw.randrange(1, 4))]
-            for _ in range(draw.randrange(1, 12))
+            [field() for _ in range(draw.randrange(1, 4))] for _ in range(draw.randrange(1, 12))
         ]
         records.append(['long, "quoted"\n' * 20_000] if number == 0 else ["last"])
         text, quoting = io.StringIO(), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -39,13 +43,41 @@ def test_written_csv_is_read_back_exactly(spark, piece_records):
         writer.writerows([header, *records])
         files.append((str(number), text.getvalue().encode(draw.choice(["utf-8", "utf-8-sig"]))))
         expected += [(str(number), header, record) for record in records]
+    return files, expected
+
+
+@pytest.mark.parametrize("piece_records", [1, 3, 5000])
+def test_written_csv_is_read_back_exactly(spark, piece_records):
+    files, expected = written_csv(piece_records)
     parsed = split_records(split_header(frame(spark, LANDED_FILES.columns, files)), piece_records)
     assert_same_rows(parsed.select("file_name", "header", "fields").dropna(), expected)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 100])
+def test_files_read_in_ranges_give_each_record_once(spark, tmp_path, range_bytes):
+    files, expected = written_csv(range_bytes)
+    files.append(("blank start", b'\xef\xbb\xbf\r\n\n"a\nb",c\n\n1,2'))
+    expected.append(("blank start", ["a\nb", "c"], ["1", "2"]))
+    folder = LandingFolder(str(tmp_path))
+    ranges = folder.read_csv(folder.fill(frame(spark, LANDED_FILES.columns, files)), range_bytes)
+    parsed = split_records(split_header(ranges))
+    assert_same_rows(parsed.select("file_name", "header", "fields").dropna(), expected)
+
+
+def test_large_file_is_shared_by_all_tasks_and_reported_once(spark, warehouse, tmp_path):
+    files = [("StateNames-1.csv", b"Id,Year\n" + b"1,2020\n" * 10_000)]
+    folder = LandingFolder(str(tmp_path / "landing"))
+    ranges = folder.read_csv(folder.fill(frame(spark, LANDED_FILES.columns, files)), 500)
+    per_task = ranges.groupBy(F.spark_partition_id()).agg(F.sum(F.length("file_bytes")))
+    assert max(size for _, size in tuples(per_task)) < len(files[0][1]) / 4
+    stage_files(warehouse, ranges, [STATE_FILES])
+    assert warehouse.read(SKIPPED_FILES).count() == 1
+
+
 def test_staging_quarantines_damage_and_replaces_in_full(spark, warehouse):
+    cut_off = STATE_HEADER + b'1,Ada,2020,F,AF,7\n2,Bo,20x,M,AF,7\n3,Bo,2020,M,AF,"7'
     files = [
-        ("StateNames-1.csv", STATE_HEADER + b'1,Ada,2020,F,AF,7\n2,Bo,20x,M,AF,7\n3,Bo,2020,M,AF,"7'),
+        ("StateNames-1.csv", cut_off),
         ("StateNames-2.csv", STATE_HEADER + b"4,Zo\xc3"),
         ("StateNames-3.csv", b"Id,Year,Gender,Count\n" + b"1,2020,F,7\n" * 3),
     ]
@@ -84,7 +116,7 @@ def test_landing_writes_files_inside_the_folder_and_leaves_valid_ones_alone(
     assert times == {name: (path / name).stat().st_mtime_ns for name in valid}
 
 
-def test_archive_keeps_each_version_once_across_deliveries(spark, warehouse):
+def test_archive_keeps_each_version_once_and_restores_any(spark, warehouse, tmp_path):
     def deliver(day, **files):
         offered = [(name, content, datetime(2024, 1, day)) for name, content in files.items()]
         return archive_versions(
@@ -96,28 +128,17 @@ def test_archive_keeps_each_version_once_across_deliveries(spark, warehouse):
     deliver(1, a=b"old", b=b"old")
     deliver(2, a=b"new", b=b"")
     index = deliver(3, a=b"old").selectExpr("file_name", "md5_hex", "day(first_seen)", "is_latest")
-    versions = [("a", b"old", 1, True), ("a", b"new", 2, False), ("b", b"old", 1, False), ("b", b"", 2, True)]
+    versions = [("a", b"old", 1, True), ("a", b"new", 2, False)]
+    versions += [("b", b"old", 1, False), ("b", b"", 2, True)]
     assert_same_rows(index, [(name, md5(content), *rest) for name, content, *rest in versions])
-    assert_same_rows(warehouse.read(ARCHIVED_BYTES).drop("md5_hex"), [version[:2] for version in versions])
-
-
-def test_command_line_loads_loose_files_and_answers_sql(spark, tmp_path):
-    delivery = tmp_path / "delivery"
-    delivery.mkdir()
-    state = STATE_HEADER + b"1,Ada,1910,F,NJ,7\n"
-    (delivery / "StateNames.csv.zip").write_bytes(zipped({"StateNames.csv": state}))
-    (delivery / "NationalNames.csv").write_text("Id,Name,Year,Gender,Count\n1,Ada,1880,F,9\n2,Ada,1910,F,20\n")
-    (delivery / "data.csv").write_text("Name\nAda\n")
-    (delivery / "hashes.txt").write_text(f"MD5 (output/StateNames.csv) = {md5(state)}\n")
-
-    stored = f"--warehouse={tmp_path}/warehouse"
-    main(["load-files", f"--delivery={delivery}", f"--landing={tmp_path}/landing", stored])
-    question = """
-        SELECT year(year_date), origin, state_long, births
-        FROM f_name_counts JOIN d_names USING (name_id) JOIN d_states USING (state_id)
-    """
-    main(["sql", question, stored, f"--out={tmp_path}/answer"])
-    assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/answer"),
-        [(1880, "Jewish", "anonymized", 9), (1910, "Jewish", "New Jersey", 7)],
-    )
+    stored = warehouse.read(ARCHIVED_BYTES).drop("md5_hex")
+    assert_same_rows(stored, [version[:2] for version in versions])
+
+    def restored(as_of):
+        path = tmp_path / "restored"
+        restore_versions(warehouse, LandingFolder(str(path)), as_of)
+        return {file.name: file.read_bytes() for file in path.iterdir()}
+
+    assert restored(datetime(2024, 1, 1, 12)) == {"a": b"old", "b": b"old"}
+    assert restored(datetime(2024, 1, 2)) == {"a": b"new", "b": b""}
+    assert restored(None) == {"a": b"old", "b": b""}

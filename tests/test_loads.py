@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from starmart.expected_sql import expected_sql
 from starmart.marts.adhoc import run_sql
 from starmart.marts.dashboard import Selection, select_births
 from starmart.plans import builds, corrections, names, national_load, origin_history, origins
+from starmart.plans.recovery import tidy_codes
 from starmart.plans.state_load import STATE_QUARANTINE, cell_guard, load_state_rows, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
 from starmart.quality import validation
@@ -18,22 +20,24 @@ from starmart.quality.audit import IntegrityError, find_orphans, require_resolve
 from starmart.schemas import (
     FACTS,
     NAMES,
+    NATIONAL_NAMES,
+    ORIGIN_NAMES,
     ORIGIN_UPDATES,
     RAW_STATE,
     STAGING_TABLES,
     STATE_LIST,
+    STATE_NAMES,
     STATES,
     SchemaError,
 )
 from starmart.sources.tables import read_table
 from starmart.star import Star
-from tests.helpers import Stopped, assert_same_rows, duck, stopping_at, table_rows, tuples
+from tests.helpers import Stopped, assert_same_rows, duck, frame, stopping_at, table_rows, tuples
 
 
 @pytest.fixture
 def loaded(warehouse, awkward_dir):
-    warehouse.adopt_from(awkward_dir)
-    return warehouse
+    return warehouse.starting_from(awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +76,7 @@ def test_restarted_first_build_gives_the_same_warehouse(spark, warehouse, raw, a
         builds.build(warehouse, raw, state_list)
     builds.build(reopened(warehouse), raw, state_list)
 
-    undisturbed = Warehouse.fresh(spark)
+    undisturbed = Warehouse(spark)
     builds.build(undisturbed, raw, state_list)
     assert contents(warehouse) == contents(undisturbed)
     assert not list(Path(undisturbed.root).glob("raw_*"))
@@ -105,7 +109,9 @@ def test_caller_can_change_or_veto_rows_before_staging(loaded, raw):
     with pytest.raises(ValueError, match="not today"):
         load_state_rows(loaded, raw.state, prepare=veto)
     assert not loaded.exists(RAW_STATE)
-    appended = load_state_rows(loaded, raw.state, prepare=lambda rows: rows.where("birth_year = 1990"))
+    appended = load_state_rows(
+        loaded, raw.state, prepare=lambda rows: rows.where("birth_year = 1990")
+    )
     assert tuples(appended.select("year_date").distinct()) == [(date(1990, 1, 1),)]
 
 
@@ -117,10 +123,14 @@ def test_new_members_keep_their_ids_and_inherit_no_orphans(loaded, raw, awkward_
     assert contents(loaded) == first
     assert set(table_rows(awkward_dir, NAMES.name)) < set(first[0])
     assert_same_rows(find_orphans(loaded.star()), orphans)
-    assert {name and len(name) for name, _ in tuples(loaded.read(names.REFUSED_NAMES))} == {None, 256}
+    refused = tuples(loaded.read(names.REFUSED_NAMES))
+    assert {name and len(name) for name, _ in refused} == {None, 256}
 
 
-@pytest.mark.parametrize("load", [national_load.load_national_rows, national_load.load_residuals])
+@pytest.mark.parametrize(
+    "load",
+    [national_load.load_national_rows, national_load.load_residuals, national_load.reverse_top_ups],
+)
 def test_national_loads_append_only_once(loaded, raw, load):
     before = loaded.read(FACTS).count()
     appended = load(loaded, raw.national).count()
@@ -128,11 +138,44 @@ def test_national_loads_append_only_once(loaded, raw, load):
     assert loaded.read(FACTS).count() == before + appended > before
 
 
+def test_late_state_rows_take_the_place_of_their_top_up(spark, warehouse):
+    def state_rows(*rows):
+        return frame(spark, STATE_NAMES.columns, rows)
+
+    def births_by_state():
+        facts = warehouse.star().view().where("gender = 'F'")
+        return dict(tuples(facts.groupBy("state_code").sum("births")))
+
+    national = frame(spark, NATIONAL_NAMES.columns, [(1, "Bo", 2000, "F", 20)])
+    listed = frame(spark, ORIGIN_NAMES.columns, [])
+    # This list lacks the anonymized state and holds a code twice.
+    states = frame(spark, STATE_LIST.columns, [(7, "AF", "Aven"), (8, "AF", "Aven again")])
+    first = builds.RawTables(state_rows((1, "Bo", 2000, "M", "AF", 9)), national, listed)
+    builds.build(warehouse, first, states)
+    assert births_by_state() == {"anonymized": 20}
+
+    star = warehouse.star()
+    tidy = partial(tidy_codes, states=star.states, genders=star.genders)
+    load_state_rows(warehouse, state_rows((2, "Bo", 2000, "f", " af", 8)), cell_guard, tidy)
+    assert births_by_state() == {"anonymized": 20, "AF": 8}
+    national_load.reverse_top_ups(warehouse, national)
+    assert births_by_state() == {"anonymized": 12, "AF": 8}
+
+
+def test_compaction_changes_no_row(loaded, raw):
+    load_state_rows(loaded, raw.state)
+    before = contents(loaded)
+    loaded.compact()
+    assert contents(reopened(loaded)) == before
+    assert loaded.part_count(FACTS) == loaded.part_count(NAMES) == 1
+
+
 def test_merging_a_release_again_changes_no_fact(loaded, raw):
     outcomes = tuples(corrections.merge_release(loaded, raw.state))
     merged = contents(loaded)
     assert len({fact[0] for fact in merged[1]}) == len(outcomes)
-    assert {(row[0], row[5]) for row in outcomes if row[0]} <= {(fact[0], fact[5]) for fact in merged[1]}
+    survivors = {(row[0], row[5]) for row in outcomes if row[0]}
+    assert survivors <= {(fact[0], fact[5]) for fact in merged[1]}
     again = corrections.merge_release(reopened(loaded), raw.state)
     assert_same_rows(again.select("outcome").distinct(), [("kept",), ("unchanged",)])
     assert contents(loaded) == merged
@@ -140,7 +183,8 @@ def test_merging_a_release_again_changes_no_fact(loaded, raw):
 
 def test_reload_writes_only_changed_years_and_keeps_other_facts(loaded, raw):
     others = tuples(loaded.read(FACTS).where("state_id = 0 OR state_id IS NULL OR name_id IS NULL"))
-    outcomes = dict(tuples(corrections.reload_changed_years(loaded, raw.state).select("birth_year", "outcome")))
+    verdicts = corrections.reload_changed_years(loaded, raw.state)
+    outcomes = dict(tuples(verdicts.select("birth_year", "outcome")))
     assert set(outcomes.values()) == {"new", "replaced", "unchanged", "kept"}
     written = list(Path(loaded.root, FACTS.name).glob("*/year_date=*"))
     assert {int(path.name.split("=")[1][:4]) for path in written} == {
@@ -148,6 +192,11 @@ def test_reload_writes_only_changed_years_and_keeps_other_facts(loaded, raw):
     }
     facts = tuples(loaded.read(FACTS))
     assert set(others) <= set(facts) and len({fact[0] for fact in facts}) == len(facts)
+    stored = loaded.star().dated().located().named().view()
+    assert_same_rows(
+        stored.groupBy("birth_year").agg(F.count("*"), F.sum("births")),
+        verdicts.select("birth_year", "facts_after", "births_after"),
+    )
 
     again = corrections.reload_changed_years(reopened(loaded), raw.state)
     assert_same_rows(again.select("outcome").distinct(), [("kept",), ("unchanged",)])
@@ -186,29 +235,33 @@ def test_warehouse_without_a_state_list_gets_the_united_states_once(warehouse):
     initialize(warehouse)
     states = sorted(tuples(warehouse.read(STATES)))
     assert len(states) == 52
-    assert (states[0][1], states[32], states[51][1]) == ("anonymized", (32, "NJ", "New Jersey"), "WY")
+    assert (states[0][1], states[51][1]) == ("anonymized", "WY")
+    assert states[32] == (32, "NJ", "New Jersey")
     assert tuples(initialize(reopened(warehouse)).select("outcome").distinct()) == [("unchanged",)]
 
 
 def test_validation_checks_columns_first_and_gives_a_verdict(loaded, raw):
     states = loaded.read(STATES)
+    mistyped = raw.state.withColumn("births", F.lit("7"))
     with pytest.raises(SchemaError, match="births should be bigint but is string"):
-        validation.validate_sources(raw.state.withColumn("births", F.lit("7")), raw.national, states)
+        validation.validate_sources(mistyped, raw.national, states)
     assert not validation.validate_sources(raw.state, raw.national, states).passed
 
     for _ in range(2):
         quarantine = validation.split_sources(loaded, raw.state, raw.national, states)
-    accepted = [loaded.read(table) for table in (validation.ACCEPTED_STATE, validation.ACCEPTED_NATIONAL)]
+    accepted = [loaded.read(validation.ACCEPTED_STATE), loaded.read(validation.ACCEPTED_NATIONAL)]
     assert validation.validate_sources(*accepted, states).passed
     for source, good, rows in zip(("state", "national"), accepted, raw):
-        assert_same_rows(good.union(quarantine.where(F.col("source") == source).select(*rows.columns)), rows)
+        bad = quarantine.where(F.col("source") == source).select(*rows.columns)
+        assert_same_rows(good.union(bad), rows)
 
 
 def test_sql_entry_point(spark, small_dir):
     star = Star.read(spark, small_dir)
     nothing = run_sql(star, "SELECT first_name FROM d_names WHERE name_id = :id", {"id": -1})
     assert nothing.columns == ["first_name"] and nothing.isEmpty()
-    assert run_sql(star, "CREATE OR REPLACE TEMP VIEW codes AS SELECT gender FROM d_genders").isEmpty()
+    statement = "CREATE OR REPLACE TEMP VIEW codes AS SELECT gender FROM d_genders"
+    assert run_sql(star, statement).isEmpty()
     assert run_sql(star, "SELECT * FROM codes").count() == 3
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         run_sql(star, "SELECT no_such_column FROM d_names")

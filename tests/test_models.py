@@ -157,14 +157,16 @@ def test_counts_with_two_extra_zeros_are_caught(spark, sample_dir):
     suspects = anomalies.rank_suspects(spoiled, national).toPandas().sort_values("place")
     assert (suspects.row_id == -1).sum() >= 0.95 * spoiled.where("row_id = -1").count()
     assert len(suspects) <= 0.01 * state.count()
-    assert suspects.place.tolist() == suspects.anomaly_score.rank(method="min", ascending=False).tolist()
+    ranks = suspects.anomaly_score.rank(method="min", ascending=False)
+    assert suspects.place.tolist() == ranks.tolist()
 
 
 @pytest.mark.parametrize("size", [0, 1])
 def test_models_cope_with_nothing_to_learn_from(spark, size):
     national = frame(spark, NATIONAL_NAMES.columns, [(1, "Bo", 2018, "M", 7)] * size)
     state = frame(spark, STATE_NAMES.columns, [(1, "Bo", 2018, "M", "AF", 7)] * size)
-    assert [row[4] for row in tuples(forecast.forecast_births(national, 2019))] == pytest.approx([7] * size)
+    forecasts = [row[4] for row in tuples(forecast.forecast_births(national, 2019))]
+    assert forecasts == pytest.approx([7] * size)
     assert spelling.guess_genders(national).count() == size
     assert tuples(curves.generations(national)) == [("Bo", 7, 0)] * size
     assert anomalies.rank_suspects(state, national, threshold=0).count() == size

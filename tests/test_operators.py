@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.functions.text import one_edit_patterns
+from starmart.functions.text import edit_pattern, edit_steps
 from starmart.operators import heavy_hitters
 from starmart.operators.constraints import bad_primary_keys
 from starmart.operators.graphs import connected_components, nearest_seeds
@@ -101,7 +101,8 @@ def test_nearest_seed_is_the_smallest_on_a_tie(spark):
     chain = [(node, clique) for clique in range(6) for node in (clique, clique + 1)]
     memberships = frame(spark, {"node": "bigint", "clique": "bigint"}, [*chain, (20, 9), (21, 9)])
     seeds = frame(spark, {"seed": "bigint"}, [(0,), (6,), (30,)])
-    expected = [(node, 0, node) for node in range(4)] + [(4, 6, 2), (5, 6, 1), (6, 6, 0), (30, 30, 0)]
+    expected = [(node, 0, node) for node in range(4)]
+    expected += [(4, 6, 2), (5, 6, 1), (6, 6, 0), (30, 30, 0)]
     assert_same_rows(nearest_seeds(memberships, seeds), expected)
 
 
@@ -115,7 +116,8 @@ def test_texts_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):
     alphabet = "1:\N{GOTHIC LETTER AHSA}"
     texts = ["".join(letters) for size in range(4) for letters in product(alphabet, repeat=size)]
     rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
-    patterns = dict(tuples(rows.select("text", one_edit_patterns(F.col("text")))))
+    fitted = F.transform(edit_steps(rows.text), lambda step: edit_pattern(rows.text, step))
+    patterns = dict(tuples(rows.select("text", fitted)))
     for one, other in combinations(texts, 2):
         assert bool(set(patterns[one]) & set(patterns[other])) == (distance(one, other) == 1)
 
@@ -137,7 +139,10 @@ def test_heavy_hitter_estimates_keep_their_bound(spark, monkeypatch):
 
 
 def sparse_vectors(spark, matrix):
-    rows = [(str(at), np.flatnonzero(row).tolist(), row[row > 0].tolist()) for at, row in enumerate(matrix)]
+    rows = [
+        (str(at), np.flatnonzero(row).tolist(), row[row > 0].tolist())
+        for at, row in enumerate(matrix)
+    ]
     return spark.createDataFrame(rows, "id string, axes array<int>, weights array<double>")
 
 

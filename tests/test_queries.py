@@ -25,14 +25,34 @@ OPEN_RESULTS = {
 SURROGATE_KEYS = {"fact_id", "name_id"}
 
 
+def assert_as_defined(query, actual, data_dir):
+    """Compare a result with the query's SQL or its version by hand. New ids need only be unique."""
+    if sql := expected_sql(query):
+        expected = duck(data_dir, sql)
+        assert actual.column_names == expected.column_names
+    elif sql := expected_sql(query, "_without_ids"):
+        expected = duck(data_dir, sql)
+        (key,) = set(actual.column_names) - set(expected.column_names)
+        assert key in SURROGATE_KEYS and actual[key].null_count == 0
+        is_foreign = key == "name_id" and "year_date" in actual.column_names
+        owners = len(actual["first_name"].unique()) if is_foreign else len(actual)
+        assert len(actual[key].unique()) == owners
+        actual = actual.drop_columns(key)
+    else:
+        expected = getattr(by_hand, query.__name__)(data_dir)
+    assert len(expected) > 0
+    assert_same_rows(actual, expected)
+
+
 @pytest.fixture(scope="module")
 def results(request, datasets):
-    """The selected cases' results. Small queries mostly wait for planning, so several run at once."""
+    """The selected cases' results. Small queries mostly wait for planning, so four run at once."""
 
     def run(name, data):
         return QUERIES[name](*datasets[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -41,19 +61,11 @@ def results(request, datasets):
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - OPEN_RESULTS))
 def test_query_matches_its_second_definition(results, datasets, name, data):
-    actual, data_dir = results[name, data].result(), datasets[data][1]
-    if sql := expected_sql(QUERIES[name]):
-        expected = duck(data_dir, sql)
-        assert actual.column_names == expected.column_names
-    elif sql := expected_sql(QUERIES[name], "_without_ids"):
-        expected = duck(data_dir, sql)
-        (key,) = set(actual.column_names) - set(expected.column_names)
-        assert key in SURROGATE_KEYS and actual[key].null_count == 0
-        is_foreign = key == "name_id" and "year_date" in actual.column_names
-        owners = len(actual["first_name"].unique()) if is_foreign else len(actual)
-        assert len(actual[key].unique()) == owners
-        actual = actual.drop_columns(key)
-    else:
-        expected = getattr(by_hand, name)(data_dir)
-    assert len(expected) > 0
-    assert_same_rows(actual, expected)
+    assert_as_defined(QUERIES[name], results[name, data].result(), datasets[data][1])
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_copes_with_empty_tables(results, datasets, name, data):
+    sql = expected_sql(QUERIES[name])
+    assert_same_rows(results[name, data].result(), duck(datasets[data][1], sql) if sql else [])

@@ -53,7 +53,7 @@ def test_table_can_be_replaced_from_itself_while_old_frames_stay(spark, store):
 @pytest.mark.parametrize("write", [Store.append, Store.replace])
 def test_failed_write_raises_and_leaves_the_old_version(spark, store, write):
     store.append(NUMBERS, spark.range(2))
-    failing = spark.range(8, numPartitions=4).selectExpr("if(id = 7, raise_error('stop'), id) AS id")
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('stop'), id) AS id")
     with pytest.raises(Exception, match="stop"):
         write(store, NUMBERS, failing)
     assert numbers(Store(spark, store.root)) == [0, 1]
@@ -112,6 +112,15 @@ def test_vacuum_keeps_the_live_version(spark, store):
     assert numbers(store) == [0, 1, 2]
 
 
+def test_reopened_store_finds_the_newest_version_and_lists_the_leftovers(spark, store):
+    for size in range(12):
+        store.replace(NUMBERS, spark.range(size, numPartitions=1))
+        assert Store(spark, store.root).read(NUMBERS).count() == size
+    (live,) = store.read(NUMBERS).inputFiles()
+    unused = {str(file.parent) for file in data_files(store) if not live.endswith(file.name)}
+    assert Store(spark, store.root).leftovers() == sorted(unused) and len(unused) == 11
+
+
 def test_published_file_is_never_overwritten(spark, tmp_path):
     files, path = FileSystem(spark, str(tmp_path)), str(tmp_path / "version")
     files.publish_text(path, "first")

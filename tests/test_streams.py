@@ -101,7 +101,8 @@ def test_origin_statements(warehouse, awkward_dir, deliver):
 def test_state_files(warehouse, awkward_dir, deliver):
     deliver(files.follow_state_files, schemas.LANDED_FILES, stop_at=schemas.RAW_STATE)
     assert_same_rows(warehouse.read(files.INGESTED_TOTALS), by_hand.stream_file_ingest(awkward_dir))
-    staged = [(*row[2:], row[1]) for row in by_hand.stage_count_files(awkward_dir) if row[0] == "state"]
+    records = by_hand.stage_count_files(awkward_dir)
+    staged = [(*row[2:], row[1]) for row in records if row[0] == "state"]
     assert_same_rows(warehouse.read(schemas.RAW_STATE), staged)
 
 
