@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, countable
-from starmart.operators.sizing import broadcast_if_small
+from starmart.operators.keys import with_static_id
 
 CELL = ["first_name", "gender", "birth_year"]
 
@@ -73,6 +73,6 @@ def births_per(rows: DataFrame, *by: str | Column) -> DataFrame:
 
 
 def in_known_states(state: DataFrame, states: DataFrame) -> DataFrame:
-    """The countable state rows whose state_code the dimension holds."""
-    located = state.where(countable() & F.isnotnull("state_code"))
-    return located.join(broadcast_if_small(states), "state_code", "left_semi")
+    """The state rows whose state_code the dimension holds."""
+    located = with_static_id(state, states, "state_code", "state_id")
+    return located.where("state_id IS NOT NULL").drop("state_id")

@@ -40,8 +40,9 @@ class ConsistencyAnalysis:
     def of_files(cls, files: DataFrame) -> ConsistencyAnalysis:
         """Analyse the well-formed records of state and national CSV files, before any load."""
         layouts = (STATE_FILES, NATIONAL_FILES)
-        records = parse_files(files, layouts).where("problem IS NULL")
-        records = materialize(records.select("source", *STATE_NAMES.columns))
+        parsed = parse_files(files, layouts).select("source", "problem", *STATE_NAMES.columns)
+        # Filtering only after the write keeps Spark from parsing each record again for the filter.
+        records = materialize(parsed).where("problem IS NULL")
         state, national = (records.where(F.col("source") == one.source) for one in layouts)
         return cls(STATE_NAMES.conform(state), NATIONAL_NAMES.conform(national))
 

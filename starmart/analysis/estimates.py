@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL, shared_cells, size_band
+from starmart.analysis.cells import CELL, in_known_states, shared_cells, size_band
 from starmart.functions.rules import countable, decade_start, usable_year
 from starmart.operators.heavy_hitters import estimate_weights
-from starmart.operators.sizing import broadcast_if_small
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import STATE_NAMES, STATES, Table
 from starmart.sources.store import Store
@@ -32,8 +31,8 @@ def sketch_names(state: DataFrame, states: DataFrame) -> DataFrame:
     Names are hashed first, since the sketch would pass over an empty one.
     """
     return (
-        state.where(F.col("first_name").isNotNull() & usable_year())
-        .join(broadcast_if_small(states), "state_code", "left_semi")
+        in_known_states(state, states)
+        .where(F.col("first_name").isNotNull() & usable_year())
         .groupBy("state_code", decade_start().alias("decade_start"))
         .agg(F.hll_sketch_agg(F.xxhash64("first_name"), SKETCH_BITS).alias("sketch"))
     )

@@ -15,31 +15,14 @@ from starmart.analysis.cells import births_per, in_known_states
 from starmart.functions.measures import grand_total
 from starmart.functions.rules import countable, decade_start
 from starmart.operators.ranking import top_per_group
-from starmart.schemas import STATE_NAMES, STATES, Table
-from starmart.sources.tables import literal_rows, read_tables
-
-# The state dimension is static. One beyond this size is taken for a mistake, not laid out.
-MAX_STATES = 1_000
-_POSITIONS = Table("state_positions", {"position": "int", "state_code": "string"})
-
-
-def state_codes(states: DataFrame) -> list[str]:
-    """The codes of the state dimension, in code point order."""
-    codes = states.select("state_code").limit(MAX_STATES + 1).collect()
-    if len(codes) > MAX_STATES:
-        raise ValueError(f"the state dimension has more than {MAX_STATES} members")
-    return sorted({code for (code,) in codes})
-
-
-def with_state_position(rows: DataFrame, codes: list[str]) -> DataFrame:
-    """The rows of the given states, with the `position` of their code in the list."""
-    positions = literal_rows(rows.sparkSession, _POSITIONS, enumerate(codes))
-    return rows.join(F.broadcast(positions), "state_code")
+from starmart.schemas import STATE_NAMES, STATES
+from starmart.sources.tables import read_tables
+from starmart.states import state_codes, with_state_position
 
 
 def signature_names(state: DataFrame, states: DataFrame, places: int = 10) -> DataFrame:
     """The names that each state gives most in excess of what its size suggests."""
-    sums = births_per(in_known_states(state, states), "first_name", "state_code")
+    sums = births_per(in_known_states(state, states).where(countable()), "first_name", "state_code")
     state_totals = sums.groupBy("state_code").agg(F.sum("births").alias("state_total"))
     state_totals = state_totals.withColumn("all_births", grand_total(state_totals, "state_total"))
 
@@ -71,8 +54,9 @@ def spread(state: DataFrame, states: DataFrame) -> DataFrame:
     year, states_in_year = F.col("birth_year"), F.col("states_in_year")
     in_state = Window.partitionBy("first_name", "state_code")
     first_and_largest = F.struct(year, -F.col("births"), "state_code")
+    rows = in_known_states(state, states).where(countable())
     return (
-        births_per(in_known_states(state, states), "first_name", "birth_year", "state_code")
+        births_per(rows, "first_name", "birth_year", "state_code")
         .repartition("first_name")
         .withColumns(
             {

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analysis.cells import CELL, keyed, side_by_side, sum_sides
-from starmart.analysis.geography import state_codes, with_state_position
 from starmart.concurrency import together
+from starmart.functions.bitsets import holds, set_of
 from starmart.functions.measures import or_zero
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import spread_out
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES
+from starmart.sources.literals import literal
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables
+from starmart.states import state_codes, with_state_position
 
 
 def _reported(state: DataFrame, state_count: int) -> DataFrame:
@@ -31,13 +33,9 @@ def _gaps(state: DataFrame, national: DataFrame, state_count: int) -> DataFrame:
 
     A cell's reporting states are gathered as a bit set, which combines before the shuffle.
     """
-    words = (
-        f"bit_or(if(position DIV 64 = {word}, shiftleft(1L, position % 64), 0))"
-        for word in range(state_count // 64 + 1)
-    )
-    reporting = F.expr(f"array({', '.join(words)})").alias("reporting")
+    reporting = set_of("position", state_count).alias("reporting")
     gap = or_zero("national_births") - or_zero("state_births")
-    is_silent = "getbit(reporting[at DIV 64], at % 64) = 0"
+    is_silent = f"NOT {holds('reporting', 'at')}"
     return (
         sum_sides(side_by_side(state, national), CELL, reporting)
         .where(gap > 0)
@@ -90,7 +88,7 @@ def allocate_hidden_births(
     for _ in range(iterations):
         years = materialize(_share_out(gaps, years))
     return (
-        years.withColumn("codes", F.lit(codes))
+        years.withColumn("codes", literal(codes, "array<string>"))
         .select("birth_year", F.inline(F.arrays_zip("codes", "reported", "hidden")))
         .toDF("birth_year", "state_code", "reported_births", "hidden_births")
         .where("reported_births > 0")

@@ -124,11 +124,11 @@ def name_family_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_births(variant_families(state, national), national)
 
 
-def origin_variant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_variant_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The members that are listed or are spelling variants of a listed name."""
-    return reach_of_list(*read_tables(spark, data_dir, NAMES, ORIGIN_NAMES))
+    return reach_of_list(*read_tables(spark, data_dir, NAMES, ORIGIN_NAMES, root=root))
 
 
-def origin_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_near_misses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The members that the origin list just misses."""
-    return near_misses(*read_tables(spark, data_dir, NAMES, ORIGIN_NAMES, FACTS))
+    return near_misses(*read_tables(spark, data_dir, NAMES, ORIGIN_NAMES, FACTS, root=root))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analysis.consistency import ConsistencyAnalysis
 from starmart.catalog import queries
-from starmart.marts.adhoc import run_sql
-from starmart.marts.dashboard import CUBE, EXTRACT, publish_cube, publish_extract
-from starmart.plans.builds import Folders, RawTables, load_delivery, refresh
+from starmart.marts.adhoc import query_store
+from starmart.marts.dashboard import Selection, select_births
+from starmart.marts.publication import publish_dashboard
+from starmart.plans.builds import DeliveryError, Folders, RawTables, load_delivery, refresh
 from starmart.plans.staging import stored_row_counts
 from starmart.plans.state_load import cell_guard, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
@@ -49,7 +50,11 @@ def _emit_findings(findings: DataFrame, args: argparse.Namespace) -> None:
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land, verify, stage and load a publisher's files."""
     folders = Folders(args.delivery, args.landing, args.warehouse)
-    _emit(stored_row_counts(load_delivery(spark, folders, GUARDS[args.guard]), STAR_TABLES), args)
+    try:
+        warehouse = load_delivery(spark, folders, GUARDS[args.guard], args.strict)
+    except DeliveryError as error:
+        raise SystemExit(f"nothing was loaded: {error}") from error
+    _emit(stored_row_counts(warehouse, STAR_TABLES), args)
 
 
 def _load_tables(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,11 +81,9 @@ def _consistency(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the dashboard's extract and cube."""
-    warehouse = Warehouse(spark, args.warehouse)
-    publish_extract(warehouse, warehouse.star())
-    publish_cube(warehouse, warehouse.star())
-    _emit(stored_row_counts(warehouse, (EXTRACT, CUBE)), args)
+    """Replace the dashboard's tables, and print the folder that holds each."""
+    for name, folder in publish_dashboard(Warehouse(spark, args.warehouse)).items():
+        print(f"{name:28}{folder}")
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,12 +99,26 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over a warehouse's star."""
-    _emit(run_sql(Warehouse(spark, args.warehouse).star(), args.text), args)
+    """Run SQL over a warehouse's tables."""
+    _emit(query_store(Warehouse(spark, args.warehouse), args.text), args)
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a warehouse's tables with their columns."""
+    for table in Warehouse(spark, args.warehouse).tables():
+        print(f"{table.name:28}{table.ddl}")
+
+
+def _select(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the births that pass the dashboard's filters."""
+    selection = Selection(args.states, args.name, args.genders, args.years, args.origins)
+    _emit(select_births(Warehouse(spark, args.warehouse).star(), selection), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named job over a data folder."""
+    """Run a named job over a data folder, a warehouse or both."""
+    if not (args.data or args.warehouse):
+        raise SystemExit("give --data, --warehouse or both")
     job = queries()[args.name]
     settings = {}
     for option, parameter in JOB_OPTIONS.items():
@@ -109,7 +126,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             if parameter not in inspect.signature(job).parameters:
                 raise SystemExit(f"{args.name} takes no --{option}")
             settings[parameter] = value
-    _emit(job(spark, args.data, **settings), args)
+    _emit(job(spark, args.data or args.warehouse, **settings), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,20 +144,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    for load in (
-        command("load-files", _load_files, "delivery", "landing", "warehouse"),
-        command("load-tables", _load_tables, "data", "warehouse"),
-    ):
+    load_files = command("load-files", _load_files, "delivery", "landing", "warehouse")
+    load_files.add_argument("--strict", action="store_true", help="load nothing if a file is bad")
+    for load in (load_files, command("load-tables", _load_tables, "data", "warehouse")):
         load.add_argument("--guard", choices=GUARDS, default="year", help="what counts as loaded")
     command("validate", _validate, "data")
     command("consistency", _consistency, "data")
-    command("publish", _publish, "warehouse")
+    command("publish", _publish, "warehouse", emits=False)
     command("audit", _audit, "warehouse")
     command("compact", _compact, "warehouse", emits=False)
     command("sql", _sql, "warehouse").add_argument("text")
-    run = command("run", _run, "data")
+    command("tables", _tables, "warehouse", emits=False)
+    select = command("select", _select, "warehouse")
+    for dimension in ("states", "genders", "origins"):
+        select.add_argument(f"--{dimension}", nargs="+", metavar="VALUE")
+    select.add_argument("--name", metavar="PATTERN", help="regular expression to find in the name")
+    select.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    run = command("run", _run)
     run.add_argument("name", choices=sorted(queries()), metavar="name")
-    run.add_argument("--warehouse", metavar="FOLDER", help="where the job keeps its tables")
+    run.add_argument("--data", metavar="FOLDER", help="where the input tables are")
+    run.add_argument("--warehouse", metavar="FOLDER", help="where the stored tables are")
     run.add_argument("--landing", metavar="FOLDER", help="where the job keeps landed files")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in '1 minute'")
     return parser

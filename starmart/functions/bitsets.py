@@ -1,0 +1,31 @@
+"""Sets of small numbers, held as arrays of 64-bit words.
+
+Unlike `collect_set`, their aggregates have a fixed width, so they combine in generated code.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _gather(word_value: Callable[[int], str], size: int) -> Column:
+    words = (f"bit_or({word_value(word)})" for word in range(size // 64 + 1))
+    return F.expr(f"array({', '.join(words)})")
+
+
+def set_of(number: str, size: int) -> Column:
+    """Aggregate a column of numbers below `size` into a set. Nulls are left out."""
+    return _gather(lambda word: f"if({number} DIV 64 = {word}, 1L << {number} % 64, 0)", size)
+
+
+def union_of(sets: str, size: int) -> Column:
+    """Aggregate a column of sets into one."""
+    return _gather(lambda word: f"{sets}[{word}]", size)
+
+
+def holds(bit_set: str, number: str | int) -> str:
+    """The SQL condition that a set holds a number."""
+    return f"getbit({bit_set}[{number} DIV 64], {number} % 64) = 1"

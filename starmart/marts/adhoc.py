@@ -1,4 +1,4 @@
-"""Run an analyst's own SQL over the star."""
+"""Run an analyst's own SQL over the warehouse."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import STAR_TABLES
+from starmart.sources.store import Store
 from starmart.star import Star
 
 # Facts are summed per member first, so that a heavy member brings few rows into the join.
@@ -29,18 +29,32 @@ GROUP BY origin, gender
 """
 
 
-def run_sql(star: Star, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run one SQL statement, with the star's tables as read-only views under their own names.
+def run_sql(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    text: str,
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run one SQL statement, with the tables as read-only views under the given names.
 
     `parameters` fills `:name` markers. An empty result keeps its columns, a statement that returns
     no rows runs at once, and errors reach the caller.
     """
-    for table, rows in zip(STAR_TABLES, star):
+    for name, rows in tables.items():
         # Spark lets INSERT write through a view of bare files, but not through a projection.
-        table.conform(rows).createOrReplaceTempView(table.name)
-    return star.facts.sparkSession.sql(text, dict(parameters or {}))
+        rows.select(rows.columns).createOrReplaceTempView(name)
+    return spark.sql(text, dict(parameters or {}))
 
 
-def sql_report(spark: SparkSession, data_dir: str, text: str = MEMBERS_BY_ORIGIN) -> DataFrame:
-    """Run SQL over the folder's star; by default, a summary by origin and gender."""
-    return run_sql(Star.read(spark, data_dir), text)
+def query_store(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL over any of a store's tables: the star, quarantines, reports and marts."""
+    # Opening a table lists its files, so only those that the text may name are opened.
+    named = [table for table in store.tables() if table.name in text.lower()]
+    return run_sql(store.spark, {one.name: store.read(one) for one in named}, text, parameters)
+
+
+def sql_report(
+    spark: SparkSession, data_dir: str, root: str | None = None, text: str = MEMBERS_BY_ORIGIN
+) -> DataFrame:
+    """Run SQL over the star; by default, a summary by origin and gender."""
+    return run_sql(spark, Star.read(spark, data_dir, root).by_name(), text)

@@ -1,4 +1,4 @@
-"""The tables behind the dashboard: its extract, its cube, and answers to a selection."""
+"""The rows behind the dashboard: its extract, and answers to a selection."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.cubes import distinct_cube
+from starmart.operators.sizing import broadcast_if_small, with_true_size
+from starmart.plans.warehouse import Warehouse
 from starmart.schemas import Table
 from starmart.seeds import ANONYMIZED_STATE, LISTED_ORIGIN
-from starmart.sources.store import Store
 from starmart.star import Star
 
 EXTRACT = Table(
@@ -27,18 +27,7 @@ EXTRACT = Table(
         "birth_year": "bigint",
         "births": "bigint",
     },
-)
-CUBE = Table(
-    "dashboard_cube",
-    {
-        "rolled_up": "bigint",
-        "state_code": "string",
-        "gender": "string",
-        "origin": "string",
-        "birth_year": "bigint",
-        "births": "bigint",
-        "names_used": "bigint",
-    },
+    partition_by="birth_year",
 )
 
 
@@ -68,7 +57,8 @@ OPENING_SELECTION = Selection(
 def select_births(star: Star, selection: Selection) -> DataFrame:
     """Births per state, name, gender and year that pass the selection.
 
-    Each filter is applied to its own table before the joins, so years prune stored partitions.
+    Each filter is applied to its own table before the joins. So years prune stored partitions, and
+    no fact is shuffled for the join if the selected names turn out few.
     """
     star = star.dated()
     if selection.state_codes is not None:
@@ -84,47 +74,31 @@ def select_births(star: Star, selection: Selection) -> DataFrame:
         start = F.make_date(F.lit(first), F.lit(1), F.lit(1))
         end = F.make_date(F.lit(last), F.lit(12), F.lit(31))
         star = star.where(facts=F.col("year_date").between(start, end))
+    facts = star.facts.join(broadcast_if_small(star.states), "state_id", "left_semi")
     return (
-        star.view()
+        star._replace(facts=facts, names=with_true_size(star.names))
+        .view()
         .groupBy("state_code", "first_name", "gender", "birth_year", "state_long")
         .agg(F.sum("births").alias("births"))
     )
 
 
-def cube_births(star: Star) -> DataFrame:
-    """Births and distinct names for all 16 combinations of state, gender, origin and year.
-
-    `rolled_up` tells which columns are summed over: 8 state, 4 gender, 2 origin, 1 year.
-    """
-    filters = ["state_code", "gender", "origin", "birth_year"]
-    cube = distinct_cube(star.dated().view(), filters, "first_name", "births")
-    return cube.withColumnRenamed("items", "names_used")
-
-
-def publish_extract(store: Store, star: Star) -> DataFrame:
+def publish_extract(warehouse: Warehouse) -> DataFrame:
     """Replace the flat table that the dashboard reads. Until that is done, the old one stands."""
-    store.replace(EXTRACT, star.view())
-    return store.read(EXTRACT)
-
-
-def publish_cube(store: Store, star: Star) -> DataFrame:
-    """Replace the stored cube. Until that is done, the old one stands."""
-    store.replace(CUBE, cube_births(star))
-    return store.read(CUBE)
+    warehouse.replace(EXTRACT, warehouse.star().view().hint("rebalance", "birth_year"))
+    return warehouse.read(EXTRACT)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the star as one flat table, and return it."""
-    return publish_extract(Store(spark, root), Star.read(spark, data_dir))
-
-
-def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the totals for every combination of filters, and return them."""
-    return publish_cube(Store(spark, root), Star.read(spark, data_dir))
+    """Publish the star as one flat table, partitioned by year, and return it."""
+    return publish_extract(Warehouse(spark, root).starting_from(data_dir))
 
 
 def star_slice(
-    spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    selection: Selection = OPENING_SELECTION,
 ) -> DataFrame:
     """Answer a dashboard selection, by default the one that the dashboard opens with."""
-    return select_births(Star.read(spark, data_dir), selection)
+    return select_births(Star.read(spark, data_dir, root), selection)

@@ -60,16 +60,16 @@ def listed_share(star: Star, listed: DataFrame) -> DataFrame:
     )
 
 
-def births_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def births_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Newborns per state and year."""
-    return state_births(Star.read(spark, data_dir))
+    return state_births(Star.read(spark, data_dir, root))
 
 
-def top_names_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_names_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The three most given names of each state, year and gender."""
-    return state_favourites(Star.read(spark, data_dir))
+    return state_favourites(Star.read(spark, data_dir, root))
 
 
-def origin_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_share_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How common the names of the origin list are, per state and decade."""
-    return listed_share(Star.read(spark, data_dir), read_table(spark, data_dir, ORIGIN_NAMES))
+    return listed_share(Star.read(spark, data_dir, root), read_table(spark, data_dir, ORIGIN_NAMES))

@@ -91,16 +91,16 @@ def gapless_series(star: Star) -> DataFrame:
     )
 
 
-def births_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def births_over_time(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Yearly births and names in use."""
-    return yearly_births(Star.read(spark, data_dir))
+    return yearly_births(Star.read(spark, data_dir, root))
 
 
-def trending_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each year's ten most given names, and how they did the year before."""
-    return yearly_leaders(Star.read(spark, data_dir))
+    return yearly_leaders(Star.read(spark, data_dir, root))
 
 
-def name_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_time_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A gapless yearly series for every name and gender."""
-    return gapless_series(Star.read(spark, data_dir))
+    return gapless_series(Star.read(spark, data_dir, root))

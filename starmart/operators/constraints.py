@@ -44,12 +44,6 @@ def with_has_member(rows: DataFrame, dimension: DataFrame, key: str) -> DataFram
     return tested.withColumn("has_member", F.coalesce("has_member", otherwise))
 
 
-def orphans(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Rows whose foreign key is set but absent from the dimension."""
-    tested = with_has_member(rows.where(F.isnotnull(key)), dimension, key)
-    return tested.where("NOT has_member").drop("has_member")
-
-
 def too_long(column: str, limit: int) -> Column:
     """True for text of more than `limit` characters."""
     return F.length(column) > limit

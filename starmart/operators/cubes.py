@@ -1,29 +1,29 @@
-"""A cube with exact distinct counts that shuffles each item once, not once per grouping."""
+"""A cube per item that shuffles each item once, not once per grouping."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_cube(rows: DataFrame, dimensions: Sequence[str], item: str, measure: str) -> DataFrame:
-    """For every grouping by a few dimensions: the sum of `measure` and the distinct `items`.
+def cube_per_item(
+    rows: DataFrame, item: str, dimensions: Sequence[str], merge: Column
+) -> DataFrame:
+    """One row for each item in each group of each grouping, so counting rows counts distinct items.
 
-    `rolled_up` is the grouping id. Rows are summed to one per item and cell, which bounds even the
-    heaviest item by the size of the cube, and are then partitioned by item. From there on, the
-    dimensions are rolled up one after the other within the tasks, so name the widest first.
+    `rolled_up` is the grouping id, and `merge` aggregates a column into one of the same name.
+    The rows are partitioned by item, so aggregate a heavy item's rows first. The dimensions are
+    then rolled up within the tasks, from the last to the first, so name the widest last.
     """
-    summed = F.sum(measure).alias(measure)
-    cells = rows.groupBy(item, *dimensions).agg(summed).repartition(item)
-    cells = cells.withColumn("rolled_up", F.lit(0).cast("bigint"))
-    for dimension in dimensions:
+    cells = rows.repartition(item).withColumn("rolled_up", F.lit(0).cast("bigint"))
+    for bit, dimension in enumerate(reversed(dimensions)):
         cells = (
-            cells.withColumn("_over_all", F.explode(F.lit([0, 1])))
+            cells.withColumn("_over_all", F.explode(F.lit([0, 1 << bit])))
             .withColumn(dimension, F.when(F.col("_over_all") == 0, F.col(dimension)))
-            .withColumn("rolled_up", F.expr("2 * rolled_up + _over_all"))
+            .withColumn("rolled_up", F.expr("rolled_up + _over_all"))
             .groupBy(item, "rolled_up", *dimensions)
-            .agg(summed)
+            .agg(merge)
         )
-    return cells.groupBy("rolled_up", *dimensions).agg(summed, F.count(item).alias("items"))
+    return cells

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import grand_total
 from starmart.operators.sizing import fits_broadcast, shuffle_partitions
+from starmart.sources.scratch import materialize
 
 # Hot keys are found from this fraction of the rows. It steers the spread, never the result.
 KEY_PROBE_FRACTION = 0.01
@@ -36,18 +38,34 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], probe_fraction: float) -> DataFrame:
-    """The keys that are too frequent for one task, with the number of `_salts` that each needs.
+def reusable_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` for a result that is read more than once. It is stored if it takes a shuffle."""
+    joined = lookup(rows, table, on, how)
+    return joined if fits_broadcast(table) else materialize(joined)
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str], probe_fraction: float) -> dict[int, int]:
+    """The hashes of the keys that are too frequent for one task, and the salts that each needs.
 
     Shares add up to one, so there are fewer than partitions / HOT_PARTITION_SHARE of them.
-    They are fetched once, so that both sides of a join see the same list.
+    Null keys count too: they match nothing, but outer joins still shuffle them.
     """
-    spark = rows.sparkSession
-    slots = shuffle_partitions(spark) / HOT_PARTITION_SHARE
-    seen = rows.select(*keys).sample(probe_fraction, seed=0).groupBy(*keys).count()
-    salts = F.ceil(F.col("count") / grand_total(seen, "count") * slots).cast("int")
-    hot = seen.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    slots = shuffle_partitions(rows.sparkSession) / HOT_PARTITION_SHARE
+    probed = rows.select(*keys).sample(probe_fraction, seed=0)
+    seen = probed.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    salts = F.ceil(F.col("count") / grand_total(seen, "count") * slots)
+    return dict(seen.select("hash", salts.alias("salts")).where("salts > 1").collect())
+
+
+def _salt_count(hot: Mapping[int, int], tasks: int) -> Column:
+    """The salts for `_hash`. Rounded up to powers of two, they take few set lookups to find."""
+    tiers = defaultdict(list)
+    for key_hash, salts in hot.items():
+        tiers[min(1 << (salts - 1).bit_length(), tasks)].append(f"{key_hash}L")
+    cases = (f"WHEN _hash IN ({', '.join(tier)}) THEN {salts}" for salts, tier in tiers.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def salted_join(
@@ -64,32 +82,34 @@ def salted_join(
     instead of being hashed, so no two of them meet again.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys, probe_fraction)
-    if hot.isEmpty():
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides to hash alike")
+    hot = hot_hashes(rows, keys, probe_fraction)
+    if not hot:
         return rows.join(table, keys, how)
 
     tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(tasks))
-    task = ((F.pmod(F.xxhash64(*keys), F.lit(tasks)) + F.col("_salt")) % tasks).cast("int")
-
-    def placed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_task", task).drop("_salt").repartitionById(tasks, "_task")
-
-    # Null keys match nothing, but outer joins still shuffle them. Structs let them be found as hot.
-    hot_structs = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), "_salts"))
-    dealt = placed(
-        rows.join(hot_structs, F.struct(*keys) == F.col("_hot"), "left")
-        .withColumn("_salt", F.spark_partition_id() % salts)
-        .drop("_hot", "_salts")
-    )
+    salts = _salt_count(hot, tasks)
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        task = F.expr(f"int((pmod(_hash, {tasks}) + _salt) % {tasks})")
+        tagged = side.withColumn("_salt", salt).withColumn("_task", task)
+        return tagged.drop("_hash", "_salt").repartitionById(tasks, "_task")
+
+    one_salt = F.spark_partition_id() % salts
     each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = placed(table.join(F.broadcast(hot), keys, "left").withColumn("_salt", each_salt))
+    on = [*keys, "_task"]
     if how != "full":
-        return dealt.join(copies, [*keys, "_task"], how).drop("_task", "_salts")
-    # A hot key has rows, so copies of its table row that met none of them are not unmatched.
+        return placed(rows, one_salt).join(placed(table, each_salt), on, how).drop("_task")
+
+    # A copy that meets no row doesn't show that its key has none. Hot keys are checked apart.
+    hot_keys = rows.where(salts > 1).select(keys).distinct()
+    unmatched = table.where(salts > 1).join(hot_keys, keys, "left_anti").drop("_hash")
     return (
-        dealt.withColumn("_is_row", F.lit(True))
-        .join(copies, [*keys, "_task"], how)
-        .where("_is_row OR _salts IS NULL")
-        .drop("_task", "_salts", "_is_row")
+        placed(rows.withColumn("_is_row", F.lit(True)), one_salt)
+        .join(placed(table.withColumn("_is_copy", salts > 1), each_salt), on, how)
+        .where("_is_row OR NOT _is_copy")
+        .drop("_task", "_is_row", "_is_copy")
+        .unionByName(unmatched, allowMissingColumns=True)
     )

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
+from starmart.sources.literals import literal
+
 BUCKET_BITS = 14
+# Up to this many members, searching a literal map is faster than a broadcast join on text.
+MAX_INLINE_MEMBERS = 128
 
 
 def with_dense_ids(members: DataFrame, natural_key: str, id_column: str, after: int) -> DataFrame:
@@ -14,15 +19,13 @@ def with_dense_ids(members: DataFrame, natural_key: str, id_column: str, after:
     sizes meet in one task and are broadcast.
     """
     bucket = F.shiftrightunsigned(F.xxhash64(natural_key), 64 - BUCKET_BITS)
-    bucketed = members.withColumn("_bucket", bucket)
-    start = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count") + after
-    starts = bucketed.groupBy("_bucket").count().select("_bucket", start.alias("_start"))
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key))
-    return (
-        bucketed.withColumn("_position", position)
-        .join(F.broadcast(starts), "_bucket")
-        .select((F.col("_start") + F.col("_position")).alias(id_column), *members.columns)
-    )
+    numbered = members.withColumn("_bucket", bucket).withColumn("_position", position)
+    sizes = numbered.groupBy("_bucket").agg(F.max("_position").alias("size"))
+    start = F.sum("size").over(Window.orderBy("_bucket")) - F.col("size") + after
+    starts = F.broadcast(sizes.select("_bucket", start.alias("_start")))
+    member_id = (F.col("_start") + F.col("_position")).alias(id_column)
+    return numbered.join(starts, "_bucket").select(member_id, *members.columns)
 
 
 def sparse_id(after: int) -> Column:
@@ -37,3 +40,16 @@ def lowest_ids(dimension: DataFrame, natural_key: str, id_column: str) -> DataFr
     """The one id that each natural key resolves to, so that a key held twice doubles no row."""
     keyed = dimension.where(F.isnotnull(natural_key))
     return keyed.groupBy(natural_key).agg(F.min(id_column).alias(id_column))
+
+
+def with_static_id(rows: DataFrame, dimension: DataFrame, code: str, id_column: str) -> DataFrame:
+    """Add the lowest id that a static dimension has for the text in `code`, null if it has none.
+
+    A few members are written into the plan as a map. More are joined like any other dimension.
+    """
+    known = dimension.where(F.isnotnull(code)).select(code, id_column)
+    members = known.orderBy(F.desc(id_column)).limit(MAX_INLINE_MEMBERS + 1).collect()
+    if len(members) > MAX_INLINE_MEMBERS:
+        return lookup(rows, lowest_ids(dimension, code, id_column), code, "left")
+    ids = literal(dict(members), "map<string, bigint>")
+    return rows.withColumn(id_column, F.try_element_at(ids, code))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialize
+
 STATIC_TABLE_BYTES = 1 << 20
 
 
@@ -22,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store a selection from large tables, so that a join can tell how small it has turned out."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table that shouldn't grow with the data for broadcast, unless it turns out large."""
     return F.broadcast(table) if scanned_bytes(table) <= STATIC_TABLE_BYTES else table

@@ -15,12 +15,13 @@ from starmart.concurrency import together
 from starmart.functions.measures import total
 from starmart.functions.rules import fails, usable_name, usable_year
 from starmart.operators.joins import lookup
-from starmart.plans.landing import refresh_landing
+from starmart.plans.landing import FAILURES, refresh_landing
 from starmart.plans.national_load import top_up
 from starmart.plans.origins import mark_origins
-from starmart.plans.staging import drop_staging, stage, stage_files
+from starmart.plans.staging import SKIPPED_FILES, drop_staging, stage, stage_files
 from starmart.plans.state_load import Guard, load_staged_rows, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
+from starmart.progress import step
 from starmart.quality.audit import require_resolved_ids
 from starmart.schemas import (
     FACTS,
@@ -45,6 +46,10 @@ from starmart.star import Star
 LOAD_LAYOUTS = tuple(layout.not_needing("row_id") for layout in ALL_LAYOUTS)
 
 
+class DeliveryError(RuntimeError):
+    """A delivery has files that cannot be trusted or read."""
+
+
 class RawTables(NamedTuple):
     state: DataFrame
     national: DataFrame
@@ -68,16 +73,20 @@ class Folders(NamedTuple):
 
 
 def _stage_tables(warehouse: Warehouse, raw: RawTables) -> None:
-    pairs = zip(STAGING_TABLES, raw)
-    together(warehouse.spark, *(partial(stage, warehouse, table, rows) for table, rows in pairs))
+    writes = (partial(stage, warehouse, table, rows) for table, rows in zip(STAGING_TABLES, raw))
+    with step(warehouse.spark, "stage the raw tables"):
+        together(warehouse.spark, *writes)
 
 
 def _load_staged(warehouse: Warehouse, guard: Guard, is_top_up: Column | None = None) -> None:
     """State rows go first: they make the members, and their facts decide what needs a top-up."""
-    load_staged_rows(warehouse, warehouse.read(RAW_STATE), guard)
-    names = warehouse.read(NAMES).where(usable_name())
-    top_up(warehouse, warehouse.read(RAW_NATIONAL), names, is_top_up)
-    mark_origins(warehouse, warehouse.read(RAW_ORIGINS))
+    with step(warehouse.spark, "load the state rows"):
+        load_staged_rows(warehouse, warehouse.read(RAW_STATE), guard)
+    with step(warehouse.spark, "top up from the national rows"):
+        names = warehouse.read(NAMES).where(usable_name())
+        top_up(warehouse, warehouse.read(RAW_NATIONAL), names, is_top_up)
+    with step(warehouse.spark, "mark the origins"):
+        mark_origins(warehouse, warehouse.read(RAW_ORIGINS))
     drop_staging(warehouse)
 
 
@@ -100,27 +109,44 @@ def build(warehouse: Warehouse, raw: RawTables, state_list: DataFrame) -> None:
         lambda: _stage_tables(warehouse, raw),
     )
     _load_staged(warehouse, year_guard, _from_national_source())
-    require_resolved_ids(warehouse.star())
+    with step(warehouse.spark, "check the facts' ids"):
+        require_resolved_ids(warehouse.star())
+
 
+def _require_none(files: DataFrame, fault: str) -> None:
+    if count := files.count():
+        raise DeliveryError(f"{count} files {fault}, such as {files.first().file_name}")
 
-def load_delivery(spark: SparkSession, folders: Folders, guard: Guard = year_guard) -> Warehouse:
+
+def load_delivery(
+    spark: SparkSession, folders: Folders, guard: Guard = year_guard, strict: bool = False
+) -> Warehouse:
     """Land, verify, stage and load a delivery, creating the warehouse if there is none.
 
     Files that fail their checksum still load and unusable archives don't; both are listed in the
     table landing_report. Records without a usable name or year go to quarantine_records.
+
+    Under the year guard, a file that is left out now stays out of its years for good. With
+    `strict`, any failed, unusable or incomplete file raises `DeliveryError` before a row loads.
     """
     delivery = read_delivery(spark, folders.delivery)
     landing = LandingFolder(folders.landing or new_folder(spark, "landing"))
     warehouse = Warehouse(spark, folders.warehouse)
-    report, _ = together(
-        spark,
-        lambda: refresh_landing(warehouse, landing, delivery.files, delivery.manifest),
-        lambda: initialize(warehouse, delivery.states),
-    )
-    lacks_year = (F.col("source") != ORIGIN_FILES.source) & fails(usable_year())
-    refuse = F.when(fails(usable_name()), "bad_name").when(lacks_year, "bad_year")
-    files = landing.read_csv(report.where("status != 'bad_archive'"))
-    stage_files(warehouse, files, LOAD_LAYOUTS, refuse)
+    with step(spark, "land the files"):
+        report, _ = together(
+            spark,
+            lambda: refresh_landing(warehouse, landing, delivery.files, delivery.manifest),
+            lambda: initialize(warehouse, delivery.states),
+        )
+        if strict:
+            _require_none(report.where(F.col("status").isin(*FAILURES)), "did not land validly")
+    with step(spark, "stage the files"):
+        lacks_year = (F.col("source") != ORIGIN_FILES.source) & fails(usable_year())
+        refuse = F.when(fails(usable_name()), "bad_name").when(lacks_year, "bad_year")
+        files = landing.read_csv(report.where("status != 'bad_archive'"))
+        stage_files(warehouse, files, LOAD_LAYOUTS, refuse)
+        if strict:
+            _require_none(warehouse.read(SKIPPED_FILES), "lack needed columns")
     _load_staged(warehouse, guard, _from_national_source())
     return warehouse
 

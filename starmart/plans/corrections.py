@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starmart.concurrency import together
 from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import usable_year
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, reusable_lookup
 from starmart.operators.sizing import broadcast_if_small
-from starmart.plans.state_load import CELL, as_facts, loadable, with_first_name
+from starmart.plans.state_load import CELL, as_facts, screen, with_first_name
 from starmart.plans.warehouse import Warehouse
+from starmart.plans.years import born_in, dated_at_start_of, dated_in, delivered_years
 from starmart.schemas import FACTS, NAMES, STATE_NAMES
 from starmart.seeds import ANONYMIZED_STATE_ID
 from starmart.sources.scratch import materialize
@@ -21,6 +22,10 @@ from starmart.star import Star
 YEARLY_CELL = ["birth_year", "first_name", "gender_id", "state_id"]
 
 
+def _loadable(rows: DataFrame, star: Star) -> DataFrame:
+    return screen(rows, star.states, star.genders).loadable
+
+
 def _spoken_for(star: Star) -> Star:
     """The part of the star that a state release speaks for: dated, named, and in a real state."""
     return star.where(facts=F.isnotnull("year_date")).located().named()
@@ -38,7 +43,7 @@ def diff_release(rows: DataFrame, star: Star) -> DataFrame:
     loaded = _spoken_for(star)
     # Usable years are 9,000 at most.
     years = loaded.checked().where("resolve").select("birth_year").distinct().where(usable_year())
-    release = loadable(rows, star.states, star.genders).join(F.broadcast(years), "birth_year")
+    release = _loadable(rows, star).join(F.broadcast(years), "birth_year")
     is_new, old, new = F.col("is_new"), F.col("old_births"), F.col("new_births")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("corrected")
     return (
@@ -56,22 +61,11 @@ def diff_release(rows: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Upsert a release, so that each of its cells is held by one fact with the cell's sum.
-
-    A cell's oldest fact takes the sum and its further facts are deleted. Returns all facts
-    afterwards as 'unchanged', 'updated', 'inserted', or 'kept' if the release lacks their cell.
-    """
-    star = warehouse.star()
-    facts, _ = together(
-        warehouse.spark,
-        lambda: materialize(with_first_name(star.facts, star.names, "left")),
-        lambda: warehouse.add_names(rows),
-    )
+def _merged(facts: DataFrame, release: DataFrame, names: DataFrame) -> DataFrame:
+    """Facts that have their first_name, once the release's cells are upserted, with `outcome`."""
     no_number = F.lit(None).cast("bigint")
     cells = materialize(
-        loadable(rows, star.states, star.genders)
-        .select(*CELL, or_zero("births").alias("births"), no_number.alias("fact_id"))
+        release.select(*CELL, or_zero("births").alias("births"), no_number.alias("fact_id"))
         .union(facts.select(*CELL, no_number, "fact_id"))
         .groupBy(*CELL)
         .agg(F.sum("births").alias("new_births"), F.min("fact_id").alias("oldest_id"))
@@ -87,37 +81,61 @@ def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         .where("oldest_id IS NULL OR oldest_id = fact_id")
         .withColumns({"outcome": outcome, "births": F.coalesce("new_births", "births")})
     )
-    inserted = as_facts(cells.where("oldest_id IS NULL"), warehouse.read(NAMES)).withColumns(
+    inserted = as_facts(cells.where("oldest_id IS NULL"), names).withColumns(
         {"outcome": F.lit("inserted"), "births": F.col("new_births")}
     )
-    merged = materialize(
-        surviving.unionByName(inserted, allowMissingColumns=True).drop("new_births", "oldest_id")
+    return surviving.unionByName(inserted, allowMissingColumns=True).drop("new_births", "oldest_id")
+
+
+def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Upsert a release, so that each of its cells is held by one fact with the cell's sum.
+
+    A cell's oldest fact takes the sum and its further facts are deleted. Only the release's years
+    are rewritten, all in one step. Returns all facts afterwards as 'unchanged', 'updated',
+    'inserted', or 'kept' if the release lacks their cell.
+    """
+    star = warehouse.star()
+    years, release, _ = together(
+        warehouse.spark,
+        lambda: delivered_years(rows),
+        lambda: _loadable(rows, star),
+        lambda: warehouse.add_names(rows),
     )
-    warehouse.replace(FACTS, warehouse.laid_out(merged))
-    return merged.select(F.col("fact_id").alias("old_fact_id"), *CELL, "births", "outcome")
+    in_release = dated_at_start_of(years)
+    names = star.names.select("name_id", "first_name")
+    touched = reusable_lookup(star.facts.where(in_release), names, "name_id", "left")
+    merged = materialize(_merged(touched, release, warehouse.read(NAMES)))
+    warehouse.replace_where(FACTS, in_release, warehouse.laid_out(merged))
+
+    untouched = with_first_name(star.facts.where(f"({in_release}) IS NOT TRUE"), names, "left")
+    facts = merged.unionByName(untouched.withColumn("outcome", F.lit("kept")))
+    return facts.select(F.col("fact_id").alias("old_fact_id"), *CELL, "births", "outcome")
 
 
 def _compare_years(facts: DataFrame, release: DataFrame) -> DataFrame:
-    """Compare facts and rows as multisets: each year's outcome, and what a reload leaves in it."""
-    is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
-    delivered = F.sum(new) > 0
+    """Compare facts and rows as multisets: each year's outcome, and what a reload leaves in it.
+
+    A year's checksum is the sum of its rows' 64-bit hashes. It counts repeats and ignores order,
+    so the comparison shuffles no rows.
+    """
+    is_new = F.col("is_new")
+    old, new = F.count_if(~is_new), F.count_if(is_new)
+    row_hash = F.xxhash64(*YEARLY_CELL, "births").cast("decimal(28, 0)")
+    checksums_agree = F.sum(F.when(is_new, row_hash)) == F.sum(F.when(~is_new, row_hash))
     outcome = (
-        F.when(F.sum(old) == 0, "new")
-        .when(~delivered, "kept")
-        .when(F.every(old == new), "unchanged")
+        F.when(old == 0, "new")
+        .when(new == 0, "kept")
+        .when((old == new) & checksums_agree, "unchanged")
         .otherwise("replaced")
     )
-    births = F.when(delivered, total("new_births")).otherwise(total("old_births"))
+    births = F.when(new > 0, total("births", is_new)).otherwise(total("births"))
     return (
         _old_and_new(facts, release)
-        .groupBy(*YEARLY_CELL, "births")
-        .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
-        .withColumns({"old_births": old * F.col("births"), "new_births": new * F.col("births")})
         .groupBy("birth_year")
         .agg(
             outcome.alias("outcome"),
-            F.sum(old).alias("facts_before"),
-            F.when(delivered, F.sum(new)).otherwise(F.sum(old)).alias("facts_after"),
+            old.alias("facts_before"),
+            F.when(new > 0, new).otherwise(old).alias("facts_after"),
             births.alias("births_after"),
         )
     )
@@ -132,27 +150,23 @@ def reload_changed_years(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """
     star = warehouse.star()
     loaded = _spoken_for(star)
-    located = F.col("state_id") != ANONYMIZED_STATE_ID
-    release = loadable(rows, star.states, star.genders).where(located)
+    release = _loadable(rows, star).where(F.col("state_id") != ANONYMIZED_STATE_ID)
     verdicts, _ = together(
         warehouse.spark,
         lambda: materialize(_compare_years(loaded.view(), release)),
         lambda: warehouse.add_names(rows),
     )
-    # These are years with loadable rows, so there are 9,000 at most.
-    stale = verdicts.where("outcome IN ('new', 'replaced')").select("birth_year").collect()
-    if stale:
-        in_stale_year = f"year(year_date) IN ({', '.join(str(year) for (year,) in sorted(stale))})"
-        staying = loaded.where(facts=F.expr(in_stale_year)).checked().where("NOT resolve")
-        arriving = as_facts(release.where(in_stale_year), warehouse.read(NAMES))
+    if stale := delivered_years(verdicts.where("outcome IN ('new', 'replaced')")):
+        staying = loaded.where(facts=dated_in(stale)).checked().where("NOT resolve")
+        arriving = as_facts(release.where(born_in(stale)), warehouse.read(NAMES))
         rewritten = FACTS.conform(staying).unionByName(arriving, allowMissingColumns=True)
-        warehouse.replace_where(FACTS, in_stale_year, warehouse.laid_out(rewritten))
+        warehouse.replace_where(FACTS, dated_in(stale), warehouse.laid_out(rewritten))
     return verdicts
 
 
-def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_diff(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """What the state source changes, cell by cell, in the years that are loaded."""
-    return diff_release(read_table(spark, data_dir, STATE_NAMES), Star.read(spark, data_dir))
+    return diff_release(read_table(spark, data_dir, STATE_NAMES), Star.read(spark, data_dir, root))
 
 
 def fact_correction_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

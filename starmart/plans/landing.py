@@ -14,9 +14,10 @@ from starmart.sources.delivery import read_delivery
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import ORIGIN_FILES
+from starmart.sources.literals import no_rows
 from starmart.sources.scratch import materialize, new_folder, scratch_scope
 from starmart.sources.store import Store
-from starmart.sources.tables import no_rows, read_table
+from starmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +58,13 @@ def refresh_landing(
     hash_invalid  the file landed but the manifest doesn't vouch for it
     bad_archive   the archive is unreadable or lacks the file; any earlier copy stays
     """
-    offered = offers(source_files)
     status = (
         F.when(~F.col("landed"), "bad_archive")
         .when(_has_checksum() & ~F.col("is_current"), "hash_invalid")
         .otherwise("fetched")
     )
     with scratch_scope(store.spark):
+        offered = offers(source_files)
         skipped = _valid_copies(folder, offered, manifest)
         fetched = materialize(folder.land(offered.join(skipped, "file_name", "left_anti")))
         verified = verify(fetched, manifest).withColumn("status", status)

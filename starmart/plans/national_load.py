@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from starmart.concurrency import together
 from starmart.functions.measures import total
 from starmart.functions.rules import fails, national_gender_id, usable_year, year_date
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, reusable_lookup
+from starmart.operators.sizing import with_true_size
 from starmart.plans.staging import Prepare, stage
 from starmart.plans.warehouse import Warehouse, member_ids
+from starmart.plans.years import dated_at_start_of, delivered_years
 from starmart.schemas import FACTS, NAMES, NATIONAL_NAMES, RAW_NATIONAL
 from starmart.seeds import ANONYMIZED_STATE_ID
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import read_as_stored, read_table
 
 NATIONAL_QUARANTINE = RAW_NATIONAL.derive("quarantine_national_rows", problem="string")
 CELL = ["name_id", "year_date", "gender_id"]
 
 
-def _national_sums(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The births of members in usable years, per cell; null where all of them are null."""
-    dated = rows.where(usable_year()).select(
-        "first_name",
-        year_date().alias("year_date"),
-        national_gender_id().alias("gender_id"),
-        "births",
-    )
-    return lookup(dated, members, "first_name").groupBy(*CELL).agg(F.sum("births").alias("births"))
+def _national_sums(rows: DataFrame) -> DataFrame:
+    """The births of rows with a name_id and a usable year, per cell; null if all of them are."""
+    cell = ["name_id", year_date().alias("year_date"), national_gender_id().alias("gender_id")]
+    usable = rows.where(usable_year() & F.isnotnull("name_id"))
+    return usable.groupBy(cell).agg(F.sum("births").alias("births"))
+
+
+def _facts_of_same_years(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    return warehouse.read(FACTS).where(dated_at_start_of(delivered_years(rows)))
 
 
 def _anonymized(cells: DataFrame) -> DataFrame:
@@ -36,10 +38,9 @@ def _anonymized(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"state_id": state_id, "source": F.lit("national")})
 
 
-def _refused(rows: DataFrame, members: DataFrame) -> DataFrame:
+def _refused(rows: DataFrame) -> DataFrame:
     problem = F.when(fails(usable_year()), "bad_year").when(F.isnull("name_id"), "no_member")
-    screened = lookup(rows, members, "first_name", "left").withColumn("problem", problem)
-    return screened.where("problem IS NOT NULL")
+    return rows.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
 def top_up(
@@ -53,22 +54,32 @@ def top_up(
     """
     if is_top_up is None:
         is_top_up = F.col("state_id") == ANONYMIZED_STATE_ID
-    members = member_ids(names)
-    covered = warehouse.read(FACTS).where(F.isnotnull("births") | is_top_up)
-    missing = _national_sums(rows, members).join(covered.select(CELL).distinct(), CELL, "left_anti")
-    together(
-        warehouse.spark,
-        lambda: warehouse.replace(NATIONAL_QUARANTINE, _refused(rows, members)),
-        lambda: warehouse.append_facts(_anonymized(missing)),
-    )
+
+    def append_missing(matched: DataFrame) -> None:
+        facts = _facts_of_same_years(warehouse, rows)
+        covered = facts.where(F.isnotnull("births") | is_top_up).select(CELL).distinct()
+        missing = _national_sums(matched).join(covered, CELL, "left_anti")
+        warehouse.append_facts(_anonymized(missing))
+
+    with scratch_scope(warehouse.spark):
+        matched = reusable_lookup(rows, member_ids(names), "first_name", "left")
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace(NATIONAL_QUARANTINE, _refused(matched)),
+            lambda: append_missing(matched),
+        )
 
 
 def load_national_rows(
     warehouse: Warehouse, rows: DataFrame, prepare: Prepare | None = None
 ) -> DataFrame:
     """Stage national rows, top the warehouse up from them, and return the appended facts."""
-    last_old_id = warehouse.last_id(FACTS)
-    top_up(warehouse, stage(warehouse, RAW_NATIONAL, rows, prepare), warehouse.read(NAMES))
+    staged, last_old_id = together(
+        warehouse.spark,
+        lambda: stage(warehouse, RAW_NATIONAL, rows, prepare),
+        lambda: warehouse.last_id(FACTS),
+    )
+    top_up(warehouse, staged, warehouse.read(NAMES))
     return warehouse.facts_after(last_old_id).select(*CELL, "state_id", "births", "fact_id")
 
 
@@ -80,13 +91,13 @@ def _balances(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """
     names = warehouse.read(NAMES)
     members = member_ids(names)
-    doubles = materialize(
+    doubles = with_true_size(
         lookup(names, members.withColumnRenamed("name_id", "lowest_id"), "first_name")
         .where("name_id != lowest_id")
         .select("name_id", "lowest_id")
     )
     loaded = (
-        lookup(warehouse.read(FACTS), doubles, "name_id", "left")
+        lookup(_facts_of_same_years(warehouse, rows), doubles, "name_id", "left")
         .groupBy(F.coalesce("lowest_id", "name_id").alias("name_id"), "year_date", "gender_id")
         .agg(
             total("births").alias("loaded_births"),
@@ -94,7 +105,7 @@ def _balances(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         )
     )
     return (
-        _national_sums(rows, members)
+        _national_sums(lookup(rows, members, "first_name"))
         .withColumnRenamed("births", "national_births")
         .join(loaded, CELL, "left")
         .fillna(0, ["national_births", "loaded_births", "topup_births"])

@@ -123,6 +123,9 @@ def origin_history(spark: SparkSession, data_dir: str, root: str | None = None)
     return merge_into_history(Store(spark, root), read_table(spark, data_dir, ORIGIN_UPDATES))
 
 
-def births_by_origin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def births_by_origin_as_of(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Yearly births by the origin that each name had at the time."""
-    return births_by_origin_then(*read_tables(spark, data_dir, FACTS, NAMES, ORIGIN_UPDATES))
+    tables = read_tables(spark, data_dir, FACTS, NAMES, ORIGIN_UPDATES, root=root)
+    return births_by_origin_then(*tables)

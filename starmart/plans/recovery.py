@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import PADDING
 from starmart.operators.sizing import broadcast_if_small
-from starmart.plans.state_load import loadable, refused
+from starmart.plans.state_load import screen
 from starmart.schemas import GENDERS, STATE_NAMES, STATES
 from starmart.sources.tables import read_tables
 
@@ -37,9 +37,10 @@ def tidy_codes(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFr
 
 def recoverable_rows(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
     """The refused rows that load once their codes are tidied, with the `problem` that they had."""
-    tidied = tidy_codes(refused(rows, states, genders), states, genders)
-    columns = [*STATE_NAMES.columns, "problem"]
-    return loadable(tidied.select(columns), states, genders).select(columns)
+    refused = screen(rows, states, genders).refused
+    tidied = tidy_codes(refused.selectExpr(*STATE_NAMES.columns, "problem AS had"), states, genders)
+    recovered = screen(tidied, states, genders).loadable
+    return recovered.selectExpr(*STATE_NAMES.columns, "had AS problem")
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.measures import total
-from starmart.functions.rules import (
-    FIRST_YEAR,
-    LAST_YEAR,
-    fails,
-    usable_name,
-    usable_year,
-    year_date,
-)
+from starmart.functions.rules import fails, usable_name, usable_year, year_date, year_of_date
 from starmart.operators.joins import lookup
-from starmart.operators.keys import lowest_ids
-from starmart.operators.sizing import broadcast_if_small
+from starmart.operators.keys import with_static_id
 from starmart.plans.staging import Prepare, stage
 from starmart.plans.warehouse import Warehouse, member_ids
+from starmart.plans.years import born_in, dated_at_start_of, delivered_years, loaded_years
 from starmart.schemas import FACTS, NAMES, RAW_STATE, STATE_NAMES
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import read_as_stored, read_table
@@ -35,35 +29,33 @@ CELL = ["first_name", "year_date", "gender_id", "state_id"]
 Guard = Callable[[DataFrame, Star], DataFrame]
 
 
-def _with_keys(rows: DataFrame, states: DataFrame, genders: DataFrame, how: str) -> DataFrame:
-    state_ids = broadcast_if_small(lowest_ids(states, "state_code", "state_id"))
-    gender_ids = broadcast_if_small(lowest_ids(genders, "gender", "gender_id"))
-    return (
-        rows.join(state_ids, "state_code", how)
-        .join(gender_ids, "gender", how)
-        .withColumn("year_date", year_date())
-    )
+class Screened(NamedTuple):
+    """State rows with year_date, gender_id, state_id and the first `problem` to keep them out."""
 
+    rows: DataFrame
 
-def loadable(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
-    """The state rows that can become facts, with their year_date, gender_id and state_id."""
-    return _with_keys(rows.where(usable_name() & usable_year()), states, genders, "inner")
+    @property
+    def loadable(self) -> DataFrame:
+        return self.rows.where("problem IS NULL").drop("problem")
 
+    @property
+    def refused(self) -> DataFrame:
+        return self.rows.where("problem IS NOT NULL")
 
-def screened(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
-    """All state rows, with their keys and the first `problem`, if any, that keeps them out."""
+
+def screen(rows: DataFrame, states: DataFrame, genders: DataFrame) -> Screened:
+    """Resolve the static keys of state rows, and find out which rows can become facts."""
     problem = (
         F.when(fails(usable_name()), "bad_name")
         .when(fails(usable_year()), "bad_year")
         .when(F.col("state_id").isNull(), "unknown_state")
         .when(F.col("gender_id").isNull(), "unknown_gender")
     )
-    return _with_keys(rows, states, genders, "left").withColumn("problem", problem)
-
-
-def refused(rows: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
-    """The state rows that cannot become facts, with their `problem`."""
-    return screened(rows, states, genders).where("problem IS NOT NULL")
+    return Screened(
+        rows.transform(with_static_id, states, "state_code", "state_id")
+        .transform(with_static_id, genders, "gender", "gender_id")
+        .withColumns({"year_date": year_date(), "problem": problem})
+    )
 
 
 def as_facts(rows: DataFrame, names: DataFrame) -> DataFrame:
@@ -75,24 +67,20 @@ def with_first_name(facts: DataFrame, names: DataFrame, how: str = "inner") -> D
     return lookup(facts, names.select("name_id", "first_name"), "name_id", how)
 
 
-def _loaded_dates(star: Star) -> DataFrame:
-    """The dates that have facts and that a state row could have: one per usable year at most."""
-    possible = (F.dayofyear("year_date") == 1) & F.year("year_date").between(FIRST_YEAR, LAST_YEAR)
-    return F.broadcast(star.facts.select("year_date").distinct().where(possible))
-
-
-def _loaded_cells(star: Star) -> DataFrame:
-    return with_first_name(star.facts, star.names).select(*CELL).distinct()
-
-
 def year_guard(rows: DataFrame, star: Star) -> DataFrame:
     """Keep the years that have no fact at all. It is cheap, but late rows never get in."""
-    return rows.join(_loaded_dates(star), "year_date", "left_anti")
+    return rows.where(f"NOT {born_in(loaded_years(star.facts))}")
 
 
 def cell_guard(rows: DataFrame, star: Star) -> DataFrame:
-    """Keep the cells that have no fact. That lets late rows in and finishes partly loaded years."""
-    return materialize(lookup(rows, _loaded_cells(star), CELL, "left_anti"))
+    """Keep the cells that have no fact. That lets late rows in and finishes partly loaded years.
+
+    Only years that have both rows and facts are compared cell by cell.
+    """
+    years = loaded_years(star.facts) & delivered_years(rows)
+    facts = with_first_name(star.facts.where(dated_at_start_of(years)), star.names)
+    late = lookup(rows.where(born_in(years)), facts.select(CELL).distinct(), CELL, "left_anti")
+    return rows.where(f"NOT {born_in(years)}").unionByName(materialize(late))
 
 
 def load_staged_rows(warehouse: Warehouse, rows: DataFrame, guard: Guard = year_guard) -> None:
@@ -101,11 +89,12 @@ def load_staged_rows(warehouse: Warehouse, rows: DataFrame, guard: Guard = year_
     The facts are appended all at once and last, so running it again after a stop is safe.
     """
     star = warehouse.star()
+    screened = screen(rows, star.states, star.genders)
     with scratch_scope(warehouse.spark):
         pending, *_ = together(
             warehouse.spark,
-            lambda: guard(loadable(rows, star.states, star.genders), star),
-            lambda: warehouse.replace(STATE_QUARANTINE, refused(rows, star.states, star.genders)),
+            lambda: guard(screened.loadable.select(*CELL, "birth_year", "births", "row_id"), star),
+            lambda: warehouse.replace(STATE_QUARANTINE, screened.refused),
             lambda: warehouse.add_names(rows),
         )
         warehouse.append_facts(as_facts(pending, warehouse.read(NAMES)))
@@ -115,8 +104,12 @@ def load_state_rows(
     warehouse: Warehouse, rows: DataFrame, guard: Guard = year_guard, prepare: Prepare | None = None
 ) -> DataFrame:
     """Stage and load state rows, and return the appended facts with their names."""
-    last_old_id = warehouse.last_id(FACTS)
-    load_staged_rows(warehouse, stage(warehouse, RAW_STATE, rows, prepare), guard)
+    staged, last_old_id = together(
+        warehouse.spark,
+        lambda: stage(warehouse, RAW_STATE, rows, prepare),
+        lambda: warehouse.last_id(FACTS),
+    )
+    load_staged_rows(warehouse, staged, guard)
     appended = with_first_name(warehouse.facts_after(last_old_id), warehouse.read(NAMES))
     return appended.select("fact_id", *CELL, "births")
 
@@ -125,20 +118,29 @@ def account_for_rows(rows: DataFrame, star: Star) -> DataFrame:
     """Count, per birth_year, what a load under the year guard would do with each state row.
 
     `outcome` is the row's problem, or 'present' if its cell has a fact, 'blocked' if only its year
-    has, and else 'to_load'.
+    has, and else 'to_load'. Rows and facts are stacked, so that one aggregation matches them.
     """
-    cells = (
-        screened(rows, star.states, star.genders)
-        .withColumn("first_name", F.when(F.col("problem").isNull(), F.col("first_name")))
-        .groupBy("birth_year", "problem", *CELL)
-        .agg(F.count("*").alias("row_count"), F.sum("births").alias("births"))
+    years = loaded_years(star.facts)
+    cell = ["birth_year", "first_name", "gender_id", "state_id"]
+    facts = with_first_name(star.facts.where(dated_at_start_of(years)), star.names)
+    facts = facts.withColumn("birth_year", year_of_date()).selectExpr(*cell, "true AS has_fact")
+    # Refused rows need no match, and without their names they combine into few groups.
+    name = F.when(F.col("problem").isNull(), F.col("first_name"))
+    match = (
+        F.when(F.col("has_fact"), "present")
+        .when(F.expr(born_in(years)), "blocked")
+        .otherwise("to_load")
     )
-    outcome = F.coalesce("problem", "cell_outcome", "year_outcome", F.lit("to_load"))
+    sums = [F.sum("row_count").alias("row_count"), total("births").alias("births")]
     return (
-        cells.join(_loaded_cells(star).withColumn("cell_outcome", F.lit("present")), CELL, "left")
-        .join(_loaded_dates(star).withColumn("year_outcome", F.lit("blocked")), "year_date", "left")
-        .groupBy("birth_year", outcome.alias("outcome"))
-        .agg(F.sum("row_count").alias("row_count"), total("births").alias("births"))
+        screen(rows, star.states, star.genders)
+        .rows.withColumns({"first_name": name, "row_count": F.lit(1)})
+        .unionByName(facts, allowMissingColumns=True)
+        .groupBy(*cell, "problem")
+        .agg(*sums, F.some("has_fact").alias("has_fact"))
+        .where("row_count > 0")
+        .groupBy("birth_year", F.coalesce("problem", match).alias("outcome"))
+        .agg(*sums)
     )
 
 
@@ -154,6 +156,7 @@ def state_fact_backfill(spark: SparkSession, data_dir: str, root: str | None = N
     return load_state_rows(Warehouse(spark, root).starting_from(data_dir), rows, cell_guard)
 
 
-def state_load_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_load_accounting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Tell per year how many state rows would load, are refused, are present or come too late."""
-    return account_for_rows(read_table(spark, data_dir, STATE_NAMES), Star.read(spark, data_dir))
+    star = Star.read(spark, data_dir, root)
+    return account_for_rows(read_table(spark, data_dir, STATE_NAMES), star)

@@ -13,8 +13,9 @@ from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
 from starmart.seeds import ANONYMIZED_STATE, ANONYMIZED_STATE_ID, GENDER_DOMAIN, US_STATES
+from starmart.sources.literals import literal_rows
 from starmart.sources.store import Batch, Store
-from starmart.sources.tables import literal_rows, read_table, table_path
+from starmart.sources.tables import read_table, table_path
 from starmart.star import Star
 
 
@@ -42,9 +43,11 @@ class Warehouse(Store):
         """Make a member, with the default origin, of each usable first_name that is none yet."""
         unseen = (
             rows.where(usable_name())
-            .select("first_name")
-            .distinct()
-            .join(self.read(NAMES).select("first_name").distinct(), "first_name", "left_anti")
+            .select("first_name", F.lit(False).alias("is_member"))
+            .union(self.read(NAMES).select("first_name", F.lit(True)))
+            .groupBy("first_name")
+            .agg(F.some("is_member").alias("is_member"))
+            .where("NOT is_member")
         )
         taken = max(self.last_id(NAMES), self._highest_name_id_in_facts)
         self.append(NAMES, with_dense_ids(unseen, "first_name", "name_id", taken))

@@ -11,16 +11,16 @@ from starmart.functions.measures import or_zero, total
 from starmart.functions.rules import MAX_NAME_LENGTH
 from starmart.operators.constraints import (
     bad_primary_keys,
-    orphans,
     outside_domain,
     repeated_keys,
     too_long,
     unresolved_keys,
+    with_has_member,
 )
 from starmart.operators.joins import lookup
 from starmart.schemas import FACTS, GENDERS, NAMES, ORIGIN_NAMES, STAR_TABLES, STATES
 from starmart.seeds import GENDER_DOMAIN, LISTED_ORIGIN
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_table, read_tables
 from starmart.star import Star
 
 # The most characters that each text column may hold.
@@ -74,11 +74,17 @@ def audit_constraints(star: Star) -> DataFrame:
 
 def find_orphans(star: Star) -> DataFrame:
     """One row per fact and id of it that its dimension lacks. A null id is no orphan."""
-    broken = [
-        orphans(star.facts, dimension, column).select("fact_id", F.lit(column), column, "births")
-        for column, dimension in _foreign_keys(star).items()
-    ]
-    return reduce(DataFrame.union, broken).toDF("fact_id", "column_name", "missing_id", "births")
+    references = _foreign_keys(star)
+    facts = star.facts
+    for column, dimension in references.items():
+        missing_id = F.when(~F.col("has_member"), F.col(column))
+        tested = with_has_member(facts, dimension, column)
+        facts = tested.withColumn(column, missing_id).drop("has_member")
+    return (
+        facts.unpivot(["fact_id", "births"], list(references), "column_name", "missing_id")
+        .where("missing_id IS NOT NULL")
+        .select("fact_id", "column_name", "missing_id", "births")
+    )
 
 
 def require_resolved_ids(star: Star) -> None:
@@ -120,21 +126,24 @@ def find_stale_labels(star: Star, listed: DataFrame, label: str = LISTED_ORIGIN)
     )
 
 
-def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_constraint_audit(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Violations of the star's primary keys, foreign keys, text lengths and gender domain."""
-    return audit_constraints(Star.read(spark, data_dir))
+    return audit_constraints(Star.read(spark, data_dir, root))
 
 
-def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orphans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The facts that point to a member that doesn't exist."""
-    return find_orphans(Star.read(spark, data_dir))
+    return find_orphans(Star.read(spark, data_dir, root))
 
 
-def duplicate_fact_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_fact_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells that the fact table holds more than once."""
-    return find_repeated_cells(read_table(spark, data_dir, FACTS))
+    return find_repeated_cells(*read_tables(spark, data_dir, FACTS, root=root))
 
 
-def origin_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_label_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The members whose origin disagrees with the present origin list."""
-    return find_stale_labels(Star.read(spark, data_dir), read_table(spark, data_dir, ORIGIN_NAMES))
+    star = Star.read(spark, data_dir, root)
+    return find_stale_labels(star, read_table(spark, data_dir, ORIGIN_NAMES))

@@ -76,11 +76,14 @@ def repeated_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_sources(*map(find_resends, read_sources(spark, data_dir)))
 
 
-def national_names_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_names_lost(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The names, and their births, that the national loader drops."""
-    return find_lost_names(*read_tables(spark, data_dir, NATIONAL_NAMES, STATE_NAMES, NAMES))
+    tables = read_tables(spark, data_dir, NATIONAL_NAMES, STATE_NAMES, NAMES, root=root)
+    return find_lost_names(*tables)
 
 
-def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_reconciliation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """How many of the national source's births the warehouse misses, per year and gender."""
-    return reconcile(*read_tables(spark, data_dir, FACTS, NATIONAL_NAMES))
+    return reconcile(*read_tables(spark, data_dir, FACTS, NATIONAL_NAMES, root=root))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import MIN_PUBLISHED_BIRTHS, fails, usable_name, usable_year
-from starmart.operators.keys import lowest_ids
-from starmart.operators.sizing import broadcast_if_small
+from starmart.operators.keys import with_static_id
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES, Table
 from starmart.seeds import GENDER_DOMAIN
 from starmart.sources.scratch import materialize
@@ -42,8 +41,7 @@ def _tested(rows: DataFrame, states: DataFrame) -> tuple[DataFrame, list[str]]:
         "births": F.col("births") >= MIN_PUBLISHED_BIRTHS,
     }
     if "state_code" in rows.columns:
-        state_ids = broadcast_if_small(lowest_ids(states, "state_code", "state_id"))
-        rows = rows.join(state_ids, "state_code", "left")
+        rows = with_static_id(rows, states, "state_code", "state_id")
     else:
         del rules["state"]
     flags = {f"breaks_{name}": fails(rule) for name, rule in rules.items()}

@@ -12,6 +12,7 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import with_true_size
 from starmart.sources.file_tasks import blocks_of, map_files
 
 ARCHIVE_SUFFIX = ".zip"
@@ -42,15 +43,17 @@ def member_blocks(archive: BinaryIO, member: str) -> Iterator[bytes]:
 def offers(source_files: DataFrame) -> DataFrame:
     """One row per offered file under its unpacked name; `is_archive` tells how it is packed.
 
-    Where a file is offered both ways, the archive counts.
+    Where a file is offered both ways, the archive counts. Those few files are found from the names
+    alone, so that no bytes are shuffled.
     """
     name = F.col("file_name")
-    tagged = source_files.withColumn("is_archive", name.endswith(ARCHIVE_SUFFIX))
-    archives = tagged.where("is_archive").withColumn(
-        "file_name", F.left(name, F.length(name) - len(ARCHIVE_SUFFIX))
+    is_archive = name.endswith(ARCHIVE_SUFFIX)
+    member = F.left(name, F.length(name) - len(ARCHIVE_SUFFIX))
+    packed = source_files.where(is_archive).select(member)
+    overridden = with_true_size(source_files.where(~is_archive).select(name).intersect(packed))
+    return source_files.join(overridden, "file_name", "left_anti").withColumns(
+        {"file_name": F.when(is_archive, member).otherwise(name), "is_archive": is_archive}
     )
-    plain = tagged.where("NOT is_archive").join(archives.select(name), "file_name", "left_anti")
-    return archives.unionByName(plain)
 
 
 def _unpack(offered: Iterator[dict]) -> Iterator[dict]:

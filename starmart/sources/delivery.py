@@ -38,6 +38,8 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
 
     loose = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}").load(folder)
     files = loose.select(F.substring_index("path", "/", -1).alias("file_name"), "path")
+    if files.isEmpty():
+        raise FileNotFoundError(f"{folder} has neither CSV files nor the table {SOURCE_FILES.name}")
     manifest_path = f"{folder}/{MANIFEST_FILE}"
     has_manifest = FileSystem(spark, folder).exists(manifest_path)
     manifest = spark.read.text([manifest_path] if has_manifest else [])

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import Table
 from starmart.sources.filesystem import FileSystem
+from starmart.sources.literals import no_rows
 from starmart.sources.scratch import new_folder
-from starmart.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +48,14 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of; without a schema, that it doesn't exist.
+    """What a table consists of; without columns, that it doesn't exist.
 
     `batches` has the last batch taken from each stream. No part but the last has a surrogate key
     above `id_floor`.
     """
 
     number: int = 0
-    schema: str | None = None
+    columns: dict[str, str] = field(default_factory=dict)
     defaults: dict[str, str | None] = field(default_factory=dict)
     parts: tuple[Part, ...] = ()
     batches: dict[str, int] = field(default_factory=dict)
@@ -76,7 +76,16 @@ class Store:
         self._own_parts: dict[str, list[str]] = defaultdict(list)
 
     def exists(self, table: Table) -> bool:
-        return self._version(table).schema is not None
+        return bool(self._version(table).columns)
+
+    def tables(self) -> list[Table]:
+        """The tables that exist, with the columns that they were written with."""
+        versions = {name: self._version(Table(name, {})) for name in self._names()}
+        return [Table(name, one.columns) for name, one in versions.items() if one.columns]
+
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's data is now."""
+        return [self._location(table, part) for part in self._version(table).parts]
 
     def part_count(self, table: Table) -> int:
         return len(self._version(table).parts)
@@ -144,16 +153,22 @@ class Store:
     def leftovers(self) -> list[str]:
         """The data folders that no table uses any more, for the owner's retention policy."""
         unused = []
-        for name in self._files.names_in(f"{self.root}/_versions"):
+        for name in self._names():
             table = Table(name, {})
             live = {part.path for part in self._version(table).parts}
             stored = set(self._files.names_in(self._folder(table)))
             unused += [f"{self._folder(table)}/{path}" for path in stored - live]
         return sorted(unused)
 
+    def _names(self) -> list[str]:
+        return sorted(self._files.names_in(f"{self.root}/_versions"))
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def _location(self, table: Table, part: Part) -> str:
+        return part.path if part.adopted else f"{self._folder(table)}/{part.path}"
+
     def _version_file(self, table: Table, number: int) -> str:
         return f"{self.root}/_versions/{table.name}/{number:09d}.json"
 
@@ -196,11 +211,9 @@ class Store:
         if rows is not None:
             parts = (*parts, self._write(table, rows))
         batches = before.batches | ({batch.stream: batch.number} if batch else {})
-        self._publish(
-            table,
-            Version(before.number + 1, table.ddl, dict(table.defaults), parts, batches, id_floor),
-        )
-        log.info("published version %d of %s", before.number + 1, table.name)
+        number, columns, defaults = before.number + 1, dict(table.columns), dict(table.defaults)
+        self._publish(table, Version(number, columns, defaults, parts, batches, id_floor))
+        log.info("published version %d of %s", number, table.name)
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         folder, path = self._folder(table), f"part=p{uuid.uuid4().hex}"
@@ -212,14 +225,12 @@ class Store:
 
     def _scan(self, table: Table, parts: tuple[Part, ...]) -> DataFrame:
         """Read parts, with one scan for all that are alike, however many appends made them."""
-        folder = self._folder(table)
         alike = defaultdict(list)
         for part in parts:
-            path = part.path if part.adopted else f"{folder}/{part.path}"
-            alike[part.adopted, part.visible].append(path)
+            alike[part.adopted, part.visible].append(self._location(table, part))
         scans = []
         for (adopted, visible), paths in alike.items():
-            options = {} if adopted else {"basePath": folder}
+            options = {} if adopted else {"basePath": self._folder(table)}
             scan = self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
             scans.append(scan.where(visible).selectExpr(*table.columns))
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, Table
 from starmart.sources.filesystem import FileSystem
+from starmart.sources.store import Store
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -30,8 +28,17 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFram
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None
+) -> list[DataFrame]:
+    """Read several tables. Those that the warehouse at `root` holds come from there instead."""
+    stored = {}
+    if root:
+        store = Store(spark, root)
+        stored = {table.name: store.read(table) for table in tables if store.exists(table)}
+        if not stored:
+            raise LookupError(f"none of {', '.join(table.name for table in tables)} is in {root}")
+    return [stored.get(table.name) or read_table(spark, data_dir, table) for table in tables]
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -43,26 +50,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """Read a table's files as a stream with its declared schema, about `batch_bytes` at a time."""
+    if not has_table(spark, data_dir, table):
+        raise FileNotFoundError(table_path(data_dir, table))
     # The file source takes a plain path for a folder only; a pattern may match a single file too.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 
-def literal_rows(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
-    """A few rows written in code, as a frame that the optimizer knows to be small."""
-    records = [dict(zip(table.columns, row)) for row in rows]
-    if not records:
-        return no_rows(spark, table)
-    return table.conform(spark.createDataFrame(pa.Table.from_pylist(records)))
-
-
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """An empty frame with the table's columns, which the optimizer folds away."""
-    nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
 def both_sources(state: DataFrame, national: DataFrame) -> DataFrame:
     """Stack state and national rows, told apart by `source`. Columns that one lacks are null."""
     return state.select(F.lit("state").alias("source"), "*").unionByName(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ class Star(NamedTuple):
     """The four tables, with ways to narrow them and three ways to join them.
 
     States and genders are static. The name dimension grows with the data, so joining it may shuffle
-    every fact: `view` does so, whereas `summed` and `checked` serve reports that can do with less.
+    every fact: `view` does so, whereas `per_member` and `checked` serve reports that need less.
     """
 
     names: DataFrame
@@ -30,10 +31,14 @@ class Star(NamedTuple):
     facts: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Star:
-        return cls(*read_tables(spark, data_dir, *STAR_TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Star:
+        """The star of the warehouse at `root`, or without one that of the data folder."""
+        return cls(*read_tables(spark, data_dir, *STAR_TABLES, root=root))
 
-    def where(self, **conditions: Column) -> Star:
+    def by_name(self) -> dict[str, DataFrame]:
+        return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
+
+    def where(self, **conditions: Column | str) -> Star:
         """Narrow any of the four tables, as in `star.where(names=...)`, before they are joined."""
         return self._replace(
             **{table: getattr(self, table).where(rule) for table, rule in conditions.items()}
@@ -54,16 +59,19 @@ class Star(NamedTuple):
 
     def view(self) -> DataFrame:
         """One flat row, with birth_year, for each fact whose three ids resolve."""
-        return lookup(self._with_static_members(self.facts), self.names, "name_id")
+        return self._with_static_members(lookup(self.facts, self.names, "name_id"))
 
-    def summed(self, *by: str | Column) -> DataFrame:
-        """Births of the facts whose ids resolve, per member and `by`, with the member's columns.
+    def per_member(self, by: Sequence[str | Column], measure: Column) -> DataFrame:
+        """A measure of the facts whose ids resolve, per member and `by`, with the member's columns.
 
-        Summing first leaves even the heaviest member only a few rows in the join.
+        Aggregating first leaves even the heaviest member only a few rows in the join.
         """
         facts = self._with_static_members(self.facts)
-        sums = facts.groupBy("name_id", *by).agg(F.sum("births").alias("births"))
-        return sums.join(self.names, "name_id")
+        return facts.groupBy("name_id", *by).agg(measure).join(self.names, "name_id")
+
+    def summed(self, *by: str | Column) -> DataFrame:
+        """Births per member and `by`."""
+        return self.per_member(by, F.sum("births").alias("births"))
 
     def checked(self) -> DataFrame:
         """Every fact with its state, gender and birth_year, and whether all its ids `resolve`."""

@@ -1,0 +1,23 @@
+"""The static state dimension as a numbered list, for jobs that hold a value per state in a row."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.sources.literals import literal
+
+# A state dimension beyond this size is taken for a mistake.
+MAX_STATES = 1_000
+
+
+def state_codes(states: DataFrame) -> list[str]:
+    """The codes of the state dimension, in code point order."""
+    codes = states.select("state_code").limit(MAX_STATES + 1).collect()
+    if len(codes) > MAX_STATES:
+        raise ValueError(f"the state dimension has more than {MAX_STATES} members")
+    return sorted({code for (code,) in codes})
+
+
+def with_state_position(rows: DataFrame, codes: list[str]) -> DataFrame:
+    """The rows of the given states, with the `position` of their code in the list."""
+    position = F.array_position(literal(codes, "array<string>"), F.col("state_code")) - 1
+    return rows.withColumn("position", position.cast("int")).where("position >= 0")

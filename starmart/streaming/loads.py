@@ -10,7 +10,7 @@ from starmart.concurrency import together
 from starmart.functions.rules import fails, usable_name
 from starmart.operators.joins import lookup
 from starmart.plans.origin_history import is_statement
-from starmart.plans.state_load import as_facts, loadable, refused
+from starmart.plans.state_load import as_facts, screen
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import FACTS, GENDERS, NAMES, ORIGIN_UPDATES, STATE_NAMES, STATES, Table
 from starmart.sources.scratch import materialize
@@ -58,14 +58,13 @@ def follow_state_rows(
     warehouse.create(NAMES, FACTS, STREAM_QUARANTINE)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        states, genders = warehouse.read(STATES), warehouse.read(GENDERS)
-        ready = loadable(rows, states, genders)
+        screened = screen(rows, warehouse.read(STATES), warehouse.read(GENDERS))
         together(
             warehouse.spark,
-            lambda: warehouse.append(STREAM_QUARANTINE, refused(rows, states, genders), batch),
-            lambda: warehouse.add_names(ready),
+            lambda: warehouse.append(STREAM_QUARANTINE, screened.refused, batch),
+            lambda: warehouse.add_names(screened.loadable),
         )
-        warehouse.append_facts(as_facts(ready, warehouse.read(NAMES)), batch)
+        warehouse.append_facts(as_facts(screened.loadable, warehouse.read(NAMES)), batch)
         if warehouse.part_count(NAMES) > MAX_PARTS:
             warehouse.replace(NAMES, warehouse.read(NAMES))
             warehouse.vacuum(NAMES, keep=MAX_PARTS + 1)

@@ -1,10 +1,12 @@
 """The command line, from a publisher's files to answers."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.catalog import queries
 from starmart.cli import main
-from starmart.marts.dashboard import CUBE, EXTRACT
+from starmart.marts.cube import CUBE
+from starmart.marts.dashboard import EXTRACT
 from starmart.plans.landing import LANDING_REPORT
 from starmart.schemas import FACTS
 from tests.awkward import STATE_HEADER, md5, zipped
@@ -34,7 +36,11 @@ def test_loose_files_load_once_and_serve_every_command(spark, warehouse, tmp_pat
     main(["compact", stored])
     assert capsys.readouterr().out.splitlines() == warehouse.leftovers() != []
     main(["audit", stored])
+    capsys.readouterr()
     main(["publish", stored])
+    folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    on_the_map = [("NJ", 1910, "New Jersey", 7, 1.0)]
+    assert_same_rows(pq.read_table(folders["births_by_state"]), on_the_map)
     assert warehouse.read(EXTRACT).count() == 2
     assert tuples(warehouse.read(CUBE).where("rolled_up = 15").select("births")) == [(16,)]
 
@@ -48,6 +54,47 @@ def test_loose_files_load_once_and_serve_every_command(spark, warehouse, tmp_pat
         [(1880, "Jewish", "anonymized", 9), (1910, "Jewish", "New Jersey", 7)],
     )
 
+    def answer(*command):
+        main([*command, stored, f"--out={tmp_path}/{command[0]}"])
+        return tuples(pq.read_table(tmp_path / command[0]))
+
+    assert answer("run", "births_by_state") == on_the_map
+    assert answer("sql", "SELECT count(*) FROM landing_report") == [(3,)]
+    selected = answer("select", "--name=^A", "--genders", "M", "F", "--years", "1900", "1910")
+    assert selected == [("NJ", "Ada", "F", 1910, "New Jersey", 7)]
+    main(["tables", stored])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    assert {"f_name_counts", "quarantine_records", *folders} <= listed and "raw_data" not in listed
+
+
+@pytest.mark.parametrize(
+    "listed, fault", [(False, "did not land validly"), (True, "lack needed columns")]
+)
+def test_strict_load_takes_no_row_of_a_faulty_delivery(warehouse, tmp_path, listed, fault):
+    files = {"StateNames-1.csv": STATE_HEADER + b"1,Ada,1910,F,NJ,7\n", "StateNames-2.csv": b"Id\n"}
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    for name, content in files.items():
+        (delivery / name).write_bytes(content)
+    lines = [f"{md5(content)} {name}\n" for name, content in files.items()]
+    (delivery / "hashes.txt").write_text("".join(lines if listed else lines[:1]))
+
+    folders = [f"--delivery={delivery}", f"--landing={tmp_path}/landing"]
+    with pytest.raises(SystemExit, match=f"1 files {fault}, such as StateNames-2.csv"):
+        main(["load-files", *folders, f"--warehouse={warehouse.root}", "--strict"])
+    assert warehouse.read(FACTS).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["files_to_warehouse", "stream_top_names", "stream_file_ingest"])
+def test_folder_without_the_input_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError):
+        main(["run", job, f"--data={tmp_path}"])
+
+
+def test_mistyped_warehouse_does_not_fall_back_on_the_data_folder(spark, small_dir, tmp_path):
+    with pytest.raises(LookupError):
+        main(["run", "births_by_state", f"--data={small_dir}", f"--warehouse={tmp_path}/typo"])
+
 
 def test_tables_load_on_top_of_their_star_and_checks_fail_on_dirt(warehouse, small_dir):
     stored, data = f"--warehouse={warehouse.root}", f"--data={small_dir}"

@@ -181,6 +181,16 @@ def test_merging_a_release_again_changes_no_fact(loaded, raw):
     assert contents(loaded) == merged
 
 
+def test_merge_rewrites_only_the_years_of_the_release(loaded, raw):
+    elsewhere = "year_date IS DISTINCT FROM DATE '1980-01-01'"
+    others = tuples(loaded.read(FACTS).where(elsewhere))
+    outcomes = corrections.merge_release(loaded, raw.state.where("birth_year = 1980"))
+    written = Path(loaded.root, FACTS.name).glob("*/year_date=*")
+    assert [path.name for path in written] == ["year_date=1980-01-01"]
+    assert_same_rows(loaded.read(FACTS).where(elsewhere), others)
+    assert outcomes.count() == loaded.read(FACTS).count()
+
+
 def test_reload_writes_only_changed_years_and_keeps_other_facts(loaded, raw):
     others = tuples(loaded.read(FACTS).where("state_id = 0 OR state_id IS NULL OR name_id IS NULL"))
     verdicts = corrections.reload_changed_years(loaded, raw.state)
@@ -257,16 +267,16 @@ def test_validation_checks_columns_first_and_gives_a_verdict(loaded, raw):
 
 
 def test_sql_entry_point(spark, small_dir):
-    star = Star.read(spark, small_dir)
-    nothing = run_sql(star, "SELECT first_name FROM d_names WHERE name_id = :id", {"id": -1})
+    run = partial(run_sql, spark, Star.read(spark, small_dir).by_name())
+    nothing = run("SELECT first_name FROM d_names WHERE name_id = :id", {"id": -1})
     assert nothing.columns == ["first_name"] and nothing.isEmpty()
     statement = "CREATE OR REPLACE TEMP VIEW codes AS SELECT gender FROM d_genders"
-    assert run_sql(star, statement).isEmpty()
-    assert run_sql(star, "SELECT * FROM codes").count() == 3
+    assert run(statement).isEmpty()
+    assert run("SELECT * FROM codes").count() == 3
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
-        run_sql(star, "SELECT no_such_column FROM d_names")
+        run("SELECT no_such_column FROM d_names")
     with pytest.raises(Exception, match="UNSUPPORTED_INSERT"):
-        run_sql(star, "INSERT INTO d_genders VALUES (3, 'x')")
+        run("INSERT INTO d_genders VALUES (3, 'x')")
 
 
 def test_each_dashboard_filter_is_optional(spark, awkward_dir):

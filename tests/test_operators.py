@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.functions.bitsets import holds, set_of, union_of
 from starmart.functions.text import edit_pattern, edit_steps
-from starmart.operators import heavy_hitters
+from starmart.operators import heavy_hitters, joins
 from starmart.operators.constraints import bad_primary_keys
 from starmart.operators.graphs import connected_components, nearest_seeds
-from starmart.operators.joins import hot_keys, lookup, salted_join
-from starmart.operators.keys import with_dense_ids
+from starmart.operators.joins import hot_hashes, lookup, salted_join
+from starmart.operators.keys import MAX_INLINE_MEMBERS, with_dense_ids, with_static_id
 from starmart.operators.median import exact_median
 from starmart.operators.neighbours import nearest_neighbours
 from starmart.operators.sequences import segmented, with_neighbours
@@ -35,7 +36,23 @@ def test_salted_join_equals_the_plain_join(shuffling_spark, how):
 
 
 def test_hot_keys_get_salts_by_their_share(shuffling_spark):
-    assert dict(tuples(hot_keys(skewed_rows(shuffling_spark), ["key"], 1.0))) == {0: 6, None: 3}
+    rows = skewed_rows(shuffling_spark)
+    hash_of = dict(tuples(rows.select("key", F.xxhash64("key"))))
+    assert hot_hashes(rows, ["key"], 1.0) == {hash_of[0]: 6, hash_of[None]: 3}
+
+
+def test_full_join_is_right_whichever_keys_are_taken_for_hot(shuffling_spark, monkeypatch):
+    rows = skewed_rows(shuffling_spark)
+    table = frame(shuffling_spark, {"key": "bigint"}, [(0,), (5,), (6,), (6,), (None,)])
+    everything = dict(tuples(table.select(F.xxhash64("key"), F.lit(3))))
+    monkeypatch.setattr(joins, "hot_hashes", lambda *_: everything)
+    assert_same_rows(salted_join(rows, table, ["key"], "full"), rows.join(table, "key", "full"))
+
+
+def test_salted_join_refuses_keys_that_would_hash_differently(shuffling_spark):
+    table = shuffling_spark.range(3).selectExpr("int(id) AS key")
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed_rows(shuffling_spark), table, ["key"], "inner")
 
 
 def test_lookup_spreads_exact_copies_over_tasks(shuffling_spark):
@@ -54,6 +71,26 @@ def test_dense_ids_have_no_gaps_and_ignore_partitioning(spark):
     assert ids(7) == ids(2)
 
 
+@pytest.mark.parametrize("further_members", [0, MAX_INLINE_MEMBERS])
+def test_static_ids_are_the_same_inlined_and_joined(spark, further_members):
+    odd = 'q"\\\n\N{GOTHIC LETTER AHSA}'
+    members = [(9, "AF"), (2, "AF"), (2**62, odd), (4, ""), (5, None)]
+    members += [(100 + at, f"more {at}") for at in range(further_members)]
+    dimension = frame(spark, {"id": "bigint", "code": "string"}, members)
+    expected = [("AF", 2), (odd, 2**62), ("", 4), ("af", None), (None, None)]
+    rows = frame(spark, {"code": "string"}, expected)
+    assert_same_rows(with_static_id(rows, dimension, "code", "id"), expected)
+
+
+def test_bit_sets_span_words(spark):
+    numbers = [0, 63, 64, 127, 128, None, 63]
+    rows = frame(spark, {"group": "bigint", "number": "bigint"}, list(enumerate(numbers)))
+    sets = rows.groupBy(F.col("group") % 3).agg(set_of("int(number)", 129).alias("held"))
+    merged = sets.agg(union_of("held", 129).alias("held"))
+    members = merged.selectExpr(f"filter(sequence(0, 128), at -> {holds('held', 'at')})")
+    assert tuples(members) == [([0, 63, 64, 127, 128],)]
+
+
 def test_null_and_repeated_primary_keys_are_found(spark):
     rows = frame(spark, {"id": "bigint"}, [(1,), (2,), (2,), (None,)])
     assert dict(tuples(bad_primary_keys(rows, "id"))) == {2: 2, None: 1}

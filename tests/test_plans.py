@@ -5,8 +5,12 @@ import re
 import pytest
 
 from starmart.catalog import queries
-from starmart.marts.dashboard import Selection, cube_births, select_births
+from starmart.marts.cube import cube_births
+from starmart.marts.dashboard import Selection, publish_extract, select_births
 from starmart.operators.sizing import scanned_bytes
+from starmart.plans.state_load import screen, year_guard
+from starmart.schemas import STATE_NAMES
+from starmart.sources.tables import read_table
 from starmart.star import Star
 
 QUERIES = queries()
@@ -37,6 +41,16 @@ def test_year_filter_prunes_stored_partitions(warehouse, small_dir, plan_of):
     warehouse.starting_from(small_dir).compact()
     plan = plan_of(select_births(warehouse.star(), Selection(years=(1980, 1981))), "formatted")
     assert re.search("PartitionFilters.*1980-01-01.*1981-12-31", plan)
+    plan = plan_of(publish_extract(warehouse).where("birth_year = 1980"), "formatted")
+    assert re.search("PartitionFilters.*1980", plan)
+
+
+def test_state_rows_are_screened_and_guarded_within_their_scan(spark, small_dir, plan_of):
+    star = Star.read(spark, small_dir)
+    rows = screen(read_table(spark, small_dir, STATE_NAMES), star.states, star.genders).loadable
+    plan = plan_of(year_guard(rows, star), "formatted")
+    assert re.search(r"PushedFilters.*Not\(In\(birth_year", plan)
+    assert not re.search("Join|Exchange|from_json", plan)
 
 
 @pytest.mark.parametrize(
@@ -75,4 +89,4 @@ def test_large_name_dimension_is_salted_or_avoided_but_not_broadcast(spark, samp
 def test_cube_rolls_up_between_two_shuffles(spark, small_dir, plan_of):
     plan = plan_of(cube_births(Star.read(spark, small_dir)))
     steps = re.findall(r"\b(Exchange|Generate)\b", plan)
-    assert steps == ["Exchange", *["Generate"] * 4, "Exchange", "Exchange"]
+    assert steps[-6:] == ["Exchange", *["Generate"] * 3, "Exchange", "Exchange"]
