@@ -1,5 +1,7 @@
 """Expressions over names and CSV values."""
 
+from __future__ import annotations
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def strict_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def folded(text: Column | str) -> Column:
+    """Text in lower case, without outer spaces and no-break spaces."""
+    return F.lower(F.btrim(text, F.lit(PADDING)))
+
+
 def _compose(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFC")
 
@@ -28,7 +35,7 @@ def plain_form(name: str) -> Column:
     Accents stay. The result is null if nothing is left.
     """
     composed = F.pandas_udf(_compose, "string")(name)
-    return F.nullif(F.btrim(F.lower(composed), F.lit(PADDING)), F.lit(""))
+    return F.nullif(folded(composed), F.lit(""))
 
 
 def edit_steps(text: Column) -> Column:

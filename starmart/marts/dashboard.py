@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import broadcast_if_small, with_true_size
+from starmart.operators.sizing import broadcast_if_small, gather_partitions, with_true_size
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import Table
 from starmart.seeds import ANONYMIZED_STATE, LISTED_ORIGIN
@@ -85,7 +85,7 @@ def select_births(star: Star, selection: Selection) -> DataFrame:
 
 def publish_extract(warehouse: Warehouse) -> DataFrame:
     """Replace the flat table that the dashboard reads. Until that is done, the old one stands."""
-    warehouse.replace(EXTRACT, warehouse.star().view().hint("rebalance", "birth_year"))
+    warehouse.replace(EXTRACT, gather_partitions(warehouse.star().view(), "birth_year"))
     return warehouse.read(EXTRACT)
 
 

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
-from starmart.functions.text import PADDING
+from starmart.functions.rules import fails
+from starmart.functions.text import folded
+from starmart.operators.joins import lookup
+from starmart.operators.sizing import with_true_size
 from starmart.schemas import NATIONAL_NAMES, ORIGIN_NAMES
+from starmart.seeds import GENDER_DOMAIN
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tables import read_sources, read_table, read_tables
 
 # Traits are hashed, so the model keeps this size however many names there are.
 FEATURES = 1 << 16
@@ -29,7 +33,7 @@ def _held_out() -> Column:
 
 
 def _traits() -> Column:
-    name = F.btrim(F.lower("first_name"), F.lit(PADDING))
+    name = folded("first_name")
     endings = (F.concat(F.right(name, F.lit(size)), F.lit("$")) for size in ENDING_LENGTHS)
     beginnings = (F.concat(F.lit("^"), F.left(name, F.lit(size))) for size in BEGINNING_LENGTHS)
     return F.array(*endings, *beginnings)
@@ -85,6 +89,24 @@ def guess_genders(national: DataFrame) -> DataFrame:
     )
 
 
+def resolve_genders(state: DataFrame, national: DataFrame) -> DataFrame:
+    """Propose a resolved_gender for each named state row whose gender is outside the domain.
+
+    `basis` is the first evidence that there is: the 'code' itself but for case and padding, the
+    name's national 'usage', or its 'spelling'.
+    """
+    in_domain = F.col("gender").isin(*GENDER_DOMAIN)
+    unknown = with_true_size(state.where(F.isnotnull("first_name") & fails(in_domain)))
+    names = national.unionByName(unknown.select("first_name"), allowMissingColumns=True)
+    coded = F.coalesce(*(F.when(folded("gender") == code.lower(), code) for code in GENDER_DOMAIN))
+    basis = F.when(coded.isNotNull(), "code").when(F.isnotnull("usual_gender"), "usage")
+    return lookup(unknown, guess_genders(names), "first_name").select(
+        *state.columns,
+        F.coalesce(coded, "usual_gender", "predicted_gender").alias("resolved_gender"),
+        basis.otherwise("spelling").alias("basis"),
+    )
+
+
 def name_origin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's estimated chance of belonging on the origin list."""
     return suggest_origins(*read_tables(spark, data_dir, NATIONAL_NAMES, ORIGIN_NAMES))
@@ -93,3 +115,8 @@ def name_origin_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_gender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's gender as predicted from its spelling."""
     return guess_genders(read_table(spark, data_dir, NATIONAL_NAMES))
+
+
+def unknown_gender_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state rows that the loader refuses for their gender, each with the likeliest one."""
+    return resolve_genders(*read_sources(spark, data_dir))

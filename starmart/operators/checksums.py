@@ -31,7 +31,7 @@ def verify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     line, width = F.col("line_text"), F.col("width")
     digests = F.array_distinct(F.regexp_extract_all(line, F.lit(_DIGESTS)))
-    lines = manifest.groupBy(line).count().withColumn("md5_hex", F.explode(digests))
+    lines = manifest.withColumn("md5_hex", F.explode(digests))
 
     substrings = F.transform(
         F.sequence(F.lit(1), F.length(line) - width + 1), lambda start: line.substr(start, width)
@@ -46,7 +46,7 @@ def verify(fingerprints: DataFrame, manifest: DataFrame) -> DataFrame:
         .where(F.length(line) >= width)
         .withColumn("file_name", F.explode(F.array_distinct(names)))
         .groupBy("file_name", "md5_hex")
-        .agg(F.sum("count").alias("matching_lines"))
+        .agg(F.count("*").alias("matching_lines"))
     )
     matching = or_zero("matching_lines")
     return fingerprints.join(mentions, ["file_name", "md5_hex"], "left").withColumns(

@@ -119,11 +119,18 @@ def _search_abroad(members: DataFrame, visits: DataFrame, count: int, tile_rows:
     )
 
 
+def _draw_pivots(vectors: DataFrame) -> Matrix:
+    """The vectors with the lowest hashes. A generous cut-off keeps the rest from being ranked."""
+    size = vectors.count()
+    wanted = min(math.isqrt(size), MAX_PIVOTS)
+    ticket = F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(size + 1))
+    shortlist = vectors.where(ticket < 2 * wanted + 100)
+    return Matrix.of(shortlist.orderBy(ticket, "id").limit(wanted).toArrow())
+
+
 def _search(vectors: DataFrame, count: int, tolerance: float, tile_rows: int) -> DataFrame:
-    pivot_count = min(math.isqrt(vectors.count()), MAX_PIVOTS)
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit("pivot"))).limit(pivot_count).toArrow()
     # As a plain tuple, the broadcast can be read where the library isn't installed.
-    pivots = vectors.sparkSession.sparkContext.broadcast(tuple(Matrix.of(drawn)))
+    pivots = vectors.sparkSession.sparkContext.broadcast(tuple(_draw_pivots(vectors)))
 
     members = materialize(_search_at_home(vectors, pivots, count, tile_rows))
     visits = materialize(_visits(members, pivots, count, tolerance))

@@ -43,3 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are tiny beside the work they stand for, which Spark would coalesce."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def gather_partitions(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write that is partitioned by `column`, so that its files come out even.
+
+    Rebalancing merges small partitions into one task and splits a large one over many. It would
+    leave a small write to a single task that opens file after file, so that one is spread instead.
+    """
+    return spread_out(rows, column) if fits_broadcast(rows) else rows.hint("rebalance", column)

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import PADDING
+from starmart.functions.text import folded
 from starmart.operators.sizing import broadcast_if_small
 from starmart.plans.state_load import screen
 from starmart.schemas import GENDERS, STATE_NAMES, STATES
 from starmart.sources.tables import read_tables
 
 
-def _folded(column: str) -> Column:
-    return F.lower(F.btrim(column, F.lit(PADDING)))
-
-
 def _as_in_dimension(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     """Respell a code as the dimension does. One that could mean two members is left alone."""
     spellings = (
-        dimension.groupBy(_folded(column).alias("_folded"))
+        dimension.groupBy(folded(column).alias("_folded"))
         .agg(F.when(F.min(column) == F.max(column), F.min(column)).alias("_spelling"))
         .transform(broadcast_if_small)
     )
     return (
-        rows.join(spellings, _folded(column) == F.col("_folded"), "left")
+        rows.join(spellings, folded(column) == F.col("_folded"), "left")
         .withColumn(column, F.coalesce("_spelling", column))
         .drop("_folded", "_spelling")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import together
 from starmart.functions.rules import usable_name
 from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
+from starmart.operators.sizing import gather_partitions
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
 from starmart.seeds import ANONYMIZED_STATE, ANONYMIZED_STATE_ID, GENDER_DOMAIN, US_STATES
@@ -53,14 +54,11 @@ class Warehouse(Store):
         self.append(NAMES, with_dense_ids(unseen, "first_name", "name_id", taken))
 
     def laid_out(self, facts: DataFrame) -> DataFrame:
-        """Prepare facts for writing: even files per year, sorted by member, and ids where missing.
-
-        Rebalancing merges small years into one task and splits a large year over many.
-        """
+        """Prepare facts for writing: even files per year, sorted by member, with ids filled in."""
         if "fact_id" not in facts.columns:
             facts = facts.withColumn("fact_id", F.lit(None).cast("bigint"))
         return (
-            facts.hint("rebalance", "year_date")
+            gather_partitions(facts, "year_date")
             .sortWithinPartitions("year_date", "name_id", "gender_id", "state_id", "births")
             .withColumn("fact_id", F.coalesce("fact_id", sparse_id(self.last_id(FACTS))))
         )

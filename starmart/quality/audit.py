@@ -72,18 +72,27 @@ def audit_constraints(star: Star) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def find_orphans(star: Star) -> DataFrame:
-    """One row per fact and id of it that its dimension lacks. A null id is no orphan."""
-    references = _foreign_keys(star)
+def with_broken_references(star: Star) -> DataFrame:
+    """The facts with `broken`, the columns whose id their dimension lacks, joined by commas.
+
+    A null id is not broken.
+    """
     facts = star.facts
-    for column, dimension in references.items():
-        missing_id = F.when(~F.col("has_member"), F.col(column))
+    for column, dimension in _foreign_keys(star).items():
         tested = with_has_member(facts, dimension, column)
-        facts = tested.withColumn(column, missing_id).drop("has_member")
+        facts = tested.withColumnRenamed("has_member", f"has_{column}")
+    broken = (F.when(F.isnotnull(key) & ~F.col(f"has_{key}"), key) for key in _foreign_keys(star))
+    return facts.select(*star.facts.columns, F.concat_ws(",", *broken).alias("broken"))
+
+
+def find_orphans(star: Star) -> DataFrame:
+    """One row per fact and id of it that its dimension lacks."""
+    ids = (F.when(F.col("column_name") == key, F.col(key)) for key in _foreign_keys(star))
     return (
-        facts.unpivot(["fact_id", "births"], list(references), "column_name", "missing_id")
-        .where("missing_id IS NOT NULL")
-        .select("fact_id", "column_name", "missing_id", "births")
+        with_broken_references(star)
+        .where("broken != ''")
+        .withColumn("column_name", F.explode(F.split("broken", ",")))
+        .select("fact_id", "column_name", F.coalesce(*ids).alias("missing_id"), "births")
     )
 
 

@@ -78,6 +78,17 @@ def stage_origin_files(data_dir):
     return [(name, row["Name"], row.get("Meaning")) for name, row in records]
 
 
+def changed_file_restage(data_dir):
+    held = landed(data_dir)
+    latest = held | supplied(data_dir)
+    headings = [*NEEDED["StateNames"], "Meaning"]
+    return [
+        (name, source, *map(row.get, headings), held.get(name) != latest[name])
+        for source, prefix in zip(("state", "national", "origin"), NEEDED)
+        for name, row in accepted_records(latest, prefix, NEEDED[prefix])
+    ]
+
+
 def stream_file_ingest(data_dir):
     groups = defaultdict(list)
     for name, row in accepted_records(landed(data_dir), "StateNames", NEEDED["StateNames"]):

@@ -9,6 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from starmart.sources.store import Store
 
@@ -74,6 +75,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def losing_first_attempts(rows):
+    """The same rows, but each task dies after passing them on, and succeeds only when run again."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 class Stopped(Exception):
     """A job was cut off."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.file_history import ARCHIVED_BYTES, archive_versions, restore_versions
 from starmart.plans.landing import refresh_landing
+from starmart.plans.restaging import PARSED_FILES, accepted_sources, restage_changed_files
 from starmart.plans.staging import REJECTED_RECORDS, SKIPPED_FILES, stage_files
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, RAW_STATE, SOURCE_FILES
 from starmart.sources.csv_files import split_header, split_records
@@ -20,7 +21,14 @@ from starmart.sources.store import Store
 from starmart.sources.tables import read_tables
 from tests import by_hand
 from tests.awkward import STATE_HEADER, md5
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    losing_first_attempts,
+    stopping_at,
+    tuples,
+)
 
 
 def written_csv(seed):
@@ -116,6 +124,31 @@ def test_landing_writes_files_inside_the_folder_and_leaves_valid_ones_alone(
     assert times == {name: (path / name).stat().st_mtime_ns for name in valid}
 
 
+def test_landing_tasks_that_run_twice_leave_each_file_once(spark, tmp_path):
+    files = {f"{number}.csv": b"x" * number for number in range(20)}
+    offered = frame(spark, LANDED_FILES.columns, files.items())
+    landing = LandingFolder(str(tmp_path)).land(offered.withColumn("is_archive", F.lit(False)))
+    assert len(tuples(losing_first_attempts(landing))) == len(files)
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == files
+
+
+def test_restaging_parses_only_changes_and_recovers_from_a_stop(spark, warehouse):
+    def deliver(*births):
+        files = [
+            (f"StateNames-{at}.csv", STATE_HEADER + b"1,Ada,2020,F,AF,%d\n" % count)
+            for at, count in enumerate(births)
+        ]
+        restaged = restage_changed_files(warehouse, frame(spark, LANDED_FILES.columns, files))
+        stored = accepted_sources(warehouse).state.orderBy("file_name")
+        return restaged.count(), [count for (count,) in tuples(stored.select("births"))]
+
+    assert deliver(5, 6) == (2, [5, 6])
+    assert deliver(5, 7) == (1, [5, 7])
+    with stopping_at(PARSED_FILES, 2), pytest.raises(Stopped):
+        deliver(9, 7)
+    assert deliver(5) == (1, [5, 7])
+
+
 def test_archive_keeps_each_version_once_and_restores_any(spark, warehouse, tmp_path):
     def deliver(day, **files):
         offered = [(name, content, datetime(2024, 1, day)) for name, content in files.items()]

@@ -13,10 +13,12 @@ from starmart.marts.adhoc import run_sql
 from starmart.marts.dashboard import Selection, select_births
 from starmart.plans import builds, corrections, names, national_load, origin_history, origins
 from starmart.plans.recovery import tidy_codes
+from starmart.plans.repair import ORPHANED_FACTS, quarantine_orphans
 from starmart.plans.state_load import STATE_QUARANTINE, cell_guard, load_state_rows, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
 from starmart.quality import validation
 from starmart.quality.audit import IntegrityError, find_orphans, require_resolved_ids
+from starmart.quality.volumes import compare_volumes
 from starmart.schemas import (
     FACTS,
     NAMES,
@@ -32,7 +34,16 @@ from starmart.schemas import (
 )
 from starmart.sources.tables import read_table
 from starmart.star import Star
-from tests.helpers import Stopped, assert_same_rows, duck, frame, stopping_at, table_rows, tuples
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    duck,
+    frame,
+    losing_first_attempts,
+    stopping_at,
+    table_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -223,6 +234,43 @@ def test_stopped_member_merge_leaves_no_new_orphans(loaded):
     assert names.merge_members(reopened(loaded)).where("name_id != survivor_id").isEmpty()
 
 
+def test_stopped_repair_moves_each_orphan_once_and_loses_no_fact(loaded):
+    before = tuples(loaded.read(FACTS))
+    with stopping_at(FACTS), pytest.raises(Stopped):
+        quarantine_orphans(loaded)
+    assert not quarantine_orphans(reopened(loaded)).isEmpty()
+    assert quarantine_orphans(reopened(loaded)).isEmpty()
+    assert_same_rows(loaded.read(FACTS).union(loaded.read(ORPHANED_FACTS).drop("broken")), before)
+
+
+def test_write_tasks_that_run_twice_store_each_fact_once(shuffling_spark):
+    warehouse = Warehouse(shuffling_spark)
+    day = "make_date(1990 + id % 9, 1, 1) AS year_date"
+    ids = ("id AS name_id", "0 AS gender_id", "0 AS state_id")
+    facts = shuffling_spark.range(90_000).selectExpr(day, *ids, "5 AS births")
+    warehouse.append(FACTS, losing_first_attempts(warehouse.laid_out(facts)))
+    counts = ("count(*)", "count(DISTINCT name_id)", "count(DISTINCT fact_id)")
+    assert tuples(warehouse.read(FACTS).selectExpr(*counts)) == [(90_000,) * 3]
+
+
+def test_volume_check_tells_lost_halved_and_doubled_loads_from_noise(spark, awkward_dir):
+    volumes = {1: (200, 210), 2: (200, 100), 3: (200, 400), 4: (200, 0), 6: (2, 9)}
+    rows = [
+        (None, None, date(year, 1, 1), None, state_id)
+        for state_id, counts in volumes.items()
+        for year, count in enumerate(counts, 1999)
+        for _ in range(count)
+    ]
+    star = Star.read(spark, awkward_dir)._replace(facts=frame(spark, FACTS.columns, rows))
+    assert dict(tuples(compare_volumes(star).select("state_code", "finding"))) == {
+        "AF": "steady",
+        "OG": "too_few",
+        "LW": "too_many",
+        "JF": "missing",
+        "GG": "steady",
+    }
+
+
 def test_origin_list_needs_a_name_column_and_applies_once(loaded, raw):
     with pytest.raises(SchemaError, match="first_name"):
         origins.load_origin_list(loaded, raw.origins.select("meaning"))

@@ -90,6 +90,29 @@ def test_held_out_labels_do_not_reach_the_scores(spark, small_dir):
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
 
 
+def test_every_named_row_with_an_unknown_gender_gets_one(dataset):
+    rows = tuples(spelling.unknown_gender_resolution(*dataset))
+    named = [row for row in table_rows(dataset[1], "state_names") if row[1] is not None]
+    unknown = [row for row in named if row[3] not in ("M", "F", "other")]
+    assert Counter(row[:6] for row in rows) == Counter(unknown)
+    for *_, gender, _, _, resolved, basis in rows:
+        if meant := {"m": "M", "f": "F", "other": "other"}.get((gender or "").strip().lower()):
+            assert (resolved, basis) == (meant, "code")
+        else:
+            assert resolved in ("M", "F") and basis in ("usage", "spelling")
+
+
+def test_erased_genders_are_mostly_found_again(spark, sample_dir):
+    # The gaps are made up for the test, and the true gender is kept in another column.
+    state, national = read_sources(spark, sample_dir)
+    rows = state.where("gender IN ('M', 'F') AND first_name != 'Unnamed'")
+    erased = rows.withColumns({"truth": F.col("gender"), "gender": F.lit("U")})
+    resolved = spelling.resolve_genders(erased, national.where(F.md5("first_name") >= "3"))
+    is_right = (F.col("resolved_gender") == F.col("truth")).cast("int")
+    accuracy = dict(tuples(resolved.groupBy("basis").agg(F.avg(is_right))))
+    assert accuracy["usage"] >= 0.9 and accuracy["spelling"] >= 0.7
+
+
 def test_forecast_beats_repeating_last_year(dataset):
     births = yearly_births(dataset[1])
     rows = tuples(forecast.name_births_forecast(*dataset))

@@ -21,6 +21,7 @@ OPEN_RESULTS = {
     "name_origin_model",
     "name_trend_clusters",
     "similar_trend_names",
+    "unknown_gender_resolution",
 }
 SURROGATE_KEYS = {"fact_id", "name_id"}
 
