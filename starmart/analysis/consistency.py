@@ -17,6 +17,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_rows
 from starmart.quality.profile import summarize
 from starmart.schemas import LANDED_FILES, NATIONAL_NAMES, STATE_NAMES
+from starmart.sources.csv_files import in_pieces
 from starmart.sources.layouts import NATIONAL_FILES, STATE_FILES, parse_files
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import both_sources, read_sources, read_table
@@ -40,7 +41,7 @@ class ConsistencyAnalysis:
     def of_files(cls, files: DataFrame) -> ConsistencyAnalysis:
         """Analyse the well-formed records of state and national CSV files, before any load."""
         layouts = (STATE_FILES, NATIONAL_FILES)
-        parsed = parse_files(files, layouts).select("source", "problem", *STATE_NAMES.columns)
+        parsed = parse_files(in_pieces(files), layouts).drop("file_name", "record")
         # Filtering only after the write keeps Spark from parsing each record again for the filter.
         records = materialize(parsed).where("problem IS NULL")
         state, national = (records.where(F.col("source") == one.source) for one in layouts)

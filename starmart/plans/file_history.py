@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import or_zero, total
 from starmart.operators.checksums import fingerprinted
 from starmart.operators.ranking import top_per_group
+from starmart.operators.sizing import with_true_size
 from starmart.schemas import LANDED_FILES, SOURCE_FILES, Table
 from starmart.sources.archives import supplied_files
 from starmart.sources.csv_files import split_lines
@@ -42,13 +43,14 @@ def compare_lines(source_files: DataFrame, landed: DataFrame) -> DataFrame:
     """
     digest = F.sha2("file_bytes", 256)
     kind = F.when(F.col("landed_digest").isNull(), "new").otherwise("changed")
+    landed_digests = with_true_size(landed.select("file_name", digest.alias("landed_digest")))
     differing = materialize(
         supplied_files(source_files.select("file_name", "file_bytes"))
-        .join(landed.select("file_name", digest.alias("landed_digest")), "file_name", "left")
+        .join(landed_digests, "file_name", "left")
         .where(~digest.eqNullSafe(F.col("landed_digest")))
         .select("file_name", "file_bytes", kind.alias("change_kind"))
     )
-    replaced = landed.join(differing, "file_name", "left_semi")
+    replaced = landed.join(with_true_size(differing.select("file_name")), "file_name", "left_semi")
     signed = differing.select("file_name", "file_bytes", F.lit(1).alias("sign")).union(
         replaced.select("file_name", "file_bytes", F.lit(-1))
     )
@@ -71,6 +73,10 @@ def compare_lines(source_files: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def _other_than(files: DataFrame, versions: DataFrame) -> DataFrame:
+    return ARCHIVED_BYTES.conform(files.join(with_true_size(versions), VERSION, "left_anti"))
+
+
 def archive_versions(store: Store, source_files: DataFrame, landed: DataFrame) -> DataFrame:
     """Back up each version of the supplied and the landed files, and return the archive's index.
 
@@ -82,11 +88,9 @@ def archive_versions(store: Store, source_files: DataFrame, landed: DataFrame) -
         supplied = materialize(fingerprinted(supplied_files(source_files)))
         landed = fingerprinted(landed)
 
-        only_landed = landed.join(supplied.select(*VERSION), VERSION, "left_anti")
-        unseen = (
-            ARCHIVED_BYTES.conform(supplied)
-            .union(ARCHIVED_BYTES.conform(only_landed))
-            .join(store.read(ARCHIVED_BYTES).select(*VERSION), VERSION, "left_anti")
+        stored = store.read(ARCHIVED_BYTES).select(VERSION)
+        unseen = _other_than(supplied, stored).union(
+            _other_than(landed, stored.union(supplied.select(VERSION)))
         )
 
         described = [*VERSION, "size_bytes"]

@@ -11,6 +11,7 @@ from starmart.operators.sizing import with_true_size
 from starmart.plans.builds import RawTables
 from starmart.schemas import LANDED_FILES, ORIGIN_NAMES, SOURCE_FILES, STATE_NAMES, Table
 from starmart.sources.archives import supplied_files
+from starmart.sources.csv_files import in_pieces
 from starmart.sources.layouts import ALL_LAYOUTS, parse_files
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
@@ -35,7 +36,7 @@ def restage_changed_files(store: Store, files: DataFrame) -> DataFrame:
     changed = materialize(fingerprinted(files).join(known, known.columns, "left_anti"))
     versions = with_true_size(PARSED_FILES.conform(changed))
     kept = lookup(store.read(FILE_RECORDS), versions, "file_name", "left_anti")
-    parsed = FILE_RECORDS.conform(parse_files(changed, ALL_LAYOUTS))
+    parsed = FILE_RECORDS.conform(parse_files(in_pieces(changed), ALL_LAYOUTS))
 
     store.replace(PARSED_FILES, known.join(versions, "file_name", "left_anti"))
     store.replace(FILE_RECORDS, kept.unionByName(parsed))

@@ -21,6 +21,7 @@ from starmart.schemas import (
     STATE_NAMES,
     Table,
 )
+from starmart.sources.csv_files import in_pieces
 from starmart.sources.layouts import (
     MISSING_COLUMNS,
     NATIONAL_FILES,
@@ -55,7 +56,7 @@ def destinations(parsed: DataFrame, layouts: Sequence[Layout]) -> list[tuple[Tab
     """Deal parsed rows out to the layouts' staging tables and the two quarantines."""
     problem = F.col("problem")
     accepted = parsed.where(problem.isNull())
-    # A file that was read in ranges lacks its columns in each of them.
+    # A file that comes in pieces lacks its columns in each of them.
     skipped = SKIPPED_FILES.conform(parsed.where(problem == MISSING_COLUMNS)).distinct()
     return [
         *((one.staging, accepted.where(F.col("source") == one.source)) for one in layouts),
@@ -95,7 +96,8 @@ def stored_row_counts(store: Store, tables: Sequence[Table]) -> DataFrame:
 def stage_count_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the landed state and national files, and return the accepted records."""
     store = Store(spark, root)
-    stage_files(store, read_table(spark, data_dir, LANDED_FILES), (STATE_FILES, NATIONAL_FILES))
+    pieces = in_pieces(read_table(spark, data_dir, LANDED_FILES))
+    stage_files(store, pieces, (STATE_FILES, NATIONAL_FILES))
     staged = both_sources(store.read(RAW_STATE), store.read(RAW_NATIONAL))
     return staged.select("source", "file_name", *STATE_NAMES.columns)
 
@@ -103,7 +105,7 @@ def stage_count_files(spark: SparkSession, data_dir: str, root: str | None = Non
 def stage_origin_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage the landed origin lists, and return the accepted records."""
     store = Store(spark, root)
-    stage_files(store, read_table(spark, data_dir, LANDED_FILES), (ORIGIN_FILES,))
+    stage_files(store, in_pieces(read_table(spark, data_dir, LANDED_FILES)), (ORIGIN_FILES,))
     return store.read(RAW_ORIGINS).select("file_name", *ORIGIN_NAMES.columns)
 
 

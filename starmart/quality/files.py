@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checksums import fingerprinted, verify
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES
-from starmart.sources.csv_files import split_records
+from starmart.sources.csv_files import in_pieces, split_records
 from starmart.sources.layouts import ALL_LAYOUTS, open_files
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_table, read_tables
@@ -18,7 +18,7 @@ def check_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each CSV file's missing columns and ragged records, which show schema drift and cut-offs."""
-    bodies = open_files(files, ALL_LAYOUTS).selectExpr(
+    bodies = open_files(in_pieces(files), ALL_LAYOUTS).selectExpr(
         "file_name", "missing_columns", "bigint(size(header)) AS header_fields", "text"
     )
     return (

@@ -7,6 +7,7 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -56,17 +57,15 @@ def offers(source_files: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(offered: Iterator[dict]) -> Iterator[dict]:
-    for offer in offered:
-        if offer["is_archive"]:
-            try:
-                blocks = member_blocks(io.BytesIO(offer["file_bytes"]), offer["file_name"])
-                offer["file_bytes"] = b"".join(blocks)
-            except zipfile.BadZipFile:
-                continue
-        yield offer
+def _unpack(archives: Iterator[dict]) -> Iterator[dict]:
+    for archive in archives:
+        with suppress(zipfile.BadZipFile):
+            blocks = member_blocks(io.BytesIO(archive["file_bytes"]), archive["file_name"])
+            yield {**archive, "file_bytes": b"".join(blocks)}
 
 
 def supplied_files(source_files: DataFrame) -> DataFrame:
     """The offered files with their unpacked bytes. An unusable archive supplies nothing."""
-    return map_files(offers(source_files), _unpack, source_files.schema)
+    offered = offers(source_files)
+    unpacked = map_files(offered.where("is_archive"), _unpack, source_files.schema)
+    return offered.where("NOT is_archive").drop("is_archive").unionByName(unpacked)

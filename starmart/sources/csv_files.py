@@ -9,7 +9,9 @@ The format is RFC 4180 in UTF-8, with LF or CRLF and an optional byte order mark
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_RECORDS = 5000
+# A piece ends with the record in which it reaches this many runs: quoted fields, or stretches of up
+# to 64 other characters. Skipping by runs is several times faster than counting records.
+PIECE_RUNS = 4096
 
 # Possessive quantifiers keep the matcher from backtracking and from recursing on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -17,7 +19,7 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _HEADER = rf"\A\x{{FEFF}}?+(?:\r?\n)*+({_RECORD})"
 _CLOSED_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
-_LINE = r"[^\n]*+"
+_QUOTED_FIELD_OR_STRAY_QUOTE = rf'(?<![^,\n\x{{FEFF}}]){_QUOTED}|"'
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -36,21 +38,29 @@ def _fields(record: Column) -> Column:
     )
 
 
-def _spread(texts: DataFrame, unit: str, piece_units: int) -> DataFrame:
-    """Cut `text` into pieces of whole units and shuffle them, so no task parses a large file alone.
-
-    Every text gives at least one piece.
-    """
-    text = F.col("text")
-    cut = F.regexp_extract_all(text, F.lit(rf"(?:{unit}(?:\n|\z)){{1,{piece_units}}}+"), 0)
-    pieces = F.when(F.octet_length(text) > piece_units, cut).otherwise(F.array(text))
+def _spread(files: DataFrame, text: Column, piece: str) -> DataFrame:
+    """Cut each file's text at a pattern, into at least one `piece`, and shuffle the pieces."""
+    cut = F.regexp_extract_all(text, F.lit(rf"{piece}|\A"), 0)
     return (
-        texts.select("*", F.posexplode_outer(pieces).alias("piece_no", "piece"))
-        .drop("text")
+        files.select("*", F.posexplode(cut).alias("piece_no", "piece"))
+        .drop("file_bytes")
         .repartition("file_name", "piece_no")
     )
 
 
+def in_pieces(files: DataFrame, runs: int = PIECE_RUNS) -> DataFrame:
+    """Cut files into small CSV files, each with the header, so no task parses a large one alone."""
+    content = F.col("file_bytes").cast("string")
+    bulk = rf'(?:[^"]{{1,64}}+|{_QUOTED_FIELD_OR_STRAY_QUOTE}){{1,{runs}}}+'
+    rest_of_record = rf'(?:[^"\n]++|{_QUOTED_FIELD_OR_STRAY_QUOTE})*+\n?+'
+    header = F.when(F.col("piece_no") > 0, F.col("header"))
+    return (
+        files.withColumn("header", F.regexp_extract(content, _HEADER, 1))
+        .transform(_spread, content, bulk + rest_of_record)
+        .select("file_name", F.concat_ws("\n", header, "piece").cast("binary").alias("file_bytes"))
+    )
+
+
 def has_broken_quoting(record: Column) -> Column:
     """Whether a field opens a quote that doesn't close at its end, as in a cut-off file."""
     return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
@@ -74,36 +84,37 @@ def split_header(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(bodies: DataFrame, piece_records: int = PIECE_RECORDS) -> DataFrame:
+def split_records(bodies: DataFrame) -> DataFrame:
     """Turn `text` into a row for each `record`, with its `fields`. Other columns are carried along.
 
     Both are null for an empty line. An empty text counts as one, so that every file keeps a row.
     """
-    piece = F.col("piece")
+    text, line = F.col("text"), F.col("line")
     lines = F.when(
-        piece.contains('"'), F.regexp_extract_all(piece, F.lit(rf"({_RECORD})(?:\n|\z)"))
-    ).otherwise(F.split(piece, "\n"))
-    line = F.col("line")
+        text.contains('"'), F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\n|\z)"))
+    ).otherwise(F.split(text, "\n"))
     return (
-        _spread(bodies, _RECORD, piece_records)
-        .withColumn("line", F.explode_outer(lines))
+        bodies.withColumn("line", F.explode_outer(lines))
         .withColumn("record", F.when(~line.isin("", "\r"), _without_carriage_return(line)))
         .withColumn("fields", _fields(F.col("record")))
-        .drop("piece_no", "piece", "line")
+        .drop("text", "line")
     )
 
 
-def split_lines(files: DataFrame, piece_lines: int = PIECE_RECORDS) -> DataFrame:
+def split_lines(files: DataFrame, runs: int = PIECE_RUNS) -> DataFrame:
     """Turn `file_bytes` into a row for each non-empty `line`, paying no attention to quotes.
 
     Lines are read as Latin-1, which maps bytes to characters one to one, so they compare as bytes.
+    Decoding makes several copies, so a file that can be cut as UTF-8 is decoded piece by piece.
     """
-    texts = files.withColumn("text", F.decode("file_bytes", "ISO-8859-1")).drop("file_bytes")
-    line = F.col("line")
+    content, is_utf8, line = F.col("file_bytes").cast("string"), F.col("is_utf8"), F.col("line")
+    text = F.when(is_utf8, content).otherwise(F.decode("file_bytes", "ISO-8859-1"))
+    piece = F.when(is_utf8, F.decode("piece", "ISO-8859-1")).otherwise(F.col("piece"))
     return (
-        _spread(texts, _LINE, piece_lines)
-        .withColumn("line", F.explode(F.split("piece", "\n")))
+        files.withColumn("is_utf8", F.is_valid_utf8(content))
+        .transform(_spread, text, rf"(?s).{{1,{64 * runs}}}+[^\n]*+")
+        .withColumn("line", F.explode(F.split(piece, "\n")))
         .where(~line.isin("", "\r"))
         .withColumn("line", _without_carriage_return(line))
-        .drop("piece_no", "piece")
+        .drop("is_utf8", "piece_no", "piece")
     )

@@ -1,47 +1,56 @@
 """Read a byte range of a CSV file as a small CSV file of its own.
 
-A line feed ends a record unless it is inside quotes, that is, after an odd number of quote
-characters. Given that one bit for its start, each range finds its records without the others.
+A range consists of whole lines. A line starts a record unless it starts inside a quoted field, so
+given that one bit for its first line, each range finds its records without the others.
 """
 
 import codecs
 import io
+import re
+from collections import deque
+from collections.abc import Iterable
 from typing import BinaryIO
 
+# Only a quote at the start of a field opens one. The group matches if the text ends inside it.
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*(?:"|(\Z))')
 
-def toggles_quoting(content: bytes) -> bool:
-    return content.count(b'"') % 2 == 1
 
+def ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
+    last = deque(_QUOTED_FIELD.finditer(b'"' + lines if starts_in_quotes else lines), maxlen=1)
+    return any(field[1] is not None for field in last)
 
-def _rest_of_record(stream: BinaryIO, in_quotes: bool) -> bytes:
-    lines = []
-    for line in stream:
-        lines.append(line)
-        in_quotes ^= toggles_quoting(line)
-        if not in_quotes:
+
+def _rest_of_record(lines: Iterable[bytes], in_quotes: bool) -> bytes:
+    taken = []
+    for line in lines:
+        taken.append(line)
+        if not (in_quotes := ends_in_quotes(line, in_quotes)):
             break
-    return b"".join(lines)
+    return b"".join(taken)
 
 
 def _header(stream: BinaryIO) -> bytes:
     stream.seek(0)
-    while record := _rest_of_record(stream, False):
-        if record.removeprefix(codecs.BOM_UTF8) not in (b"\n", b"\r\n"):
-            break
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    while (record := _rest_of_record(stream, False)) in (b"\n", b"\r\n"):
+        pass
     return record
 
 
-def read_range(stream: BinaryIO, start: int, size: int, in_quotes: bool) -> bytes:
-    """The file's header and the range's records, of which each is in exactly one range.
-
-    A range leaves the record that it starts in to the one before, and reads on past its own end.
-    """
+def read_lines(stream: BinaryIO, start: int, size: int) -> tuple[bytes, bytes]:
+    """The file's header, and the lines after it that follow a line feed within the range."""
     header = _header(stream)
-    body_start = stream.tell()
-    stream.seek(start)
-    block = stream.read(size)
-    skipped = _rest_of_record(io.BytesIO(block), in_quotes)
-    if not skipped.endswith(b"\n") or in_quotes != toggles_quoting(skipped):
-        return header
-    content = block + _rest_of_record(stream, in_quotes ^ toggles_quoting(block))
-    return header + content[max(len(skipped), body_start - start) :]
+    if start >= stream.tell():
+        stream.seek(start)
+        stream.readline(size + 1)
+    remaining = start + size - stream.tell()
+    return header, stream.read(remaining) + stream.readline() if remaining >= 0 else b""
+
+
+def read_range(stream: BinaryIO, start: int, size: int, in_quotes: bool) -> bytes:
+    """The file's header and the records that start in the range, of which the last may run on."""
+    header, lines = read_lines(stream, start, size)
+    records = lines[len(_rest_of_record(io.BytesIO(lines), True)) :] if in_quotes else lines
+    overhang = _rest_of_record(stream, True) if ends_in_quotes(records, False) else b""
+    return header + records + overhang

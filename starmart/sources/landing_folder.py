@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sizing import spread_out
 from starmart.sources.archives import member_blocks
-from starmart.sources.csv_ranges import read_range, toggles_quoting
+from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_range
 from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_reading
 from starmart.sources.scratch import materialize
 
@@ -87,9 +87,23 @@ def _fetch(folder: _OpenFolder, offer: dict) -> dict:
 
 
 def _scan_before(size: int, folder: _OpenFolder, span: dict) -> dict:
+    """Whether a range starts inside quotes, for both ways in which the one before may start."""
     with folder.open(span["file_name"]) as stream:
-        stream.seek(span["start"] - size)
-        return {"start": span["start"], "toggles": int(toggles_quoting(stream.read(size)))}
+        _, lines = read_lines(stream, span["start"] - size, size)
+    return {
+        "start": span["start"],
+        "from_outside": ends_in_quotes(lines, False),
+        "from_inside": ends_in_quotes(lines, True),
+    }
+
+
+def _with_in_quotes(scans: DataFrame) -> DataFrame:
+    """Chain a file's scans. One whose two answers agree settles it; any other keeps or flips it."""
+    in_file = Window.partitionBy("file_name").orderBy("start")
+    since_settled = Window.partitionBy("file_name", "settled").orderBy("start")
+    return scans.withColumn(
+        "settled", F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_file)
+    ).withColumn("in_quotes", F.count_if("from_outside").over(since_settled) % 2 == 1)
 
 
 def _load_range(size: int, folder: _OpenFolder, span: dict) -> dict:
@@ -133,20 +147,14 @@ class LandingFolder:
         size = F.lit(range_bytes).cast("bigint")
         starts = F.explode(F.sequence(size, F.col("size_bytes") - 1, size)).alias("start")
         later = files.where(F.col("size_bytes") > size).select("file_name", starts)
-        scanned = self._for_each(
-            spread_out(later, "file_name", "start"),
+        scans = self._for_each(
+            spread_out(later),
             partial(_scan_before, range_bytes),
-            "start bigint, toggles int",
-        )
-        toggles = F.sum("toggles").over(Window.partitionBy("file_name").orderBy("start"))
-        ranges = files.selectExpr("file_name", "0L AS start", "false AS in_quotes").union(
-            scanned.select("file_name", "start", toggles % 2 == 1)
-        )
-        return self._for_each(
-            spread_out(ranges, "file_name", "start"),
-            partial(_load_range, range_bytes),
-            "file_bytes binary",
+            "start bigint, from_outside boolean, from_inside boolean",
         )
+        first = files.selectExpr("file_name", "0L AS start", "false AS in_quotes")
+        ranges = spread_out(first.union(_with_in_quotes(scans).select(first.columns)))
+        return self._for_each(ranges, partial(_load_range, range_bytes), "file_bytes binary")
 
     def _for_each(
         self, files: DataFrame, action: Callable[[_OpenFolder, dict], dict], columns: str

@@ -83,6 +83,8 @@ def parse_files(
     also has its `record` text and a `problem`: 'broken_quoting', 'field_count', 'not_an_integer',
     or whatever `refuse`, an expression over the typed columns, says other than null.
     A file that lacks needed columns gives just one row, whose problem is 'missing_columns'.
+
+    Nothing is shuffled, so large files should come as pieces: see `in_pieces` and `read_csv`.
     """
     kinds = {
         column: kind

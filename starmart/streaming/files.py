@@ -13,6 +13,7 @@ from starmart.functions.measures import total
 from starmart.operators.checksums import fingerprinted, verify
 from starmart.plans.staging import destinations
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, Table
+from starmart.sources.csv_files import in_pieces
 from starmart.sources.layouts import STATE_FILES, parse_files
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Batch, Store
@@ -67,7 +68,8 @@ def follow_state_files(store: Store, files: DataFrame, every: str | None = None)
             *(partial(store.append, table, rows, batch) for table, rows in targets),
         )
 
-    return start(store, "state_files", parse_files(files, [STATE_FILES]), handle, every=every)
+    records = parse_files(in_pieces(files), [STATE_FILES])
+    return start(store, "state_files", records, handle, every=every)
 
 
 def follow_checksums(

@@ -14,7 +14,7 @@ from starmart.plans.landing import refresh_landing
 from starmart.plans.restaging import PARSED_FILES, accepted_sources, restage_changed_files
 from starmart.plans.staging import REJECTED_RECORDS, SKIPPED_FILES, stage_files
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, RAW_STATE, SOURCE_FILES
-from starmart.sources.csv_files import split_header, split_records
+from starmart.sources.csv_files import in_pieces, split_header, split_lines, split_records
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import STATE_FILES
 from starmart.sources.store import Store
@@ -54,13 +54,35 @@ def written_csv(seed):
     return files, expected
 
 
-@pytest.mark.parametrize("piece_records", [1, 3, 5000])
-def test_written_csv_is_read_back_exactly(spark, piece_records):
-    files, expected = written_csv(piece_records)
-    parsed = split_records(split_header(frame(spark, LANDED_FILES.columns, files)), piece_records)
+@pytest.mark.parametrize("runs", [1, 3, 5000])
+def test_written_csv_is_read_back_exactly(spark, runs):
+    files, expected = written_csv(runs)
+    parsed = split_records(split_header(in_pieces(frame(spark, LANDED_FILES.columns, files), runs)))
     assert_same_rows(parsed.select("file_name", "header", "fields").dropna(), expected)
 
 
+def test_lines_keep_their_bytes_however_a_file_is_cut(spark):
+    lines = [("\N{GOTHIC LETTER AHSA}" * length).encode() for length in range(1, 150)]
+    contents = {"valid": b"\r\n".join(lines), "invalid": b"\n".join([*lines, b"\xff"]), "none": b""}
+    files = frame(spark, LANDED_FILES.columns, contents.items())
+    expected = [(line.decode("latin-1"),) for line in [*lines, *lines, b"\xff"]]
+    assert_same_rows(split_lines(files, runs=1).select("line"), expected)
+
+
+@pytest.mark.parametrize("held_in", ["table", "folder"])
+def test_stray_quote_neither_joins_records_nor_keeps_a_file_whole(spark, tmp_path, held_in):
+    content = b'Name,Meaning\nO"Neil,x\n' + b'Ada,"two\nlines"\n"\n",\nBo,\n' * 200
+    files = frame(spark, LANDED_FILES.columns, [("data.csv", content)])
+    if held_in == "table":
+        pieces = in_pieces(files, runs=5)
+    else:
+        folder = LandingFolder(str(tmp_path))
+        pieces = folder.read_csv(folder.fill(files), 13)
+    assert max(len(piece) for _, piece in tuples(pieces)) < 100
+    records = split_records(split_header(pieces)).select("fields").dropna()
+    assert_same_rows(records, [(record,) for record in by_hand.csv_records(content)[1:]])
+
+
 @pytest.mark.parametrize("range_bytes", [1, 7, 100])
 def test_files_read_in_ranges_give_each_record_once(spark, tmp_path, range_bytes):
     files, expected = written_csv(range_bytes)
