@@ -26,15 +26,19 @@ def _shared_patterns(spellings: DataFrame) -> DataFrame:
     all fit one name only. Those are weeded out by hash, which is much less to shuffle than text.
     """
     form = F.col("form")
+    pattern = edit_pattern(form, F.col("step"))
     fits = (
         spread_out(spellings.select("first_name"))
         .withColumn("form", F.lower("first_name"))
         .withColumn("step", F.explode(edit_steps(form)))
-        .select("first_name", edit_pattern(form, F.col("step")).alias("pattern"))
-        .withColumn("hash", F.xxhash64("pattern"))
+        .select("first_name", "step", F.xxhash64(pattern).alias("hash"))
     )
     shared = materialize(repeated_keys(fits, ["hash"]).select("hash"))
-    return materialize(lookup(fits, shared, "hash", "left_semi").select("first_name", "pattern"))
+    return materialize(
+        lookup(fits, shared, "hash", "left_semi")
+        .withColumn("form", F.lower("first_name"))
+        .select("first_name", pattern.alias("pattern"))
+    )
 
 
 def variant_families(state: DataFrame, national: DataFrame) -> DataFrame:

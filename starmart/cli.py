@@ -16,7 +16,7 @@ from starmart.analysis.consistency import ConsistencyAnalysis
 from starmart.catalog import queries
 from starmart.marts.adhoc import query_store
 from starmart.marts.dashboard import Selection, select_births
-from starmart.marts.publication import publish_dashboard
+from starmart.marts.publication import point_views_at, publish_dashboard
 from starmart.plans.builds import DeliveryError, Folders, RawTables, load_delivery, refresh
 from starmart.plans.staging import stored_row_counts
 from starmart.plans.state_load import cell_guard, year_guard
@@ -82,7 +82,10 @@ def _consistency(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the dashboard's tables, and print the folder that holds each."""
-    for name, folder in publish_dashboard(Warehouse(spark, args.warehouse)).items():
+    folders = publish_dashboard(Warehouse(spark, args.warehouse))
+    if args.database:
+        point_views_at(spark, args.database, folders)
+    for name, folder in folders.items():
         print(f"{name:28}{folder}")
 
 
@@ -130,7 +133,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart")
+    parser = argparse.ArgumentParser(
+        prog="starmart",
+        fromfile_prefix_chars="@",
+        epilog="@FILE reads further arguments from a file, one per line.",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named jobs.")
 
@@ -150,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--guard", choices=GUARDS, default="year", help="what counts as loaded")
     command("validate", _validate, "data")
     command("consistency", _consistency, "data")
-    command("publish", _publish, "warehouse", emits=False)
+    publish = command("publish", _publish, "warehouse", emits=False)
+    publish.add_argument("--database", help="catalog database that gets a view of each table")
     command("audit", _audit, "warehouse")
     command("compact", _compact, "warehouse", emits=False)
     command("sql", _sql, "warehouse").add_argument("text")

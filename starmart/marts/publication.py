@@ -1,5 +1,9 @@
 """Publish everything that the dashboard reads, after a load."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
 from starmart.marts.cube import CUBE, publish_cube
 from starmart.marts.dashboard import EXTRACT, publish_extract
 from starmart.marts.maps import state_births, state_favourites
@@ -7,6 +11,7 @@ from starmart.marts.timelines import gapless_series, yearly_births, yearly_leade
 from starmart.plans.warehouse import Warehouse
 from starmart.progress import step
 from starmart.schemas import Table
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.scratch import scratch_scope
 
 CHARTS = {
@@ -33,3 +38,19 @@ def publish_dashboard(warehouse: Warehouse) -> dict[str, str]:
             tables.append(Table(name, dict(rows.dtypes)))
             warehouse.replace(tables[-1], rows)
     return {table.name: folder for table in tables for folder in warehouse.folders(table)}
+
+
+def point_views_at(spark: SparkSession, database: str, folders: Mapping[str, str]) -> None:
+    """Give published tables lasting names in the session's catalog, for tools that speak SQL.
+
+    Each publication goes to new folders, and replacing a view switches its readers over at once.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, folder in folders.items():
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        location = _quoted(FileSystem(spark, folder).qualified(folder))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{location}")
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

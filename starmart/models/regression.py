@@ -1,4 +1,4 @@
-"""Least squares over a handful of features, fitted in one pass."""
+"""Least squares over a handful of features, solved without iterating."""
 
 from __future__ import annotations
 

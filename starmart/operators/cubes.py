@@ -1,4 +1,4 @@
-"""A cube per item that shuffles each item once, not once per grouping."""
+"""A cube per item whose groupings need no shuffle of their own."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ def cube_per_item(
     """One row for each item in each group of each grouping, so counting rows counts distinct items.
 
     `rolled_up` is the grouping id, and `merge` aggregates a column into one of the same name.
-    The rows are partitioned by item, so aggregate a heavy item's rows first. The dimensions are
-    then rolled up within the tasks, from the last to the first, so name the widest last.
+    Rows are merged to one per item and cell, which bounds even the heaviest item by the size of the
+    cube, and are then partitioned by item. From there on, the dimensions are rolled up within the
+    tasks, from the last to the first, so name the widest last.
     """
-    cells = rows.repartition(item).withColumn("rolled_up", F.lit(0).cast("bigint"))
+    cells = rows.groupBy(item, *dimensions).agg(merge).repartition(item)
+    cells = cells.withColumn("rolled_up", F.lit(0).cast("bigint"))
     for bit, dimension in enumerate(reversed(dimensions)):
         cells = (
             cells.withColumn("_over_all", F.explode(F.lit([0, 1 << bit])))

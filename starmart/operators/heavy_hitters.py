@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 FOLD_ROWS = 500_000
 
 
-def _fold(frames: list[pd.DataFrame], counters: int) -> pd.DataFrame:
+def _fold(batches: list[pa.RecordBatch], counters: int) -> list[pa.RecordBatch]:
     """Add up weights, then lower each group's by the largest one that doesn't fit its counters."""
-    sums = pd.concat(frames).groupby(["group", "item"], as_index=False, sort=False).weight.sum()
-    rank = sums.groupby("group").weight.rank(method="first", ascending=False)
-    sums["weight"] -= sums.weight.where(rank > counters, 0).groupby(sums.group).transform("max")
-    return sums[sums.weight > 0]
+    items = pa.Table.from_batches(batches).group_by(["group", "item"], use_threads=False)
+    sums = items.aggregate([("weight", "sum")])
+    group, weight = sums["group"].to_pandas(), sums["weight_sum"].to_pandas()
+    rank = weight.groupby(group).rank(method="first", ascending=False)
+    left = weight - weight.where(rank > counters, 0).groupby(group).transform("max")
+    summary = pa.table([sums["group"], sums["item"], left], schema=batches[0].schema)
+    return summary.filter(pa.array(left > 0)).to_batches()
 
 
 def estimate_weights(
@@ -30,19 +33,19 @@ def estimate_weights(
     too high, and too low by at most the group's weight / (counters + 1).
     """
 
-    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, unfolded = [], 0
-        for frame in frames:
-            held.append(frame)
-            unfolded += len(frame)
+        for batch in batches:
+            held.append(batch)
+            unfolded += len(batch)
             if unfolded >= FOLD_ROWS:
-                held, unfolded = [_fold(held, counters)], 0
+                held, unfolded = _fold(held, counters), 0
         if held:
-            yield _fold(held, counters)
+            yield from _fold(held, counters)
 
     weighted = rows.select(group, item, weight).toDF("group", "item", "weight")
     return (
-        weighted.mapInPandas(summarize, weighted.schema)
+        weighted.mapInArrow(summarize, weighted.schema)
         .groupBy("group", "item")
         .agg(F.sum("weight"))
         .toDF(group, item, "estimate")

@@ -55,11 +55,12 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     merged = F.col("name_id") != F.col("survivor_id")
     moves = materialize(survivors.where(merged).select("name_id", "survivor_id"))
 
-    repointed = lookup(facts, moves, "name_id", "left").withColumn(
-        "name_id", F.coalesce("survivor_id", "name_id")
-    )
-    warehouse.replace(FACTS, warehouse.laid_out(repointed))
-    warehouse.replace(NAMES, names.join(moves, "name_id", "left_anti"))
+    if not moves.isEmpty():
+        repointed = lookup(facts, moves, "name_id", "left").withColumn(
+            "name_id", F.coalesce("survivor_id", "name_id")
+        )
+        warehouse.replace(FACTS, warehouse.laid_out(repointed))
+        warehouse.replace(NAMES, names.join(moves, "name_id", "left_anti"))
 
     before = facts.groupBy("name_id").agg(F.count("*").alias("before"))
     after = warehouse.read(FACTS).groupBy("name_id").agg(F.count("*").alias("after"))

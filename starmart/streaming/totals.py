@@ -15,7 +15,7 @@ from starmart.schemas import FACTS, GENDERS, NATIONAL_NAMES, STATE_NAMES, STATES
 from starmart.sources.store import Batch, Store
 from starmart.sources.tables import read_tables, stream_table
 from starmart.streaming.runner import start
-from starmart.streaming.sinks import ChangeLog, add_up, publish
+from starmart.streaming.sinks import ChangeLog, publish
 
 STATE_TOTALS = Table(
     "live_state_totals",

@@ -37,11 +37,13 @@ def test_loose_files_load_once_and_serve_every_command(spark, warehouse, tmp_pat
     assert capsys.readouterr().out.splitlines() == warehouse.leftovers() != []
     main(["audit", stored])
     capsys.readouterr()
-    main(["publish", stored])
+    main(["publish", stored, "--database=dashboard"])
     folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
     on_the_map = [("NJ", 1910, "New Jersey", 7, 1.0)]
     assert_same_rows(pq.read_table(folders["births_by_state"]), on_the_map)
     assert warehouse.read(EXTRACT).count() == 2
+    in_catalog = spark.table("dashboard.dashboard_extract").where("birth_year = 1880")
+    assert tuples(in_catalog.select("births")) == [(9,)]
     assert tuples(warehouse.read(CUBE).where("rolled_up = 15").select("births")) == [(16,)]
 
     question = """
@@ -108,13 +110,14 @@ def test_tables_load_on_top_of_their_star_and_checks_fail_on_dirt(warehouse, sma
 
 
 def test_named_job_carries_on_in_its_warehouse(spark, warehouse, small_dir, tmp_path):
-    options = [f"--data={small_dir}", f"--warehouse={warehouse.root}"]
+    settings = tmp_path / "settings"
+    settings.write_text(f"--data={small_dir}\n--warehouse={warehouse.root}\n")
     for run in ("first", "second"):
-        main(["run", "national_topup_load", *options, f"--out={tmp_path}/{run}"])
+        main(["run", "national_topup_load", f"@{settings}", f"--out={tmp_path}/{run}"])
     assert not spark.read.parquet(f"{tmp_path}/first").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/second").isEmpty()
     with pytest.raises(SystemExit, match="takes no --warehouse"):
-        main(["run", "null_profile", *options])
+        main(["run", "null_profile", f"@{settings}"])
 
 
 def test_consistency_writes_each_result(spark, small_dir, tmp_path):

@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmart.plans.file_history import ARCHIVED_BYTES, archive_versions, restore_versions
@@ -15,6 +17,7 @@ from starmart.plans.restaging import PARSED_FILES, accepted_sources, restage_cha
 from starmart.plans.staging import REJECTED_RECORDS, SKIPPED_FILES, stage_files
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, RAW_STATE, SOURCE_FILES
 from starmart.sources.csv_files import in_pieces, split_header, split_lines, split_records
+from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_range
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import STATE_FILES
 from starmart.sources.store import Store
@@ -94,6 +97,17 @@ def test_files_read_in_ranges_give_each_record_once(spark, tmp_path, range_bytes
     assert_same_rows(parsed.select("file_name", "header", "fields").dropna(), expected)
 
 
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([b"a", b",", b'"', b"\n", b"\r\n"]), min_size=9), st.integers(1, 9))
+def test_ranges_agree_with_a_plain_reader_on_any_text(tokens, size):
+    content = b"".join(tokens)
+    stream, in_quotes, records = io.BytesIO(content), False, []
+    for start in range(0, len(content), size):
+        records += by_hand.csv_records(read_range(stream, start, size, in_quotes))[1:]
+        in_quotes = ends_in_quotes(read_lines(stream, start, size)[1], in_quotes)
+    assert records == by_hand.csv_records(content)[1:]
+
+
 def test_large_file_is_shared_by_all_tasks_and_reported_once(spark, warehouse, tmp_path):
     files = [("StateNames-1.csv", b"Id,Year\n" + b"1,2020\n" * 10_000)]
     folder = LandingFolder(str(tmp_path / "landing"))

@@ -93,6 +93,14 @@ def test_restarted_first_build_gives_the_same_warehouse(spark, warehouse, raw, a
     assert not list(Path(undisturbed.root).glob("raw_*"))
 
 
+def test_log_names_the_step_that_failed(spark, loaded, raw, caplog):
+    with caplog.at_level("INFO", "starmart.progress"), stopping_at(FACTS), pytest.raises(Stopped):
+        builds.refresh(loaded, raw)
+    assert "stage the raw tables: done" in caplog.text
+    assert "load the state rows: failed" in caplog.text
+    assert spark.sparkContext.getLocalProperty("spark.job.description") is None
+
+
 def test_unresolved_ids_fail_the_check(spark, awkward_dir):
     with pytest.raises(IntegrityError):
         require_resolved_ids(Star.read(spark, awkward_dir))

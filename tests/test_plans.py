@@ -89,4 +89,4 @@ def test_large_name_dimension_is_salted_or_avoided_but_not_broadcast(spark, samp
 def test_cube_rolls_up_between_two_shuffles(spark, small_dir, plan_of):
     plan = plan_of(cube_births(Star.read(spark, small_dir)))
     steps = re.findall(r"\b(Exchange|Generate)\b", plan)
-    assert steps[-6:] == ["Exchange", *["Generate"] * 3, "Exchange", "Exchange"]
+    assert steps[-7:] == ["Exchange", *["Generate"] * 3, *["Exchange"] * 3]
