@@ -35,6 +35,7 @@ from starmart.schemas import (
     STATE_LIST,
     STATE_NAMES,
 )
+from starmart.seeds import ANONYMIZED_STATE_ID
 from starmart.sources.delivery import read_delivery
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import ALL_LAYOUTS, ORIGIN_FILES
@@ -91,8 +92,8 @@ def _load_staged(warehouse: Warehouse, guard: Guard, is_top_up: Column | None =
 
 
 def _from_national_source() -> Column:
-    """Where all facts were loaded by this library, their source tells the top-ups exactly."""
-    return F.col("source") == "national"
+    """A fact's source tells a top-up exactly. One that another tool loaded has only its state."""
+    return F.coalesce(F.col("source") == "national", F.col("state_id") == ANONYMIZED_STATE_ID)
 
 
 def refresh(warehouse: Warehouse, raw: RawTables, guard: Guard = year_guard) -> None:

@@ -27,6 +27,8 @@ from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_r
 from starmart.sources.scratch import materialize
 
 RANGE_BYTES = 8 << 20
+# The longest name that common file systems take.
+MAX_NAME_BYTES = 255
 
 
 class _OpenFolder:
@@ -39,6 +41,8 @@ class _OpenFolder:
     def path_of(self, file_name: str) -> str:
         """Names come from the publisher, so they are escaped and cannot leave the folder."""
         escaped = re.sub(r"^\.", "%2E", quote(file_name, safe="")) or "%"
+        if len(escaped) > MAX_NAME_BYTES:
+            escaped = f"{escaped[:100]}+{hashlib.sha256(file_name.encode()).hexdigest()}"
         return f"{self.path}/{escaped}"
 
     def open(self, file_name: str) -> BinaryIO:

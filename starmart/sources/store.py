@@ -116,8 +116,10 @@ class Store:
     def adopt(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
         if not self.exists(table):
-            location = FileSystem(self.spark, path).qualified(path)
-            self._commit(table, (Part(location, adopted=True),))
+            files = FileSystem(self.spark, path)
+            if not files.exists(path):
+                raise FileNotFoundError(path)
+            self._commit(table, (Part(files.qualified(path), adopted=True),))
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         self._commit(table, self._version(table).parts, rows, batch)

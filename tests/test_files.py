@@ -160,6 +160,13 @@ def test_landing_writes_files_inside_the_folder_and_leaves_valid_ones_alone(
     assert times == {name: (path / name).stat().st_mtime_ns for name in valid}
 
 
+def test_any_name_gets_a_file_of_its_own(spark, tmp_path):
+    names = ["", ".", "..", "%", "a/b", "a%2Fb", "x" * 300, "x" * 301]
+    files = [(name, name.encode()) for name in names]
+    LandingFolder(str(tmp_path)).fill(frame(spark, LANDED_FILES.columns, files))
+    assert sorted(file.read_text() for file in tmp_path.iterdir()) == sorted(names)
+
+
 def test_landing_tasks_that_run_twice_leave_each_file_once(spark, tmp_path):
     files = {f"{number}.csv": b"x" * number for number in range(20)}
     offered = frame(spark, LANDED_FILES.columns, files.items())

@@ -42,6 +42,12 @@ def test_missing_table_and_missing_column_raise(spark, store):
         store.append(NAMES, spark.sql("SELECT 1 AS name_id"))
 
 
+def test_missing_data_is_not_adopted(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        store.adopt(NUMBERS, str(tmp_path / "typo"))
+    assert store.tables() == []
+
+
 def test_table_can_be_replaced_from_itself_while_old_frames_stay(spark, store):
     store.append(NUMBERS, spark.range(3))
     old = store.read(NUMBERS)
