@@ -26,4 +26,4 @@ def literal_rows(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> Da
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's columns, which the optimizer folds away."""
     nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")

@@ -9,7 +9,8 @@ from starmart.marts.cube import cube_births
 from starmart.marts.dashboard import Selection, publish_extract, select_births
 from starmart.operators.sizing import scanned_bytes
 from starmart.plans.state_load import screen, year_guard
-from starmart.schemas import STATE_NAMES
+from starmart.plans.warehouse import initialize
+from starmart.schemas import STATE_LIST, STATE_NAMES
 from starmart.sources.tables import read_table
 from starmart.star import Star
 
@@ -75,6 +76,11 @@ def test_every_join_has_a_key(shuffling_spark, small_dir, plan_of, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_new_table_costs_no_join(warehouse, small_dir, plan_of):
+    members = initialize(warehouse, read_table(warehouse.spark, small_dir, STATE_LIST))
+    assert "FullOuter" not in plan_of(members)
+
+
 def test_large_name_dimension_is_salted_or_avoided_but_not_broadcast(spark, sample_dir, plan_of):
     session = spark.newSession()
     star = Star.read(session, sample_dir)
