@@ -46,6 +46,16 @@ def reusable_lookup(
     return joined if fits_broadcast(table) else materialize(joined)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those of the table's rows whose key occurs in `rows`.
+
+    If a few rows meet a large table, one scan picks out its part, and the rest is never shuffled.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return materialize(table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi"))
+
+
 def hot_hashes(rows: DataFrame, keys: Sequence[str], probe_fraction: float) -> dict[int, int]:
     """The hashes of the keys that are too frequent for one task, and the salts that each needs.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import together
 from starmart.functions.measures import total
 from starmart.functions.rules import fails, national_gender_id, usable_year, year_date
-from starmart.operators.joins import lookup, reusable_lookup
+from starmart.operators.joins import lookup, narrowed_to, reusable_lookup
 from starmart.operators.sizing import with_true_size
 from starmart.plans.staging import Prepare, stage
 from starmart.plans.warehouse import Warehouse, member_ids
@@ -62,7 +62,8 @@ def top_up(
         warehouse.append_facts(_anonymized(missing))
 
     with scratch_scope(warehouse.spark):
-        matched = reusable_lookup(rows, member_ids(names), "first_name", "left")
+        members = member_ids(narrowed_to(names, rows, "first_name"))
+        matched = reusable_lookup(rows, members, "first_name", "left")
         together(
             warehouse.spark,
             lambda: warehouse.replace(NATIONAL_QUARANTINE, _refused(matched)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import together
 from starmart.functions.measures import total
 from starmart.functions.rules import fails, usable_name, usable_year, year_date, year_of_date
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrowed_to
 from starmart.operators.keys import with_static_id
 from starmart.plans.staging import Prepare, stage
 from starmart.plans.warehouse import Warehouse, member_ids
@@ -60,7 +60,8 @@ def screen(rows: DataFrame, states: DataFrame, genders: DataFrame) -> Screened:
 
 def as_facts(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Give loadable rows the name_id of their member."""
-    return lookup(rows, member_ids(names), "first_name").withColumn("source", F.lit("state"))
+    members = member_ids(narrowed_to(names, rows, "first_name"))
+    return lookup(rows, members, "first_name").withColumn("source", F.lit("state"))
 
 
 def with_first_name(facts: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import usable_name
+from starmart.operators.joins import narrowed_to
 from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
 from starmart.operators.sizing import gather_partitions
 from starmart.operators.upsert import upsert
@@ -42,10 +43,11 @@ class Warehouse(Store):
 
     def add_names(self, rows: DataFrame) -> None:
         """Make a member, with the default origin, of each usable first_name that is none yet."""
+        members = narrowed_to(self.read(NAMES).select("first_name"), rows, "first_name")
         unseen = (
             rows.where(usable_name())
             .select("first_name", F.lit(False).alias("is_member"))
-            .union(self.read(NAMES).select("first_name", F.lit(True)))
+            .union(members.select("first_name", F.lit(True)))
             .groupBy("first_name")
             .agg(F.some("is_member").alias("is_member"))
             .where("NOT is_member")

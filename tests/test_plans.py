@@ -8,11 +8,12 @@ from starmart.catalog import queries
 from starmart.marts.cube import cube_births
 from starmart.marts.dashboard import Selection, publish_extract, select_births
 from starmart.operators.sizing import scanned_bytes
-from starmart.plans.state_load import screen, year_guard
-from starmart.plans.warehouse import initialize
-from starmart.schemas import STATE_LIST, STATE_NAMES
+from starmart.plans.state_load import as_facts, screen, year_guard
+from starmart.plans.warehouse import Warehouse, initialize
+from starmart.schemas import NAMES, STATE_LIST, STATE_NAMES
 from starmart.sources.tables import read_table
 from starmart.star import Star
+from tests.helpers import assert_same_rows, frame
 
 QUERIES = queries()
 
@@ -92,6 +93,20 @@ def test_large_name_dimension_is_salted_or_avoided_but_not_broadcast(spark, samp
     assert not re.search(r"\bExchange", plan_of(star.checked()))
 
 
+def test_small_load_does_not_shuffle_a_large_name_dimension(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    warehouse = Warehouse(session, str(tmp_path))
+    members = session.range(50_000).selectExpr("id AS name_id", "hex(id % 40000) AS first_name")
+    warehouse.append(NAMES, members)
+    rows = frame(session, {"first_name": "string"}, [("FF",), ("FF",), ("Ada",), (None,)])
+
+    warehouse.add_names(rows)
+    facts = as_facts(rows, warehouse.read(NAMES)).select("first_name", "name_id")
+    assert_same_rows(facts, [("FF", 255), ("FF", 255), ("Ada", 50_000)])
+    assert NAMES.name not in plan_of(facts, "formatted")
+
+
 def test_cube_rolls_up_between_two_shuffles(spark, small_dir, plan_of):
     plan = plan_of(cube_births(Star.read(spark, small_dir)))
     steps = re.findall(r"\b(Exchange|Generate)\b", plan)
