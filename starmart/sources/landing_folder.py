@@ -151,14 +151,16 @@ class LandingFolder:
         size = F.lit(range_bytes).cast("bigint")
         starts = F.explode(F.sequence(size, F.col("size_bytes") - 1, size)).alias("start")
         later = files.where(F.col("size_bytes") > size).select("file_name", starts)
-        scans = self._for_each(
-            spread_out(later),
-            partial(_scan_before, range_bytes),
-            "start bigint, from_outside boolean, from_inside boolean",
-        )
-        first = files.selectExpr("file_name", "0L AS start", "false AS in_quotes")
-        ranges = spread_out(first.union(_with_in_quotes(scans).select(first.columns)))
-        return self._for_each(ranges, partial(_load_range, range_bytes), "file_bytes binary")
+        ranges = files.selectExpr("file_name", "0L AS start", "false AS in_quotes")
+        if not later.isEmpty():
+            scans = self._for_each(
+                spread_out(later),
+                partial(_scan_before, range_bytes),
+                "start bigint, from_outside boolean, from_inside boolean",
+            )
+            ranges = ranges.union(_with_in_quotes(scans).select(ranges.columns))
+        load = partial(_load_range, range_bytes)
+        return self._for_each(spread_out(ranges), load, "file_bytes binary")
 
     def _for_each(
         self, files: DataFrame, action: Callable[[_OpenFolder, dict], dict], columns: str
