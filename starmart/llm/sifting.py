@@ -3,13 +3,14 @@
 There can be a fingerprint for every other word, and most occur once. A row for each would cost far
 more than the text, so a task packs its records into one parcel per hash bucket, and Spark shuffles
 the parcels. The same rule settles records before the shuffle and after it. A hot fingerprint thus
-leaves each chunk of text only once, and the rest of its places travel by document instead.
+leaves each chunk of text only once. Marked places travel by document instead, in parcels too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -21,6 +22,7 @@ from starmart.llm.batches import Batches, binary_array, list_array, opens_run
 from starmart.operators.sizing import shuffle_partitions
 
 BUCKET_RECORDS = 1 << 19
+_LOAD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class Rule:
     owner: tuple[str, ...]
     settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+    @property
+    def mark_layout(self) -> np.dtype:
+        return np.dtype([(name, self.layout[name]) for name in (*self.owner, "position")])
+
     def records(self, **fields: np.ndarray) -> np.ndarray:
         records = np.empty(len(fields["hash"]), self.layout)
         for name in self.layout.names:
@@ -66,34 +72,53 @@ LATER = Rule(
 )
 
 
-def _parcels(records: np.ndarray, buckets: np.ndarray, marked: bool) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(opens_run(buckets[order]))
+def _parcels(records: np.ndarray, keys: np.ndarray, buckets: int, marked: bool) -> pa.RecordBatch:
+    places = (keys % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(places, kind="stable")
+    starts = np.flatnonzero(opens_run(places[order]))
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": places[order[starts]].astype(np.int64),
             "marked": np.full(len(starts), marked),
             "records": binary_array(records.take(order), np.append(starts, len(order))),
         }
     )
 
 
-def _marks(records: np.ndarray, owner: tuple[str, ...]) -> pa.RecordBatch:
-    records = records.take(np.argsort(records["row_key"]))
-    starts = np.flatnonzero(opens_run(*(records[name] for name in owner)))
-    marks = list_array(records["position"].copy(), np.append(starts, len(records)))
-    return pa.record_batch({**{name: records[name][starts] for name in owner}, "marks": marks})
+def _mark_parcels(records: np.ndarray, rule: Rule, buckets: int) -> pa.RecordBatch:
+    marks = records[list(rule.mark_layout.names)].astype(rule.mark_layout)
+    return _parcels(marks, marks["row_key"], buckets, marked=True)
 
 
-def _loads(parcels: Iterable[bytes], layout: np.dtype) -> Iterator[np.ndarray]:
-    """The records of parcels, in loads that an ordinary bucket doesn't exceed."""
+def _loads(parcels: Iterable[bytes]) -> Iterator[bytearray]:
+    """Parcels joined into loads that an ordinary bucket doesn't exceed."""
     load = bytearray()
     for parcel in parcels:
-        load += parcel
-        if len(load) >= 2 * BUCKET_RECORDS * layout.itemsize:
-            yield np.frombuffer(load, layout)
+        if len(load) >= _LOAD_BYTES:
+            yield load
             load = bytearray()
-    yield np.frombuffer(load, layout)
+        load += parcel
+    yield load
+
+
+def _by_bucket(batches: Batches) -> Iterator[tuple[bool, Iterator[bytearray]]]:
+    """For each bucket of sorted parcels, whether it holds marks, and its loads."""
+    parcels = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (_, marked), group in groupby(parcels, key=lambda row: row[:2]):
+        yield marked, _loads(row[2] for row in group)
+
+
+def _marks_by_owner(batches: Batches, rule: Rule) -> Batches:
+    for _, loads in _by_bucket(batches):
+        marks = np.empty(0, rule.mark_layout)
+        for load in loads:
+            # Only a much repeated row fills several loads, and then with the same marks.
+            marks = np.concatenate([np.unique(marks), np.frombuffer(load, rule.mark_layout)])
+        marks = marks.take(np.lexsort([marks[name] for name in rule.owner]))
+        starts = np.flatnonzero(opens_run(*(marks[name] for name in rule.owner)))
+        owners = {name: marks[name][starts] for name in rule.owner}
+        positions = list_array(marks["position"].copy(), np.append(starts, len(marks)))
+        yield pa.record_batch({**owners, "marks": positions})
 
 
 def sift(
@@ -107,32 +132,30 @@ def sift(
     `records_of` turns a partition of `rows` into arrays of records. `expected_records` only sets
     the number of buckets, so that a bucket's size doesn't grow with the corpus.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     buckets = expected_records // BUCKET_RECORDS + 1
-    tasks = min(tasks, 4 * buckets)
+    tasks = min(shuffle_partitions(rows.sparkSession), 2 * buckets)
     buckets += -buckets % tasks
-    narrow = np.min_scalar_type(buckets)
 
     def deal(batches: Batches) -> Batches:
         for records in records_of(batches):
             marked, pending = rule.settle(records)
-            yield _parcels(marked, (marked["row_key"] % buckets).astype(narrow), True)
-            yield _parcels(pending, ((pending["hash"] >> 8) % buckets).astype(narrow), False)
+            yield _mark_parcels(marked, rule, buckets)
+            yield _parcels(pending, pending["hash"] >> 8, buckets, marked=False)
 
     def compare(batches: Batches) -> Batches:
-        parcels = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (_, is_marked), group in groupby(parcels, key=lambda row: row[:2]):
+        for are_marks, loads in _by_bucket(batches):
             pending = np.empty(0, rule.layout)
-            for records in _loads((row[2] for row in group), rule.layout):
-                if not is_marked:
+            for load in loads:
+                records = np.frombuffer(load, rule.mark_layout if are_marks else rule.layout)
+                if not are_marks:
                     records, pending = rule.settle(np.concatenate([pending, records]))
-                yield _marks(records, rule.owner)
-
-    return (
-        rows.mapInArrow(deal, "bucket long, marked boolean, records binary")
-        .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-        .sortWithinPartitions("bucket", "marked")
-        .mapInArrow(compare, "".join(f"{name} long, " for name in rule.owner) + "marks array<int>")
-        .groupBy(*rule.owner)
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
-    )
+                yield _mark_parcels(records, rule, buckets)
+
+    for step in deal, compare:
+        rows = (
+            rows.mapInArrow(step, "bucket long, marked boolean, records binary")
+            .repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+            .sortWithinPartitions("bucket", "marked")
+        )
+    owner = "".join(f"{name} long, " for name in rule.owner)
+    return rows.mapInArrow(partial(_marks_by_owner, rule=rule), f"{owner}marks array<int>")
