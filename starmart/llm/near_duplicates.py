@@ -233,3 +233,17 @@ def near_duplicate_classes(
     roots = connected_components(stars.union(remaining).union(copies))
     classes = _with_component(sketches.select("doc_id", "n_shingles"), roots, "component_id")
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `near_duplicate_classes` keeps, unchanged, and just one for a repeated id."""
+    classes = near_duplicate_classes(docs, similarity).where("doc_id IS NOT NULL")
+    verdicts = classes.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    verdicts = stored(verdicts.drop("count"))
+    single = docs.join(verdicts, "doc_id", "left_anti").select(docs["*"])
+    repeated = verdicts.where("kept")
+    if repeated.isEmpty():
+        return single
+    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest)
+    return single.unionByName(chosen.select("row.*"))

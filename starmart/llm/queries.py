@@ -1,15 +1,49 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of long texts."""
+"""Each operator applied to a whole table of a data folder, with digests in place of long values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import read_corpus, texts_of
+from starmart.llm.corpus import read_corpus, stored, texts_of, tokenizer_file
+from starmart.llm.embedding_dedup import near_duplicate_vectors
 from starmart.llm.expressions import total
 from starmart.llm.near_duplicates import Similarity, near_duplicate_classes
+from starmart.llm.packing import pack_documents
+from starmart.llm.personal_data import CHECKED_KINDS, with_personal_data
+from starmart.llm.quality_rules import BASE_POLICY, PROSE_POLICY, quality_ledger
+from starmart.llm.secret_scan import PATTERN_KINDS, with_secrets
+from starmart.llm.sentence_pieces import encode_documents
+from starmart.llm.spans import listing
 from starmart.llm.substrings import remove_seen_passages
 from starmart.llm.suffix_dedup import bytes_outside, with_repeated_spans
+from starmart.llm.toxicity import is_held_out, train_toxicity
+from starmart.llm.word_cache import TOKEN
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING_END_ID = 2
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """For `spans`, the count of each base kind, a digest of those spans, and a list of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class among those of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.98)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +53,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data."""
+    found = with_personal_data(read_corpus(spark, data_dir), column="spans")
+    return _span_report(found, CHECKED_KINDS)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with the 200-byte strings that occur twice in the corpus."""
     spans = F.col("repeated_spans")
@@ -31,6 +71,50 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, its verdict under the newest policy, and its failure bits."""
+    return stored(quality_ledger(read_corpus(spark, data_dir))).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        (~BASE_POLICY.keeps()).alias("base_failed"),
+        PROSE_POLICY.keeps().alias("kept"),
+        "failures",
+    )
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of ids, and digests of the ids and of the text that they decode to."""
+    docs, model = read_corpus(spark, data_dir), tokenizer_file(PIECE_MODEL)
+    return encode_documents(docs, model, decode_again=True).select(
+        "doc_id",
+        (F.octet_length("token_ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    docs, tokenizer = read_corpus(spark, data_dir), tokenizer_file(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, PACKING_END_ID, keep_ids=False)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out from training."""
+    docs = read_corpus(spark, data_dir)
+    model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
+    return model.with_score(docs).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of credentials."""
+    return _span_report(with_secrets(read_corpus(spark, data_dir), column="spans"), PATTERN_KINDS)
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 on word pairs."""
     return near_duplicate_classes(read_corpus(spark, data_dir), Similarity(2, 0.8))
