@@ -13,5 +13,7 @@ from importlib import resources
 def expected_sql(query: Callable, variant: str = "") -> str | None:
     """The text of `sql/<query><variant>.sql` in the query's package, or None if there is none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}{variant}.sql"
     return file.read_text("utf-8") if file.is_file() else None
