@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL, in_known_states, shared_cells, size_band
+from starmart.analysis.cells import CELL, births_per, in_known_states, shared_cells, size_band
 from starmart.functions.rules import countable, decade_start, usable_year
-from starmart.operators.heavy_hitters import estimate_weights
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import STATE_NAMES, STATES, Table
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
 from starmart.sources.tables import read_sources, read_table, read_tables
 
@@ -60,18 +60,19 @@ def coverage_quantiles(
     )
 
 
-def heavy_names(state: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Every name with at least `share` of a decade's births, and none below `share - error`.
+def heavy_names(state: DataFrame, share: float = 0.001) -> DataFrame:
+    """The names with at least `share` of a decade's births.
 
-    An estimate is too low by at most `error` times the decade's births.
+    Sums combine before the shuffle, which is cheaper than a sketch, so the estimate is exact.
     """
-    rows = state.where(countable()).withColumn("decade_start", decade_start())
-    decades = rows.groupBy("decade_start").agg(F.sum("births").alias("decade_births"))
+    decade = decade_start().alias("decade_start")
+    sums = materialize(births_per(state.where(countable()), decade, "first_name"))
+    # Usable years span 900 decades.
+    decades = sums.groupBy("decade_start").agg(F.sum("births").alias("decade_births"))
     return (
-        estimate_weights(rows, "decade_start", "first_name", "births", int(1 / error))
-        .join(F.broadcast(decades), "decade_start")
-        .where(F.col("estimate") >= (share - error) * F.col("decade_births"))
-        .withColumnRenamed("estimate", "births_estimate")
+        sums.join(F.broadcast(decades), "decade_start")
+        .where(F.col("births") / F.col("decade_births") >= share)
+        .withColumnRenamed("births", "births_estimate")
     )
 
 

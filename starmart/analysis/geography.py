@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from starmart.functions.measures import grand_total
 from starmart.functions.rules import countable, decade_start
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import STATE_NAMES, STATES
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables
-from starmart.states import state_codes, with_state_position
 
 
 def signature_names(state: DataFrame, states: DataFrame, places: int = 10) -> DataFrame:
@@ -77,53 +76,56 @@ def spread(state: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def _multiply_profiles(codes: list[str], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's part of each decade's state-by-state matrices of products and of shared names."""
-    parts = defaultdict(lambda: np.zeros((2, len(codes), len(codes))))
-    for frame in frames:
-        for decade, names in frame.groupby("decade_start"):
-            births = names.iloc[:, 1:].to_numpy(float)
-            given = np.sign(births)
-            parts[decade] += births.T @ births, given.T @ given
-    a, b = np.triu_indices(len(codes), 1)
-    for decade, (products, shared) in parts.items():
-        yield pd.DataFrame(
-            {
-                "decade_start": decade,
-                "state_a": np.take(codes, a),
-                "state_b": np.take(codes, b),
+def _multiply_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's part of each decade's state-by-state matrices of products and shared names."""
+    for batch in batches:
+        for decade in pc.unique(batch["decade_start"]):
+            profiles = batch["profile"].filter(pc.equal(batch["decade_start"], decade))
+            codes, counts = profiles.flatten().flatten()
+            codes = codes.dictionary_encode()
+            births = np.zeros((len(profiles), len(codes.dictionary)))
+            births[profiles.value_parent_indices().to_numpy(), codes.indices.to_numpy()] = counts
+            products, shared = births.T @ births, np.sign(births.T) @ np.sign(births)
+            a, b = np.nonzero(shared)
+            pairs = {
+                "decade_start": pa.repeat(decade, len(a)),
+                "state_a": codes.dictionary.take(a),
+                "state_b": codes.dictionary.take(b),
                 "shared": shared[a, b].astype("int64"),
-                "ab": products[a, b],
-                "aa": products[a, a],
-                "bb": products[b, b],
+                "product": products[a, b],
             }
-        )
+            yield pa.record_batch(pairs)
 
 
 def compare_states(state: DataFrame, states: DataFrame) -> DataFrame:
     """Per decade and two states with rows in it, their shared names and their profiles' cosine.
 
-    A name's births become one row with a column per state. Tasks multiply those rows as a matrix
-    and pass on only their sums, so nothing is emitted per name and pair of states.
+    A name's births become one row that lists its states. Tasks multiply those rows as a matrix and
+    pass on only their sums, so nothing is emitted per name and pair of states.
     """
-    codes = state_codes(states)
-    columns = [F.expr(f"sum(if(position = {at}, births, 0))") for at in range(len(codes))]
-    return (
-        with_state_position(state.where(countable()), codes)
-        .groupBy(decade_start().alias("decade_start"), "first_name")
-        .agg(*columns)
+    rows, decade = in_known_states(state.where(countable()), states), "decade_start"
+    pair = [decade, "state_a", "state_b"]
+    sums = materialize(
+        births_per(rows, decade_start().alias(decade), "first_name", "state_code")
+        .groupBy(decade, "first_name")
+        .agg(F.collect_list(F.struct("state_code", "births")).alias("profile"))
         .drop("first_name")
-        .mapInPandas(
-            partial(_multiply_profiles, codes),
-            "decade_start bigint, state_a string, state_b string, shared bigint,"
-            " ab double, aa double, bb double",
+        .mapInArrow(
+            _multiply_profiles,
+            "decade_start bigint, state_a string, state_b string, shared bigint, product double",
         )
-        .groupBy("decade_start", "state_a", "state_b")
-        .agg(
-            F.sum("shared").alias("shared_names"),
-            F.try_divide(F.sum("ab"), F.sqrt(F.sum("aa") * F.sum("bb"))).alias("similarity"),
-        )
-        .where("similarity IS NOT NULL")
+        .where("state_a <= state_b")
+        .groupBy(pair)
+        .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
+    )
+    squares = sums.where("state_a = state_b").select(decade, "state_a", "product")
+    return (
+        squares.toDF(decade, "state_a", "aa")
+        .join(squares.toDF(decade, "state_b", "bb"), decade)
+        .where("state_a < state_b")
+        .join(sums, pair, "left")
+        .fillna(0)
+        .selectExpr(*pair, "shared AS shared_names", "product / sqrt(aa * bb) AS similarity")
     )
 
 

@@ -3,50 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.analysis.cells import CELL, keyed, side_by_side, sum_sides
+from starmart.analysis.cells import CELL, in_known_states, keyed, side_by_side, sum_sides
 from starmart.concurrency import together
-from starmart.functions.bitsets import holds, set_of
 from starmart.functions.measures import or_zero
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import spread_out
 from starmart.schemas import NATIONAL_NAMES, STATE_NAMES, STATES
-from starmart.sources.literals import literal
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import read_tables
-from starmart.states import state_codes, with_state_position
 
 
-def _reported(state: DataFrame, state_count: int) -> DataFrame:
-    """Each year's `reported` births, and none `hidden` yet, as arrays by state position."""
-    sums = (f"sum(if(position = {at}, births, 0))" for at in range(state_count))
+def _by_year(states: DataFrame) -> DataFrame:
+    """One row per year, with its states' `codes`, `reported` and `hidden` births as arrays."""
     return (
-        state.groupBy("birth_year", "position")
-        .agg(F.sum("births").alias("births"))
+        states.groupBy("birth_year", "codes")
+        .agg(F.sum("reported").alias("reported"), F.sum("hidden").alias("hidden"))
         .groupBy("birth_year")
-        .agg(F.expr(f"array({', '.join(sums)})").alias("reported"))
-        .withColumn("hidden", F.array_repeat(F.lit(0.0), state_count))
+        .agg(F.sort_array(F.collect_list(F.struct("codes", "reported", "hidden"))).alias("states"))
+        .select("birth_year", "states.codes", "states.reported", "states.hidden")
     )
 
 
-def _gaps(state: DataFrame, national: DataFrame, state_count: int) -> DataFrame:
-    """The summed `gap` of each year's cells that have the same `silent` state positions.
+def _by_state(years: DataFrame) -> DataFrame:
+    return years.select("birth_year", F.inline(F.arrays_zip("codes", "reported", "hidden")))
 
-    A cell's reporting states are gathered as a bit set, which combines before the shuffle.
-    """
-    reporting = set_of("position", state_count).alias("reporting")
+
+def _gaps(state: DataFrame, national: DataFrame) -> DataFrame:
+    """The summed `gap` of each year's cells that have the same `reporting` states."""
+    reporting = F.sort_array(F.collect_set("state_code")).alias("reporting")
     gap = or_zero("national_births") - or_zero("state_births")
-    is_silent = f"NOT {holds('reporting', 'at')}"
     return (
         sum_sides(side_by_side(state, national), CELL, reporting)
         .where(gap > 0)
         .groupBy("birth_year", "reporting")
         .agg(F.sum(gap).alias("gap"))
         .transform(spread_out)
-        .withColumn("silent", F.expr(f"filter(sequence(0, {state_count} - 1), at -> {is_silent})"))
-        .drop("reporting")
     )
 
 
+def _with_silent(gaps: DataFrame, years: DataFrame) -> DataFrame:
+    """Turn the reporting states into the positions, among the year's codes, of all the others."""
+    reporting = "transform(reporting, code -> int(array_position(codes, code)) - 1)"
+    silent = f"array_except(sequence(0, size(codes) - 1), {reporting}) AS silent"
+    return lookup(gaps, years, "birth_year").selectExpr("birth_year", "gap", silent)
+
+
 def _share_out(gaps: DataFrame, years: DataFrame) -> DataFrame:
     """Split each gap among its silent states by their size; what they receive becomes `hidden`."""
     silent_size = "aggregate(silent, 0D, (size, at) -> size + reported[at] + hidden[at])"
@@ -54,18 +55,9 @@ def _share_out(gaps: DataFrame, years: DataFrame) -> DataFrame:
         lookup(gaps, years, "birth_year")
         .withColumn("rate", F.expr(f"try_divide(gap, {silent_size})"))
         .withColumn("at", F.explode("silent"))
-        .selectExpr("birth_year", "at", "0 AS reported", "rate * (reported[at] + hidden[at])")
-    )
-    return (
-        years.select("birth_year", F.posexplode("reported"), F.lit(0.0))
-        .union(shares)
-        .toDF("birth_year", "at", "reported", "hidden")
-        .groupBy("birth_year", "at")
-        .agg(F.sum("reported").alias("reported"), F.sum("hidden").alias("hidden"))
-        .groupBy("birth_year")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "reported", "hidden"))).alias("states"))
-        .select("birth_year", "states.reported", "states.hidden")
+        .selectExpr("birth_year", "codes[at]", "0", "rate * (reported[at] + hidden[at])")
     )
+    return _by_year(_by_state(years).withColumn("hidden", F.lit(0.0)).union(shares))
 
 
 def allocate_hidden_births(
@@ -77,22 +69,18 @@ def allocate_hidden_births(
     starts as the reported births and then includes what the previous iteration gave the state.
     Cells with the same silent states are split alike, so iterations read one row for all of them.
     """
-    codes = state_codes(states)
-    state = with_state_position(keyed(state).where("births > 0"), codes)
+    state = in_known_states(keyed(state).where("births > 0"), states)
     national = keyed(national).where("births > 0")
+    reported = state.selectExpr("birth_year", "state_code codes", "births reported", "0D hidden")
     years, gaps = together(
         state.sparkSession,
-        lambda: materialize(_reported(state, len(codes))),
-        lambda: materialize(_gaps(state, national, len(codes))),
+        lambda: materialize(_by_year(reported)),
+        lambda: materialize(_gaps(state, national)),
     )
+    gaps = materialize(_with_silent(gaps, years))
     for _ in range(iterations):
         years = materialize(_share_out(gaps, years))
-    return (
-        years.withColumn("codes", literal(codes, "array<string>"))
-        .select("birth_year", F.inline(F.arrays_zip("codes", "reported", "hidden")))
-        .toDF("birth_year", "state_code", "reported_births", "hidden_births")
-        .where("reported_births > 0")
-    )
+    return _by_state(years).toDF("birth_year", "state_code", "reported_births", "hidden_births")
 
 
 def hidden_births_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.bitsets import holds, set_of, union_of
 from starmart.functions.measures import total
 from starmart.operators.cubes import cube_per_item
+from starmart.operators.keys import with_dense_ids
+from starmart.operators.sizing import broadcast_if_small
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import Table
-from starmart.sources.literals import literal
+from starmart.sources.scratch import materialize
 from starmart.star import Star
-from starmart.states import state_codes, with_state_position
 
 FILTERS = ["state_code", "gender", "origin", "birth_year"]
 # What `rolled_up` adds where the states are summed over.
 ALL_STATES = 8
+WORD_BITS = 64
 CUBE = Table(
     "dashboard_cube",
     {
@@ -34,27 +35,32 @@ CUBE = Table(
 def _births(star: Star) -> DataFrame:
     """Births add up, so only the sums of the finest grouping are cubed."""
     births = F.sum("births").alias("births")
-    finest = star.view().groupBy(FILTERS).agg(births)
+    finest = star.summed("state_code", "gender", "birth_year").groupBy(FILTERS).agg(births)
     return finest.cube(FILTERS).agg(F.grouping_id().alias("rolled_up"), births)
 
 
 def _names_used(star: Star) -> DataFrame:
-    """Names don't add up, so each is cubed by itself, with one row for the set of its states."""
-    codes = state_codes(star.states)
+    """Names don't add up, so each is cubed by itself, with its states as bits of 64-bit words.
+
+    A row holds one word, and the word's number stands in for the state as a dimension of the cube.
+    """
+    codes = with_dense_ids(star.states.select("state_code").distinct(), "state_code", "at", -1)
+    codes = materialize(
+        codes.selectExpr("state_code", f"at DIV {WORD_BITS} AS word", f"at % {WORD_BITS} AS bit")
+    )
     others = FILTERS[1:]
-    numbered = star._replace(states=with_state_position(star.states, codes))
-    states = set_of("position", len(codes)).alias("states")
-    merged = union_of("states", len(codes)).alias("states")
-    in_each_state = "".join(f"count_if({holds('states', at)}), " for at in range(len(codes)))
+    per_bit = (F.count_if(F.getbit("states", F.lit(bit)) == 1) for bit in range(WORD_BITS))
+    counts = F.when(F.col("rolled_up") >= ALL_STATES, F.array(F.count("*")))
     return (
-        numbered.named()
-        .per_member(["gender", "birth_year"], states)
-        .transform(cube_per_item, "first_name", others, merged)
-        .groupBy("rolled_up", *others)
-        .agg(F.expr(f"array({in_each_state}count(*))").alias("names_used"))
-        .withColumn("state_code", literal([*codes, None], "array<string>"))
-        .select("rolled_up", *others, F.inline(F.arrays_zip("state_code", "names_used")))
-        .withColumn("rolled_up", F.expr(f"rolled_up + if(state_code IS NULL, {ALL_STATES}, 0)"))
+        star._replace(states=star.states.join(codes, "state_code"))
+        .named()
+        .per_member(["word", "gender", "birth_year"], F.expr("bit_or(1L << bit) AS states"))
+        .transform(cube_per_item, "first_name", ["word", *others], F.expr("bit_or(states) states"))
+        .groupBy("rolled_up", "word", *others)
+        .agg(counts.otherwise(F.array(*per_bit)).alias("counts"))
+        .select("rolled_up", "word", *others, F.posexplode("counts").alias("bit", "names_used"))
+        .join(broadcast_if_small(codes), ["word", "bit"], "left")
+        .drop("word", "bit")
     )
 
 

@@ -56,7 +56,7 @@ def forecast_births(national: DataFrame, target_year: int) -> DataFrame:
     """Forecast the target year for each name and gender given in the year before.
 
     One regression over all names learns the yearly change in log births from the years before the
-    target. With too little history the forecast is no change. actual_births shows how it did.
+    target. Without any history the forecast is no change. actual_births shows how it did.
     """
     year = F.col("birth_year")
     histories = _histories(national.where(year <= target_year))

@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough to keep the normal equations solvable when features repeat each other.
-RIDGE = 1e-6
-MIN_ROWS_PER_FEATURE = 5
+# The penalty weighs as much as this many rows. That keeps the normal equations solvable when
+# features repeat each other or outnumber the rows, and fades as the rows grow.
+RIDGE_ROWS = 0.01
 
 
 class Fit(NamedTuple):
@@ -23,12 +23,12 @@ class Fit(NamedTuple):
 
 
 def fit_line(training: DataFrame, features: Sequence[Column], target: Column) -> Fit | None:
-    """Fit `target` on non-null `features`. Gives None if there are too few rows to learn from."""
+    """Fit `target` on non-null `features`. Gives None if there is no row to learn from."""
     features = [feature.cast("double") for feature in features]
     vector = array_to_vector(F.array(*features))
     examples = training.select(vector.alias("features"), target.alias("label"))
-    if training.count() < MIN_ROWS_PER_FEATURE * len(features):
+    if not (rows := training.count()):
         return None
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
+    model = LinearRegression(solver="normal", regParam=RIDGE_ROWS / rows).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return Fit(sum(terms, F.lit(model.intercept)), model.summary.rootMeanSquaredError)

@@ -1,140 +1,129 @@
 """Nearest neighbours by cosine, within a guaranteed tolerance and without comparing all pairs.
 
-Vectors are sorted into cells around pivots and first searched within their own block of their cell.
-That gives each a similarity to beat. A vector then visits only those cells that, by their distance,
-could beat it by more than the tolerance. The denser the data, the fewer need to.
-Large cells, and cells with many visitors, are cut into tiles of bounded size.
+Vectors are sorted into a tree of cells: a cell with too many is split around a few of them, until
+every leaf fits one tile. A search within its own leaf gives each vector a similarity to beat. It
+then descends the tree, into only those cells that could beat it by more than the tolerance. The
+denser the data, the fewer can. Pivots stay in tables, so nothing is collected at any size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial, reduce
 
-import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
 from starmart.operators.sizing import spread_out
 from starmart.operators.vector_blocks import (
-    Matrix,
     better_matches,
+    into_children,
+    into_promising_children,
     matches_within,
-    with_cells,
-    with_promising_cells,
 )
 from starmart.sources.scratch import materialize
 
-# More vectors make cells larger beyond this, which costs time but no match.
-MAX_PIVOTS = 16_384
-TILE_ROWS = 1_024
+FAN_OUT = 128
+TILE_ROWS = 2_048
+# A split aims at children this many times smaller than a tile, since they come out uneven.
+SPLIT_MARGIN = 8
 
 VECTOR = ["id", "axes", "weights"]
 _VECTOR_DDL = "id string, axes array<int>, weights array<double>"
 _MATCHES_DDL = "neighbours array<string>, similarities array<double>"
+_PLACE_DDL = "cell bigint, is_leaf boolean"
 
 
-def _tile_counts(rows: DataFrame, name: str, tile_rows: int) -> DataFrame:
-    """Into how many tiles each cell's rows are cut. There are at most MAX_PIVOTS cells."""
-    tiles = F.ceil(F.count("*") / tile_rows).cast("int")
-    return F.broadcast(rows.groupBy("cell").agg(tiles.alias(name)))
-
-
-def _one_of(tiles: str) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(tiles)), tiles).cast("int")
-
-
-def _each_of(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-
-
-def _search_at_home(vectors: DataFrame, pivots: Broadcast, count: int, tile_rows: int) -> DataFrame:
-    """Each vector with its `cell`, its `block` of the cell's `blocks`, and its matches in there."""
-    placed = materialize(
-        vectors.mapInArrow(
-            lambda batches: with_cells(Matrix(*pivots.value), batches), f"{_VECTOR_DDL}, cell int"
-        )
+def _in_tiles(
+    rows: DataFrame,
+    hosts: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    tile_rows: int,
+) -> DataFrame:
+    """Give `work` each shard of a cell's many `rows` together with all the cell's few `hosts`."""
+    shards = materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("shards")))
+    one, each = F.expr("pmod(xxhash64(id), shards)"), F.expr("explode(sequence(0, shards - 1))")
+    tile = ["cell", "shard"]
+    guests, hosts = (
+        spread_out(lookup(side, shards, "cell").withColumn("shard", shard), *tile)
+        for side, shard in ((rows, one), (hosts, each))
     )
-    return (
-        placed.join(_tile_counts(placed, "blocks", tile_rows), "cell")
-        .select(*VECTOR, "cell", "blocks", _one_of("blocks").alias("block"))
-        .transform(spread_out, "cell", "block")
-        .groupBy("cell", "block")
-        .applyInArrow(
-            lambda block: matches_within(block, count),
-            f"{_VECTOR_DDL}, cell int, blocks int, block int, {_MATCHES_DDL}",
-        )
+    # Renaming gives the hosts columns of their own, which a cogroup of related frames needs.
+    tiles = guests.groupBy(tile).cogroup(hosts.toDF(*hosts.columns).groupBy(tile))
+    return tiles.applyInArrow(
+        lambda shard, few: work(shard.drop_columns(["shard", "shards"]), few), schema
     )
 
 
-def _reach(members: DataFrame, pivots: Matrix) -> np.ndarray:
-    """For each cell and axis of the pivots, a coordinate that none of its members exceeds."""
-    highest = (
-        members.select("cell", F.inline(F.arrays_zip("axes", "weights")))
-        .where(F.col("axes").isin(pivots.axes.tolist()))
-        .groupBy("cell", "axes")
-        .agg(F.greatest(F.max("weights"), F.lit(0.0)))
+def _draw_pivots(members: DataFrame, tile_rows: int) -> DataFrame:
+    """For each cell that overfills a tile, its members of lowest hash, each naming a `child`."""
+    crowded = members.groupBy("cell").count().where(F.col("count") > tile_rows)
+    drawn = lookup(members, crowded, "cell").withColumn("child", F.xxhash64("cell", "id"))
+    return (
+        top_per_group(drawn, ["cell"], ["child"], FAN_OUT)
+        .where(F.col("place") <= SPLIT_MARGIN * F.col("count") / tile_rows)
+        .select("cell", "child", "axes", "weights")
     )
-    cell, axis, weight = (column.to_numpy() for column in highest.toArrow().columns)
-    reach = np.zeros_like(pivots.rows)
-    reach[cell, np.searchsorted(pivots.axes, axis)] = weight
-    return reach
 
 
-def _visits(members: DataFrame, pivots: Broadcast, count: int, tolerance: float) -> DataFrame:
-    """A row for each vector and `cell` that may improve its matches by more than the tolerance."""
-    reach = members.sparkSession.sparkContext.broadcast(_reach(members, Matrix(*pivots.value)))
-    weakest = F.when(F.size("similarities") == count, F.array_min("similarities"))
-    unsettled = members.select(
-        *VECTOR,
-        F.coalesce(weakest + tolerance, F.lit(-math.inf)).alias("to_beat"),
-        F.col("cell").alias("home"),
-        F.col("block").alias("home_block"),
-    ).where("to_beat < 1")
-    return unsettled.mapInArrow(
-        lambda batches: with_promising_cells(Matrix(*pivots.value), reach.value, batches),
-        f"{_VECTOR_DDL}, to_beat double, home int, home_block int, cell int",
+def _reach(members: DataFrame) -> DataFrame:
+    """For each cell, as a `child`, a vector that none of its members exceeds on any axis."""
+    return (
+        members.select(F.col("cell").alias("child"), F.inline(F.arrays_zip("axes", "weights")))
+        .groupBy("child", "axes")
+        .agg(F.greatest(F.max("weights"), F.lit(0.0)).alias("weights"))
+        .groupBy("child")
+        .agg(F.collect_list(F.struct("axes", "weights")).alias("highest"))
+        .selectExpr("child", "struct(highest.axes AS axes, highest.weights AS weights) AS reach")
     )
 
 
-def _search_abroad(members: DataFrame, visits: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """The better matches that visitors find. A tile is one shard of visitors and one block."""
-    shards = _tile_counts(visits, "shards", tile_rows)
-    visitors = (
-        visits.join(shards, "cell")
-        .join(F.broadcast(members.select("cell", "blocks").distinct()), "cell")
-        .withColumn("block", _each_of("blocks"))
-        .where("cell != home OR block != home_block")
-        .select(*VECTOR, "to_beat", "cell", "block", _one_of("shards").alias("shard"))
-    )
-    hosts = members.join(shards, "cell").select(
-        *VECTOR, "cell", "block", _each_of("shards").alias("shard")
-    )
-    tile = ["cell", "block", "shard"]
-    visitors, hosts = (spread_out(side, *tile).groupBy(*tile) for side in (visitors, hosts))
-    return visitors.cogroup(hosts).applyInArrow(
-        lambda guests, block: better_matches(guests, block, count), f"id string, {_MATCHES_DDL}"
-    )
+def _grow_tree(vectors: DataFrame, tile_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Each vector with its leaf `cell`, and each level's pivots with their children's `reach`."""
+    members, settled, levels = vectors.withColumn("cell", F.expr("0L")), [], []
+    while not (pivots := materialize(_draw_pivots(members, tile_rows))).isEmpty():
+        schema = f"{_VECTOR_DDL}, {_PLACE_DDL}"
+        moved = materialize(_in_tiles(members, pivots, into_children, schema, tile_rows))
+        settled.append(moved.where("is_leaf").drop("is_leaf"))
+        members = moved.where("NOT is_leaf").drop("is_leaf")
+        levels.append(materialize(pivots.join(_reach(members), "child")))
+    return reduce(DataFrame.union, settled, members), levels
 
 
-def _draw_pivots(vectors: DataFrame) -> Matrix:
-    """The vectors with the lowest hashes. A generous cut-off keeps the rest from being ranked."""
-    size = vectors.count()
-    wanted = min(math.isqrt(size), MAX_PIVOTS)
-    ticket = F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(size + 1))
-    shortlist = vectors.where(ticket < 2 * wanted + 100)
-    return Matrix.of(shortlist.orderBy(ticket, "id").limit(wanted).toArrow())
+def _visits(members: DataFrame, levels: list[DataFrame], tile_rows: int) -> DataFrame:
+    """A row for each vector and other leaf `cell` that may hold a cosine above its `to_beat`."""
+    visits, arrived = members.selectExpr(*VECTOR, "to_beat", "cell AS home", "0L AS cell"), []
+    schema = f"{_VECTOR_DDL}, to_beat double, home bigint, {_PLACE_DDL}"
+    for pivots in levels:
+        moved = materialize(_in_tiles(visits, pivots, into_promising_children, schema, tile_rows))
+        arrived.append(moved.where("is_leaf").drop("is_leaf"))
+        visits = moved.where("NOT is_leaf").drop("is_leaf")
+    return reduce(DataFrame.union, arrived, visits).where("cell != home")
 
 
 def _search(vectors: DataFrame, count: int, tolerance: float, tile_rows: int) -> DataFrame:
-    # As a plain tuple, the broadcast can be read where the library isn't installed.
-    pivots = vectors.sparkSession.sparkContext.broadcast(tuple(_draw_pivots(vectors)))
-
-    members = materialize(_search_at_home(vectors, pivots, count, tile_rows))
-    visits = materialize(_visits(members, pivots, count, tolerance))
-    found = _search_abroad(members, visits, count, tile_rows)
+    placed, levels = _grow_tree(vectors, tile_rows)
+    members = materialize(
+        spread_out(placed, "cell")
+        .groupBy("cell")
+        .applyInArrow(
+            lambda leaf: matches_within(leaf, count), f"{_VECTOR_DDL}, cell bigint, {_MATCHES_DDL}"
+        )
+    )
+    weakest = F.when(F.size("similarities") == count, F.array_min("similarities"))
+    seekers = members.withColumn("to_beat", F.coalesce(weakest + tolerance, F.lit(-math.inf)))
+    found = _in_tiles(
+        _visits(seekers.where("to_beat < 1"), levels, tile_rows),
+        members.select(*VECTOR, "cell"),
+        partial(better_matches, count=count),
+        f"id string, {_MATCHES_DDL}",
+        tile_rows,
+    )
     matches = (
         found.union(members.select(*found.columns))
         .select("id", F.inline(F.arrays_zip("neighbours", "similarities")))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Few enough rows at a time that their products with all pivots stay small.
-SLICE_ROWS = 256
+# Far below any tolerance, and enough to deal out vectors that tie for several pivots.
+_TIE_BREAK = 1e-13
 
 
 class Matrix(NamedTuple):
@@ -35,37 +34,41 @@ def _coordinates(vectors: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.nda
     return matrix
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.Table.from_batches([batch]).to_batches(max_chunksize=SLICE_ROWS)
+def _moved(vectors: pa.Table, cells: pa.ChunkedArray, is_leaf: bool) -> pa.Table:
+    vectors = vectors.drop_columns("cell").append_column("cell", cells)
+    return vectors.append_column("is_leaf", pa.repeat(is_leaf, len(vectors)))
 
 
-def with_cells(pivots: Matrix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's `cell`, the number of its most similar pivot."""
-    for batch in _slices(batches):
-        cell = (_coordinates(batch, pivots.axes) @ pivots.rows.T).argmax(axis=1)
-        yield batch.append_column("cell", pa.array(cell, pa.int32()))
+def into_children(vectors: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Move vectors to the `child` of their most similar pivot. Without pivots, they stay."""
+    if not len(pivots):
+        return _moved(vectors, vectors["cell"], is_leaf=True)
+    around = Matrix.of(pivots)
+    closeness = _coordinates(vectors, around.axes) @ around.rows.T
+    closeness += _TIE_BREAK * np.random.default_rng(0).random(closeness.shape)
+    return _moved(vectors, pivots["child"].take(closeness.argmax(axis=1)), is_leaf=False)
 
 
-def with_promising_cells(
-    pivots: Matrix, reach: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Repeat each vector for every `cell`, its `home` too, that may hold a cosine above `to_beat`.
+def into_promising_children(vectors: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Repeat each vector for every `child` that may hold a cosine above its `to_beat`.
 
-    Two bounds rule cells out. A cell lies beyond the plane halfway between its pivot and the home
-    pivot, and at distance d from that plane no cosine is above sqrt(1 - d * d). A cell also extends
-    only to its `reach` on each axis, and at distance d from that box none is above 1 - d * d / 2.
+    Two bounds rule children out. A child lies beyond the plane halfway between its pivot and the
+    vector's nearest, and at distance d from that plane no cosine is above sqrt(1 - d * d). It also
+    extends only to its `reach` on each axis, and at distance d from that box none is above
+    1 - d * d / 2.
     """
-    for batch in _slices(batches):
-        home, to_beat = batch["home"].to_numpy(), batch["to_beat"].to_numpy()
-        vectors = _coordinates(batch, pivots.axes)
-        closeness = vectors @ pivots.rows.T
-        lead = closeness[np.arange(len(batch)), home][:, None] - closeness
-        apart = np.sqrt(np.maximum(2 - 2 * pivots.rows[home] @ pivots.rows.T, 1e-12))
-        row, cell = np.nonzero(np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2) > to_beat[:, None])
-        outside = np.maximum(vectors[row] - reach[cell], 0)
-        near = 1 - (outside**2).sum(axis=1) / 2 > to_beat[row]
-        yield batch.take(row[near]).append_column("cell", pa.array(cell[near], pa.int32()))
+    if not len(pivots):
+        return _moved(vectors, vectors["cell"], is_leaf=True)
+    own, around, to_beat = Matrix.of(vectors), Matrix.of(pivots), vectors["to_beat"].to_numpy()
+    closeness = own.rows @ _coordinates(pivots, own.axes).T
+    lead = closeness.max(axis=1, keepdims=True) - closeness
+    between = np.sqrt(np.maximum(2 - 2 * around.rows @ around.rows.T, 1e-12))
+    apart = between[closeness.argmax(axis=1)]
+    row, child = np.nonzero(np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2) > to_beat[:, None])
+    reach = _coordinates(pa.Table.from_struct_array(pivots["reach"]), own.axes)
+    outside = np.maximum(own.rows[row] - reach[child], 0)
+    near = 1 - (outside**2).sum(axis=1) / 2 > to_beat[row]
+    return _moved(vectors.take(row[near]), pivots["child"].take(child[near]), is_leaf=False)
 
 
 def _with_best(queries: pa.Table, hosts: pa.Table, similarity: np.ndarray, count: int) -> pa.Table:

@@ -1,6 +1,6 @@
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations, product
 
 import numpy as np
@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.functions.bitsets import holds, set_of, union_of
 from starmart.functions.text import edit_pattern, edit_steps
-from starmart.operators import heavy_hitters, joins
+from starmart.operators import joins
 from starmart.operators.constraints import bad_primary_keys
 from starmart.operators.graphs import connected_components, nearest_seeds
 from starmart.operators.joins import hot_hashes, lookup, salted_join
@@ -82,15 +81,6 @@ def test_static_ids_are_the_same_inlined_and_joined(spark, further_members):
     assert_same_rows(with_static_id(rows, dimension, "code", "id"), expected)
 
 
-def test_bit_sets_span_words(spark):
-    numbers = [0, 63, 64, 127, 128, None, 63]
-    rows = frame(spark, {"group": "bigint", "number": "bigint"}, list(enumerate(numbers)))
-    sets = rows.groupBy(F.col("group") % 3).agg(set_of("int(number)", 129).alias("held"))
-    merged = sets.agg(union_of("held", 129).alias("held"))
-    members = merged.selectExpr(f"filter(sequence(0, 128), at -> {holds('held', 'at')})")
-    assert tuples(members) == [([0, 63, 64, 127, 128],)]
-
-
 def test_null_and_repeated_primary_keys_are_found(spark):
     rows = frame(spark, {"id": "bigint"}, [(1,), (2,), (2,), (None,)])
     assert dict(tuples(bad_primary_keys(rows, "id"))) == {2: 2, None: 1}
@@ -159,22 +149,6 @@ def test_texts_share_a_pattern_exactly_if_they_are_one_edit_apart(spark):
         assert bool(set(patterns[one]) & set(patterns[other])) == (distance(one, other) == 1)
 
 
-def test_heavy_hitter_estimates_keep_their_bound(spark, monkeypatch):
-    monkeypatch.setattr(heavy_hitters, "FOLD_ROWS", 1)
-    rows = spark.range(60_000, numPartitions=2).selectExpr(
-        "id % 2 AS team", "if(id % 3 = 0, id % 12, id) AS item", "1 + id % 5 AS weight"
-    )
-    true, totals = Counter(), Counter()
-    for team, item, weight in tuples(rows):
-        true[team, item] += weight
-        totals[team] += weight
-    found = tuples(heavy_hitters.estimate_weights(rows, "team", "item", "weight", counters=50))
-    estimates = {(team, item): estimate for team, item, estimate in found}
-    assert 4 <= len(estimates) <= 2 * 2 * 50
-    for key, weight in true.items():
-        assert weight - totals[key[0]] / 51 <= estimates.get(key, 0) <= weight
-
-
 def sparse_vectors(spark, matrix):
     rows = [
         (str(at), np.flatnonzero(row).tolist(), row[row > 0].tolist())
