@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.sources.literals import literal
+from starmart.sources.scratch import materialize
 
 BUCKET_BITS = 14
+# Spark's own row numbers hold the partition above this many bits.
+ROW_BITS = 33
 # Up to this many members, searching a literal map is faster than a broadcast join on text.
 MAX_INLINE_MEMBERS = 128
 
@@ -36,6 +39,17 @@ def sparse_id(after: int) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
+def with_compact_ids(rows: DataFrame, id_column: str, after: int) -> DataFrame:
+    """Unique ids above `after`, for writes so frequent that `sparse_id` would run out.
+
+    Each partition takes only as many ids as the fullest has rows. It stores them once more.
+    """
+    numbered = materialize(rows.withColumn(id_column, F.monotonically_increasing_id()))
+    partition, row = F.shiftright(id_column, ROW_BITS), F.col(id_column) % (1 << ROW_BITS)
+    stride = (numbered.agg(F.max(row)).first()[0] or 0) + 1
+    return numbered.withColumn(id_column, partition * stride + row + (after + 1))
+
+
 def lowest_ids(dimension: DataFrame, natural_key: str, id_column: str) -> DataFrame:
     """The one id that each natural key resolves to, so that a key held twice doubles no row."""
     keyed = dimension.where(F.isnotnull(natural_key))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import together
@@ -112,15 +112,18 @@ def merge_release(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return facts.select(F.col("fact_id").alias("old_fact_id"), *CELL, "births", "outcome")
 
 
-def _compare_years(facts: DataFrame, release: DataFrame) -> DataFrame:
-    """Compare facts and rows as multisets: each year's outcome, and what a reload leaves in it.
+def _row_hash() -> Column:
+    return F.xxhash64(*YEARLY_CELL, "births").cast("decimal(28, 0)")
+
+
+def _compare_checksums(rows: DataFrame) -> DataFrame:
+    """Each year's likely outcome, and what a reload leaves in it.
 
     A year's checksum is the sum of its rows' 64-bit hashes. It counts repeats and ignores order,
-    so the comparison shuffles no rows.
+    so it proves a year changed without shuffling its rows.
     """
-    is_new = F.col("is_new")
+    is_new, row_hash = F.col("is_new"), _row_hash()
     old, new = F.count_if(~is_new), F.count_if(is_new)
-    row_hash = F.xxhash64(*YEARLY_CELL, "births").cast("decimal(28, 0)")
     checksums_agree = F.sum(F.when(is_new, row_hash)) == F.sum(F.when(~is_new, row_hash))
     outcome = (
         F.when(old == 0, "new")
@@ -129,16 +132,25 @@ def _compare_years(facts: DataFrame, release: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     births = F.when(new > 0, total("births", is_new)).otherwise(total("births"))
-    return (
-        _old_and_new(facts, release)
-        .groupBy("birth_year")
-        .agg(
-            outcome.alias("outcome"),
-            old.alias("facts_before"),
-            F.when(new > 0, new).otherwise(old).alias("facts_after"),
-            births.alias("births_after"),
-        )
+    return rows.groupBy("birth_year").agg(
+        outcome.alias("outcome"),
+        old.alias("facts_before"),
+        F.when(new > 0, new).otherwise(old).alias("facts_after"),
+        births.alias("births_after"),
+    )
+
+
+def _compare_years(facts: DataFrame, release: DataFrame) -> DataFrame:
+    """Compare facts and rows as multisets. Years whose checksums agree are compared row by row."""
+    rows = _old_and_new(facts, release)
+    verdicts = materialize(_compare_checksums(rows))
+    surpluses = (
+        rows.where(born_in(delivered_years(verdicts.where("outcome = 'unchanged'"))))
+        .groupBy(*YEARLY_CELL, "births")
+        .agg(F.expr("sum(if(is_new, 1, -1)) AS surplus"))
     )
+    differs = born_in(delivered_years(surpluses.where("surplus != 0")))
+    return verdicts.withColumn("outcome", F.expr(f"if({differs}, 'replaced', outcome)"))
 
 
 def reload_changed_years(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -153,7 +165,7 @@ def reload_changed_years(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     release = _loadable(rows, star).where(F.col("state_id") != ANONYMIZED_STATE_ID)
     verdicts, _ = together(
         warehouse.spark,
-        lambda: materialize(_compare_years(loaded.view(), release)),
+        lambda: _compare_years(loaded.view(), release),
         lambda: warehouse.add_names(rows),
     )
     if stale := delivered_years(verdicts.where("outcome IN ('new', 'replaced')")):

@@ -56,10 +56,8 @@ def merge_members(warehouse: Warehouse) -> DataFrame:
     moves = materialize(survivors.where(merged).select("name_id", "survivor_id"))
 
     if not moves.isEmpty():
-        repointed = lookup(facts, moves, "name_id", "left").withColumn(
-            "name_id", F.coalesce("survivor_id", "name_id")
-        )
-        warehouse.replace(FACTS, warehouse.laid_out(repointed))
+        repointed = lookup(facts, moves, "name_id").withColumn("name_id", F.col("survivor_id"))
+        warehouse.replace_facts(moves.select("name_id"), repointed)
         warehouse.replace(NAMES, names.join(moves, "name_id", "left_anti"))
 
     before = facts.groupBy("name_id").agg(F.count("*").alias("before"))

@@ -72,9 +72,9 @@ def merge_into_history(store: Store, updates: DataFrame) -> DataFrame:
 
     touched = arrived.select("first_name").distinct()
     statements = lookup(store.read(ORIGIN_STATEMENTS), touched, "first_name", "left_semi")
-    untouched = lookup(store.read(ORIGIN_HISTORY), touched, "first_name", "left_anti")
     with scratch_scope(store.spark):
-        store.replace(ORIGIN_HISTORY, untouched.unionByName(origin_versions(statements)))
+        store.replace_keys(ORIGIN_HISTORY, touched, origin_versions(statements))
+    store.merge_recent(ORIGIN_HISTORY)
     return store.read(ORIGIN_HISTORY)
 
 

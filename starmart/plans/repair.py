@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import lookup
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.audit import with_broken_references
 from starmart.schemas import FACTS
@@ -24,7 +25,12 @@ def quarantine_orphans(warehouse: Warehouse) -> DataFrame:
     if not orphans.isEmpty():
         copied = warehouse.read(ORPHANED_FACTS)
         warehouse.append(ORPHANED_FACTS, orphans.join(copied, "fact_id", "left_anti"))
-        warehouse.replace(FACTS, warehouse.laid_out(facts.where("broken = ''")))
+        sound = facts.where("broken = ''")
+        if orphans.where("fact_id IS NULL").isEmpty():
+            ids = materialize(orphans.select("fact_id").distinct())
+            warehouse.replace_facts(ids, lookup(sound, ids, "fact_id", "left_semi"))
+        else:
+            warehouse.replace(FACTS, warehouse.laid_out(sound))
     return ORPHANED_FACTS.conform(orphans)
 
 

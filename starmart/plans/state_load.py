@@ -68,9 +68,14 @@ def with_first_name(facts: DataFrame, names: DataFrame, how: str = "inner") -> D
     return lookup(facts, names.select("name_id", "first_name"), "name_id", how)
 
 
+def _years_with_facts(rows: DataFrame, star: Star) -> set[int]:
+    """Those of the rows' years that have facts. No other year's partition is read."""
+    return loaded_years(star.facts.where(dated_at_start_of(delivered_years(rows))))
+
+
 def year_guard(rows: DataFrame, star: Star) -> DataFrame:
     """Keep the years that have no fact at all. It is cheap, but late rows never get in."""
-    return rows.where(f"NOT {born_in(loaded_years(star.facts))}")
+    return rows.where(f"NOT {born_in(_years_with_facts(rows, star))}")
 
 
 def cell_guard(rows: DataFrame, star: Star) -> DataFrame:
@@ -78,7 +83,7 @@ def cell_guard(rows: DataFrame, star: Star) -> DataFrame:
 
     Only years that have both rows and facts are compared cell by cell.
     """
-    years = loaded_years(star.facts) & delivered_years(rows)
+    years = _years_with_facts(rows, star)
     facts = with_first_name(star.facts.where(dated_at_start_of(years)), star.names)
     late = lookup(rows.where(born_in(years)), facts.select(CELL).distinct(), CELL, "left_anti")
     return rows.where(f"NOT {born_in(years)}").unionByName(materialize(late))

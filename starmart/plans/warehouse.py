@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import together
 from starmart.functions.rules import usable_name
-from starmart.operators.joins import narrowed_to
+from starmart.operators.joins import lookup, narrowed_to
 from starmart.operators.keys import lowest_ids, sparse_id, with_dense_ids
-from starmart.operators.sizing import gather_partitions
+from starmart.operators.sizing import fits_broadcast, gather_partitions
 from starmart.operators.upsert import upsert
 from starmart.schemas import FACTS, GENDERS, NAMES, STAR_TABLES, STATE_LIST, STATES, Table
 from starmart.seeds import ANONYMIZED_STATE, ANONYMIZED_STATE_ID, GENDER_DOMAIN, US_STATES
@@ -69,6 +69,17 @@ class Warehouse(Store):
         """Append facts, all or none, under ids above every earlier one."""
         self.append(FACTS, self.laid_out(facts), batch)
 
+    def replace_facts(self, keys: DataFrame, facts: DataFrame) -> None:
+        """Put `facts` in the place of those with a value in the stored one-column frame `keys`.
+
+        Other facts are rewritten only if the keys are too many for readers to broadcast.
+        """
+        if fits_broadcast(keys):
+            self.replace_keys(FACTS, keys, self.laid_out(facts))
+        else:
+            others = lookup(self.read(FACTS), keys, keys.columns, "left_anti")
+            self.replace(FACTS, self.laid_out(others.unionByName(FACTS.conform(facts))))
+
     def facts_after(self, fact_id: int) -> DataFrame:
         """The facts added since `last_id` gave `fact_id`. Parquet statistics skip older ones."""
         return self.read(FACTS).where(F.col("fact_id") > fact_id)
@@ -83,10 +94,14 @@ class Warehouse(Store):
 
     @cached_property
     def _highest_name_id_in_facts(self) -> int:
-        """A new member with an id that orphaned facts point to would inherit those facts."""
+        """A new member with an id that orphaned facts point to would inherit those facts.
+
+        Only ids above every member's matter, so Parquet statistics skip nearly all facts.
+        """
         if not self.part_count(FACTS):
             return 0
-        return self.read(FACTS).agg(F.max("name_id")).first()[0] or 0
+        beyond = self.read(FACTS).where(F.col("name_id") > self.last_id(NAMES))
+        return beyond.agg(F.max("name_id")).first()[0] or 0
 
 
 def _incoming_states(warehouse: Warehouse, state_list: DataFrame | None) -> DataFrame:

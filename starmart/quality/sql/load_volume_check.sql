@@ -18,4 +18,5 @@ SELECT *,
             ELSE 'steady'
        END AS finding
 FROM compared
-WHERE birth_year IN (SELECT birth_year FROM counted INTERSECT SELECT birth_year FROM earlier)
+WHERE birth_year > (SELECT min(birth_year) FROM counted)
+  AND birth_year <= (SELECT max(birth_year) FROM counted)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.rules import year_of_date
 from starmart.operators.sizing import broadcast_if_small
+from starmart.sources.scratch import materialize
 from starmart.star import Star
 
 
 def compare_volumes(star: Star, factor: float = 1.5, deviations: float = 4.0) -> DataFrame:
-    """Each state's number of facts beside that of the year before, where both years have any.
+    """Each state's number of facts beside that of the year before, from the second year on.
 
     `finding` is 'missing', 'too_few' or 'too_many' if the two differ by more than `factor`, and by
     more than so many standard `deviations` of counts that vary by chance. Otherwise it is 'steady'.
     """
-    counted = (
+    counted = materialize(
         star.facts.where("year_date IS NOT NULL")
         .join(broadcast_if_small(star.states), "state_id")
         .groupBy("state_code", year_of_date().alias("birth_year"))
@@ -27,7 +28,7 @@ def compare_volumes(star: Star, factor: float = 1.5, deviations: float = 4.0) ->
         struct(birth_year + 1 AS birth_year, 0L AS facts, count AS previous_facts)
     ))"""
     now, before = F.col("facts"), F.col("previous_facts")
-    year = Window.partitionBy("birth_year")
+    first, last = (counted.agg(end("birth_year")).scalar() for end in (F.min, F.max))
     finding = (
         F.when(F.abs(now - before) <= deviations * F.sqrt(now + before), "steady")
         .when(now == 0, "missing")
@@ -39,8 +40,7 @@ def compare_volumes(star: Star, factor: float = 1.5, deviations: float = 4.0) ->
         counted.selectExpr("state_code", both_years)
         .groupBy("state_code", "birth_year")
         .agg(F.sum(now).alias("facts"), F.sum(before).alias("previous_facts"))
-        .withColumn("comparable", (F.sum(now).over(year) > 0) & (F.sum(before).over(year) > 0))
-        .where("comparable")
+        .where(F.col("birth_year").between(first + 1, last))
         .select("state_code", "birth_year", now, before, finding.alias("finding"))
     )
 

@@ -18,6 +18,16 @@ class FileSystem:
         """The path with its scheme, independent of any working directory."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def resolved(self, folder: str) -> str:
+        """Where an existing folder really is, past any mount table, for readers outside Spark."""
+        return self._fs.resolvePath(self._path(folder)).toString()
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -16,6 +16,7 @@ import json
 import logging
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -30,6 +31,9 @@ from starmart.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# Writes that a table may gather before the recent ones are merged.
+MAX_PARTS = 16
+
 
 class Batch(NamedTuple):
     """A stream's micro-batch. A table takes each one once, however often it is replayed."""
@@ -39,11 +43,16 @@ class Batch(NamedTuple):
 
 
 class Part(NamedTuple):
-    """Parquet data of a table, and the SQL condition on those of its rows that still count."""
+    """Parquet data of a table, and which of its rows still count.
+
+    Those meet the SQL condition `visible`, and have no value that is listed in a mask: a column
+    and the path of Parquet data with that column.
+    """
 
     path: str
     adopted: bool = False
     visible: str = "true"
+    masks: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass(frozen=True)
@@ -61,6 +70,11 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
     id_floor: int = 0
 
+    @property
+    def paths(self) -> set[str]:
+        masks = {path for part in self.parts for _, path in part.masks}
+        return masks | {part.path for part in self.parts}
+
 
 class Store:
     """The tables under `root`, or in a new working folder. It removes only what it wrote itself."""
@@ -107,6 +121,14 @@ class Store:
             self._last_ids[table.name] = max(version.id_floor, highest or 0)
         return self._last_ids[table.name]
 
+    def last_batch(self, table: Table, stream: str) -> int:
+        """The number of the last batch that the table took from a stream, or -1."""
+        return self._version(table).batches.get(stream, -1)
+
+    def changes(self, table: Table) -> DataFrame:
+        """A stream with a row for each version of the table, as it is published."""
+        return self.spark.readStream.text(f"{self.root}/_versions/{table.name}/*.json")
+
     def create(self, *tables: Table) -> None:
         """Create, empty and typed, those of the tables that don't exist."""
         for table in tables:
@@ -114,12 +136,14 @@ class Store:
                 self._commit(table, ())
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet data, which is neither copied nor ever changed."""
-        if not self.exists(table):
-            files = FileSystem(self.spark, path)
-            if not files.exists(path):
-                raise FileNotFoundError(path)
+        """Start a table that was never written from Parquet data, which stays as it is."""
+        if self.part_count(table):
+            return
+        files = FileSystem(self.spark, path)
+        if files.exists(path):
             self._commit(table, (Part(files.qualified(path), adopted=True),))
+        elif not self.exists(table):
+            raise FileNotFoundError(path)
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         self._commit(table, self._version(table).parts, rows, batch)
@@ -135,6 +159,38 @@ class Store:
         )
         self._commit(table, kept, rows)
 
+    def replace_keys(
+        self, table: Table, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Put `rows` in the place of those with a value in the one-column frame `keys`.
+
+        No other row is rewritten. Instead, readers leave out the keys until the parts are merged.
+        """
+        mask = self._write_mask(table, keys)
+        kept = (part._replace(masks=(*part.masks, mask)) for part in self._version(table).parts)
+        self._commit(table, tuple(kept), rows, batch)
+
+    def merge_recent(
+        self, table: Table, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Once a table has many parts, merge them from the first that the later ones outweigh.
+
+        A row is thus rewritten only when its part doubles, and the number of parts stays small.
+        """
+        parts = self._version(table).parts
+        if len(parts) <= MAX_PARTS:
+            return
+        sizes = [FileSystem(self.spark, folder).size(folder) for folder in self.folders(table)]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2)
+        kept = []
+        for part in parts[:first]:
+            masked = self._masked(table, part.masks).values()
+            masks = (self._write_mask(table, keys.distinct()) for keys in masked)
+            kept.append(part._replace(masks=tuple(masks)))
+        rows = self._scan(table, parts[first:])
+        self._commit(table, tuple(kept), arrange(rows) if arrange else rows.hint("rebalance"))
+        self.vacuum(table, keep=2 * MAX_PARTS)
+
     def drop(self, table: Table) -> None:
         """Drop a table if it exists, and remove the data that this store wrote for it."""
         if self.exists(table):
@@ -146,7 +202,7 @@ class Store:
 
     def vacuum(self, table: Table, keep: int = 2) -> None:
         """Remove superseded data that this store wrote, but for `keep` parts that may be in use."""
-        live = {part.path for part in self._version(table).parts}
+        live = self._version(table).paths
         superseded = [path for path in self._own_parts[table.name] if path not in live]
         for path in superseded[: max(len(superseded) - keep, 0)]:
             self._files.remove(f"{self._folder(table)}/{path}")
@@ -157,7 +213,7 @@ class Store:
         unused = []
         for name in self._names():
             table = Table(name, {})
-            live = {part.path for part in self._version(table).parts}
+            live = self._version(table).paths
             stored = set(self._files.names_in(self._folder(table)))
             unused += [f"{self._folder(table)}/{path}" for path in stored - live]
         return sorted(unused)
@@ -184,7 +240,10 @@ class Store:
                 step //= 2
         if number > self._latest[table.name].number:
             fields = json.loads(self._files.read_text(self._version_file(table, number)))
-            fields["parts"] = tuple(Part(*part) for part in fields["parts"])
+            parts = (Part(*part) for part in fields["parts"])
+            fields["parts"] = tuple(
+                part._replace(masks=tuple(map(tuple, part.masks))) for part in parts
+            )
             self._remember(table, Version(**fields))
         return self._latest[table.name]
 
@@ -225,14 +284,30 @@ class Store:
         table.conform(rows).write.parquet(f"{folder}/{path}", partitionBy=table.partition_by)
         return Part(path)
 
+    def _write_mask(self, table: Table, keys: DataFrame) -> tuple[str, str]:
+        (column,) = keys.columns
+        return column, self._write(Table(table.name, {column: table.columns[column]}), keys).path
+
+    def _masked(self, table: Table, masks: tuple[tuple[str, str], ...]) -> dict[str, DataFrame]:
+        """The values that masks list, by column."""
+        paths = defaultdict(list)
+        for column, path in masks:
+            paths[column].append(f"{self._folder(table)}/{path}")
+        return {
+            column: self.spark.read.schema(f"{column} {table.columns[column]}").parquet(*own)
+            for column, own in paths.items()
+        }
+
     def _scan(self, table: Table, parts: tuple[Part, ...]) -> DataFrame:
         """Read parts, with one scan for all that are alike, however many appends made them."""
         alike = defaultdict(list)
         for part in parts:
-            alike[part.adopted, part.visible].append(self._location(table, part))
+            alike[part.adopted, part.visible, part.masks].append(self._location(table, part))
         scans = []
-        for (adopted, visible), paths in alike.items():
+        for (adopted, visible, masks), paths in alike.items():
             options = {} if adopted else {"basePath": self._folder(table)}
             scan = self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
+            for column, keys in self._masked(table, masks).items():
+                scan = scan.join(keys, column, "left_anti")
             scans.append(scan.where(visible).selectExpr(*table.columns))
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)

@@ -43,6 +43,11 @@ DAILY_ARRIVALS = Table(
 STALE_FILES = Table("stale_files", {"file_name": "string", "landed_at": "timestamp_ntz"})
 
 
+def streamed(table: Table) -> Table:
+    """The stream's own copy of a staging table or quarantine, which batch loads leave alone."""
+    return table.derive(f"streamed_{table.name.removeprefix('raw_')}")
+
+
 def follow_state_files(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append arriving state files' records to staging, and keep totals per state and year.
 
@@ -65,7 +70,7 @@ def follow_state_files(store: Store, files: DataFrame, every: str | None = None)
         together(
             store.spark,
             partial(add_up, store, INGESTED_TOTALS, keys, sums, batch),
-            *(partial(store.append, table, rows, batch) for table, rows in targets),
+            *(partial(store.append, streamed(table), rows, batch) for table, rows in targets),
         )
 
     records = parse_files(in_pieces(files), [STATE_FILES])

@@ -9,18 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.concurrency import together
 from starmart.functions.rules import fails, usable_name
 from starmart.operators.joins import lookup
+from starmart.operators.keys import with_compact_ids
 from starmart.plans.origin_history import is_statement
 from starmart.plans.state_load import as_facts, screen
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import FACTS, GENDERS, NAMES, ORIGIN_UPDATES, STATE_NAMES, STATES, Table
+from starmart.sources.literals import literal_rows
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Batch
 from starmart.sources.tables import stream_table
 from starmart.streaming.runner import start
-from starmart.streaming.sinks import MAX_PARTS, ChangeLog, publish
+from starmart.streaming.sinks import ChangeLog
 
 STREAM_QUARANTINE = STATE_NAMES.derive("quarantine_streamed_rows", problem="string")
 IGNORED_STATEMENTS = ORIGIN_UPDATES.derive("quarantine_statements")
+STREAM_START = Table("origin_stream_start", {"last_name_id": "bigint"})
 WINNING_STATEMENTS = ChangeLog(
     Table(
         "winning_statements",
@@ -64,10 +67,11 @@ def follow_state_rows(
             lambda: warehouse.append(STREAM_QUARANTINE, screened.refused, batch),
             lambda: warehouse.add_names(screened.loadable),
         )
-        warehouse.append_facts(as_facts(screened.loadable, warehouse.read(NAMES)), batch)
-        if warehouse.part_count(NAMES) > MAX_PARTS:
-            warehouse.replace(NAMES, warehouse.read(NAMES))
-            warehouse.vacuum(NAMES, keep=MAX_PARTS + 1)
+        facts = as_facts(screened.loadable, warehouse.read(NAMES))
+        warehouse.append_facts(with_compact_ids(facts, "fact_id", warehouse.last_id(FACTS)), batch)
+        warehouse.merge_recent(FACTS, warehouse.laid_out)
+        warehouse.merge_recent(NAMES)
+        warehouse.merge_recent(STREAM_QUARANTINE)
 
     return start(warehouse, "state_rows", first_arrivals(state), handle, "update", every)
 
@@ -79,6 +83,7 @@ def follow_origin_statements(
 
     A name takes the origin of its statement with the latest valid_from, then the highest update_id,
     whenever that arrives. Each name's winner so far is stored, and later statements must beat it.
+    A batch writes only the members that it names.
     """
     warehouse.create(NAMES, IGNORED_STATEMENTS, WINNING_STATEMENTS.stored)
     usable = is_statement() & usable_name()
@@ -102,18 +107,27 @@ def follow_origin_statements(
             lambda: warehouse.append(IGNORED_STATEMENTS, rows.where(fails(usable)), batch),
             lambda: warehouse.add_names(stated),
         )
-        updated = lookup(warehouse.read(NAMES), winners, "first_name", "left").withColumn(
-            "origin", F.coalesce("stated_origin", "origin")
-        )
+        members = lookup(warehouse.read(NAMES), winners, "first_name")
+        updated = members.withColumn("origin", F.col("stated_origin"))
         together(
             warehouse.spark,
             lambda: WINNING_STATEMENTS.upsert(warehouse, winners, batch),
-            lambda: publish(warehouse, NAMES, updated, batch),
+            lambda: warehouse.replace_keys(NAMES, winners.select("first_name"), updated, batch),
         )
+        warehouse.merge_recent(NAMES)
+        warehouse.merge_recent(IGNORED_STATEMENTS)
 
     return start(warehouse, "origin_statements", updates, handle, every=every)
 
 
+def _last_id_before_stream(warehouse: Warehouse) -> int:
+    """The highest member id when the origin stream first started. It is stored at that time."""
+    if not warehouse.exists(STREAM_START):
+        boundary = literal_rows(warehouse.spark, STREAM_START, [(warehouse.last_id(NAMES),)])
+        warehouse.replace(STREAM_START, boundary)
+    return warehouse.read(STREAM_START).first().last_name_id
+
+
 def stream_state_fact_load(
     spark: SparkSession, data_dir: str, root: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -131,7 +145,7 @@ def stream_origin_upsert(
 ) -> DataFrame:
     """Stream the statements that have arrived, and return each member with its winning one."""
     warehouse = Warehouse(spark, root).starting_from(data_dir, NAMES)
-    is_new = F.col("name_id") > warehouse.last_id(NAMES)
+    is_new = F.col("name_id") > _last_id_before_stream(warehouse)
     updates = stream_table(spark, data_dir, ORIGIN_UPDATES)
     follow_origin_statements(warehouse, updates, every).awaitTermination()
     winners = WINNING_STATEMENTS.read(warehouse)

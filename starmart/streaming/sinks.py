@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import Table
-from starmart.sources.store import Batch, Store
-
-# Appends that a table may gather before they are merged.
-MAX_PARTS = 16
+from starmart.sources.store import MAX_PARTS, Batch, Store
 
 
 def publish(store: Store, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:

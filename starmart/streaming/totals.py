@@ -15,7 +15,7 @@ from starmart.schemas import FACTS, GENDERS, NATIONAL_NAMES, STATE_NAMES, STATES
 from starmart.sources.store import Batch, Store
 from starmart.sources.tables import read_tables, stream_table
 from starmart.streaming.runner import start
-from starmart.streaming.sinks import ChangeLog, publish
+from starmart.streaming.sinks import ChangeLog, add_up, publish
 
 STATE_TOTALS = Table(
     "live_state_totals",
@@ -28,6 +28,8 @@ STATE_TOTALS = Table(
         "births": "bigint",
     },
 )
+LOADED_TOTALS = STATE_TOTALS.derive("loaded_state_totals")
+TOTALS_KEY = ["state_code", "birth_year", "gender", "state_long"]
 TOP_NAMES = Table(
     "live_top_names",
     {
@@ -55,24 +57,49 @@ SOURCE_GAPS = ChangeLog(
 )
 
 
-def follow_state_totals(
-    store: Store, facts: DataFrame, states: DataFrame, genders: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep facts and births per state, year and gender current from a stream of facts.
-
-    There are only as many totals as states, years and genders, so each batch publishes them all.
-    """
-    store.create(STATE_TOTALS)
-    totals = (
+def _state_totals(facts: DataFrame, states: DataFrame, genders: DataFrame) -> DataFrame:
+    return (
         facts.where("year_date IS NOT NULL")
         .join(broadcast_if_small(states), "state_id")
         .join(broadcast_if_small(genders), "gender_id")
-        .groupBy("state_code", year_of_date().alias("birth_year"), "gender", "state_long")
+        .withColumn("birth_year", year_of_date())
+        .groupBy(TOTALS_KEY)
         .agg(F.count("*").alias("facts"), total("births").alias("births"))
     )
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        publish(store, STATE_TOTALS, rows, batch)
+
+def _count_loaded_facts(store: Store, states: DataFrame, genders: DataFrame) -> None:
+    """Add up the facts that loads have published in the store since this was last done.
+
+    The highest id counted serves as the batch number. Ids only rise and survive a compaction, so no
+    fact counts twice. Facts without a `source` were adopted, and come through the stream instead.
+    """
+    if not store.exists(FACTS):
+        return
+    batch = Batch(FACTS.name, store.last_id(FACTS))
+    is_new = F.col("fact_id").between(store.last_batch(LOADED_TOTALS, FACTS.name) + 1, batch.number)
+    loaded = store.read(FACTS).where(is_new & F.isnotnull("source"))
+    add_up(store, LOADED_TOTALS, TOTALS_KEY, _state_totals(loaded, states, genders), batch)
+
+
+def follow_state_totals(
+    store: Store, facts: DataFrame, states: DataFrame, genders: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep totals per state, year and gender of a stream of facts, and of those that loads append.
+
+    There are only as many totals as states, years and genders, so each batch publishes them all.
+    Only appends are followed: facts that a correction changes or removes stay as first counted.
+    """
+    store.create(STATE_TOTALS, LOADED_TOTALS)
+    # A new version of the stored facts adds nothing to these sums, but it sets off a batch.
+    arrivals = facts.unionByName(store.changes(FACTS), allowMissingColumns=True)
+    totals = _state_totals(arrivals, states, genders)
+
+    def handle(streamed: DataFrame, batch: Batch) -> None:
+        _count_loaded_facts(store, states, genders)
+        sums = (F.sum(measure).alias(measure) for measure in ("facts", "births"))
+        both = streamed.unionByName(store.read(LOADED_TOTALS)).groupBy(TOTALS_KEY).agg(*sums)
+        publish(store, STATE_TOTALS, both, batch)
 
     return start(store, "state_totals", totals, handle, "complete", every)
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart import schemas
 from starmart.expected_sql import expected_sql
+from starmart.plans import builds, state_load
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import read_table, read_tables, stream_table, table_path
 from starmart.streaming import files, loads, sinks, totals
@@ -22,6 +23,7 @@ def deliver(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     The second delivery is stopped just before it publishes the table `stop_at`.
     """
     monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr("starmart.sources.store.MAX_PARTS", 2)
     inbox = str(tmp_path / "inbox")
 
     def run(follow, *tables, stop_at):
@@ -99,11 +101,13 @@ def test_origin_statements(warehouse, awkward_dir, deliver):
 
 
 def test_state_files(warehouse, awkward_dir, deliver):
-    deliver(files.follow_state_files, schemas.LANDED_FILES, stop_at=schemas.RAW_STATE)
+    staging = files.streamed(schemas.RAW_STATE)
+    deliver(files.follow_state_files, schemas.LANDED_FILES, stop_at=staging)
+    builds.warehouse_refresh(warehouse.spark, awkward_dir, warehouse.root)
     assert_same_rows(warehouse.read(files.INGESTED_TOTALS), by_hand.stream_file_ingest(awkward_dir))
     records = by_hand.stage_count_files(awkward_dir)
     staged = [(*row[2:], row[1]) for row in records if row[0] == "state"]
-    assert_same_rows(warehouse.read(schemas.RAW_STATE), staged)
+    assert_same_rows(warehouse.read(staging), staged)
 
 
 def test_checksums(spark, warehouse, awkward_dir, deliver):
@@ -117,3 +121,27 @@ def test_checksums(spark, warehouse, awkward_dir, deliver):
     assert_same_rows(warehouse.read(files.DAILY_ARRIVALS), expected)
     stale = tuples(warehouse.read(files.STALE_FILES))
     assert len(set(stale)) == len(stale) == sum(expected["stale_files"].to_pylist())
+
+
+def test_a_restarted_origin_upsert_returns_the_same_rows(spark, warehouse, awkward_dir):
+    first, again = (
+        tuples(loads.stream_origin_upsert(spark, awkward_dir, warehouse.root)) for _ in range(2)
+    )
+    assert any(is_new for *_, is_new in first)
+    assert_same_rows(again, first)
+
+
+def test_state_totals_follow_loads_and_ignore_compaction(spark, warehouse, small_dir):
+    def streamed():
+        found = totals.stream_state_totals(spark, small_dir, warehouse.root)
+        return tuples(found.groupBy("birth_year").sum("facts"))
+
+    before = streamed()
+    state_load.state_fact_load(spark, small_dir, warehouse.root)
+    star = warehouse.star().dated()
+    facts = star.facts.join(star.states, "state_id").join(star.genders, "gender_id")
+    expected = tuples(facts.selectExpr("year(year_date) AS year").groupBy("year").count())
+    assert len(expected) > len(before)
+    assert_same_rows(streamed(), expected)
+    warehouse.compact()
+    assert_same_rows(streamed(), expected)
