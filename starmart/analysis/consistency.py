@@ -16,11 +16,11 @@ from starmart.functions.measures import grand_total, total
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_rows
 from starmart.quality.profile import summarize
-from starmart.schemas import LANDED_FILES, NATIONAL_NAMES, STATE_NAMES
-from starmart.sources.csv_files import in_pieces
+from starmart.schemas import NATIONAL_NAMES, STATE_NAMES
+from starmart.sources.delivery import read_csv_pieces
 from starmart.sources.layouts import NATIONAL_FILES, STATE_FILES, parse_files
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import both_sources, read_sources, read_table
+from starmart.sources.tables import both_sources, has_table, read_sources
 
 
 class ConsistencyAnalysis:
@@ -35,13 +35,16 @@ class ConsistencyAnalysis:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> ConsistencyAnalysis:
-        return cls(*read_sources(spark, data_dir))
+        """Analyse a folder's source tables, or its CSV files if it has no such tables."""
+        if has_table(spark, data_dir, STATE_NAMES):
+            return cls(*read_sources(spark, data_dir))
+        return cls.of_files(read_csv_pieces(spark, data_dir))
 
     @classmethod
-    def of_files(cls, files: DataFrame) -> ConsistencyAnalysis:
-        """Analyse the well-formed records of state and national CSV files, before any load."""
+    def of_files(cls, pieces: DataFrame) -> ConsistencyAnalysis:
+        """Analyse the well-formed records of state and national CSV files, given in pieces."""
         layouts = (STATE_FILES, NATIONAL_FILES)
-        parsed = parse_files(in_pieces(files), layouts).drop("file_name", "record")
+        parsed = parse_files(pieces, layouts).drop("file_name", "record")
         # Filtering only after the write keeps Spark from parsing each record again for the filter.
         records = materialize(parsed).where("problem IS NULL")
         state, national = (records.where(F.col("source") == one.source) for one in layouts)
@@ -145,7 +148,7 @@ def consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consistency report for the landed CSV files, to judge a delivery before loading it."""
-    return ConsistencyAnalysis.of_files(read_table(spark, data_dir, LANDED_FILES)).report()
+    return ConsistencyAnalysis.of_files(read_csv_pieces(spark, data_dir)).report()
 
 
 def consistency_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analysis.consistency import ConsistencyAnalysis
 from starmart.catalog import queries
-from starmart.marts.adhoc import query_store
+from starmart.marts.adhoc import query_store, store_result
 from starmart.marts.dashboard import Selection, select_births
 from starmart.marts.publication import point_views_at, publish_dashboard
-from starmart.plans.builds import DeliveryError, Folders, RawTables, load_delivery, refresh
-from starmart.plans.staging import stored_row_counts
+from starmart.plans.builds import (
+    DeliveryError,
+    Folders,
+    PrepareAll,
+    RawTables,
+    load_delivery,
+    refresh,
+    require_valid,
+)
+from starmart.plans.staging import drop_staging, stored_row_counts
 from starmart.plans.state_load import cell_guard, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
 from starmart.quality.audit import audit_constraints
 from starmart.quality.validation import input_validation
-from starmart.schemas import STAR_TABLES
+from starmart.schemas import STAR_TABLES, STATES
 from starmart.session import build_session
 from starmart.sources.delivery import read_state_list
 from starmart.sources.scratch import materialize
@@ -47,13 +55,16 @@ def _emit_findings(findings: DataFrame, args: argparse.Namespace) -> None:
         raise SystemExit(f"{broken} rules are violated")
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace) -> PrepareAll | None:
+    if not args.validate:
+        return None
+    return lambda raw: require_valid(raw, Warehouse(spark, args.warehouse).read(STATES))
+
+
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land, verify, stage and load a publisher's files."""
     folders = Folders(args.delivery, args.landing, args.warehouse)
-    try:
-        warehouse = load_delivery(spark, folders, GUARDS[args.guard], args.strict)
-    except DeliveryError as error:
-        raise SystemExit(f"nothing was loaded: {error}") from error
+    warehouse = load_delivery(spark, folders, GUARDS[args.guard], args.strict, _gate(spark, args))
     _emit(stored_row_counts(warehouse, STAR_TABLES), args)
 
 
@@ -64,7 +75,7 @@ def _load_tables(spark: SparkSession, args: argparse.Namespace) -> None:
         if has_table(spark, args.data, table):
             warehouse.starting_from(args.data, table)
     initialize(warehouse, read_state_list(spark, args.data))
-    refresh(warehouse, RawTables.read(spark, args.data), GUARDS[args.guard])
+    refresh(warehouse, RawTables.read(spark, args.data), GUARDS[args.guard], _gate(spark, args))
     _emit(stored_row_counts(warehouse, STAR_TABLES), args)
 
 
@@ -101,9 +112,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*warehouse.leftovers(), sep="\n")
 
 
+def _clean_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the staging tables, and list the folders that no table uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    drop_staging(warehouse)
+    print(*warehouse.leftovers(), sep="\n")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over a warehouse's tables."""
-    _emit(query_store(Warehouse(spark, args.warehouse), args.text), args)
+    warehouse = Warehouse(spark, args.warehouse)
+    result = query_store(warehouse, args.text)
+    _emit(store_result(warehouse, args.into, result) if args.into else result, args)
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,13 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     load_files.add_argument("--strict", action="store_true", help="load nothing if a file is bad")
     for load in (load_files, command("load-tables", _load_tables, "data", "warehouse")):
         load.add_argument("--guard", choices=GUARDS, default="year", help="what counts as loaded")
+        load.add_argument("--validate", action="store_true", help="load nothing if a row is bad")
     command("validate", _validate, "data")
     command("consistency", _consistency, "data")
     publish = command("publish", _publish, "warehouse", emits=False)
     publish.add_argument("--database", help="catalog database that gets a view of each table")
     command("audit", _audit, "warehouse")
     command("compact", _compact, "warehouse", emits=False)
-    command("sql", _sql, "warehouse").add_argument("text")
+    command("clean-up", _clean_up, "warehouse", emits=False)
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("text")
+    sql.add_argument("--into", metavar="TABLE", help="store the result under this name")
     command("tables", _tables, "warehouse", emits=False)
     select = command("select", _select, "warehouse")
     for dimension in ("states", "genders", "origins"):
@@ -185,4 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except DeliveryError as error:
+        raise SystemExit(f"nothing was loaded: {error}") from error

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.schemas import STAR_TABLES, SchemaError, Table
 from starmart.sources.store import Store
 from starmart.star import Star
 
@@ -53,6 +55,19 @@ def query_store(store: Store, text: str, parameters: Mapping[str, Any] | None =
     return run_sql(store.spark, {one.name: store.read(one) for one in named}, text, parameters)
 
 
+def store_result(store: Store, name: str, result: DataFrame) -> DataFrame:
+    """Replace the table `name` with a result, and return it as stored.
+
+    The result may come from the table that it replaces. A table of the star keeps its declared
+    columns and layout, and any other takes the result's.
+    """
+    if odd := [one for one in (name, *result.columns) if not re.fullmatch("[a-z][a-z0-9_]*", one)]:
+        raise SchemaError(f"not a plain lower-case name: {', '.join(odd)}")
+    table = next((one for one in STAR_TABLES if one.name == name), Table(name, dict(result.dtypes)))
+    store.replace(table, result)
+    return store.read(table)
+
+
 def sql_report(
     spark: SparkSession, data_dir: str, root: str | None = None, text: str = MEMBERS_BY_ORIGIN
 ) -> DataFrame:

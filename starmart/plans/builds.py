@@ -5,6 +5,7 @@ Every step skips what is already done, so a job that stopped is simply run again
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,11 +19,12 @@ from starmart.operators.joins import lookup
 from starmart.plans.landing import FAILURES, refresh_landing
 from starmart.plans.national_load import top_up
 from starmart.plans.origins import mark_origins
-from starmart.plans.staging import SKIPPED_FILES, drop_staging, stage, stage_files
+from starmart.plans.staging import SKIPPED_FILES, stage, stage_files, staging_scope
 from starmart.plans.state_load import Guard, load_staged_rows, year_guard
 from starmart.plans.warehouse import Warehouse, initialize
 from starmart.progress import step
 from starmart.quality.audit import require_resolved_ids
+from starmart.quality.validation import validate_sources
 from starmart.schemas import (
     FACTS,
     NAMES,
@@ -48,7 +50,7 @@ LOAD_LAYOUTS = tuple(layout.not_needing("row_id") for layout in ALL_LAYOUTS)
 
 
 class DeliveryError(RuntimeError):
-    """A delivery has files that cannot be trusted or read."""
+    """A delivery has files or rows that cannot be trusted or read."""
 
 
 class RawTables(NamedTuple):
@@ -62,6 +64,18 @@ class RawTables(NamedTuple):
         return cls(*(read_as_stored(spark, data_dir, table) for table in tables))
 
 
+# A caller's step before a load. It may change the raw tables, or test them and raise.
+PrepareAll = Callable[[RawTables], RawTables]
+
+
+def require_valid(raw: RawTables, states: DataFrame) -> RawTables:
+    """A gate for `prepare`: raise `DeliveryError` unless both sources pass every input rule."""
+    passed, findings = validate_sources(raw.state, raw.national, states)
+    if not passed:
+        raise DeliveryError(f"{findings.where('NOT passed').count()} input rules are violated")
+    return raw
+
+
 class Folders(NamedTuple):
     """Where the publisher's delivery is, where its files land, and where the tables are stored.
 
@@ -73,7 +87,8 @@ class Folders(NamedTuple):
     warehouse: str | None = None
 
 
-def _stage_tables(warehouse: Warehouse, raw: RawTables) -> None:
+def _stage_tables(warehouse: Warehouse, raw: RawTables, prepare: PrepareAll | None) -> None:
+    raw = prepare(raw) if prepare else raw
     writes = (partial(stage, warehouse, table, rows) for table, rows in zip(STAGING_TABLES, raw))
     with step(warehouse.spark, "stage the raw tables"):
         together(warehouse.spark, *writes)
@@ -88,7 +103,6 @@ def _load_staged(warehouse: Warehouse, guard: Guard, is_top_up: Column | None =
         top_up(warehouse, warehouse.read(RAW_NATIONAL), names, is_top_up)
     with step(warehouse.spark, "mark the origins"):
         mark_origins(warehouse, warehouse.read(RAW_ORIGINS))
-    drop_staging(warehouse)
 
 
 def _from_national_source() -> Column:
@@ -96,20 +110,29 @@ def _from_national_source() -> Column:
     return F.coalesce(F.col("source") == "national", F.col("state_id") == ANONYMIZED_STATE_ID)
 
 
-def refresh(warehouse: Warehouse, raw: RawTables, guard: Guard = year_guard) -> None:
-    """Bring an existing warehouse up to date: stage, state, national, origins, clean up."""
-    _stage_tables(warehouse, raw)
-    _load_staged(warehouse, guard)
+def refresh(
+    warehouse: Warehouse,
+    raw: RawTables,
+    guard: Guard = year_guard,
+    prepare: PrepareAll | None = None,
+) -> None:
+    """Bring a warehouse up to date: prepare, stage, state, national, origins, clean up."""
+    with staging_scope(warehouse):
+        _stage_tables(warehouse, raw, prepare)
+        _load_staged(warehouse, guard)
 
 
-def build(warehouse: Warehouse, raw: RawTables, state_list: DataFrame) -> None:
+def build(
+    warehouse: Warehouse, raw: RawTables, state_list: DataFrame, prepare: PrepareAll | None = None
+) -> None:
     """Create a warehouse, load the raw tables into it and check that every fact's ids resolve."""
-    together(
-        warehouse.spark,
-        lambda: initialize(warehouse, state_list),
-        lambda: _stage_tables(warehouse, raw),
-    )
-    _load_staged(warehouse, year_guard, _from_national_source())
+    with staging_scope(warehouse):
+        together(
+            warehouse.spark,
+            lambda: initialize(warehouse, state_list),
+            lambda: _stage_tables(warehouse, raw, prepare),
+        )
+        _load_staged(warehouse, year_guard, _from_national_source())
     with step(warehouse.spark, "check the facts' ids"):
         require_resolved_ids(warehouse.star())
 
@@ -120,7 +143,11 @@ def _require_none(files: DataFrame, fault: str) -> None:
 
 
 def load_delivery(
-    spark: SparkSession, folders: Folders, guard: Guard = year_guard, strict: bool = False
+    spark: SparkSession,
+    folders: Folders,
+    guard: Guard = year_guard,
+    strict: bool = False,
+    prepare: PrepareAll | None = None,
 ) -> Warehouse:
     """Land, verify, stage and load a delivery, creating the warehouse if there is none.
 
@@ -129,6 +156,7 @@ def load_delivery(
 
     Under the year guard, a file that is left out now stays out of its years for good. With
     `strict`, any failed, unusable or incomplete file raises `DeliveryError` before a row loads.
+    `prepare` gets the files' accepted records.
     """
     delivery = read_delivery(spark, folders.delivery)
     landing = LandingFolder(folders.landing or new_folder(spark, "landing"))
@@ -141,14 +169,17 @@ def load_delivery(
         )
         if strict:
             _require_none(report.where(F.col("status").isin(*FAILURES)), "did not land validly")
-    with step(spark, "stage the files"):
-        lacks_year = (F.col("source") != ORIGIN_FILES.source) & fails(usable_year())
-        refuse = F.when(fails(usable_name()), "bad_name").when(lacks_year, "bad_year")
-        files = landing.read_csv(report.where("status != 'bad_archive'"))
-        stage_files(warehouse, files, LOAD_LAYOUTS, refuse)
-        if strict:
-            _require_none(warehouse.read(SKIPPED_FILES), "lack needed columns")
-    _load_staged(warehouse, guard, _from_national_source())
+    lacks_year = (F.col("source") != ORIGIN_FILES.source) & fails(usable_year())
+    refuse = F.when(fails(usable_name()), "bad_name").when(lacks_year, "bad_year")
+    with staging_scope(warehouse):
+        with step(spark, "stage the files"):
+            files = landing.read_csv(report.where("status != 'bad_archive'"))
+            stage_files(warehouse, files, LOAD_LAYOUTS, refuse)
+            if strict:
+                _require_none(warehouse.read(SKIPPED_FILES), "lack needed columns")
+        if prepare:
+            _stage_tables(warehouse, RawTables(*map(warehouse.read, STAGING_TABLES)), prepare)
+        _load_staged(warehouse, guard, _from_national_source())
     return warehouse
 
 

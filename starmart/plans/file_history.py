@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, total
-from starmart.operators.checksums import fingerprinted
 from starmart.operators.ranking import top_per_group
-from starmart.operators.sizing import with_true_size
-from starmart.schemas import LANDED_FILES, SOURCE_FILES, Table
-from starmart.sources.archives import supplied_files
+from starmart.operators.screening import only
+from starmart.schemas import Table
+from starmart.sources.archives import digests, offers, unpacked
 from starmart.sources.csv_files import split_lines
+from starmart.sources.delivery import read_delivery, read_landed
+from starmart.sources.file_tasks import BLOCK_BYTES, line_blocks_of
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.scratch import materialize, new_folder, scratch_scope
 from starmart.sources.store import Store
-from starmart.sources.tables import read_tables
 
 VERSION = ["file_name", "md5_hex"]
 ARCHIVED_BYTES = Table(
-    "archived_bytes", {"file_name": "string", "md5_hex": "string", "file_bytes": "binary"}
+    "archived_bytes",
+    {"file_name": "string", "md5_hex": "string", "block_no": "bigint", "file_bytes": "binary"},
 )
 ARCHIVED_VERSIONS = Table(
     "archived_versions",
@@ -41,18 +42,19 @@ def compare_lines(source_files: DataFrame, landed: DataFrame) -> DataFrame:
     Versions compare as multisets of non-empty lines, so a reordered file is changed with two zeros.
     Digests are compared first, and only files that differ are split into lines.
     """
-    digest = F.sha2("file_bytes", 256)
-    kind = F.when(F.col("landed_digest").isNull(), "new").otherwise("changed")
-    landed_digests = with_true_size(landed.select("file_name", digest.alias("landed_digest")))
+    offered = offers(source_files)
+    landed_digests = landed.select("file_name", F.unhex(F.sha2("file_bytes", 256)).alias("before"))
     differing = materialize(
-        supplied_files(source_files.select("file_name", "file_bytes"))
+        digests(offered)
         .join(landed_digests, "file_name", "left")
-        .where(~digest.eqNullSafe(F.col("landed_digest")))
-        .select("file_name", "file_bytes", kind.alias("change_kind"))
+        .where("NOT sha256 <=> before")
+        .selectExpr("file_name", "if(before IS NULL, 'new', 'changed') AS change_kind")
     )
-    replaced = landed.join(with_true_size(differing.select("file_name")), "file_name", "left_semi")
-    signed = differing.select("file_name", "file_bytes", F.lit(1).alias("sign")).union(
-        replaced.select("file_name", "file_bytes", F.lit(-1))
+    arriving, replaced = (only(side, differing.select("file_name")) for side in (offered, landed))
+    signed = (
+        unpacked(arriving, line_blocks_of)
+        .select("file_name", "file_bytes", F.lit(1).alias("sign"))
+        .union(replaced.select("file_name", "file_bytes", F.lit(-1)))
     )
     surplus = F.col("surplus")
     counts = (
@@ -73,8 +75,10 @@ def compare_lines(source_files: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def _other_than(files: DataFrame, versions: DataFrame) -> DataFrame:
-    return ARCHIVED_BYTES.conform(files.join(with_true_size(versions), VERSION, "left_anti"))
+def _unseen_blocks(files: DataFrame, versions: DataFrame, seen: DataFrame) -> DataFrame:
+    """The blocks of those files whose `versions` are not among the `seen`."""
+    unseen = versions.join(seen, VERSION, "left_anti").select("file_name")
+    return ARCHIVED_BYTES.conform(unpacked(only(files, unseen), with_md5=True))
 
 
 def archive_versions(store: Store, source_files: DataFrame, landed: DataFrame) -> DataFrame:
@@ -85,19 +89,18 @@ def archive_versions(store: Store, source_files: DataFrame, landed: DataFrame) -
     """
     store.create(ARCHIVED_BYTES, ARCHIVED_VERSIONS)
     with scratch_scope(store.spark):
-        supplied = materialize(fingerprinted(supplied_files(source_files)))
-        landed = fingerprinted(landed)
-
+        offered = offers(source_files)
+        supplied, held = (materialize(digests(files)) for files in (offered, landed))
         stored = store.read(ARCHIVED_BYTES).select(VERSION)
-        unseen = _other_than(supplied, stored).union(
-            _other_than(landed, stored.union(supplied.select(VERSION)))
+        unseen = _unseen_blocks(offered, supplied, stored).union(
+            _unseen_blocks(landed, held, stored.union(supplied.select(VERSION)))
         )
 
         described = [*VERSION, "size_bytes"]
         sightings = (
             store.read(ARCHIVED_VERSIONS)
             .select(*described, "first_seen", F.col("is_latest").cast("int").alias("recency"))
-            .union(landed.select(*described, "landed_at", F.lit(2)))
+            .union(held.select(*described, "landed_at", F.lit(2)))
             .union(supplied.select(*described, "published_at", F.lit(3)))
         )
         index = (
@@ -124,18 +127,26 @@ def restore_versions(
     else:
         known = versions.where(F.col("first_seen") <= F.to_timestamp_ntz(F.lit(as_of.isoformat())))
         chosen = top_per_group(known, ["file_name"], [F.desc("first_seen"), "md5_hex"], 1)
-    return folder.fill(store.read(ARCHIVED_BYTES).join(chosen, VERSION, "left_semi"))
+    is_small = F.col("size_bytes") <= BLOCK_BYTES
+    small, large = (
+        only(store.read(ARCHIVED_BYTES), chosen.where(size).select(VERSION))
+        for size in (is_small, ~is_small)
+    )
+    return folder.fill(small).union(folder.fill_from_blocks(large))
+
+
+def _offered_and_landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_delivery(spark, data_dir).files, read_landed(spark, data_dir)
 
 
 def file_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that need staging again, with the number of lines added and removed."""
-    return compare_lines(*read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES))
+    return compare_lines(*_offered_and_landed(spark, data_dir))
 
 
 def file_version_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the offered and the landed files, and list the versions."""
-    files = read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES)
-    return archive_versions(Store(spark, root), *files)
+    return archive_versions(Store(spark, root), *_offered_and_landed(spark, data_dir))
 
 
 def file_version_restore(
@@ -143,5 +154,5 @@ def file_version_restore(
 ) -> DataFrame:
     """Prove the backup: update the archive, then rebuild a landing folder from it alone."""
     store = Store(spark, root)
-    archive_versions(store, *read_tables(spark, data_dir, SOURCE_FILES, LANDED_FILES))
+    archive_versions(store, *_offered_and_landed(spark, data_dir))
     return restore_versions(store, LandingFolder(landing or new_folder(spark, "landing")))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checksums import verify
+from starmart.operators.screening import only, without
+from starmart.operators.sizing import fits_broadcast
 from starmart.schemas import LANDED_FILES, Table
 from starmart.sources.archives import offers
 from starmart.sources.delivery import read_delivery
@@ -45,6 +47,13 @@ def _valid_copies(folder: LandingFolder, offered: DataFrame, manifest: DataFrame
     return materialize(LANDING_REPORT.conform(valid))
 
 
+def _still_wanted(offered: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Most files are usually skipped. Then the few others are picked, and no skipped byte moves."""
+    if fits_broadcast(skipped):
+        return without(offered, skipped)
+    return only(offered, offered.select("file_name").join(skipped, "file_name", "left_anti"))
+
+
 def refresh_landing(
     store: Store, folder: LandingFolder, source_files: DataFrame, manifest: DataFrame
 ) -> DataFrame:
@@ -66,7 +75,7 @@ def refresh_landing(
     with scratch_scope(store.spark):
         offered = offers(source_files)
         skipped = _valid_copies(folder, offered, manifest)
-        fetched = materialize(folder.land(offered.join(skipped, "file_name", "left_anti")))
+        fetched = materialize(folder.land(_still_wanted(offered, skipped.select("file_name"))))
         verified = verify(fetched, manifest).withColumn("status", status)
         store.replace(LANDING_REPORT, skipped.union(LANDING_REPORT.conform(verified)))
 

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.checksums import fingerprinted
 from starmart.operators.joins import lookup
-from starmart.operators.sizing import with_true_size
+from starmart.operators.screening import only
 from starmart.plans.builds import RawTables
-from starmart.schemas import LANDED_FILES, ORIGIN_NAMES, SOURCE_FILES, STATE_NAMES, Table
-from starmart.sources.archives import supplied_files
-from starmart.sources.csv_files import in_pieces
+from starmart.schemas import ORIGIN_NAMES, STATE_NAMES, Table
+from starmart.sources.archives import csv_pieces, digests, offers
+from starmart.sources.delivery import read_delivery, read_landed
 from starmart.sources.layouts import ALL_LAYOUTS, parse_files
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Store
-from starmart.sources.tables import read_table
 
 VALUES = {**STATE_NAMES.columns, **ORIGIN_NAMES.columns}
 FILE_RECORDS = Table(
@@ -30,17 +28,18 @@ def restage_changed_files(store: Store, files: DataFrame) -> DataFrame:
 
     Files that are no longer delivered keep their records. A changed file is struck from
     parsed_files until its records are stored, so after a stop it is parsed again in any version.
+    Only the changed files' records are written, and nothing at all if none changed.
     """
     store.create(FILE_RECORDS, PARSED_FILES)
     known = store.read(PARSED_FILES)
-    changed = materialize(fingerprinted(files).join(known, known.columns, "left_anti"))
-    versions = with_true_size(PARSED_FILES.conform(changed))
-    kept = lookup(store.read(FILE_RECORDS), versions, "file_name", "left_anti")
-    parsed = FILE_RECORDS.conform(parse_files(in_pieces(changed), ALL_LAYOUTS))
-
-    store.replace(PARSED_FILES, known.join(versions, "file_name", "left_anti"))
-    store.replace(FILE_RECORDS, kept.unionByName(parsed))
-    store.append(PARSED_FILES, versions)
+    versions = materialize(PARSED_FILES.conform(digests(files)).subtract(known))
+    if not versions.isEmpty():
+        changed = versions.select("file_name")
+        records = parse_files(csv_pieces(only(files, changed)), ALL_LAYOUTS)
+        store.replace(PARSED_FILES, known.join(changed, "file_name", "left_anti"))
+        store.replace_keys(FILE_RECORDS, changed, records)
+        store.append(PARSED_FILES, versions)
+        store.merge_recent(FILE_RECORDS)
     return versions
 
 
@@ -57,9 +56,8 @@ def changed_file_restage(spark: SparkSession, data_dir: str, root: str | None =
     """
     store = Store(spark, root)
     if not store.part_count(FILE_RECORDS):
-        restage_changed_files(store, read_table(spark, data_dir, LANDED_FILES))
-    supplied = supplied_files(read_table(spark, data_dir, SOURCE_FILES))
-    restaged = restage_changed_files(store, supplied)
+        restage_changed_files(store, read_landed(spark, data_dir))
+    restaged = restage_changed_files(store, offers(read_delivery(spark, data_dir).files))
     accepted = store.read(FILE_RECORDS).where("problem IS NULL")
     return lookup(accepted, restaged, "file_name", "left").select(
         "file_name", "source", *VALUES, F.isnotnull("md5_hex").alias("restaged")

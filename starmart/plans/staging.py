@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,11 +79,23 @@ def stage_files(
 
 
 def drop_staging(store: Store) -> None:
-    """Drop those of the three staging tables that exist, and nothing else."""
+    """Drop those of the three staging tables that exist, and nothing else.
+
+    The data that this run staged goes with them. That of other runs is left to `Store.leftovers`.
+    """
     for table in STAGING_TABLES:
         store.drop(table)
 
 
+@contextmanager
+def staging_scope(store: Store) -> Iterator[None]:
+    """Drop staging on leaving the block, also after a failure, since a new run stages anew."""
+    try:
+        yield
+    finally:
+        drop_staging(store)
+
+
 def stored_row_counts(store: Store, tables: Sequence[Table]) -> DataFrame:
     """table_name and row_count of those of the tables that exist."""
     counts = [

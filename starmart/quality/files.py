@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checksums import fingerprinted, verify
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES
-from starmart.sources.csv_files import in_pieces, split_records
+from starmart.sources.csv_files import split_records
+from starmart.sources.delivery import read_csv_pieces
 from starmart.sources.layouts import ALL_LAYOUTS, open_files
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_table, read_tables
+from starmart.sources.tables import read_tables
 
 
 def check_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -16,9 +17,12 @@ def check_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return verify(materialize(fingerprinted(files).select("file_name", "md5_hex")), manifest)
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Each CSV file's missing columns and ragged records, which show schema drift and cut-offs."""
-    bodies = open_files(in_pieces(files), ALL_LAYOUTS).selectExpr(
+def audit_files(pieces: DataFrame) -> DataFrame:
+    """Each CSV file's missing columns and ragged records, which show schema drift and cut-offs.
+
+    A large file should come as several pieces, each with the header.
+    """
+    bodies = open_files(pieces, ALL_LAYOUTS).selectExpr(
         "file_name", "missing_columns", "bigint(size(header)) AS header_fields", "text"
     )
     return (
@@ -38,5 +42,5 @@ def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header and record shape of each landed file."""
-    return audit_files(read_table(spark, data_dir, LANDED_FILES))
+    """The header and record shape of each landed file, or of each CSV file in the folder."""
+    return audit_files(read_csv_pieces(spark, data_dir))

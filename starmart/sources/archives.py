@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import with_true_size
-from starmart.sources.file_tasks import blocks_of, map_files
+from starmart.operators.screening import without
+from starmart.operators.sizing import spread_out
+from starmart.sources.csv_ranges import read_pieces
+from starmart.sources.file_tasks import BLOCK_BYTES, blocks_of, locate, map_files, open_for_reading
 
 ARCHIVE_SUFFIX = ".zip"
 
+# Reads a stream to its end, in parts of bounded size.
+Cut = Callable[[BinaryIO], Iterator[bytes]]
+
 # Damage shows as any of these, depending on where it lies. Encryption raises RuntimeError.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -32,15 +40,44 @@ _DAMAGE = (
 )
 
 
-def member_blocks(archive: BinaryIO, member: str) -> Iterator[bytes]:
-    """Unpack one member block by block. Raises `BadZipFile` if it is absent or unreadable."""
+class StorageError(Exception):
+    """An archive's bytes could not be read. That says nothing about the archive, so tasks retry."""
+
+
+class _Storage:
+    """A stream whose read errors cannot be taken for damage."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+
+    def __getattr__(self, name: str):
+        return getattr(self._stream, name)
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
+def member_blocks(archive: BinaryIO, member: str, cut: Cut = blocks_of) -> Iterator[bytes]:
+    """Unpack one member block by block. Raises `BadZipFile` if it is absent or damaged."""
     try:
-        with zipfile.ZipFile(archive) as opened, opened.open(member) as content:
-            yield from blocks_of(content)
+        with zipfile.ZipFile(_Storage(archive)) as opened, opened.open(member) as content:
+            yield from cut(content)
     except _DAMAGE as error:
         raise zipfile.BadZipFile(f"cannot unpack {member}") from error
 
 
+def content_blocks(file: dict, cut: Cut = blocks_of) -> Iterator[bytes]:
+    """The unpacked content of a file that has `file_bytes` or a `path`, and maybe `is_archive`."""
+    held = "file_bytes" in file
+    source = io.BytesIO(file["file_bytes"]) if held else open_for_reading(*locate(file["path"]))
+    with source:
+        is_archive = file.get("is_archive")
+        yield from member_blocks(source, file["file_name"], cut) if is_archive else cut(source)
+
+
 def offers(source_files: DataFrame) -> DataFrame:
     """One row per offered file under its unpacked name; `is_archive` tells how it is packed.
 
@@ -51,21 +88,60 @@ def offers(source_files: DataFrame) -> DataFrame:
     is_archive = name.endswith(ARCHIVE_SUFFIX)
     member = F.left(name, F.length(name) - len(ARCHIVE_SUFFIX))
     packed = source_files.where(is_archive).select(member)
-    overridden = with_true_size(source_files.where(~is_archive).select(name).intersect(packed))
-    return source_files.join(overridden, "file_name", "left_anti").withColumns(
+    overridden = source_files.where(~is_archive).select(name).intersect(packed)
+    return without(source_files, overridden).withColumns(
         {"file_name": F.when(is_archive, member).otherwise(name), "is_archive": is_archive}
     )
 
 
-def _unpack(archives: Iterator[dict]) -> Iterator[dict]:
-    for archive in archives:
+def _read(files: DataFrame, read: Callable[[dict], Iterator[dict]], columns: str) -> DataFrame:
+    """Put the `columns` that `read` gives in the place of each file's content."""
+    if "file_bytes" not in files.columns:
+        files = spread_out(files, "file_name")
+    carried = files.drop("file_bytes", "path", "is_archive").schema
+
+    def work(rows: Iterator[dict]) -> Iterator[dict]:
+        for file in rows:
+            yield from ({name: file[name] for name in carried.names} | part for part in read(file))
+
+    return map_files(files, work, f"{carried.toDDL()}, {columns}")
+
+
+def _digests_of(file: dict) -> dict:
+    md5, sha256, size = hashlib.md5(usedforsecurity=False), hashlib.sha256(), 0
+    for block in content_blocks(file):
+        md5.update(block)
+        sha256.update(block)
+        size += len(block)
+    return {"md5_hex": md5.hexdigest(), "sha256": sha256.digest(), "size_bytes": size}
+
+
+def digests(files: DataFrame) -> DataFrame:
+    """md5_hex, sha256 and size_bytes of each file's content. An unusable archive gives no row."""
+
+    def read(file: dict) -> Iterator[dict]:
         with suppress(zipfile.BadZipFile):
-            blocks = member_blocks(io.BytesIO(archive["file_bytes"]), archive["file_name"])
-            yield {**archive, "file_bytes": b"".join(blocks)}
+            yield _digests_of(file)
+
+    return _read(files, read, "md5_hex string, sha256 binary, size_bytes bigint")
+
+
+def unpacked(files: DataFrame, cut: Cut = blocks_of, with_md5: bool = False) -> DataFrame:
+    """The content of usable files as one or more rows each, of block_no and file_bytes.
+
+    `with_md5` reads each file twice, to give its blocks the md5_hex of the whole.
+    """
+
+    def read(file: dict) -> Iterator[dict]:
+        md5_hex = _digests_of(file)["md5_hex"] if with_md5 else None
+        blocks = content_blocks(file, cut)
+        for at, block in enumerate(chain([next(blocks, b"")], blocks)):
+            yield {"md5_hex": md5_hex, "block_no": at, "file_bytes": block}
+
+    return _read(files, read, "md5_hex string, block_no bigint, file_bytes binary")
 
 
-def supplied_files(source_files: DataFrame) -> DataFrame:
-    """The offered files with their unpacked bytes. An unusable archive supplies nothing."""
-    offered = offers(source_files)
-    unpacked = map_files(offered.where("is_archive"), _unpack, source_files.schema)
-    return offered.where("NOT is_archive").drop("is_archive").unionByName(unpacked)
+def csv_pieces(files: DataFrame) -> DataFrame:
+    """Usable CSV files of any size as small ones, each with the header, spread over the tasks."""
+    pieces = unpacked(files, partial(read_pieces, size=BLOCK_BYTES))
+    return pieces.repartition("file_name", "block_no").select("file_name", "file_bytes")

@@ -8,7 +8,7 @@ import codecs
 import io
 import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 # Only a quote at the start of a field opens one. The group matches if the text ends inside it.
@@ -54,3 +54,14 @@ def read_range(stream: BinaryIO, start: int, size: int, in_quotes: bool) -> byte
     records = lines[len(_rest_of_record(io.BytesIO(lines), True)) :] if in_quotes else lines
     overhang = _rest_of_record(stream, True) if ends_in_quotes(records, False) else b""
     return header + records + overhang
+
+
+def read_pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """A file that can only be read from start to end, as CSV files of about `size` bytes."""
+    header = _header(stream)
+    while True:
+        lines = stream.read(size) + stream.readline()
+        overhang = _rest_of_record(stream, True) if ends_in_quotes(lines, False) else b""
+        yield header + lines + overhang
+        if len(lines) < size:
+            return

@@ -7,8 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import MANIFEST_LINES, SOURCE_FILES, STATE_LIST
+from starmart.operators.screening import only
+from starmart.schemas import LANDED_FILES, MANIFEST_LINES, SOURCE_FILES, STATE_LIST
+from starmart.sources.archives import csv_pieces, digests, offers
+from starmart.sources.csv_files import in_pieces
 from starmart.sources.filesystem import FileSystem
+from starmart.sources.literals import no_rows
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import has_table, read_table, read_tables
 
 MANIFEST_FILE = "hashes.txt"
@@ -32,15 +37,36 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
     A loose one has `*.csv` and `*.csv.zip` files of any size, which are only listed here, and the
     checksum list `hashes.txt`. Without that list no file is ever found valid.
     """
+    if not FileSystem(spark, folder).exists(folder):
+        raise FileNotFoundError(folder)
     states = read_state_list(spark, folder)
     if has_table(spark, folder, SOURCE_FILES):
         return Delivery(*read_tables(spark, folder, SOURCE_FILES, MANIFEST_LINES), states)
 
-    loose = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}").load(folder)
-    files = loose.select(F.substring_index("path", "/", -1).alias("file_name"), "path")
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.zip}")
+    files = listing.load(FileSystem(spark, folder).resolved(folder)).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("published_at"),
+    )
     if files.isEmpty():
         raise FileNotFoundError(f"{folder} has neither CSV files nor the table {SOURCE_FILES.name}")
     manifest_path = f"{folder}/{MANIFEST_FILE}"
     has_manifest = FileSystem(spark, folder).exists(manifest_path)
     manifest = spark.read.text([manifest_path] if has_manifest else [])
     return Delivery(files, manifest.toDF("line_text"), states)
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that earlier runs left, from the table landed_files; none if there is no such."""
+    if has_table(spark, folder, LANDED_FILES):
+        return read_table(spark, folder, LANDED_FILES)
+    return no_rows(spark, LANDED_FILES)
+
+
+def read_csv_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's CSV files in small pieces: its table landed_files, or else its usable offers."""
+    if has_table(spark, folder, LANDED_FILES):
+        return in_pieces(read_table(spark, folder, LANDED_FILES))
+    offered = offers(read_delivery(spark, folder).files)
+    return csv_pieces(only(offered, materialize(digests(offered).select("file_name"))))

@@ -41,7 +41,7 @@ def map_files(
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path in it for a location as Spark would write it."""
+    """The Arrow file system and the path in it for what `FileSystem.resolved` gives."""
     if re.match(r"(?!file:)\w+://", location):
         return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
     return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", location))
@@ -54,3 +54,8 @@ def open_for_reading(files: fs.FileSystem, path: str) -> BinaryIO:
 def blocks_of(stream: BinaryIO) -> Iterator[bytes]:
     while block := stream.read(BLOCK_BYTES):
         yield block
+
+
+def line_blocks_of(stream: BinaryIO) -> Iterator[bytes]:
+    """Blocks that end with a whole line."""
+    return (block + stream.readline() for block in blocks_of(stream))

@@ -7,23 +7,23 @@ so its size doesn't matter.
 from __future__ import annotations
 
 import hashlib
-import io
-import os
 import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.sizing import spread_out
-from starmart.sources.archives import member_blocks
+from starmart.sources.archives import content_blocks
 from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_range
 from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_reading
+from starmart.sources.filesystem import FileSystem
 from starmart.sources.scratch import materialize
 
 RANGE_BYTES = 8 << 20
@@ -36,7 +36,6 @@ class _OpenFolder:
 
     def __init__(self, location: str):
         self.files, self.path = locate(location)
-        self.files.create_dir(self.path)
 
     def path_of(self, file_name: str) -> str:
         """Names come from the publisher, so they are escaped and cannot leave the folder."""
@@ -75,18 +74,11 @@ def _fingerprint(folder: _OpenFolder, file: dict) -> dict:
 
 
 def _fetch(folder: _OpenFolder, offer: dict) -> dict:
-    name = offer["file_name"]
-    if "file_bytes" in offer:
-        source = io.BytesIO(offer["file_bytes"])
-    else:
-        source = open_for_reading(*locate(offer["path"]))
-    with source:
-        blocks = member_blocks(source, name) if offer["is_archive"] else blocks_of(source)
-        try:
-            folder.write(name, blocks)
-            landed = True
-        except zipfile.BadZipFile:
-            landed = False
+    try:
+        folder.write(offer["file_name"], content_blocks(offer))
+        landed = True
+    except zipfile.BadZipFile:
+        landed = False
     return {"landed": landed, **_fingerprint(folder, offer)}
 
 
@@ -116,10 +108,10 @@ def _load_range(size: int, folder: _OpenFolder, span: dict) -> dict:
 
 
 class LandingFolder:
-    """A folder that every executor can reach: a mounted path, or an HDFS or object store URI."""
+    """A folder that every executor can reach. A bare path is on the default file system."""
 
     def __init__(self, location: str):
-        self.location = location if re.match(r"\w+:/", location) else os.path.abspath(location)
+        self.location = location
 
     def fingerprints(self, files: DataFrame) -> DataFrame:
         """md5_hex and size_bytes of each file_name's landed copy, null if there is none."""
@@ -142,6 +134,20 @@ class LandingFolder:
         """Write unpacked files into the folder now, and return their fingerprints as read back."""
         return materialize(self.land(files.withColumn("is_archive", F.lit(False))).drop("landed"))
 
+    def fill_from_blocks(self, blocks: DataFrame) -> DataFrame:
+        """`fill` for files that come as several rows, in the order of their block_no."""
+        location = self._for_tasks(blocks.sparkSession)
+
+        def work(rows: Iterator[dict]) -> Iterator[dict]:
+            folder = _OpenFolder(location)
+            for file, own in groupby(rows, lambda row: {"file_name": row["file_name"]}):
+                folder.write(file["file_name"], (row["file_bytes"] for row in own))
+                yield file | _fingerprint(folder, file)
+
+        ordered = blocks.repartition("file_name").sortWithinPartitions("file_name", "block_no")
+        columns = "file_name string, md5_hex string, size_bytes bigint"
+        return materialize(map_files(ordered, work, columns))
+
     def read_csv(self, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
         """file_name and file_bytes of landed CSV files, given their file_name and size_bytes.
 
@@ -162,11 +168,17 @@ class LandingFolder:
         load = partial(_load_range, range_bytes)
         return self._for_each(spread_out(ranges), load, "file_bytes binary")
 
+    def _for_tasks(self, spark: SparkSession) -> str:
+        """Make the folder where Spark understands it to be, and give tasks that very address."""
+        files = FileSystem(spark, self.location)
+        files.make_folder(self.location)
+        return files.resolved(self.location)
+
     def _for_each(
         self, files: DataFrame, action: Callable[[_OpenFolder, dict], dict], columns: str
     ) -> DataFrame:
         """Each row's file_name with the `columns` that `action` gives for it."""
-        location = self.location
+        location = self._for_tasks(files.sparkSession)
 
         def work(rows: Iterator[dict]) -> Iterator[dict]:
             folder = _OpenFolder(location)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import null_if_token, strict_integer
 from starmart.schemas import RAW_NATIONAL, RAW_ORIGINS, RAW_STATE, Table
 from starmart.sources.csv_files import has_broken_quoting, split_header, split_records
+from starmart.sources.literals import literal
 
 # The header name under which files deliver each column.
 HEADINGS = {
@@ -25,16 +26,21 @@ HEADINGS = {
     "meaning": "Meaning",
 }
 MISSING_COLUMNS = "missing_columns"
+_BY_SOURCE = "map<string, string>"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files whose name starts with `prefix` must have the `needed` columns and go to `staging`."""
+    """Files whose name starts with `prefix` must have the `needed` columns and go to `staging`.
+
+    A further kind of list needs only a layout with its own table and `headings`.
+    """
 
     source: str
     prefix: str
     staging: Table
     needed: tuple[str, ...]
+    headings: Mapping[str, str] = field(default_factory=HEADINGS.copy)
 
     def not_needing(self, column: str) -> Layout:
         """The same layout, with `column` left null where it is absent or malformed."""
@@ -65,7 +71,7 @@ def _by_layout(layouts: Sequence[Layout], value: Callable[[Layout], Column]) ->
 def open_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The files of the given layouts: file_name, source, header, missing_columns and text."""
     known = reduce(or_, (F.col("file_name").startswith(layout.prefix) for layout in layouts))
-    needed = _by_layout(layouts, lambda layout: F.lit([HEADINGS[name] for name in layout.needed]))
+    needed = _by_layout(layouts, lambda one: F.lit([one.headings[name] for name in one.needed]))
     return split_header(files.where(known).select("file_name", "file_bytes")).withColumns(
         {
             "source": _by_layout(layouts, lambda layout: F.lit(layout.source)),
@@ -90,21 +96,22 @@ def parse_files(
         column: kind
         for layout in layouts
         for column, kind in layout.staging.columns.items()
-        if column in HEADINGS
+        if column in layout.headings
     }
     integers = [column for column, kind in kinds.items() if kind == "bigint"]
     complete = F.col("missing_columns") == ""
 
+    def position(column: str) -> Column:
+        headings = literal({one.source: one.headings.get(column) for one in layouts}, _BY_SOURCE)
+        return F.array_position("header", headings[F.col("source")]).cast("int") - 1
+
     bodies = open_files(files, layouts).select(
         "file_name",
         "source",
         "missing_columns",
         F.when(complete, F.col("text")).otherwise("").alias("text"),
         F.size("header").alias("width"),
-        *(
-            (F.array_position("header", HEADINGS[column]).cast("int") - 1).alias(f"{column}_at")
-            for column in kinds
-        ),
+        *(position(column).alias(f"{column}_at") for column in kinds),
     )
     records = (
         split_records(bodies)

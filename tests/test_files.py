@@ -207,7 +207,7 @@ def test_archive_keeps_each_version_once_and_restores_any(spark, warehouse, tmp_
     versions = [("a", b"old", 1, True), ("a", b"new", 2, False)]
     versions += [("b", b"old", 1, False), ("b", b"", 2, True)]
     assert_same_rows(index, [(name, md5(content), *rest) for name, content, *rest in versions])
-    stored = warehouse.read(ARCHIVED_BYTES).drop("md5_hex")
+    stored = warehouse.read(ARCHIVED_BYTES).drop("md5_hex", "block_no")
     assert_same_rows(stored, [version[:2] for version in versions])
 
     def restored(as_of):
