@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,3 +83,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove all that it stored on the way there."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(rows.sparkSession):
+            return outside.run(stored, operator(rows, *args, **kwargs))
+
+    return run

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import stored
+from starmart.llm.corpus import keeping_only_result, stored
 from starmart.llm.grid_order import Interval, close_pairs, epsilon_of, least_connected
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
@@ -123,7 +123,8 @@ def _near_blocks(blocks: DataFrame, levels: int, axes: int, epsilon: float) -> D
             F.array(*(F.max(F.col("high")[axis]) for axis in range(axes))).alias("high"),
         )
         parent = F.shiftright("number", _LEVEL_BITS).alias(side)
-        return boxes.select("family", parent, F.struct("number", "low", "high").alias(f"{side}_box"))
+        box = F.struct("number", "low", "high").alias(f"{side}_box")
+        return boxes.select("family", parent, box)
 
     def gap(axis: int) -> Column:
         apart = one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
@@ -178,6 +179,7 @@ def _linked_points(points: DataFrame, min_cosine: float, block_vectors: int) ->
     return stored(pairs.mapInArrow(join, "point long, root long, links long"))
 
 
+@keeping_only_result
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, block_vectors: int = 2048
 ) -> DataFrame:

@@ -34,7 +34,8 @@ class LabelModel:
             truth = model.posteriors(votes)[:, None]
             right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
             cast = counts @ (votes != 0)
-            before, model = model, cls((right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES))
+            before = model
+            model = cls((right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES))
             if np.allclose(model.accuracies, before.accuracies, rtol=0, atol=1e-9):
                 break
         return model

@@ -85,7 +85,7 @@ class FuzzyLexicon:
     def nearest(self, word: str) -> tuple[int, str] | None:
         """The edits to a word's match, and that term.
 
-        An equal term comes first, then the longest stem, then the nearest term (the first on a tie).
+        An equal term comes first, then the longest stem, then the first of the nearest terms.
         """
         if len(self._states) > CACHED_STATES:
             self._forget_states()

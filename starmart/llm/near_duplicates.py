@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm import batches as arrays
 from starmart.llm import hyperminhash
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import keyed_texts, stored
+from starmart.llm.corpus import keeping_only_result, keyed_texts, stored
 from starmart.llm.shingles import ShingleSets
 from starmart.llm.sifting import REPEATED, sift
 from starmart.operators.graphs import connected_components
@@ -191,6 +191,7 @@ def _with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
 
+@keeping_only_result
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = 1 << 18
 ) -> DataFrame:

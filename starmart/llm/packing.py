@@ -1,8 +1,8 @@
 """Pack tokenized documents into training sequences by best-fit decreasing.
 
 See Ding et al., "Fewer truncations improve language modeling" (2024). A document is cut only if it
-is longer than a window. The pieces are dealt to shards by hash, and each shard is packed on its own,
-longest piece first, which leaves hardly more padding than packing all at once.
+is longer than a window. The pieces are dealt to shards by hash, and each shard is packed on its
+own, longest piece first, which leaves hardly more padding than packing all at once.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def _placed(batches: Batches, window: int, shards: int) -> Batches:
     current, windows = None, None
     for batch in batches:
         places = np.empty((2, len(batch)), np.int64)
-        for at, (shard, length) in enumerate(zip(batch["shard"].tolist(), batch["length"].tolist())):
+        pieces = zip(batch["shard"].to_pylist(), batch["length"].to_pylist())
+        for at, (shard, length) in enumerate(pieces):
             if shard != current:
                 current, windows = shard, BestFit(window)
             number, offset = windows.place(length)

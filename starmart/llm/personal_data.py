@@ -46,7 +46,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"[0-9(][\x20().0-9-]{5,}[0-9]",
+    "number": r"\(?[0-9][\x20().0-9-]{5,}[0-9]",
     "name": r"\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++)++",
     "address": r"(?<![0-9.])[0-9]{1,5}+(?:\x20\p{Lu}\p{Ll}++){2,4}+",
 }

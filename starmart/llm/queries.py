@@ -99,7 +99,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, and whether its label was held out from training."""
+    """Each document's chance of being toxic, and whether it is held out (null without an id)."""
     docs = read_corpus(spark, data_dir)
     model = train_toxicity(docs, read_corpus(spark, data_dir, "labels"))
     return model.with_score(docs).select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import attach, keyed_texts, stored, text_bytes
+from starmart.llm.corpus import attach, keeping_only_result, keyed_texts, stored, text_bytes
 from starmart.llm.expressions import let
 from starmart.llm.sifting import REPEATED, sift
 from starmart.llm.spans import between, merged, span
@@ -163,21 +163,8 @@ def _repeats(batches: Batches, length: int) -> Batches:
         )
 
 
-def with_repeated_spans(
-    docs: DataFrame, length: int = 200, column: str = "repeated_spans", group_snippets: int = 2000
-) -> DataFrame:
-    """Add the maximal byte ranges covered by strings of `length` bytes that occur twice or more.
-
-    Texts count as UTF-8, and a string may recur in its own document, also overlapping itself. Every
-    occurrence is marked, the first too. `column` is a sorted array of `start` and exclusive `end`,
-    and replaces a column of its name; all other columns and all rows stay. `group_snippets` bounds
-    what one block holds and has no bearing on the result.
-
-    A null text is empty, and a text of any length is taken whole. Ids may be null or repeated. A
-    repeated row is a second occurrence of its text. No rows give no rows.
-    """
-    if length < 1:
-        raise ValueError("a repeated string has at least one byte")
+@keeping_only_result
+def _repeated_spans(docs: DataFrame, length: int, column: str, group_snippets: int) -> DataFrame:
     gram = -(-length // 3)
     texts = keyed_texts(docs)
     expected = 2 * text_bytes(docs) // (length - gram + 2)
@@ -196,11 +183,29 @@ def with_repeated_spans(
         )
     )
     placed = span(F.col("start") + F.col("low"), F.col("start") + F.col("high"))
-    found = (
+    return (
         lookup(snippets.drop("snippet"), stored(repeats), ["minimizer", "variant"])
         .groupBy("row_key", "doc_id")
         .agg(merged(F.collect_set(placed)).alias(column))
     )
+
+
+def with_repeated_spans(
+    docs: DataFrame, length: int = 200, column: str = "repeated_spans", group_snippets: int = 2000
+) -> DataFrame:
+    """Add the maximal byte ranges covered by strings of `length` bytes that occur twice or more.
+
+    Texts count as UTF-8, and a string may recur in its own document, also overlapping itself. Every
+    occurrence is marked, the first too. `column` is a sorted array of `start` and exclusive `end`,
+    and replaces a column of its name; all other columns and all rows stay. `group_snippets` bounds
+    what one block holds and has no bearing on the result.
+
+    A null text is empty, and a text of any length is taken whole. Ids may be null or repeated. A
+    repeated row is a second occurrence of its text. No rows give no rows.
+    """
+    if length < 1:
+        raise ValueError("a repeated string has at least one byte")
+    found = _repeated_spans(docs, length, column, group_snippets)
     return attach(docs, found, column).withColumn(column, F.coalesce(column, F.array()))
 
 

@@ -24,6 +24,7 @@ from starmart.llm.batches import Batches
 from starmart.llm.corpus import stored, texts_of, unused_name
 from starmart.llm.lexicon import STEM_MARK, FuzzyLexicon
 from starmart.llm.logistic import Logistic
+from starmart.sources.scratch import scratch_scope
 
 # Words that report speech, and words that address someone, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
@@ -256,6 +257,19 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    sample = stored(
+        labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_labels)
+    )
+    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    return stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
@@ -266,18 +280,10 @@ def train_toxicity(
     if any says so, and one with several texts counts with the greatest. Without examples of both
     kinds the lexicon is empty, and without any, every text scores low.
     """
-    sample = stored(
-        labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
-    )
-    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
-    examples = stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    lexicon = _learn_lexicon(examples, max_terms)
-    measured = examples.withColumn("features", _features(F.col("text"), lexicon)).drop("text")
-    table = measured.toArrow().sort_by("doc_id")
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, max_labels)
+        lexicon = _learn_lexicon(examples, max_terms)
+        measured = examples.withColumn("features", _features(F.col("text"), lexicon)).drop("text")
+        table = measured.toArrow().sort_by("doc_id")
     features, targets = pc.list_flatten(table["features"]).to_numpy(), table["toxic"].to_numpy()
     return ToxicityModel(lexicon, PRIOR.fitted(features, targets, np.ones(len(targets))))

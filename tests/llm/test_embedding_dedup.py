@@ -36,7 +36,8 @@ def by_brute_force(rows):
         for (a, (kind, one)), (b, (other_kind, other)) in combinations(units.items(), 2)
         if kind == other_kind and one @ other >= 0.98
     ]
-    degrees, roots = Counter(end for link in links for end in link), smallest_reachable(units, links)
+    degrees = Counter(end for link in links for end in link)
+    roots = smallest_reachable(units, links)
     nodes = [(row[0], at) for at, row in enumerate(rows)]
     found = [(node[0], degrees[node], roots.get(node, node)[0]) for node in nodes]
     return Counter((*row, row[0] == row[2]) for row in found)

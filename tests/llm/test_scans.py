@@ -64,7 +64,8 @@ def by_brute_force(rows, kinds):
 
 def scanned(operator, docs, model=None):
     found = operator(docs, model, "spans")
-    assert not re.search("Python|Pandas|InArrow", found._jdf.queryExecution().sparkPlan().toString())
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("Python|Pandas|InArrow", plan)
     assert found.columns == docs.columns
     return found.select("doc_id", "text", "spans").collect()
 
@@ -125,7 +126,8 @@ def test_the_markov_models_tell_unseen_keys_from_unseen_identifiers(spark):
     keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
     words = "parse remote stream token counter partition reader internal state render".split()
     phrases = [" ".join(chance.choices(words, k=4)) for _ in range(100)]
-    names = [one.replace(" ", "_") for one in phrases] + [p.title().replace(" ", "") for p in phrases]
+    names = [one.replace(" ", "_") for one in phrases]
+    names += [one.title().replace(" ", "") for one in phrases]
     docs = documents(spark, [(at, f"é {token} x") for at, token in enumerate(keys + names)])
     found = scanned(secret_scan.with_secrets, docs, model)
     flagged = {text[start:end] for _, text, spans in found for _, start, end in spans}

@@ -22,7 +22,8 @@ from tests.llm.corpora import awkward_corpus, bag, documents
 
 FRAGMENTS = [" ", " " * 7, "▁", "\n", "\r", "\x0b", "the", "ing", "aa", "É", "ß", "J̌", "'s"]
 FRAGMENTS += ["...", "!", "=", "<s>", "<|endoftext|>", "Σ", "\xa0", "\x1c", "12"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 def packed(ids):
@@ -41,6 +42,17 @@ def text_encoders(name=PACKING_TOKENIZER):
     return TextEncoder(definition), Tokenizer.from_str(definition)
 
 
+def cut_by_hand(rows, window):
+    library = text_encoders()[1]
+    expected = Counter()
+    for doc_id, text in rows:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        for start in range(0, len(ids), window):
+            own = ids[start : start + window]
+            expected[doc_id, start, len(own), zlib.crc32(packed(own)), len(ids)] += 1
+    return expected
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_the_prefix_table_encodes_like_sentencepiece(texts):
@@ -86,17 +98,11 @@ def test_the_segment_tree_picks_the_tightest_window(window):
 
 
 def test_every_id_is_packed_once_without_gaps_and_with_little_padding(spark):
-    rows, window, library = awkward_corpus(), 512, text_encoders()[1]
+    rows, window = awkward_corpus(), 512
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = pack_documents(documents(spark, rows), tokenizer, 2, window, shard_documents=80)
-    expected = Counter()
-    for doc_id, text in rows:
-        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
-        for start in range(0, len(ids), window):
-            own = ids[start : start + window]
-            expected[doc_id, start, len(own), zlib.crc32(packed(own)), len(ids)] += 1
     found = sorted(pieces.collect(), key=lambda piece: piece.offset)
-    assert Counter(piece[:5] for piece in found) == expected
+    assert Counter(piece[:5] for piece in found) == cut_by_hand(rows, window)
 
     sequences = defaultdict(list)
     for piece in found:

@@ -60,7 +60,8 @@ def test_the_automaton_finds_the_nearest_term(terms, words):
 
 
 def test_an_equal_term_comes_before_a_stem_and_a_stem_before_a_misspelling():
-    found = map(FuzzyLexicon(["dunce", "dun*", "dunc*"]).nearest, ["dunce", "dunces", "dance", "du"])
+    lexicon = FuzzyLexicon(["dunce", "dun*", "dunc*"])
+    found = map(lexicon.nearest, ["dunce", "dunces", "dance", "du"])
     assert list(found) == [(0, "dunce"), (0, "dunc*"), (1, "dunce"), None]
 
 
