@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of `documents`.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns of `documents`.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 200-byte string that occurs twice. All rows stay, and a null text stays null."""
+    """Cut out every 200-byte string that occurs twice. All rows stay, and nulls stay null."""
     name, text = unused_name(docs, "repeats"), F.col("text")
     kept = F.when(F.size(name) > 0, text_outside(text, F.col(name))).otherwise(text)
     return _recounted(with_repeated_spans(docs, 200, name).withColumn("text", kept).drop(name))
