@@ -10,13 +10,20 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import scanned_bytes
 from starmart.sources.scratch import materialize, scratch_scope
 
+_ROW_GROUP_MB = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """Read a table. One small file may be a single row group, so it is spread over the cores."""
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    megabytes = scanned_bytes(rows) >> 20
+    if 1 < megabytes <= _ROW_GROUP_MB and len(rows.inputFiles()) == 1:
+        return rows.repartition(min(megabytes, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def tokenizer_file(name: str) -> str:

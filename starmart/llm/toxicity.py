@@ -40,7 +40,7 @@ CONTEXT_WORDS = 6
 BURST_WORDS = 100
 MAX_LABELS = 20_000
 MAX_TERMS = 5_000
-# A term is used this many times more often per toxic document than per clean one.
+# A term is used this many times more often in toxic documents than in clean ones.
 MIN_TERM_RATIO = 20
 # Beginnings of these lengths are counted as stems, which pools the evidence of inflected forms.
 STEM_LENGTHS = range(3, 8)
@@ -168,39 +168,29 @@ class ToxicityModel:
         return self.with_score(docs, score).where(F.col(score) < threshold).drop(score)
 
 
-def _entries_of(words: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms and stems of words, their places word by word, and the words' offsets."""
-    split = pa.array([_terms_of(word) for word in words], pa.list_(pa.string()))
-    terms = split.flatten()
-    stems = (pc.utf8_slice_codeunits(terms, 0, length) for length in STEM_LENGTHS)
-    marked = [
-        pc.if_else(
-            pc.equal(pc.utf8_length(stem), length),
-            pc.binary_join_element_wise(stem, STEM_MARK, ""),
-            None,
-        )
-        for length, stem in zip(STEM_LENGTHS, stems)
-    ]
-    coded = pa.concat_arrays([terms, *marked]).dictionary_encode()
-    places = coded.indices.fill_null(-1).to_numpy().reshape(len(marked) + 1, -1).T
-    offsets = arrays.offsets_of((places >= 0).sum(axis=1))[split.offsets.to_numpy()]
-    return coded.dictionary, places[places >= 0], offsets
-
-
 def _term_counts(batches: Batches) -> Batches:
-    """In how many toxic and clean documents of each chunk each term occurs, and how often."""
+    """In how many toxic and clean documents of each chunk each term occurs."""
     for chunk in arrays.chunks(batches):
         distinct, codes, offsets = _coded_words(chunk["text"])
-        terms, places, bounds = _entries_of(distinct)
-        counts, owners = {"term": terms}, arrays.owners_of(offsets)
-        for name, label in ("toxic", 1), ("clean", 0):
-            own = chunk["toxic"].to_numpy()[owners] == label
-            sizes = np.diff(bounds)[codes[own]]
-            used = places[arrays.ranges(bounds[codes[own]], sizes)]
-            pairs = np.sort(np.repeat(owners[own], sizes) << 32 | used)
-            counts[name] = np.bincount(pairs[arrays.opens_run(pairs)] % 2**32, minlength=len(terms))
-            counts[f"{name}_uses"] = np.bincount(used, minlength=len(terms))
-        yield pa.record_batch(counts)
+        split = pa.array([_terms_of(word) for word in distinct], pa.list_(pa.string()))
+        terms, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        sizes, count = np.diff(bounds)[codes], len(terms.dictionary)
+        used = terms.indices.to_numpy()[arrays.ranges(bounds[codes], sizes)]
+        uses = np.sort(np.repeat(arrays.owners_of(offsets), sizes) << 32 | used)
+        owners, used = np.divmod(uses[arrays.opens_run(uses)], 1 << 32)
+        is_toxic = chunk["toxic"].to_numpy()[owners] == 1
+        toxic, clean = (np.bincount(used[rows], minlength=count) for rows in (is_toxic, ~is_toxic))
+        yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
+
+
+def _summed(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    lengths = F.filter(F.lit(list(STEM_LENGTHS)), lambda length: length <= F.length("term"))
+    stems = F.transform(lengths, lambda length: F.concat(F.left("term", length), F.lit(STEM_MARK)))
+    return _summed(counts.withColumn("term", F.explode(stems)), "term")
 
 
 def _clean_neighbours(counts: DataFrame, terms: list[str]) -> dict[str, int]:
@@ -213,8 +203,7 @@ def _clean_neighbours(counts: DataFrame, terms: list[str]) -> dict[str, int]:
             near = pa.array([one[1] if one and one[0] else None for one in found], pa.string())
             yield pa.record_batch({"term": near, "clean": batch["clean"]}).drop_null()
 
-    words = counts.where((F.col("clean") > 0) & ~F.col("term").endswith(STEM_MARK))
-    neighbours = words.select("term", "clean").mapInArrow(match, "term string, clean long")
+    neighbours = counts.where("clean > 0").mapInArrow(match, "term string, clean long")
     return dict(neighbours.groupBy("term").sum("clean").collect())
 
 
@@ -226,25 +215,25 @@ def _needless_stems(uses: Mapping[str, int]) -> set[str]:
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> dict[str, tuple[float, float]]:
     """The terms that lean to toxic documents strongly, and in too many of them to be chance."""
-    n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    if not n_toxic or not n_clean:
+    partial_counts = examples.mapInArrow(_term_counts, "term string, toxic long, clean long")
+    counts = stored(_summed(partial_counts, "term"))
+    all_toxic, all_clean = _summed(counts).first()
+    if not all_toxic or not all_clean:
         return {}
-    measures = ["toxic", "toxic_uses", "clean", "clean_uses"]
-    counts = stored(
-        examples.mapInArrow(_term_counts, f"term string, {' long, '.join(measures)} long")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    toxic, toxic_uses, clean, clean_uses = map(F.col, measures)
+    toxic, clean = F.col("toxic"), F.col("clean")
 
-    def surprise(seen: Column, documents: int) -> Column:
-        expected = (toxic + clean) * documents / (n_toxic + n_clean)
+    def surprise(seen: Column, overall: int) -> Column:
+        expected = (toxic + clean) * (overall / (all_toxic + all_clean))
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
-    is_strong = toxic_uses / n_toxic >= MIN_TERM_RATIO * (clean_uses + 1) / n_clean
-    is_sure = surprise(toxic, n_toxic) + surprise(clean, n_clean) > 1 + math.log(n_toxic + n_clean)
-    weight = toxic_uses / (toxic_uses + clean_uses) * toxic / (toxic + _DOUBTING_DOCUMENTS)
-    weighed = counts.where(is_strong & is_sure).select("term", toxic_uses, weight.alias("weight"))
+    is_strong = toxic / all_toxic >= MIN_TERM_RATIO * (clean + 1) / all_clean
+    # The bar on the log-likelihood ratio rises with the examples, as more terms get a chance at it.
+    evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
+    weighed = (
+        counts.union(_stem_counts(counts))
+        .where(is_strong & (evidence > 2 + math.log(examples.count())))
+        .select("term", toxic, (toxic / (toxic + clean + _DOUBTING_DOCUMENTS)).alias("weight"))
+    )
     best = weighed.orderBy(F.desc("weight"), "term").limit(max_terms).collect()
     needless = _needless_stems({term: uses for term, uses, _ in best})
     weights = {term: weight for term, _, weight in best if term not in needless}
