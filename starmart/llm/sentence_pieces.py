@@ -20,7 +20,7 @@ from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
 from starmart.llm.corpus import texts_of
 from starmart.llm.prefix_table import PrefixTable
-from starmart.llm.word_cache import TOKEN, WordCache
+from starmart.llm.word_cache import TOKEN, WordCache, one_by_one
 
 SPACE_MARK = "▁"
 # Shows a model's normalization, its treatment of spaces and whether it falls back on bytes.
@@ -51,7 +51,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         spaced = b"".join(token for piece, token in self._ids.items() if piece.startswith(" "))
         self._is_spaced = np.isin(np.arange(len(surfaces)), np.frombuffer(spaced, TOKEN))
-        self._words = WordCache(lambda words: map(self._encode_word, words))
+        self._words = WordCache(one_by_one(self._encode_word))
 
     @cached_property
     def _table(self) -> PrefixTable:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starmart.llm import batches as arrays
-from starmart.llm.word_cache import TOKEN, WordCache
+from starmart.llm.word_cache import TOKEN, WordCache, one_by_one
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&*,.:;?]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<punctuation>[!#$%&*,.:;?]*)$"
 _PROBE = "The Unbelievable  probe,\tnaïve ÉTÉ!!\nit's 1234 (twice) twice. 東京"
-_CACHED_PARTS = 1 << 18
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -26,9 +25,9 @@ def _packed(ids: list[int]) -> bytes:
 class TextEncoder:
     """Gives the ids of a tokenizer, without added special tokens.
 
-    If a probe shows that the tokenizer drops white space and parts letters from punctuation, texts
-    are encoded word by word, and plain Latin words go straight to its model. Any other tokenizer is
-    given whole texts.
+    If a probe shows that the tokenizer lowers the case, drops white space and parts letters from
+    punctuation, texts are encoded word by word, and plain Latin words go straight to its model. Any
+    other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -38,10 +37,11 @@ class TextEncoder:
         self._model = self._tokenizer.model
         letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in letters}
-        self._by_model = lru_cache(_CACHED_PARTS)(self._model_ids)
-        self._by_tokenizer = lru_cache(_CACHED_PARTS)(self._tokenizer_ids)
-        by_word = b"".join(map(self._word_ids, _PROBE.split())) == self._tokenizer_ids(_PROBE)
-        self._words = WordCache(lambda words: map(self._word_ids, words)) if by_word else None
+        self._by_model = WordCache(one_by_one(self._model_ids))
+        self._by_tokenizer = WordCache(one_by_one(self._tokenizer_ids))
+        self._words = WordCache(self._word_ids)
+        probed = self._words.ids_of(pa.array(_PROBE.split())).to_pylist()
+        self._goes_by_word = b"".join(probed) == self._tokenizer_ids(_PROBE)
 
     def _as_the_model_sees(self, letter: str) -> str:
         if normalizer := self._tokenizer.normalizer:
@@ -51,22 +51,23 @@ class TextEncoder:
         return letter
 
     def _model_ids(self, letters: str) -> bytes:
-        return _packed([token.id for token in self._model.tokenize(letters)])
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        return _packed([token.id for token in tokens])
 
     def _tokenizer_ids(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word_ids(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters, punctuation = plain.groups()
-            ids = self._by_model(letters.translate(self._spelling))
-            return ids + self._by_tokenizer(punctuation) if punctuation else ids
-        return self._tokenizer_ids(word)
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        letters, punctuation = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        return pc.binary_join_element_wise(
+            self._by_model.ids_of(pc.utf8_lower(letters.fill_null(""))),
+            self._by_tokenizer.ids_of(pc.coalesce(punctuation, words)),
+            b"",
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        if self._words:
+        if self._goes_by_word:
             return self._words.encode(*arrays.split_words(texts))
-        encoded = pa.array(map(self._tokenizer_ids, texts.to_pylist()), pa.binary())
-        data, offsets = arrays.flat_bytes(encoded)
+        data, offsets = arrays.flat_bytes(one_by_one(self._tokenizer_ids)(texts))
         return data.view(TOKEN), offsets // TOKEN.itemsize

@@ -2,33 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starmart.llm.batches import flat_bytes
 
 # A column of token ids is binary, and holds them in this form.
 TOKEN = np.dtype("<u4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+
+# Gives the packed ids of each string of an array.
+EncodeAll = Callable[[pa.Array], pa.Array]
+
+
+def one_by_one(encode: Callable[[str], bytes]) -> EncodeAll:
+    return lambda texts: pa.array(map(encode, texts.to_numpy(zero_copy_only=False)), pa.binary())
 
 
 class WordCache:
-    """Remembers the packed ids that `encode_new` gives for words. When full, it starts afresh."""
+    """Remembers the packed ids that `encode_new` gives for words.
+
+    They are held in Arrow arrays, which take a fraction of the time and memory of a dictionary.
+    When full, it keeps the half that it met first, which has the frequent words.
+    """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_new: EncodeAll):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > CACHED_WORDS:
+            self._words, self._ids = (one[: CACHED_WORDS // 2] for one in (self._words, self._ids))
+        coded = words.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        return self._ids.take(slots).take(coded.indices)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and `offsets` counted in ids instead of words."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        known, coded = self._known, words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, self._encode_new(new), strict=True))
-        encoded = pa.array([known[word] for word in distinct], pa.large_binary())
-        data, bounds = flat_bytes(encoded.take(coded.indices))
+        data, bounds = flat_bytes(self.ids_of(words))
         return data.view(TOKEN), bounds[offsets] // TOKEN.itemsize

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starmart.llm import word_cache
 from starmart.llm.corpus import tokenizer_file
 from starmart.llm.packing import BestFit, assemble_sequences, pack_documents
 from starmart.llm.queries import PACKING_TOKENIZER, PIECE_MODEL
@@ -86,6 +87,15 @@ def test_cached_words_give_the_ids_of_whole_texts(texts, name):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_full_cache_forgets_its_newer_words(monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHED_WORDS", 4)
+    asked = []
+    words = word_cache.WordCache(lambda new: asked.extend(new.to_pylist()) or new.cast(pa.binary()))
+    for letters in "abab", "cde", "eba":
+        assert b"".join(words.ids_of(pa.array(list(letters))).to_pylist()) == letters.encode()
+    assert "".join(asked) == "abcdee"
+
+
 @pytest.mark.parametrize("window", [1, 64, 100])
 def test_the_segment_tree_picks_the_tightest_window(window):
     chance, tree, used = random.Random(0), BestFit(window), []
