@@ -51,6 +51,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(_doc_id().alias("doc_id"), whole_text().alias("text"))
 
 
+def readable_texts(docs: DataFrame) -> DataFrame:
+    """`texts_of` with U+FFFD for any bytes that are not UTF-8, which Python would refuse."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`texts_of` with a `row_key`, which tells apart the texts of a repeated or missing id."""
     return texts_of(docs).withColumn("row_key", _row_key())

@@ -225,7 +225,8 @@ def near_duplicate_classes(
     followers = stored(lookup(members, leaders, "bucket").where("row_key != leader"))
     stars = connected_components(_links_to_leaders(followers, candidates, similarity))
 
-    remaining = (
+    # A rerun tile may choose other links for the same mergers, so they are stored before any use.
+    remaining = stored(
         _tiles(stored(_with_component(followers, stars, "component")), block_weight)
         .join(candidates.drop("buckets"), "row_key")
         .groupBy("bucket", "low", "high")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import texts_of
+from starmart.llm.corpus import readable_texts
 from starmart.llm.tokenizing import TextEncoder
 from starmart.llm.word_cache import TOKEN
 from starmart.operators.sizing import shuffle_partitions
@@ -128,7 +128,7 @@ def pack_documents(
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     payload, identity = ["token_ids"] * keep_ids, ["doc_id", "start", "ids_crc32"]
     pieces = (
-        texts_of(docs)
+        readable_texts(docs)
         .mapInArrow(
             partial(_pieces, tokenizer_json=tokenizer_json, window=window, end_id=end_id),
             "doc_id long, start long, length long, doc_tokens long, token_ids binary",

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import texts_of
+from starmart.llm.corpus import readable_texts
 from starmart.llm.prefix_table import PrefixTable
 from starmart.llm.word_cache import TOKEN, WordCache, one_by_one
 
@@ -140,7 +140,7 @@ def encode_documents(docs: DataFrame, model_path: str, decode_again: bool = Fals
             yield pa.record_batch(columns)
 
     schema = "doc_id long, token_ids binary" + (", decoded_text string" if decode_again else "")
-    return texts_of(docs).mapInArrow(encode, schema)
+    return readable_texts(docs).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

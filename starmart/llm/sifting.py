@@ -129,8 +129,8 @@ def sift(
 ) -> DataFrame:
     """The positions that `rule` marks, as `marks`, for each owner that has any.
 
-    `records_of` turns a partition of `rows` into arrays of records. `expected_records` only sets
-    the number of buckets, so that a bucket's size doesn't grow with the corpus.
+    `records_of` turns a partition of `rows`, which have a `row_key`, into arrays of records.
+    `expected_records` only sets the number of buckets, so that they don't grow with the corpus.
     """
     buckets = expected_records // BUCKET_RECORDS + 1
     tasks = min(shuffle_partitions(rows.sparkSession), 2 * buckets)
@@ -151,6 +151,8 @@ def sift(
                     records, pending = rule.settle(np.concatenate([pending, records]))
                 yield _mark_parcels(records, rule, buckets)
 
+    # Which records a task settles depends on their order, and a rerun task must settle the same.
+    rows = rows.sortWithinPartitions("row_key")
     for step in deal, compare:
         rows = (
             rows.mapInArrow(step, "bucket long, marked boolean, records binary")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
-from starmart.llm.corpus import stored, texts_of, unused_name
+from starmart.llm.corpus import readable_texts, stored, unused_name
 from starmart.llm.lexicon import STEM_MARK, FuzzyLexicon
 from starmart.llm.logistic import Logistic
 from starmart.sources.scratch import scratch_scope
@@ -144,7 +144,7 @@ def _features(text: Column, lexicon: Mapping[str, tuple[float, float]]) -> Colum
                 table = features.of(texts[rows])
                 yield arrays.list_array(table.ravel(), np.arange(len(table) + 1) * table.shape[1])
 
-    return F.arrow_udf(measure, "array<double>")(text)
+    return F.arrow_udf(measure, "array<double>")(F.make_valid_utf8(text))
 
 
 @dataclass(frozen=True)
@@ -255,7 +255,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labels)
     )
-    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    labelled = readable_texts(docs).join(F.broadcast(sample), "doc_id")
     return stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
