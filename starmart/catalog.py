@@ -15,7 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def _is_query(function: object) -> bool:
-    if not inspect.isfunction(function):
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
         return False
     parameters = inspect.signature(function).parameters.values()
     required = [one.name for one in parameters if one.default is inspect.Parameter.empty]

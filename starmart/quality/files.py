@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checksums import fingerprinted, verify
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES
+from starmart.sources.archives import digests, offers
 from starmart.sources.csv_files import split_records
-from starmart.sources.delivery import read_csv_pieces
+from starmart.sources.delivery import read_csv_pieces, read_delivery
 from starmart.sources.layouts import ALL_LAYOUTS, open_files
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_tables
+from starmart.sources.tables import has_table, read_tables
 
 
 def check_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -37,7 +38,10 @@ def audit_files(pieces: DataFrame) -> DataFrame:
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the publisher's checksum list still vouches for each landed file."""
+    """Whether the publisher's checksum list vouches for each landed file, or else each offer."""
+    if not has_table(spark, data_dir, LANDED_FILES):
+        files, manifest, _ = read_delivery(spark, data_dir)
+        return verify(materialize(digests(offers(files)).select("file_name", "md5_hex")), manifest)
     return check_checksums(*read_tables(spark, data_dir, LANDED_FILES, MANIFEST_LINES))
 
 

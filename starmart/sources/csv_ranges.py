@@ -9,10 +9,13 @@ import io
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 # Only a quote at the start of a field opens one. The group matches if the text ends inside it.
 _QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*(?:"|(\Z))')
+# A record is held in memory beyond this many lines only once its quote is known to close.
+_LINES_BEFORE_DOUBT = 10_000
 
 
 def ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
@@ -20,6 +23,11 @@ def ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
     return any(field[1] is not None for field in last)
 
 
+def closes_quotes(lines: bytes) -> bool:
+    """Whether a quoted field that is open where these lines start ends within them."""
+    return _QUOTED_FIELD.match(b'"' + lines)[1] is None
+
+
 def _rest_of_record(lines: Iterable[bytes], in_quotes: bool) -> bytes:
     taken = []
     for line in lines:
@@ -48,12 +56,24 @@ def read_lines(stream: BinaryIO, start: int, size: int) -> tuple[bytes, bytes]:
     return header, stream.read(remaining) + stream.readline() if remaining >= 0 else b""
 
 
-def read_range(stream: BinaryIO, start: int, size: int, in_quotes: bool) -> bytes:
-    """The file's header and the records that start in the range, of which the last may run on."""
+def read_range(
+    stream: BinaryIO, start: int, size: int, in_quotes: bool, closes_later: bool = True
+) -> bytes:
+    """The file's header and the records that start in the range, of which the last may run on.
+
+    Unless a quote `closes_later` in the file, one that is still open is stray and joins no lines.
+    """
     header, lines = read_lines(stream, start, size)
     records = lines[len(_rest_of_record(io.BytesIO(lines), True)) :] if in_quotes else lines
-    overhang = _rest_of_record(stream, True) if ends_in_quotes(records, False) else b""
-    return header + records + overhang
+    runs_on = closes_later and ends_in_quotes(records, False)
+    return header + records + (_rest_of_record(stream, True) if runs_on else b"")
+
+
+def _closes_later(stream: BinaryIO) -> bool:
+    position = stream.tell()
+    closes = any(map(closes_quotes, stream))
+    stream.seek(position)
+    return closes
 
 
 def read_pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
@@ -61,7 +81,10 @@ def read_pieces(stream: BinaryIO, size: int) -> Iterator[bytes]:
     header = _header(stream)
     while True:
         lines = stream.read(size) + stream.readline()
-        overhang = _rest_of_record(stream, True) if ends_in_quotes(lines, False) else b""
-        yield header + lines + overhang
+        if ends_in_quotes(lines, False):
+            lines += _rest_of_record(islice(stream, _LINES_BEFORE_DOUBT), True)
+        if ends_in_quotes(lines, False) and _closes_later(stream):
+            lines += _rest_of_record(stream, True)
+        yield header + lines
         if len(lines) < size:
             return

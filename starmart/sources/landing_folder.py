@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sizing import spread_out
 from starmart.sources.archives import content_blocks
-from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_range
+from starmart.sources.csv_ranges import closes_quotes, ends_in_quotes, read_lines, read_range
 from starmart.sources.file_tasks import blocks_of, locate, map_files, open_for_reading
 from starmart.sources.filesystem import FileSystem
 from starmart.sources.scratch import materialize
@@ -82,29 +82,36 @@ def _fetch(folder: _OpenFolder, offer: dict) -> dict:
     return {"landed": landed, **_fingerprint(folder, offer)}
 
 
-def _scan_before(size: int, folder: _OpenFolder, span: dict) -> dict:
-    """Whether a range starts inside quotes, for both ways in which the one before may start."""
+def _scan(size: int, folder: _OpenFolder, span: dict) -> dict:
+    """Whether a range ends inside quotes, for both ways in which it may start, and closes any."""
     with folder.open(span["file_name"]) as stream:
-        _, lines = read_lines(stream, span["start"] - size, size)
+        _, lines = read_lines(stream, span["start"], size)
     return {
         "start": span["start"],
         "from_outside": ends_in_quotes(lines, False),
         "from_inside": ends_in_quotes(lines, True),
+        "closes": closes_quotes(lines),
     }
 
 
-def _with_in_quotes(scans: DataFrame) -> DataFrame:
+def _with_quoting(scans: DataFrame) -> DataFrame:
     """Chain a file's scans. One whose two answers agree settles it; any other keeps or flips it."""
     in_file = Window.partitionBy("file_name").orderBy("start")
+    from_the_end = Window.partitionBy("file_name").orderBy(F.desc("start"))
     since_settled = Window.partitionBy("file_name", "settled").orderBy("start")
-    return scans.withColumn(
-        "settled", F.count_if(F.col("from_outside") == F.col("from_inside")).over(in_file)
-    ).withColumn("in_quotes", F.count_if("from_outside").over(since_settled) % 2 == 1)
+    return (
+        scans.withColumn("settled", F.count_if(F.expr("from_outside = from_inside")).over(in_file))
+        .withColumn("ends_inside", F.count_if("from_outside").over(since_settled) % 2 == 1)
+        .withColumn("closes", F.some("closes").over(from_the_end))
+        .withColumn("in_quotes", F.lag("ends_inside", 1, False).over(in_file) & F.col("closes"))
+        .withColumn("closes_later", F.lead("closes", 1, False).over(in_file))
+    )
 
 
 def _load_range(size: int, folder: _OpenFolder, span: dict) -> dict:
     with folder.open(span["file_name"]) as stream:
-        return {"file_bytes": read_range(stream, span["start"], size, span["in_quotes"])}
+        quoting = span["in_quotes"], span["closes_later"]
+        return {"file_bytes": read_range(stream, span["start"], size, *quoting)}
 
 
 class LandingFolder:
@@ -155,16 +162,19 @@ class LandingFolder:
         of whole records. A first pass over such files finds which ranges start inside quotes.
         """
         size = F.lit(range_bytes).cast("bigint")
-        starts = F.explode(F.sequence(size, F.col("size_bytes") - 1, size)).alias("start")
-        later = files.where(F.col("size_bytes") > size).select("file_name", starts)
-        ranges = files.selectExpr("file_name", "0L AS start", "false AS in_quotes")
-        if not later.isEmpty():
+        is_large = F.col("size_bytes") > size
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, size)).alias("start")
+        large = files.where(is_large).select("file_name", starts)
+        ranges = files.where(~is_large).selectExpr(
+            "file_name", "0L AS start", "false AS in_quotes", "false AS closes_later"
+        )
+        if not large.isEmpty():
             scans = self._for_each(
-                spread_out(later),
-                partial(_scan_before, range_bytes),
-                "start bigint, from_outside boolean, from_inside boolean",
+                spread_out(large),
+                partial(_scan, range_bytes),
+                "start bigint, from_outside boolean, from_inside boolean, closes boolean",
             )
-            ranges = ranges.union(_with_in_quotes(scans).select(ranges.columns))
+            ranges = ranges.union(_with_quoting(scans).select(ranges.columns))
         load = partial(_load_range, range_bytes)
         return self._for_each(spread_out(ranges), load, "file_bytes binary")
 

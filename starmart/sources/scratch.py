@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    own = f"file:{tempfile.mkdtemp(prefix='starmart-')}"
+    FileSystem(spark, own).remove_at_exit(own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

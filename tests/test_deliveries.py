@@ -15,7 +15,7 @@ from starmart.plans.landing import landing_refresh
 from starmart.plans.restaging import changed_file_restage
 from starmart.plans.staging import stage, stage_files
 from starmart.plans.warehouse import Warehouse
-from starmart.quality.files import landed_file_audit
+from starmart.quality.files import landed_file_audit, manifest_check
 from starmart.schemas import FACTS, RAW_STATE, STATE_NAMES, Table
 from starmart.sources.archives import StorageError, member_blocks
 from starmart.sources.layouts import Layout
@@ -56,6 +56,7 @@ def test_a_loose_folder_is_analysed_audited_archived_and_restored(spark, loose_d
     assert set(tuples(report)) == {(7 * RECORDS, 500_000), (None, -9)}
     audit = landed_file_audit(spark, loose_dir).select("records", "is_sound")
     assert set(tuples(audit)) == {(RECORDS, True), (2, True)}
+    assert manifest_check(spark, loose_dir).where("is_current").count() == 2
     added = file_line_changes(spark, loose_dir).select("file_name", "lines_added")
     assert dict(tuples(added)) == {name: content.count(b"\n") for name, content in FILES.items()}
     file_version_restore(spark, loose_dir, landing=str(tmp_path))

@@ -17,7 +17,7 @@ from starmart.plans.restaging import PARSED_FILES, accepted_sources, restage_cha
 from starmart.plans.staging import REJECTED_RECORDS, SKIPPED_FILES, stage_files
 from starmart.schemas import LANDED_FILES, MANIFEST_LINES, RAW_STATE, SOURCE_FILES
 from starmart.sources.csv_files import in_pieces, split_header, split_lines, split_records
-from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_range
+from starmart.sources.csv_ranges import ends_in_quotes, read_lines, read_pieces, read_range
 from starmart.sources.landing_folder import LandingFolder
 from starmart.sources.layouts import STATE_FILES
 from starmart.sources.store import Store
@@ -106,6 +106,18 @@ def test_ranges_agree_with_a_plain_reader_on_any_text(tokens, size):
         records += by_hand.csv_records(read_range(stream, start, size, in_quotes))[1:]
         in_quotes = ends_in_quotes(read_lines(stream, start, size)[1], in_quotes)
     assert records == by_hand.csv_records(content)[1:]
+    pieces = map(by_hand.csv_records, read_pieces(stream, size))
+    assert [record for piece in pieces for record in piece[1:]] == records
+
+
+def test_a_quote_that_never_closes_does_not_keep_the_rest_of_a_file_whole(spark, tmp_path):
+    content = b'Name,Meaning\nAda,"open\n' + b"Bo,plain\n" * 40_000
+    folder = LandingFolder(str(tmp_path))
+    landed = folder.fill(frame(spark, LANDED_FILES.columns, [("data.csv", content)]))
+    ranges = [piece for _, piece in tuples(folder.read_csv(landed, 20_000))]
+    for pieces in (ranges, list(read_pieces(io.BytesIO(content), 20_000))):
+        assert max(map(len, pieces)) < len(content) / 3
+        assert sum(piece.count(b"\n") - 1 for piece in pieces) == 40_001
 
 
 def test_large_file_is_shared_by_all_tasks_and_reported_once(spark, warehouse, tmp_path):
