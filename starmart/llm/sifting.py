@@ -3,7 +3,7 @@
 There can be a fingerprint for every other word, and most occur once. A row for each would cost far
 more than the text, so a task packs its records into one parcel per hash bucket, and Spark shuffles
 the parcels. The same rule settles records before the shuffle and after it. A hot fingerprint thus
-leaves each chunk of text only once. Marked places travel by document instead, in parcels too.
+leaves a task once per load of records. Marked places travel by document instead, in parcels too.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from starmart.llm.batches import Batches, binary_array, list_array, opens_run
 from starmart.operators.sizing import shuffle_partitions
 
 BUCKET_RECORDS = 1 << 19
-_LOAD_BYTES = 32 << 20
+_LOAD_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _mark_parcels(records: np.ndarray, rule: Rule, buckets: int) -> pa.RecordBat
 
 
 def _loads(parcels: Iterable[bytes]) -> Iterator[bytearray]:
-    """Parcels joined into loads that an ordinary bucket doesn't exceed."""
+    """Packed records joined into loads of bounded size, which an ordinary bucket doesn't fill."""
     load = bytearray()
     for parcel in parcels:
         if len(load) >= _LOAD_BYTES:
@@ -137,8 +137,8 @@ def sift(
     buckets += -buckets % tasks
 
     def deal(batches: Batches) -> Batches:
-        for records in records_of(batches):
-            marked, pending = rule.settle(records)
+        for load in _loads(records.tobytes() for records in records_of(batches)):
+            marked, pending = rule.settle(np.frombuffer(load, rule.layout))
             yield _mark_parcels(marked, rule, buckets)
             yield _parcels(pending, pending["hash"] >> 8, buckets, marked=False)
 
