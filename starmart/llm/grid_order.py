@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Intervals this short are compared by one matrix product.
-LEAF_VECTORS = 64
+LEAF_VECTORS = 128
 
 
 class Interval(NamedTuple):

@@ -115,8 +115,9 @@ _FEATURES = len(LABELERS) + len(KINDS) + 2
 def _candidates(text: Column) -> Column:
     """Every match of every kind, with `features` that begin with the labelers' votes."""
 
-    def proposed(kind: str) -> Column:
-        found = spans.matches(text, PATTERNS[kind])
+    def proposed(kind: str, has_digit: Column) -> Column:
+        may_match = {"email": text.contains("@"), "name": F.lit(True)}.get(kind, has_digit)
+        found = spans.matches(F.when(may_match, text).otherwise(""), PATTERNS[kind])
         return F.transform(found, lambda match: match.withField("kind", F.lit(kind)))
 
     def checked(span: Column) -> Column:
@@ -128,7 +129,8 @@ def _candidates(text: Column) -> Column:
         votes = [labeler(span) for labeler in LABELERS.values()]
         return span.withField("features", F.array(*votes, *(one.cast("int") for one in traits)))
 
-    return F.transform(F.transform(F.concat(*map(proposed, KINDS)), checked), described)
+    found = let(text.rlike("[0-9]"), lambda digit: F.concat(*(proposed(k, digit) for k in KINDS)))
+    return F.transform(F.transform(found, checked), described)
 
 
 @dataclass(frozen=True)

@@ -59,3 +59,10 @@ def test_intervals_with_distant_boxes_are_never_compared():
     vectors = np.ones((10, 1))
     here, there = Interval(vectors, np.zeros((10, 2))), Interval(vectors, np.full((10, 2), 0.15))
     assert close_pairs(here, here, 0.98).all() and not close_pairs(here, there, 0.98).any()
+
+
+def test_the_recursion_loses_no_pair_of_long_intervals():
+    angles = np.sort(np.random.default_rng(1).uniform(0, 2 * np.pi, 1500))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    left, right = Interval(vectors[::3], vectors[::3]), Interval(vectors, vectors)
+    assert (close_pairs(left, right, 0.98) == (left.vectors @ vectors.T >= 0.98)).all()

@@ -128,5 +128,11 @@ def test_every_id_is_packed_once_without_gaps_and_with_little_padding(spark):
     assert bag(again) == Counter(piece[:7] for piece in found)
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT * FROM VALUES (1, string(X'61FF')), (2, 'a\ufffd') AS (doc_id, text)")
+    assert len(bag(encode_documents(docs, tokenizer_file(PIECE_MODEL)), "token_ids")) == 1
+    assert len(bag(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 2), "token_ids")) == 1
+
+
 def test_nothing_to_pack(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 2).count() == 0
