@@ -110,4 +110,4 @@ def test_small_load_does_not_shuffle_a_large_name_dimension(spark, tmp_path, pla
 def test_cube_rolls_up_between_two_shuffles(spark, small_dir, plan_of):
     plan = plan_of(cube_births(Star.read(spark, small_dir)))
     steps = re.findall(r"\b(Exchange|Generate)\b", plan)
-    assert steps[-7:] == ["Exchange", *["Generate"] * 3, *["Exchange"] * 3]
+    assert steps[-8:] == ["Exchange", *["Generate"] * 4, *["Exchange"] * 3]
