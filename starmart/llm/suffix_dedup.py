@@ -47,7 +47,11 @@ class _Runs(NamedTuple):
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> _Runs:
-    """Cut the suffixes that have `length` bytes wherever their leftmost least gram changes."""
+    """Cut the suffixes that have `length` bytes wherever their leftmost least gram changes.
+
+    A gram that recurs within a text thus has several runs. In periodic text that could be one for
+    every byte, so there only two are cut in each stretch of `length` bytes.
+    """
     turns, minimizers = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for slab in range(0, len(data) - length + 1, _SLAB):
         hashes = arrays.window_hashes(data[slab : slab + _SLAB + length], gram)
@@ -56,6 +60,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> _Run
         turning[1:] |= hashes[: len(least) - 1] == least[:-1]
         turning[0] = slab == 0
         at = np.flatnonzero(turning)
+        owner = np.searchsorted(offsets, slab + at, "right") - 1
+        first = arrays.opens_run(least[at], owner, (slab + at - offsets[owner]) // length)
+        at = at[first | np.roll(first, 1)]
         turns.append(slab + at)
         minimizers.append(least[at])
     turns, stops = np.concatenate(turns), offsets[1:] - length + 1
@@ -78,14 +85,6 @@ def _minimizers(batches: Batches, length: int, gram: int) -> Iterator[np.ndarray
         )
 
 
-def _joined(runs: _Runs, length: int) -> _Runs:
-    """Join runs that meet and have equal minimizers, as in periodic text, into bounded ones."""
-    opens = arrays.opens_run(runs.owner, runs.minimizer) | (runs.begin != np.roll(runs.end, 1))
-    chain_begin = runs.begin[opens][np.cumsum(opens) - 1]
-    opens |= arrays.opens_run((runs.begin - chain_begin) // (2 * length))
-    return runs.only(opens)._replace(end=runs.end[np.roll(opens, -1)])
-
-
 def _snippets(batches: Batches, length: int, gram: int) -> Batches:
     """Cut snippets by the minimizers of `gram` bytes. If there are `marks`, only those are kept."""
     for chunk in arrays.chunks(batches, "snippet", BLOCK_BYTES // 4):
@@ -93,8 +92,8 @@ def _snippets(batches: Batches, length: int, gram: int) -> Batches:
         runs = _runs(data, offsets, length, gram)
         if "marks" in chunk.schema.names:
             marks, bounds = arrays.flat_lists(chunk["marks"])
-            runs = runs.only(np.isin(runs.begin, marks + offsets[arrays.owners_of(bounds)]))
-        runs = _joined(runs, length)
+            marked = np.searchsorted(runs.end, marks + offsets[arrays.owners_of(bounds)], "right")
+            runs = runs.only(np.isin(runs.minimizer, runs.minimizer.take(marked, mode="clip")))
         sizes = runs.end - runs.begin + length - 1
         pieces = data[arrays.ranges(runs.begin, sizes)]
         yield pa.record_batch(

@@ -67,6 +67,16 @@ def test_strings_at_the_length_limit_and_overlapping_themselves(spark):
     assert set(bag(marked.where("size(repeated_spans) > 0"), "doc_id")) == {(0,), (1,), (4,)}
 
 
+def test_texts_full_of_short_periods(spark):
+    chance, units = random.Random(3), ["a", "b", "ab", "aab", "abbab", "x"]
+    rows = []
+    for doc_id in range(1500):
+        own = {ord(letter): 0x4E00 + 3 * (doc_id // 2) + at for at, letter in enumerate("abx")}
+        parts = (chance.choice(units) * chance.randint(1, 14) for _ in range(chance.randint(0, 5)))
+        rows.append((doc_id, "".join(parts).translate(own)))
+    assert outcome(with_repeated_spans(documents(spark, rows), 30)) == by_brute_force(rows, 30)
+
+
 def test_characters_that_a_span_cuts_are_removed_whole(spark):
     rows = [(1, "<ĩ0123456789é>"), (2, "[é0123456789è]"), (3, "ünique")]
     marked = with_repeated_spans(documents(spark, rows), length=10)
