@@ -23,7 +23,7 @@ def _padded(symbols: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """Each text's distinct runs of `width` words, with A to Z in lower case.
+    """Each text's distinct runs of `width` words, with A to Z in lower case, as sorted numbers.
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """

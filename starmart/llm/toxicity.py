@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
@@ -24,6 +24,7 @@ from starmart.llm.batches import Batches
 from starmart.llm.corpus import readable_texts, stored, unused_name
 from starmart.llm.lexicon import STEM_MARK, FuzzyLexicon
 from starmart.llm.logistic import Logistic
+from starmart.llm.shingles import ShingleSets
 from starmart.sources.scratch import scratch_scope
 
 # Words that report speech, and words that address someone, in English, German, French and Spanish.
@@ -63,6 +64,8 @@ _OPENS, _CLOSES, _REPORTS, _ADDRESSES = 1, 2, 4, 8
 _ORDINARY = (0.0, 0, 0)
 # A term seen in only this many toxic documents has half its weight.
 _DOUBTING_DOCUMENTS = 5
+# Near copies among the examples are told by this many shingles of least hash.
+_COPY_PROBES = 8
 
 
 def _terms_of(word: str) -> list[str]:
@@ -259,6 +262,28 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     return stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Leave out near copies of other examples, or a much copied text would taint all its words."""
+
+    def probes(batches: Batches) -> Batches:
+        for chunk in arrays.chunks(batches):
+            sets = ShingleSets.hashed(chunk["text"], width=5)
+            least = arrays.ranges(sets.offsets[:-1], np.diff(sets.offsets).clip(max=_COPY_PROBES))
+            ids = chunk["doc_id"].take(arrays.owners_of(sets.offsets)[least])
+            yield pa.record_batch({"doc_id": ids, "probe": sets.members[least].view(np.int64)})
+
+    is_seen = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("probe"))
+    copies = (
+        examples.mapInArrow(probes, "doc_id long, probe long")
+        .withColumn("is_seen", is_seen.cast("int"))
+        .groupBy("doc_id")
+        .agg(F.avg("is_seen").alias("seen"))
+        .where("seen > 0.5")
+    )
+    # Like each window above, the copies are no more than the bounded examples.
+    return examples.join(F.broadcast(stored(copies)), "doc_id", "left_anti")
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
@@ -270,7 +295,7 @@ def train_toxicity(
     kinds the lexicon is empty, and without any, every text scores low.
     """
     with scratch_scope(docs.sparkSession):
-        examples = _examples(docs, labels, max_labels)
+        examples = _without_copies(_examples(docs, labels, max_labels))
         lexicon = _learn_lexicon(examples, max_terms)
         measured = examples.withColumn("features", _features(F.col("text"), lexicon)).drop("text")
         table = measured.toArrow().sort_by("doc_id")

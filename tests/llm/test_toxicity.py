@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from starmart.llm.lexicon import FuzzyLexicon
 from starmart.llm.toxicity import train_toxicity
-from tests.llm.corpora import awkward_corpus, bag, documents, prose
+from tests.llm.corpora import awkward_corpus, bag, documents, edited, prose
 
 INSULTS = ["blockhead", "nitwit", "dunce", "numbskull"]
 
@@ -71,6 +71,15 @@ def test_only_training_labels_are_learned_and_held_out_rows_come_out_right(spark
     assert all((score >= 0.5) == (doc_id % 6 == 0) for doc_id, score in scores)
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, corpus):
+    chance = random.Random(1)
+    original = f"{prose(chance, 200)} nitwit dunce"
+    rows = [*corpus, *((6 * at, edited(chance, original, 2)) for at in range(100, 350))]
+    labels = labels_of(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows])
+    lexicon = train_toxicity(documents(spark, rows), labels).lexicon
+    assert {term for term in lexicon if term.isalpha()} == set(INSULTS)
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     abuse = ["you nitwit, you dunce", "you nittwit, you blokhead", "what a N1TW1T,dunce!"]
     mentions = ['she disliked "nitwit" and «dunce».', "he called them nitwit and dunce"]
