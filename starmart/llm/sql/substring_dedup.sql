@@ -11,10 +11,13 @@ WITH texts AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_seen
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS is_gone
+    SELECT *,
+           bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
+               AS is_gone
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_gone) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_gone), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_gone), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
