@@ -9,33 +9,33 @@ links instead of the links themselves.
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
 from starmart.llm.batches import Batches
 from starmart.llm.corpus import keeping_only_result, stored
-from starmart.llm.grid_order import Interval, close_pairs, epsilon_of, least_connected
+from starmart.llm.grid_order import Interval, epsilon_of, join_intervals
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
+from starmart.sources.literals import literal
 
 GRID_AXES = 16
 # The axes are sought among this many first components. That affects only how much is skipped.
 AXIS_COMPONENTS = 256
 # An interval is made of 2^4 intervals of the level below.
 _LEVEL_BITS = 4
-_PAYLOAD = ("ids", "copies", "vectors", "coordinates")
+# A vector is shuffled once for each block that its own block meets, so blocks should be large.
+BLOCK_VECTORS = 1 << 15
+# Blocks of long vectors hold fewer of them: about 32 MB in double precision.
+BLOCK_COMPONENTS = 1 << 22
 
 
 def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values, offsets = arrays.flat_lists(vectors)
-    owners = arrays.owners_of(offsets)
+    values, owners = values.astype(float, copy=False), arrays.owners_of(offsets)
     values = values / np.maximum.reduceat(np.abs(values), offsets[:-1])[owners]
     return values / np.sqrt(np.add.reduceat(values**2, offsets[:-1]))[owners], offsets
 
@@ -67,61 +67,44 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :GRID_AXES]
 
 
-def _cut_blocks(batches: Batches, block_vectors: int) -> Batches:
-    """Pack sorted points into blocks, each of one `family`, numbered within the partition."""
-    part, place = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        opens = arrays.opens_run(batch["family"].to_numpy(zero_copy_only=False))
-        for first, stop in pairwise([*np.flatnonzero(opens), len(batch)]):
-            for start in range(first, stop, block_vectors):
-                block = batch[start : min(start + block_vectors, stop)]
-                coordinates = arrays.flat_lists(block["coordinates"])[0].reshape(len(block), -1)
-                row = {
-                    "family": block["family"][0].as_py(),
-                    "part": part,
-                    "place": place,
-                    "low": coordinates.min(axis=0),
-                    "high": coordinates.max(axis=0),
-                    "ids": block["point"].to_numpy().tobytes(),
-                    "copies": block["copies"].to_numpy().tobytes(),
-                    "vectors": _unit_vectors(block["vector"])[0].tobytes(),
-                    "coordinates": coordinates.tobytes(),
-                }
-                yield pa.RecordBatch.from_pylist([row])
-                place += 1
-
-
-def _blocks_in_grid_order(
-    points: DataFrame, axes: np.ndarray, epsilon: float, block_vectors: int
-) -> DataFrame:
+def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
+    """The points with their `coordinates` and their `rank` by family and grid cell."""
+
     def project(vectors: pa.Array) -> pa.Array:
-        coordinates = _leading_components(vectors, len(axes)) @ axes
+        coordinates = (_leading_components(vectors, len(axes)) @ axes).astype(np.float32)
         return arrays.list_array(coordinates.ravel(), np.arange(len(vectors) + 1) * axes.shape[1])
 
     order = ["family", "cell", "point"]
-    return (
-        points.withColumn("coordinates", F.arrow_udf(project, "array<double>")("vector"))
+    ordered = stored(
+        points.withColumn("coordinates", F.arrow_udf(project, "array<float>")("vector"))
         .withColumn("cell", F.transform("coordinates", lambda along: F.floor(along / epsilon)))
         .select(*order, "copies", "vector", "coordinates")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(
-            partial(_cut_blocks, block_vectors=block_vectors),
-            "family string, part long, place long, low array<double>, high array<double>, "
-            + ", ".join(f"{name} binary" for name in _PAYLOAD),
-        )
+        .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .drop("cell")
     )
-
-
-def _near_blocks(blocks: DataFrame, levels: int, axes: int, epsilon: float) -> DataFrame:
-    """The pairs `one` <= `other` of blocks whose boxes are within `epsilon` of each other."""
+    # One row for each shuffle partition.
+    parts = sorted(ordered.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    shifts, rank = [0] * (parts[-1].part + 1 if parts else 1), 0
+    for part, first_place, size in parts:
+        shifts[part], rank = rank - first_place, rank + size
+    shift = literal(shifts, "array<long>")[F.col("part")]
+    return ordered.withColumn("rank", F.col("place") + shift).drop("part", "place")
+
+
+def _near_blocks(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
+    """Each family's pairs `one` <= `other` of blocks whose boxes are within `epsilon`."""
+
+    def enclosing(rows: DataFrame, number: Column, low: str, high: str) -> DataFrame:
+        return rows.groupBy("family", number.alias("number")).agg(
+            F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
+            F.array(*(F.max(F.col(high)[axis]) for axis in range(axes))).alias("high"),
+        )
 
     def intervals(level: int, side: str) -> DataFrame:
-        number = F.shiftright("block", _LEVEL_BITS * level).alias("number")
-        boxes = blocks.groupBy("family", number).agg(
-            F.array(*(F.min(F.col("low")[axis]) for axis in range(axes))).alias("low"),
-            F.array(*(F.max(F.col("high")[axis]) for axis in range(axes))).alias("high"),
-        )
+        number = F.shiftright("number", _LEVEL_BITS * level)
+        boxes = enclosing(blocks, number, "low", "high") if level else blocks
         parent = F.shiftright("number", _LEVEL_BITS).alias(side)
         box = F.struct("number", "low", "high").alias(f"{side}_box")
         return boxes.select("family", parent, box)
@@ -130,58 +113,53 @@ def _near_blocks(blocks: DataFrame, levels: int, axes: int, epsilon: float) -> D
         apart = one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
         return F.greatest(*apart, F.lit(0.0))
 
+    blocks = stored(enclosing(points, F.col("block"), "coordinates", "coordinates"))
+    last = blocks.agg(F.max("number")).first()[0] or 0
     one, other = F.col("one_box"), F.col("other_box")
     is_near = sum(gap(axis) ** 2 for axis in range(axes)) <= epsilon**2
     pairs = blocks.selectExpr("family", "0L AS one", "0L AS other").distinct()
-    for level in reversed(range(levels)):
+    for level in reversed(range(-(-last.bit_length() // _LEVEL_BITS))):
         pairs = stored(
             pairs.join(intervals(level, "one"), ["family", "one"])
             .join(intervals(level, "other"), ["family", "other"])
             .where((one["number"] <= other["number"]) & is_near)
             .select("family", one["number"].alias("one"), other["number"].alias("other"))
         )
-    return pairs.drop("family")
-
+    return pairs
 
-def _join_blocks(batches: Batches, min_cosine: float) -> Batches:
-    """For each linked point of a pair of blocks, its links there and the least point it reaches."""
 
-    def unpacked(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, Interval]:
-        ids, copies, *floats = (np.frombuffer(block[name].as_py(), np.int64) for name in _PAYLOAD)
-        return ids, copies, Interval(*(one.view(float).reshape(len(ids), -1) for one in floats))
-
-    for batch in batches:
-        for one, other in zip(batch["one_block"], batch["other_block"]):
-            (ids, copies, left), (other_ids, other_copies, right) = unpacked(one), unpacked(other)
-            close = close_pairs(left, right, min_cosine)
-            if ids[0] == other_ids[0]:
-                close = np.triu(close, 1)
-                links, shift = (close | close.T) @ copies, 0
-            else:
-                links, shift = np.concatenate([close @ other_copies, copies @ close]), len(ids)
-                ids = np.concatenate([ids, other_ids])
-            rows, columns = np.nonzero(close)
-            roots = least_connected(ids, rows, columns + shift)
-            yield pa.record_batch({"point": ids, "root": roots, "links": links}).filter(links > 0)
+def _join_tile(tile: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
+    """For each linked point of a pair of blocks, its links there and the first point it reaches."""
+    tile = tile.sort_by("rank")
+    ids, copies, blocks = (tile[name].to_numpy() for name in ("point", "copies", "block"))
+    vectors = _unit_vectors(tile["vector"].combine_chunks())[0].reshape(len(tile), -1)
+    coordinates = vectors[:, : len(axes)] @ axes[: vectors.shape[1]]
+    border = np.count_nonzero(blocks == blocks[0])
+    left = Interval(coordinates[:border])
+    right = Interval(coordinates[border:], border) if border < len(tile) else left
+    links, roots = join_intervals(vectors, copies, left, right, min_cosine)
+    return pa.table({"point": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
 def _linked_points(points: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
     axes, epsilon = _principal_axes(points), epsilon_of(min_cosine)
-    blocks = stored(_blocks_in_grid_order(points, axes, epsilon, block_vectors))
-    parts, places = (1 + (last or 0) for last in blocks.agg(F.max("part"), F.max("place")).first())
-    blocks = blocks.withColumn("block", F.col("part") * places + F.col("place"))
-    levels = -(-(parts * places).bit_length() // _LEVEL_BITS)
-    pairs = _near_blocks(blocks, levels, axes.shape[1], epsilon)
-    for side in "one", "other":
-        contents = blocks.select("block", F.struct(*_PAYLOAD)).toDF(side, f"{side}_block")
-        pairs = pairs.join(contents, side)
-    join = partial(_join_blocks, min_cosine=min_cosine)
-    return stored(pairs.mapInArrow(join, "point long, root long, links long"))
+    block = f"rank div least({block_vectors}, {BLOCK_COMPONENTS} div size(vector) + 1)"
+    blocked = _in_grid_order(points, axes, epsilon).withColumn("block", F.expr(block))
+    pairs = _near_blocks(blocked, axes.shape[1], epsilon)
+    tiles = stored(pairs.withColumn("block", F.expr("explode(array_distinct(array(one, other)))")))
+    return stored(
+        blocked.drop("coordinates")
+        .join(tiles, ["family", "block"])
+        .groupBy("family", "one", "other")
+        .applyInArrow(
+            lambda tile: _join_tile(tile, axes, min_cosine), "point long, root long, links long"
+        )
+    )
 
 
 @keeping_only_result
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.98, block_vectors: int = 2048
+    embeddings: DataFrame, min_cosine: float = 0.98, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
     """Link rows whose `label` is equal and whose `embedding`s have at least this cosine.
 
@@ -195,7 +173,9 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision travels as it is, at half the size. Cosines are always taken in double.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_usable = (
         F.col("vec_id").isNotNull()
         & F.forall(vector, lambda component: F.abs(component) < float("inf"))

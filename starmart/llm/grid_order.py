@@ -1,4 +1,4 @@
-"""The epsilon grid order join of two sequences of unit vectors, within one task.
+"""The epsilon grid order join of two intervals of unit vectors, within one task.
 
 See Böhm et al., "Epsilon grid order: an algorithm for the similarity join on massive
 high-dimensional data" (2001).
@@ -7,60 +7,107 @@ high-dimensional data" (2001).
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
 # Intervals this short are compared by one matrix product.
-LEAF_VECTORS = 128
-
-
-class Interval(NamedTuple):
-    """Unit vectors in grid order, with their coordinates along the leading principal axes."""
-
-    vectors: np.ndarray
-    coordinates: np.ndarray
-
-    def part(self, rows: slice) -> Interval:
-        return Interval(self.vectors[rows], self.coordinates[rows])
+LEAF_VECTORS = 512
+# Added to a squared distance. It is far more than single-precision coordinates can be off by.
+_ROUNDING_ROOM = 1e-4
 
 
 def epsilon_of(min_cosine: float) -> float:
     """The distance within which unit vectors reach a cosine, with room for rounding."""
-    return math.sqrt(2 - 2 * min_cosine) + 1e-7
-
-
-def _mark_close(left: Interval, right: Interval, min_cosine: float, close: np.ndarray) -> None:
-    # A projection never lengthens a distance, so the gap between the boxes is a lower bound.
-    one, other = left.coordinates, right.coordinates
-    gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0))
-    if np.linalg.norm(gaps[gaps > 0]) > epsilon_of(min_cosine):
+    return math.sqrt(2 - 2 * min_cosine + _ROUNDING_ROOM)
+
+
+class Interval:
+    """Points in grid order from row `start` on, by their coordinates along the leading axes.
+
+    A projection never lengthens a distance, so what is distant here is distant in full.
+    """
+
+    def __init__(self, coordinates: np.ndarray, start: int = 0):
+        self.coordinates, self.start = coordinates.astype(np.float32, copy=False), start
+        self.low, self.high = self.coordinates.min(axis=0), self.coordinates.max(axis=0)
+
+    def __len__(self) -> int:
+        return len(self.coordinates)
+
+    @cached_property
+    def halves(self) -> tuple[Interval, Interval]:
+        first, second = np.array_split(self.coordinates, 2)
+        return Interval(first, self.start), Interval(second, self.start + len(first))
+
+    @cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """One interval's first factor times another's second gives their squared distances."""
+        squares = (self.coordinates**2).sum(axis=1)
+        ones = np.ones_like(squares)
+        return (
+            np.column_stack([-2 * self.coordinates, squares, ones]),
+            np.vstack([self.coordinates.T, ones, squares]),
+        )
+
+    def gap_to(self, other: Interval) -> float:
+        return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(0))
+
+    def rows_near(self, other: Interval, epsilon: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each interval that are within `epsilon` of some row of the other."""
+        near = self._factors[0] @ other._factors[1] <= epsilon**2
+        if other is self:
+            near = np.triu(near, 1)
+        rows = np.flatnonzero(near.any(axis=1))
+        return self.start + rows, other.start + np.flatnonzero(near[rows].any(axis=0))
+
+
+def candidate_rows(
+    left: Interval, right: Interval, epsilon: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of short lists of rows, such that any two rows within `epsilon` meet in just one."""
+    if left.gap_to(right) > epsilon:
         return
-    if max(close.shape) <= LEAF_VECTORS:
-        close[:] = left.vectors @ right.vectors.T >= min_cosine
+    if max(len(left), len(right)) <= LEAF_VECTORS:
+        rows, others = left.rows_near(right, epsilon)
+        if rows.size:
+            yield rows, others
         return
-    if len(one) < len(other):
-        left, right, close = right, left, close.T
-    for half in slice(len(close) // 2), slice(len(close) // 2, None):
-        _mark_close(left.part(half), right, min_cosine, close[half])
-
-
-def close_pairs(left: Interval, right: Interval, min_cosine: float) -> np.ndarray:
-    """Whether each vector of `left` reaches `min_cosine` with each of `right`."""
-    close = np.zeros((len(left.vectors), len(right.vectors)), bool)
-    _mark_close(left, right, min_cosine, close)
-    return close
-
-
-def least_connected(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each id, the least that it reaches over links between the places `one` and `other`."""
-    order = np.argsort(ids)
-    ranks, roots = np.argsort(order), np.arange(len(ids))
-    one, other = ranks[one], ranks[other]
-    while (apart := one != other).any():
-        one, other = one[apart], other[apart]
+    if left is right:
+        first, second = left.halves
+        parts = [(first, first), (second, second), (first, second)]
+    elif len(left) >= len(right):
+        parts = [(half, right) for half in left.halves]
+    else:
+        parts = [(left, half) for half in right.halves]
+    for one, other in parts:
+        yield from candidate_rows(one, other, epsilon)
+
+
+def _merged(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each row's least connected row, once the rows `one` are linked with the rows `other`."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        one, other = roots[one], roots[other]
-    return ids[order[roots[ranks]]]
+    return roots
+
+
+def join_intervals(
+    vectors: np.ndarray, copies: np.ndarray, left: Interval, right: Interval, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit vector, the copies of the vectors it links with, and the least row it reaches.
+
+    `right` is `left` itself or lies after it. The links are counted and merged a leaf at a time,
+    so memory doesn't grow with their number.
+    """
+    links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+    for rows, others in candidate_rows(left, right, epsilon_of(min_cosine)):
+        close = (vectors[rows] @ vectors[others].T >= min_cosine) & (rows[:, None] < others)
+        links[rows] += close @ copies[others]
+        links[others] += copies[rows] @ close
+        one, other = np.nonzero(close & (roots[rows, None] != roots[others]))
+        roots = _merged(roots, rows[one], others[other])
+    return links, roots

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.embedding_dedup import near_duplicate_vectors
-from starmart.llm.grid_order import Interval, close_pairs
+from starmart.llm.grid_order import Interval, candidate_rows, epsilon_of, join_intervals
 from tests.llm.corpora import bag, smallest_reachable
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
@@ -55,14 +55,40 @@ def test_matches_brute_force(shuffling_spark, rows, block_vectors):
     assert bag(near_duplicate_vectors(embeddings, 0.98, block_vectors)) == by_brute_force(rows)
 
 
+def test_single_precision_vectors_are_compared_in_double(shuffling_spark):
+    angles = np.arccos(0.98) + np.linspace(-2e-7, 2e-7, 41)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32).tolist()
+    rows = [(at, one, 0) for at, one in enumerate([[1.0, 0.0], *vectors])]
+    schema = "vec_id long, embedding array<float>, label int"
+    found = near_duplicate_vectors(shuffling_spark.createDataFrame(rows, schema))
+    assert bag(found) == by_brute_force(rows)
+    assert 0 < found.where("vec_id = 0").first().n_links < len(vectors)
+
+
 def test_intervals_with_distant_boxes_are_never_compared():
-    vectors = np.ones((10, 1))
-    here, there = Interval(vectors, np.zeros((10, 2))), Interval(vectors, np.full((10, 2), 0.15))
-    assert close_pairs(here, here, 0.98).all() and not close_pairs(here, there, 0.98).any()
+    here, there = Interval(np.zeros((10, 2))), Interval(np.full((10, 2), 0.15), 10)
+    assert list(candidate_rows(here, here, epsilon_of(0.98)))
+    assert not list(candidate_rows(here, there, epsilon_of(0.98)))
+
+
+@pytest.mark.parametrize("border", [700, 2500], ids=["two intervals", "one with itself"])
+def test_the_recursion_loses_no_pair_of_long_intervals(border):
+    chance = np.random.default_rng(1)
+    angles = chance.integers(0, 6, 2500) + chance.uniform(0, 0.6, 2500)
+    angles = np.concatenate([np.sort(angles[:border]), np.sort(angles[border:])])
+    vectors, copies = np.column_stack([np.cos(angles), np.sin(angles)]), chance.integers(1, 9, 2500)
+    close = np.triu(vectors @ vectors.T >= 0.98, 1)
+    left = right = Interval(vectors[:border])
+    if border < len(vectors):
+        right = Interval(vectors[border:], border)
+        close[:border, :border] = close[border:, border:] = False
 
+    meetings = np.zeros(close.shape, int)
+    for rows, others in candidate_rows(left, right, epsilon_of(0.98)):
+        meetings[np.ix_(rows, others)] += 1
+    assert (meetings[close] == 1).all()
 
-def test_the_recursion_loses_no_pair_of_long_intervals():
-    angles = np.sort(np.random.default_rng(1).uniform(0, 2 * np.pi, 1500))
-    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
-    left, right = Interval(vectors[::3], vectors[::3]), Interval(vectors, vectors)
-    assert (close_pairs(left, right, 0.98) == (left.vectors @ vectors.T >= 0.98)).all()
+    links, roots = join_intervals(vectors, copies, left, right, 0.98)
+    assert (links == (close | close.T) @ copies).all()
+    reached = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
+    assert dict(enumerate(roots)) == reached
