@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import batches as arrays
@@ -25,6 +25,7 @@ from starmart.llm.corpus import readable_texts, stored, unused_name
 from starmart.llm.lexicon import STEM_MARK, FuzzyLexicon
 from starmart.llm.logistic import Logistic
 from starmart.llm.shingles import ShingleSets
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import scratch_scope
 
 # Words that report speech, and words that address someone, in English, German, French and Spanish.
@@ -272,15 +273,15 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             ids = chunk["doc_id"].take(arrays.owners_of(sets.offsets)[least])
             yield pa.record_batch({"doc_id": ids, "probe": sets.members[least].view(np.int64)})
 
-    is_seen = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("probe"))
+    probed = stored(examples.mapInArrow(probes, "doc_id long, probe long"))
+    firsts = probed.groupBy("probe").agg(F.min("doc_id").alias("first_id"))
     copies = (
-        examples.mapInArrow(probes, "doc_id long, probe long")
-        .withColumn("is_seen", is_seen.cast("int"))
+        lookup(probed, firsts, "probe")
         .groupBy("doc_id")
-        .agg(F.avg("is_seen").alias("seen"))
+        .agg(F.expr("avg(int(doc_id > first_id)) AS seen"))
         .where("seen > 0.5")
     )
-    # Like each window above, the copies are no more than the bounded examples.
+    # The copies are no more than the bounded examples.
     return examples.join(F.broadcast(stored(copies)), "doc_id", "left_anti")
 
 
