@@ -40,7 +40,8 @@ class SuffixSorter:
         ranks = np.unique(self.prefixes(sample, COVER.period), return_inverse=True)[1] + step + 1
         # The last period lies past the text. Its ranks put the shorter of two suffixes first.
         ranks[-step:] = np.arange(step, 0, -1)
-        while ranks.max() < len(sample):
+        # Ranks may skip a number here, so the highest doesn't tell whether two are still equal.
+        while np.bincount(ranks).max() > 1:
             pairs = ranks << 32
             pairs[:-step] |= ranks[step:]
             ranks = np.unique(pairs, return_inverse=True)[1] + 1

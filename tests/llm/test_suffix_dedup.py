@@ -1,4 +1,5 @@
 import random
+import signal
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starmart.llm.suffix_dedup import bytes_outside, text_outside, with_repeated_spans
-from starmart.llm.suffix_sorting import SuffixSorter
+from starmart.llm.suffix_sorting import COVER, SuffixSorter
 from tests.llm.corpora import CLASHING, awkward_corpus, bag, documents, prose
 
 
@@ -48,6 +49,24 @@ def test_buckets_form_the_suffix_array_despite_long_ties(runs, size):
     assert np.concatenate(buckets).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
 
+@pytest.fixture
+def within_seconds():
+    before = signal.signal(signal.SIGALRM, lambda *_: pytest.fail("the sort doesn't end"))
+    signal.alarm(3)
+    yield
+    signal.alarm(0)
+    signal.signal(signal.SIGALRM, before)
+
+
+@pytest.mark.parametrize("tied_pairs", [1, 2, 3])
+def test_sorting_ends_however_few_sample_suffixes_tie(within_seconds, tied_pairs):
+    chance = random.Random(4)
+    shared = chance.randbytes(COVER.period + tied_pairs - 1)
+    text = (shared + b"z" + chance.randbytes(COVER.period))[: 2 * COVER.period] + shared + b"a"
+    [order] = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)))
+    assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+
+
 @pytest.mark.parametrize(("length", "group_snippets"), [(200, 2000), (200, 3), (17, 2000), (1, 9)])
 def test_matches_brute_force_on_odd_rows(shuffling_spark, length, group_snippets):
     rows = awkward_corpus()
