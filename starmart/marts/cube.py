@@ -33,9 +33,12 @@ CUBE = Table(
 
 
 def _births(star: Star) -> DataFrame:
-    """Births add up, so only the sums of the finest grouping are cubed."""
+    """Births add up, so only the sums of the finest grouping are cubed.
+
+    Facts meet their origin first, since sums per member would be nearly as many as the facts.
+    """
     births = F.sum("births").alias("births")
-    finest = star.summed("state_code", "gender", "birth_year").groupBy(FILTERS).agg(births)
+    finest = star.view().groupBy(FILTERS).agg(births)
     return finest.cube(FILTERS).agg(F.grouping_id().alias("rolled_up"), births)
 
 

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import in_bounded_tasks
+
+# Stored bytes for one task, counted once for each grouping that they are rolled up into.
+CUBED_TASK_BYTES = 16 << 20
+
 
 def cube_per_item(
     rows: DataFrame, item: str, dimensions: Sequence[str], merge: Column
@@ -16,9 +21,11 @@ def cube_per_item(
     `rolled_up` is the grouping id, and `merge` aggregates a column into one of the same name.
     Rows are merged to one per item and cell, which bounds even the heaviest item by the size of the
     cube, and are then partitioned by item. From there on, the dimensions are rolled up within the
-    tasks, from the last to the first, so name the widest last.
+    tasks, from the last to the first, so name the widest last. Each of them may double the rows
+    that a task holds, so it halves the task's share.
     """
-    cells = rows.groupBy(item, *dimensions).agg(merge).repartition(item)
+    cells = rows.groupBy(item, *dimensions).agg(merge)
+    cells = in_bounded_tasks(cells, item, task_bytes=CUBED_TASK_BYTES >> len(dimensions))
     cells = cells.withColumn("rolled_up", F.lit(0).cast("bigint"))
     for bit, dimension in enumerate(reversed(dimensions)):
         cells = (

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starmart.sources.scratch import materialize
 
 STATIC_TABLE_BYTES = 1 << 20
+# Stored bytes for one grouping task. A row of a few bytes takes over a hundred in a hash table.
+TASK_BYTES = 2 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -45,6 +48,18 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Partition by `keys` into a task for every `task_bytes` stored, so that tasks don't grow.
+
+    Spark would merge partitions by their compressed size, which says little about their memory.
+    """
+    spark, size = rows.sparkSession, scanned_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return spread_out(rows, *keys)
+    least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(max(least, size // task_bytes + 1), *keys)
+
+
 def gather_partitions(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a write that is partitioned by `column`, so that its files come out even.
 
