@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.grouping import per_key
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import fits_broadcast
 from starmart.sources.scratch import materialize
@@ -14,7 +15,9 @@ from starmart.sources.scratch import materialize
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """Keys held more than once, null equal to null, with their `row_count` and any `measures`."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *measures).where("row_count > 1")
+    row_count = F.count("*").alias("row_count")
+    counted = per_key(rows, key, lambda part: part.groupBy(*key).agg(row_count, *measures))
+    return counted.where("row_count > 1")
 
 
 def bad_primary_keys(rows: DataFrame, key: str) -> DataFrame:

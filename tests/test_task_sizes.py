@@ -1,9 +1,14 @@
 """Aggregates over many small groups take more tasks for a larger table, not larger tasks."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.cubes import cube_per_item
+from starmart.operators.grouping import per_key
+from starmart.quality.audit import find_repeated_cells
+from tests.helpers import assert_same_rows
 
 ROWS = 250_000
 
@@ -27,3 +32,32 @@ def test_a_larger_cube_is_rolled_up_in_more_tasks(narrow_spark):
         return cube_per_item(rows, "item", list("abcd"), F.sum("n").alias("n"))
 
     assert_tasks_follow_size(narrow_spark, cubed)
+
+
+def facts_of(numbers, name_id="id"):
+    facts = numbers.selectExpr("id AS fact_id", f"{name_id} AS name_id", "id % 5 AS births")
+    year = "make_date(int(2000 + name_id % 2), 1, 1) AS year_date"
+    return facts.selectExpr("*", year, "name_id % 3 AS gender_id", "name_id % 50 AS state_id")
+
+
+def test_more_facts_are_searched_for_repeats_in_more_tasks(narrow_spark):
+    assert_tasks_follow_size(narrow_spark, lambda numbers: find_repeated_cells(facts_of(numbers)))
+
+
+def test_repeated_cells_are_exact_for_hot_null_and_rare_keys(spark):
+    name_id = "CASE WHEN id < 100000 THEN NULL WHEN id < 200000 THEN 7 ELSE least(id, 499998) END"
+    assert_same_rows(
+        find_repeated_cells(facts_of(spark.range(500_000), name_id)),
+        [
+            (None, None, None, None, 100_000, 0, 5, 200_000),
+            (7, date(2001, 1, 1), 1, 7, 100_000, 100_000, 5, 200_000),
+            (499_998, date(2000, 1, 1), 0, 48, 2, 499_998, 2, 7),
+        ],
+    )
+
+
+def test_a_hot_key_is_not_gathered_in_one_task(spark):
+    rows = spark.range(600_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    task = F.spark_partition_id()
+    counts = per_key(rows, ["key"], lambda part: part.groupBy("key", task).count())
+    assert tuple(counts.agg(F.max("count"), F.sum("count")).first()) == (50_000, 600_000)
