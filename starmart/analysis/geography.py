@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.analysis.cells import births_per, in_known_states
 from starmart.functions.measures import grand_total
 from starmart.functions.rules import countable, decade_start
+from starmart.operators.grouping import per_key
 from starmart.operators.ranking import top_per_group
 from starmart.schemas import STATE_NAMES, STATES
 from starmart.sources.scratch import materialize
@@ -47,16 +48,18 @@ def signature_names(state: DataFrame, states: DataFrame, places: int = 10) -> Da
 def spread(state: DataFrame, states: DataFrame) -> DataFrame:
     """Where and when each name was first reported, and how many states it reached.
 
-    After the first sum a name has at most one row per year and state, so one shuffle by name
-    serves all that follows.
+    One shuffle by name serves all steps. After the first sum a name has at most one row per year
+    and state, which bounds its windows.
     """
+    return per_key(in_known_states(state, states).where(countable()), ["first_name"], _spread_of)
+
+
+def _spread_of(rows: DataFrame) -> DataFrame:
     year, states_in_year = F.col("birth_year"), F.col("states_in_year")
     in_state = Window.partitionBy("first_name", "state_code")
     first_and_largest = F.struct(year, -F.col("births"), "state_code")
-    rows = in_known_states(state, states).where(countable())
     return (
         births_per(rows, "first_name", "birth_year", "state_code")
-        .repartition("first_name")
         .withColumns(
             {
                 "states_in_year": F.count("*").over(Window.partitionBy("first_name", "birth_year")),

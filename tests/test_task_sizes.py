@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.analysis.geography import spread
 from starmart.operators.cubes import cube_per_item
 from starmart.operators.grouping import per_key
 from starmart.quality.audit import find_repeated_cells
-from tests.helpers import assert_same_rows
+from starmart.schemas import STATES
+from tests.helpers import assert_same_rows, frame
 
 ROWS = 250_000
 
@@ -61,3 +63,23 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark):
     task = F.spark_partition_id()
     counts = per_key(rows, ["key"], lambda part: part.groupBy("key", task).count())
     assert tuple(counts.agg(F.max("count"), F.sum("count")).first()) == (50_000, 600_000)
+
+
+def spread_of(numbers, name="id DIV 4"):
+    """Each four rows are states A and B in 2000, then both in 2001, with 1 to 4 births."""
+    rows = numbers.selectExpr(
+        f"string({name}) AS first_name",
+        "2000 + id % 4 DIV 2 AS birth_year",
+        "if(id % 2 = 0, 'A', 'B') AS state_code",
+        "1 + id % 4 AS births",
+    )
+    return spread(rows, frame(numbers.sparkSession, STATES.columns, [(1, "A"), (2, "B")]))
+
+
+def test_more_names_are_traced_in_more_tasks(narrow_spark):
+    assert_tasks_follow_size(narrow_spark, spread_of)
+
+
+def test_a_hot_name_is_traced_like_the_others(spark):
+    traced = spread_of(spark.range(400_000), "if(id < 200000, -1, id DIV 4 % 500)")
+    assert_same_rows(traced, [(str(name), 2000, "B", 2, 2, 2000, 0.6) for name in range(-1, 500)])
